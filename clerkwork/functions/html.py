@@ -130,8 +130,8 @@ def extract_with(extractor: Callable[..., Mapping | None], schema: StructType, *
     """A struct column from a Python function of one row's ``inputs``, run over Arrow batches."""
     arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema, F.ArrowUDFType.SCALAR)
-    def extract(*batches):
+    @F.arrow_udf(schema)
+    def extract(*batches: pa.Array) -> pa.Array:
         return pa.array(list(map(extractor, *(batch.to_pylist() for batch in batches))), arrow_type)
 
     # The mark keeps Spark from copying the call into a pushed-down filter and reading pages twice.
@@ -139,7 +139,10 @@ def extract_with(extractor: Callable[..., Mapping | None], schema: StructType, *
 
 
 def link_targets(body: ColumnOrName) -> Column:
-    """The array of the decoded href of every a element, in document order; null for a null body."""
+    """The array of the decoded href of every a element, in document order; null for a null body.
+
+    A link that is left unclosed counts once, although a browser repeats it in the blocks that follow.
+    """
 
     def value(attribute: Column) -> Column:
         unquoted = F.regexp_extract(attribute, r"""(?s)=\s*+(["']?+)(.*)\1\z""", 2)

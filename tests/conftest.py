@@ -5,6 +5,7 @@ import pytest
 
 from clerkwork.operators.skew import MIN_HOT_ROWS, MIN_INPUT_BYTES
 from clerkwork.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import Tables, session_settings
 
 
@@ -28,6 +29,11 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, sample_data, tmp_path_factory) -> str:
+    return write_odd_tables(sample_data / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     return Tables(tmp_path / "data")

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,7 +50,7 @@ def fetch(url: str, body: str | None, spider: str = "articles", **columns) -> di
 
 
 def stored_rows(data_dir, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return pq.read_table(f"{data_dir}/{name}.parquet", columns=StructType.fromDDL(TABLES[name]).names).to_pylist()
 
 
 def bag(rows) -> Counter:
@@ -113,3 +115,23 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_after(owner: type, method: str):
+    """Expect the block to crash right after the first call of a method has done its work."""
+    original = getattr(owner, method)
+
+    def crash(*arguments):
+        original(*arguments)
+        raise RuntimeError("crash made by the test")
+
+    with patch.object(owner, method, crash), pytest.raises(Exception, match="crash made by the test"):
+        yield
+
+
+def real_folder(root: Path, bodies: dict[str, str]) -> str:
+    for name, body in bodies.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(body.encode())
+    return str(root)

@@ -12,3 +12,9 @@ JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(name
 def test_on_sample_tables(spark, sample_data, name):
     data_dir = sample_data / "sf0.01"
     assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", JOBS)
+def test_on_odd_tables_with_hot_keys_split(spark, odd_data, name):
+    assert_matches_sql(JOBS[name](spark, odd_data), name, odd_data)
