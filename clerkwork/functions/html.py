@@ -9,8 +9,9 @@ element stands are described with ``Element`` and read by ``select_html``, all i
 
 import json
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from html import unescape
 from html.entities import html5
 
@@ -54,6 +55,9 @@ class Selection:
         return Selection(lambda page: self.read(page) or fallback.read(page), self.data_type)
 
 
+Layout = Mapping[str, Selection]
+
+
 @dataclass(frozen=True)
 class Element:
     """The elements with a tag and exactly these attribute values, perhaps as children of others."""
@@ -115,15 +119,14 @@ def meta_content(attribute: str, value: str) -> Selection:
     return Element("meta", {attribute: value}).attribute("content")
 
 
-def select_html(body: ColumnOrName, selections: Mapping[str, Selection]) -> Column:
+def select_html(body: ColumnOrName, layout: Layout) -> Column:
     """A struct of the selected values, from one reading of each page. A null body is an empty page."""
+    return extract_with(partial(_read_page, layout), _schema_of([layout]), body)
 
-    def read(markup: str | None) -> dict:
-        page = Page(markup or "")
-        return {name: selection.read(page) for name, selection in selections.items()}
 
-    schema = StructType([StructField(name, selection.data_type) for name, selection in selections.items()])
-    return extract_with(read, schema, body)
+def select_html_by(kind: ColumnOrName, body: ColumnOrName, layouts: Mapping[str, Layout]) -> Column:
+    """As ``select_html``, with the layout that each row's ``kind`` names. Fields of the others are null."""
+    return extract_with(lambda name, markup: _read_page(layouts[name], markup), _schema_of(layouts.values()), kind, body)
 
 
 def extract_with(extractor: Callable[..., Mapping | None], schema: StructType, *inputs: ColumnOrName) -> Column:
@@ -151,6 +154,16 @@ def link_targets(body: ColumnOrName) -> Column:
     return F.transform(F.array_remove(F.regexp_extract_all(body, F.lit(_LINK_SCAN), 2), ""), value)
 
 
+def _read_page(layout: Layout, markup: str | None) -> dict:
+    page = Page(markup or "")
+    return {name: selection.read(page) for name, selection in layout.items()}
+
+
+def _schema_of(layouts: Iterable[Layout]) -> StructType:
+    types = {name: selection.data_type for layout in layouts for name, selection in layout.items()}
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def _decode_entity(entity: Column) -> Column:
     # A map is searched from its start, so the entity that nearly all links use goes first.
     names = {"&amp;": "&"} | {f"&{name}": text for name, text in html5.items()}

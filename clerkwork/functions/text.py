@@ -33,7 +33,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether text is null, empty or only white space. Never null."""
-    return or_empty(strip(text)) == ""
+    return ~F.regexp_like(or_empty(text), F.lit(r"\P{IsWhite_Space}"))
 
 
 def or_empty(text: ColumnOrName) -> Column:

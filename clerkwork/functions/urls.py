@@ -8,30 +8,35 @@ from clerkwork.functions.text import ColumnOrName, let
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
 _PARTS = rf"(?s)\A((?:{_SCHEME})?(?://[^/?#]*+)?)([^?#]*+)(.*)"
 _ORIGIN, _PATH, _REST = 1, 2, 3
-
-
-def resolve(base: ColumnOrName, link: ColumnOrName) -> Column:
-    """The address that ``link`` means on the page ``base``: trimmed, without fragment, else unchanged."""
-
-    def resolved(relative: Column) -> Column:
-        def begins(pattern: str) -> Column:
-            return F.regexp_like(relative, F.lit(rf"\A(?:{pattern})"))
-
-        origin = F.regexp_extract(base, _PARTS, _ORIGIN)
-        folder = F.regexp_replace(F.regexp_extract(base, _PARTS, _PATH), r"/[^/]*+\z", "")
-        lead = F.coalesce(
-            F.when(begins("//"), F.regexp_extract(base, rf"\A{_SCHEME}", 0)),
-            F.when(begins("/"), origin),
-            F.when(begins(_SCHEME), ""),
-            F.concat(origin, folder, F.lit("/")),
+_FOLDER = rf"(?s)\A((?:{_SCHEME})?(?://[^/?#]*+)?+)(?:([^?#]*)/)?.*"
+
+
+def resolve_all(base: ColumnOrName, links: ColumnOrName) -> Column:
+    """The addresses that an array of links means on the page ``base``: trimmed, without fragment, else unchanged."""
+    # What the page puts before each form of link. It is worked out once for all its links.
+    leads = F.struct(
+        F.substring_index(base, "#", 1).alias("page"),
+        F.regexp_extract(base, r"\A[^?#]*+", 0).alias("before_query"),
+        F.regexp_extract(base, rf"\A{_SCHEME}", 0).alias("scheme"),
+        F.regexp_extract(base, _PARTS, _ORIGIN).alias("origin"),
+        F.regexp_replace(base, _FOLDER, "$1$2/").alias("folder"),
+    )
+
+    def resolved(lead: Column, link: Column) -> Column:
+        before = (
+            F.when(F.startswith(link, F.lit("//")), lead["scheme"])
+            .when(F.startswith(link, F.lit("/")), lead["origin"])
+            .when(F.regexp_like(link, F.lit(rf"\A{_SCHEME}")), "")
+            .otherwise(lead["folder"])
         )
-        return F.coalesce(
-            F.when(begins(r"\z"), F.substring_index(base, "#", 1)),
-            F.when(begins(r"\?"), F.concat(F.regexp_extract(base, r"\A[^?#]*+", 0), relative)),
-            let(F.concat(lead, relative), _without_dot_segments),
+        return (
+            F.when(link == "", lead["page"])
+            .when(F.startswith(link, F.lit("?")), F.concat(lead["before_query"], link))
+            .otherwise(let(F.concat(before, link), _without_dot_segments))
         )
 
-    return let(F.substring_index(F.btrim(link, F.lit(" \t\n\f\r")), "#", 1), resolved)
+    bare = F.transform(links, lambda link: F.substring_index(F.btrim(link, F.lit(" \t\n\f\r")), "#", 1))
+    return let(leads, lambda lead: F.transform(bare, lambda link: resolved(lead, link)))
 
 
 def web_host(url: ColumnOrName) -> Column:

@@ -21,11 +21,14 @@ def complete_elements(xml: ColumnOrName, tag: str) -> Column:
     return F.regexp_extract_all(replace_matches(xml, _NOT_ELEMENTS, _as_plain_text), F.lit(element), 1)
 
 
-def child_text(content: ColumnOrName, tag: str) -> Column:
-    """The decoded text of the first ``tag`` child in an element's content; '' if there is none."""
-    sibling = rf"<(?!{tag}[\s/>])([^\s/>]++){_ATTRIBUTES}(?:/>|>.*?</\1\s*>)|<\?.*?\?>"
-    inner = F.regexp_extract(content, rf"(?s)\A(?:[^<]++|{sibling})*+<{tag}{_ATTRIBUTES}>(.*?)</{tag}\s*>", 2)
-    return decode_entities(F.regexp_replace(inner, "<[^>]*+>", ""))
+def child_texts(content: ColumnOrName, *tags: str) -> Column:
+    """For each tag, the decoded text of the first such child in an element's content; '' if there is none."""
+
+    def child(tag: str) -> Column:
+        sibling = rf"<(?!{tag}[\s/>])([^\s/>]++){_ATTRIBUTES}(?:/>|>.*?</\1\s*>)|<\?.*?\?>"
+        return F.regexp_extract(content, rf"(?s)\A(?:[^<]++|{sibling})*+<{tag}{_ATTRIBUTES}>(.*?)</{tag}\s*>", 2)
+
+    return F.transform(F.array(*map(child, tags)), lambda inner: decode_entities(F.regexp_replace(inner, "<[^>]*+>", "")))
 
 
 def decode_entities(text: ColumnOrName) -> Column:

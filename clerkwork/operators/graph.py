@@ -1,69 +1,90 @@
 """Walks over chains, trees and graphs, of any depth and with rings, as repeated joins.
 
-Every pass is staged on shared storage, so plans stay short and a lost executor costs at most the
-pass that is running. Node ids may be of any comparable type, structs included.
+A *pass* takes a few steps in one plan and stages the result on shared storage. Within a pass Spark
+shuffles the edges once and reuses them for every step; between passes lineage is cut, so plans stay
+short and a lost executor costs at most the running pass. Node ids may be of any comparable type.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.operators.joins import fanout_join, lookup_join, salted
+from clerkwork.operators.skew import MIN_JOIN_BYTES, find_hot_keys, fits_broadcast, reads_at_least
 from clerkwork.sources.workspace import stage, stage_counted, stage_measured
 
-_MOST_PIECES = 16
+_STEPS_PER_PASS = 5
+_BROADCAST_JUMPS_PER_PASS = 7
 
 
 def chain_ends(links: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Follow each ``node`` by ``next`` to the node whose ``next`` is null.
 
     Returns ``node``, ``end``, ``hops`` and each of ``sums`` added up over the nodes on the way, the
-    end excepted. A node whose way enters a ring or names an unknown node has no row. Each pass
-    doubles the distance covered, so a chain of length n takes about log2(n) passes.
+    end excepted. A node whose way enters a ring or names an unknown node has no row.
+
+    This is pointer jumping: a node takes over the way of the node that it has got to, which doubles
+    the distance covered, so a chain of length n takes about log2(n) passes. If the ways can be
+    broadcast, further jumps cost no shuffle and a pass makes several.
     """
     totals = ["hops", *sums]
-    at_end = F.isnull("next")
-    ways = links.withColumn("hops", F.lit(1)).select(
+    ways = links.withColumn("hops", F.lit(1)).selectExpr(
         "node",
-        F.coalesce("next", "node").alias("end"),
-        at_end.alias("arrived"),
-        *[F.when(at_end, 0).otherwise(F.col(name)).alias(name) for name in totals],
+        "coalesce(next, node) as end",
+        "next is null as arrived",
+        *[f"if(next is null, 0, {name}) as {name}" for name in totals],
     )
-    arrived: list[DataFrame] = []
+    jumped = ["node", "ahead.end", "ahead.arrived", *[f"{name} + ahead.{name} as {name}" for name in totals]]
+    progress = {"open": F.expr("count_if(not arrived)"), "longest": F.expr("max(if(arrived, hops, -1))")}
+    covered = 1
     while True:
-        ways, count = stage_measured(ways, arrived=F.count_if("arrived"), all=F.count("*"))
-        arrived.append(ways.where("arrived"))
-        # Distances to an end have no gaps: when nobody arrives in a pass, nobody further back will.
-        if count["arrived"] in (0, count["all"]):
-            return _union(arrived).drop("arrived")
-        ahead = _union([*arrived[:-1], ways]).select(F.col("node").alias("end"), F.struct("*").alias("ahead"))
-        ways = lookup_join(ways.where("not arrived"), ahead, ["end"], "inner").selectExpr(
-            "node", "ahead.end", "ahead.arrived", *[f"{name} + ahead.{name} as {name}" for name in totals]
-        )
-
-
-def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Visit everything that ``edges`` (``source``, ``target``) reach from ``starts`` (``node``).
-
-    Returns each ``node`` once, with ``depth``, the fewest edges from any start, and ``origin``,
-    the smallest start at that distance. ``edges`` is read once per level and should be staged.
+        ways, found = stage_measured(ways, **progress)
+        # Distances to an end have no gaps. If none is as long as it could be, the open ways are rings.
+        if not found["open"] or found["longest"] < covered - 1:
+            return ways.where("arrived").drop("arrived")
+        ahead = ways.selectExpr("node as end", f"struct(end, arrived, {', '.join(totals)}) as ahead")
+        if fits_broadcast(ahead):
+            for _ in range(_BROADCAST_JUMPS_PER_PASS):
+                ways = ways.join(F.broadcast(ahead), "end").selectExpr(*jumped)
+            covered *= _BROADCAST_JUMPS_PER_PASS + 1
+        else:
+            moved = lookup_join(ways.where("not arrived"), ahead, ["end"], "inner").selectExpr(*jumped)
+            ways = moved.union(ways.where("arrived"))
+            covered *= 2
+
+
+def shortest_ways(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Visit everything that ``edges`` (``source``, ``target``, ``length``) reach from ``starts`` (``node``).
+
+    Returns each ``node`` once, with ``depth``, the length of the shortest way from any start, and
+    ``origin``, the smallest start at that distance. A step goes on only from the nodes that the
+    last one improved, so with equal lengths this is a breadth-first search. ``edges`` is read once
+    per pass and should be staged.
     """
-    onward = edges.selectExpr("source as node", "target")
-    level, size = stage_counted(starts.select("node").distinct().selectExpr("node", "node as origin", "0 as depth"))
-    visited = [level]
-    while size:
-        reached = (
-            lookup_join(onward, level, ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"), (F.min("depth") + 1).alias("depth"))
+    onward = edges.withColumnRenamed("source", "node")
+    hubs = find_hot_keys(onward, ["node"]) if reads_at_least(MIN_JOIN_BYTES, onward) else None
+    hubs = hubs and hubs.as_partners()
+    best = F.expr("min(struct(depth, origin, step)) as best")
+    visited = starts.selectExpr("node", "0 as depth", "node as origin", "0 as step")
+    for step in count(1):
+        here, edge, cell = salted(visited, onward, ["node"], hubs)
+        leaves = " and ".join([f"here.{name} = edge.{name}" for name in cell] + [f"step = {step - 1}"])
+        visited = (
+            here.alias("here")
+            .join(edge.alias("edge"), F.expr(leaves), "left")
+            .selectExpr("origin", f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)")
+            .where("node is not null")
+            .groupBy("node")
+            .agg(best)
+            .select("node", "best.*")
         )
-        level, size = stage_counted(reached.join(_union(visited), "node", "anti"))
-        visited.append(level)
-        if len(visited) > _MOST_PIECES:
-            visited = [stage(_union(visited).hint("rebalance"))]
-    return _union(visited)
+        if step % _STEPS_PER_PASS == 0:
+            visited, found = stage_measured(visited, last_improved=F.max("step"))
+            if found["last_improved"] != step:
+                return visited.drop("step")
 
 
 def reachable_pairs(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -104,46 +125,52 @@ def nearest_nodes(starts: DataFrame, neighbours: DataFrame, budget: int) -> Data
         fresh = F.sort_array(F.array_except(F.flatten(F.collect_list("targets")), "visited.node"))
         added = F.transform(fresh, lambda node: F.struct(node.alias("node"), F.lit(depth).alias("depth")))
         goes_on = (F.size("visited") < budget) & F.array_contains("visited.depth", depth)
-        walks, count = stage_measured(
+        walks, found = stage_measured(
             lookup_join(rim, shortlists, ["node"])
             .groupBy("start", "visited")
             .agg(F.slice(F.concat("visited", added), 1, budget).alias("longer"))
             .selectExpr("start", "longer as visited"),
             open=F.count_if(goes_on),
         )
-        if not count["open"]:
+        if not found["open"]:
             break
         finished.append(walks.where(~goes_on))
         walks = walks.where(goes_on)
-    visits = _union([*finished, walks]).select("start", F.posexplode("visited"))
+    visits = reduce(DataFrame.union, finished, walks).select("start", F.posexplode("visited"))
     return visits.selectExpr("start", "pos + 1 as place", "col.node", "col.depth")
 
 
 def page_rank(nodes: DataFrame, neighbours: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add ``score`` to ``nodes`` (``node``): PageRank from a uniform start, summing to 1.
+    """Each ``node`` with its PageRank ``score`` after some iterations from a uniform start.
 
     ``neighbours`` holds each ``node`` with the array of its distinct ``targets`` and should be
-    staged. A node without targets passes its score to all nodes. Only what flows along edges is
-    stored; all that is left over is the same for every node and travels as one number.
+    staged. A node without targets passes its score to all nodes.
+
+    Whatever does not flow along edges is spread evenly, so the scores are a weighted sum of the
+    flows that one unit per node makes in 0, 1, 2 ... steps. The weights follow from the totals of
+    those flows afterwards, so no iteration has to stop and wait for a global sum.
     """
-    node_count = max(nodes.count(), 1)
-    common, received = 1 / node_count, None
-
-    def scored(rows: DataFrame) -> DataFrame:
-        if received is None:
-            return rows.withColumn("score", F.lit(common))
-        joined = rows.join(received, "node", "left")
-        return joined.withColumn("score", F.coalesce("inflow", F.lit(0.0)) + common).drop("inflow")
-
-    for _ in range(iterations):
-        shares = scored(neighbours).select(F.try_divide("score", F.size("targets")).alias("share"), "targets")
-        flows = shares.select("share", F.explode("targets").alias("node"))
-        received, total = stage_measured(
-            flows.groupBy("node").agg((F.sum("share") * damping).alias("inflow")), inflow=F.sum("inflow")
+    flows, names = nodes.selectExpr("node", "1D as flow_0"), ["flow_0"]
+    for step in range(1, iterations + 1):
+        own_then_targets = "posexplode(concat(array(node), coalesce(targets, array()))) as (place, receiver)"
+        kept = [F.expr(f"sum(if(place = 0, {name}, 0)) as {name}") for name in names]
+        flows = (
+            flows.join(neighbours, "node", "left")
+            .selectExpr(*names, f"try_divide({names[-1]}, size(targets)) as share", "node", "targets")
+            .selectExpr(*names, "share", own_then_targets)
+            .groupBy(F.expr("receiver as node"))
+            .agg(*kept, F.expr(f"sum(if(place = 0, 0, share)) as flow_{step}"))
         )
-        common = (1 - (total["inflow"] or 0.0)) / node_count
-    return scored(nodes)
-
-
-def _union(pieces: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, pieces)
+        names.append(f"flow_{step}")
+        if step % _STEPS_PER_PASS == 0 and step < iterations:
+            flows = stage(flows)
+
+    flows, measured = stage_measured(flows, **{name: F.sum(name) for name in names})
+    node_count, *totals = [measured[name] or 0 for name in names]
+    weights: list[float] = []
+    for _ in names:
+        passed_on = [damping * weight for weight in weights]
+        left_over = 1 - sum(weight * total for weight, total in zip(passed_on, totals))
+        weights = [left_over / max(node_count, 1), *passed_on]
+    score = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, names))
+    return flows.selectExpr("node", f"{score} as score")

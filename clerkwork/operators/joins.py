@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold most rows.
 
-Both return exactly what ``left.join(right, on, how)`` returns, and are that plain join when the
+They return exactly what ``left.join(right, on, how)`` returns, and are that plain join when the
 input is small, when Spark will broadcast the right side, or when no key is hot. Otherwise only the
 hot keys are salted. The salt is a hash of the row, so a retried task routes it the same way; exact
 copies of one row share a salt and are left to Spark's adaptive skew join.
@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.operators.skew import attach_to_hot_rows, find_hot_keys, fits_broadcast, reads_little
+from clerkwork.operators.skew import (
+    MIN_JOIN_BYTES,
+    HotKeys,
+    attach_to_hot_rows,
+    find_hot_keys,
+    fits_broadcast,
+    reads_at_least,
+)
 
 
 def lookup_join(
@@ -22,64 +29,70 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a right side with few rows per key. ``how`` is inner, left, semi or anti."""
     _check_kind(how, ("inner", "left", "semi", "anti"))
-    plain = reads_little(left) or fits_broadcast(right)
-    hot = None if plain else find_hot_keys(left if like is None else like, on)
-    if hot is None:
-        return left.join(right, list(on), how)
-    parts = hot.table.select(*on, F.ceil(F.col("_rows") / hot.part_rows).alias("_parts"))
-    dealt = attach_to_hot_rows(left, parts, on).withColumn("_parts", _one_part(left, "_parts"))
-    copied = attach_to_hot_rows(right, parts, on).withColumn("_parts", _every_part("_parts"))
-    return dealt.join(copied, [*on, "_parts"], how).drop("_parts")
+    worth_a_search = reads_at_least(MIN_JOIN_BYTES, left) and not fits_broadcast(right)
+    hot = find_hot_keys(left if like is None else like, on) if worth_a_search else None
+    return _join(left, right, on, how, hot)
 
 
 def fanout_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join where a key may repeat on either side or on both. ``how`` is inner or left.
+    """Join where a key may repeat on either side or on both. ``how`` is inner or left."""
+    _check_kind(how, ("inner", "left"))
+    worth_a_search = any(reads_at_least(MIN_JOIN_BYTES, side) for side in (left, right)) and not fits_broadcast(right)
+    hot = find_hot_keys(left if like is None else like, on, partners=right) if worth_a_search else None
+    return _join(left, right, on, how, hot)
 
-    A hot key's matches are laid out as a grid: left rows pick a band and right rows a lane, and
-    each cell is joined on its own.
+
+def salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with their hot keys spread out, and the columns to join them on.
+
+    A hot key's matches are laid out as a grid. Each left row picks a band and is copied to all
+    lanes, each right row picks a lane and is copied to all bands, and each cell is joined on its own.
     """
-    _check_kind(how, ("inner", "left"))
-    plain = reads_little(left, right) or fits_broadcast(right)
-    hot = None if plain else find_hot_keys(left if like is None else like, on, partners=right)
     if hot is None:
-        return left.join(right, list(on), how)
-    rows, partners = F.col("_rows"), F.col("_partners")
-    cells = rows * partners / hot.part_rows
-    lanes = F.greatest(F.floor(F.least(F.sqrt(cells * partners / rows), cells, partners)), F.lit(1))
-    grid = hot.table.select(*on, F.ceil(cells / lanes).alias("_bands"), lanes.alias("_lanes"))
-    left_cells = (
-        attach_to_hot_rows(left, grid, on)
-        .withColumns({"_band": _one_part(left, "_bands"), "_lane": _every_part("_lanes")})
-        .drop("_bands")
+        return left, right, list(on)
+    # Cells as square as possible need the fewest copies.
+    cells = f"(_rows * _partners / {hot.part_size}D)"
+    lanes = f"greatest(floor(least(sqrt({cells} * _partners / _rows), {cells}, _partners)), 1)"
+    grid = hot.table.selectExpr(*on, f"ceil({cells} / {lanes}) as _bands", f"{lanes} as _lanes")
+    left_cells = attach_to_hot_rows(left, grid, on).select(
+        *left.columns, "_lanes", _pick_one(left, "_bands").alias("_band"), _copy_to_all("_lanes").alias("_lane")
     )
-    right_cells = (
-        attach_to_hot_rows(right.dropna(subset=list(on)), grid, on)
-        .withColumns({"_band": _every_part("_bands"), "_lane": _one_part(right, "_lanes"), "_matched": F.lit(True)})
-        .drop("_bands", "_lanes")
+    right_cells = attach_to_hot_rows(right, grid, on).select(
+        *right.columns, _copy_to_all("_bands").alias("_band"), _pick_one(right, "_lanes").alias("_lane")
     )
-    # A key with several lanes has partners, so a lane that happens to be empty is not a miss.
-    real_miss = F.coalesce("_lanes", F.lit(1)) == 1
-    for name in on:
-        real_miss |= F.isnull(name) & (F.col("_lane") == 0)
-    joined = left_cells.join(right_cells, [*on, "_band", "_lane"], how)
-    return joined.where(F.isnotnull("_matched") | real_miss).drop("_band", "_lane", "_lanes", "_matched")
+    return left_cells, right_cells, [*on, "_band", "_lane"]
 
 
 def flag_members(rows: DataFrame, value: Column, members: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether ``value`` is in the one column of ``members``. Never null."""
-    listed = members.toDF("_member").distinct().withColumn(name, F.lit(True))
+    listed = members.selectExpr(f"`{members.columns[0]}` as _member", f"true as {name}").distinct()
     flagged = lookup_join(rows.withColumn("_member", value), listed, ["_member"])
     return flagged.withColumn(name, F.isnotnull(name)).drop("_member")
 
 
-def _one_part(rows: DataFrame, parts: str) -> Column:
-    return F.when(F.isnotnull(parts), F.pmod(F.xxhash64(*rows.columns), F.col(parts))).otherwise(0)
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+    if hot is None:
+        return left.join(right, list(on), how)
+    left_cells, right_cells, cell = salted(left, right, on, hot)
+    joined = left_cells.join(right_cells.withColumn("_matched", F.lit(True)), cell, how)
+    if how == "left":
+        # A non-null key with several lanes has partners, so a lane that happens to be empty is no miss.
+        null_key = " or ".join(f"`{name}` is null" for name in on)
+        joined = joined.where(f"_matched or coalesce(_lanes, 1) = 1 or (_lane = 0 and ({null_key}))")
+    return joined.drop("_band", "_lane", "_lanes", "_matched")
+
+
+def _pick_one(rows: DataFrame, parts: str) -> Column:
+    whole_row = ", ".join(f"`{name}`" for name in rows.columns)
+    return F.expr(f"if({parts} > 1, pmod(xxhash64({whole_row}), {parts}), 0)")
 
 
-def _every_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+def _copy_to_all(parts: str) -> Column:
+    return F.expr(f"explode(if({parts} > 1, sequence(0, {parts} - 1), array(0)))")
 
 
 def _check_kind(how: str, allowed: Sequence[str]) -> None:

@@ -14,8 +14,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clerkwork.operators.skew import PARTS_PER_SHARE, attach_to_hot_rows, find_hot_keys, reads_little, task_count
-from clerkwork.sources.workspace import stage
+from clerkwork.operators.skew import (
+    MIN_WINDOW_BYTES,
+    PARTS_PER_SHARE,
+    HotKeys,
+    attach_to_hot_rows,
+    find_hot_keys,
+    reads_at_least,
+    task_count,
+)
+from clerkwork.sources.workspace import computed_once
 
 _SAMPLES_PER_SLICE = 32
 
@@ -80,26 +88,35 @@ def with_previous(
 def _slice_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], like: DataFrame | None
 ) -> DataFrame | None:
-    """The rows, staged, with ``_slice`` rising along each hot group and null in the others."""
-    outline = (rows if like is None else like).select(*group, F.struct(*order).alias("_place"))
-    hot = None if reads_little(rows) else find_hot_keys(outline, group)
+    """The rows with ``_slice`` rising along each hot group and null in the others; None if none is hot."""
+    if not reads_at_least(MIN_WINDOW_BYTES, rows):
+        return None
+    place = f"struct({', '.join(order)})"
+    outline = (rows if like is None else like).selectExpr(*group, f"{place} as _place")
+    hot = find_hot_keys(outline, group)
     if hot is None:
         return None
 
-    fraction = min(1.0, _SAMPLES_PER_SLICE / hot.part_rows)
-    sample = attach_to_hot_rows(outline.sample(fraction, seed=2), hot.table, group, "semi")
+    # Binary search for the number of boundaries at or before the row, one bit at a time.
+    sliced = attach_to_hot_rows(rows, _boundaries(outline, group, hot), group)
+    most_slices = PARTS_PER_SHARE * task_count(rows.sparkSession)
+    for bit in reversed(range(most_slices.bit_length())):
+        further = f"_slice + {1 << bit}"
+        sliced = sliced.withColumn("_slice", F.expr(f"if(get(_boundaries, {further} - 1) <= {place}, {further}, _slice)"))
+    return computed_once(sliced.drop("_boundaries"))
+
+
+def _boundaries(outline: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Per hot group, the places at which its slices begin: a few per task in all, whatever the data size.
+
+    They are fetched and fixed, so that every use of the sliced rows, and every retry, cuts alike.
+    """
+    fraction = min(1.0, _SAMPLES_PER_SLICE / hot.part_size)
+    sample = attach_to_hot_rows(outline.sample(fraction, seed=3), hot.table, group, "semi")
     boundaries = (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_place")))
-        .where(F.col("_rank") % max(1, round(hot.part_rows * fraction)) == 0)
+        .where(f"_rank % {max(1, round(hot.part_size * fraction))} = 0")
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_boundaries"), F.lit(0).alias("_slice"))
+        .agg(F.expr("sort_array(collect_list(_place)) as _boundaries"), F.expr("0 as _slice"))
     )
-
-    # Binary search for the number of boundaries at or before the row, one bit at a time.
-    sliced = attach_to_hot_rows(rows, stage(boundaries), group)
-    most_slices = PARTS_PER_SHARE * task_count(rows.sparkSession)
-    for bit in reversed(range(most_slices.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get("_boundaries", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return stage(sliced.drop("_boundaries"))
+    return outline.sparkSession.createDataFrame(boundaries.toArrow(), boundaries.schema)

@@ -1,13 +1,13 @@
 """Find the keys that would overload one task.
 
 A key is hot when its work exceeds a fair share: the total divided by the number of tasks. So there
-are never more hot keys than tasks, which is what makes their list safe to broadcast. The list is
-estimated from a sample; it decides only how work is spread, never what a job returns.
+are never more hot keys than tasks, which is what makes their list safe to collect and broadcast.
+The list is estimated from a sample; it decides only how work is spread, never what a job returns.
 
-Two session settings say when the search is worth its extra pass:
+Three session settings say when the search is worth its extra pass:
 
-``spark.clerkwork.skew.minInputBytes``
-    Inputs smaller than this are not searched. Default 4 MiB.
+``spark.clerkwork.skew.minWindowBytes``, ``spark.clerkwork.skew.minJoinBytes``
+    Windows and joins over smaller files than this are not searched. Defaults 4 MiB and 64 MiB.
 ``spark.clerkwork.skew.minHotRows``
     A key with no more rows than this is never hot. Default 50,000.
 """
@@ -15,25 +15,30 @@ Two session settings say when the search is worth its extra pass:
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clerkwork.sources.workspace import stage_measured
-
-MIN_INPUT_BYTES = "spark.clerkwork.skew.minInputBytes"
+MIN_WINDOW_BYTES = "spark.clerkwork.skew.minWindowBytes"
+MIN_JOIN_BYTES = "spark.clerkwork.skew.minJoinBytes"
 MIN_HOT_ROWS = "spark.clerkwork.skew.minHotRows"
+_DEFAULTS = {MIN_WINDOW_BYTES: 4 << 20, MIN_JOIN_BYTES: 64 << 20, MIN_HOT_ROWS: 50_000}
 
 # Parts land on tasks by hash, so they are cut finer than a fair share to even out collisions.
-PARTS_PER_SHARE = 4
+PARTS_PER_SHARE = 8
 _SAMPLES_PER_HOT_KEY = 500
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``table`` has the key columns and their estimated ``_rows`` and ``_partners``."""
+    """The hot keys with their estimated ``_rows`` and ``_partners``, and the work that one part should get."""
 
     table: DataFrame
-    part_rows: float
+    part_size: float
+
+    def as_partners(self) -> "HotKeys":
+        """The same keys, for a join that has the searched rows on its right side."""
+        swapped = self.table.withColumns({"_rows": F.col("_partners"), "_partners": F.col("_rows")})
+        return HotKeys(swapped, self.part_size)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -41,14 +46,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def reads_little(*frames: DataFrame) -> bool:
-    """Whether all the files behind the frames are too small for skew to matter. Runs no job."""
-    room = int(frames[0].sparkSession.conf.get(MIN_INPUT_BYTES, str(4 << 20)))
-    for frame in frames:
-        inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-        if any(_size_in_bytes(inputs.apply(index)) >= room for index in range(inputs.size())):
-            return False
-    return True
+def reads_at_least(setting: str, rows: DataFrame) -> bool:
+    """Whether some table behind ``rows`` is as large as the setting says. Runs no job."""
+    least = _setting(rows.sparkSession, setting)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return any(_size_in_bytes(tables.apply(index)) >= least for index in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -60,35 +62,39 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, key: Sequence[str], partners: DataFrame | None = None) -> HotKeys | None:
     """The hot keys of ``rows``, if any. With ``partners``, a key's work is the size of its join."""
     spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_HOT_ROWS, "50000"))
+    least = _setting(spark, MIN_HOT_ROWS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least)
 
-    def sampled(frame: DataFrame, weight: str) -> DataFrame:
-        return frame.select(*key, F.lit(1 / fraction).alias(weight)).sample(fraction, seed=1)
-
-    sample = sampled(rows, "_rows").withColumn("_partners", F.lit(0.0))
+    sample = rows.selectExpr(*key, "true as _own").sample(fraction, seed=1)
     if partners is not None:
-        sample = sample.unionByName(sampled(partners, "_partners"), allowMissingColumns=True)
-    # One sampled row says nothing about how often its key repeats, so it stands only for itself.
+        sample = sample.union(partners.selectExpr(*key, "false").sample(fraction, seed=2))
+    # One sampled row says nothing about how often its key repeats, so the first stands only for itself.
+    estimate = "greatest((count_if({side}) - 1) / {fraction}D + 1, 1) as {name}"
     loads = sample.groupBy(*key).agg(
-        *[F.greatest(F.sum(side) - 1 / fraction + 1, F.lit(1.0)).alias(side) for side in ("_rows", "_partners")],
-        (F.count("*") / fraction).alias("_read"),
+        F.expr(estimate.format(side="_own", fraction=fraction, name="_rows")),
+        F.expr(estimate.format(side="not _own", fraction=fraction, name="_partners")),
+        F.expr(f"count(*) / {fraction}D as _read"),
     )
-    work = F.greatest(F.col("_rows") * F.col("_partners"), "_read")
-    fair_share = loads.select(F.greatest(F.sum(work) / task_count(spark), F.lit(least))).scalar()
-    hot = loads.withColumn("_share", fair_share).where(work > F.col("_share"))
-    table, measured = stage_measured(hot, share=F.max("_share"))
-    if measured["share"] is None:
+    work = "greatest(_rows * _partners, _read)"
+    fair_share = loads.selectExpr(f"greatest(sum({work}) / {task_count(spark)}, {least})").scalar()
+    hot = loads.withColumn("_share", fair_share).where(f"{work} > _share").drop("_read")
+    found = hot.toArrow()
+    if not found.num_rows:
         return None
-    return HotKeys(table.select(*key, "_rows", "_partners"), measured["share"] / PARTS_PER_SHARE)
+    part_size = found["_share"][0].as_py() / PARTS_PER_SHARE
+    return HotKeys(spark.createDataFrame(found, hot.schema).drop("_share"), part_size)
 
 
 def attach_to_hot_rows(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Add ``facts``, which hold a bounded number of rows per hot key. Null is a key like any other."""
+    """Join ``facts`` about hot keys or their parts, whose number the task count bounds. Null matches null."""
     renamed = {name: f"_hot_{name}" for name in key}
-    same_key: list[Column] = [F.col(name).eqNullSafe(F.col(hot)) for name, hot in renamed.items()]
+    same_key = F.expr(" and ".join(f"`{name}` <=> `{hot}`" for name, hot in renamed.items()))
     return rows.join(F.broadcast(facts.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
 
 
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def _size_in_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.functions.text import null_if_empty
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.operators.ordering import numbered
-from clerkwork.plans.audit.sheets import ESTIMATED, REPORT, USERS, SheetKind, sheet_rows
+from clerkwork.plans.audit.sheets import SHEETS, column_name, sheet_rows
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table, write_csv
 from clerkwork.sources.tables import read_tables
-from clerkwork.sources.workspace import output_folder
+from clerkwork.sources.workspace import output_folder, stage
 
 _USER = ["audit", "user_id"]
 _POSITION = ["audit", "position_number"]
@@ -23,51 +22,43 @@ def merge_sheets(entries: DataFrame) -> DataFrame:
     As in a spreadsheet merge, an empty key matches an empty key. ``row_index`` counts an audit's
     rows from 0 in the order of the lines that they come from.
     """
-
-    def lines_of(kind: SheetKind) -> DataFrame:
-        # No cell reads as '', so it can stand for null and make the keys match by plain equality.
-        rows = sheet_rows(entries, kind)
-        keys = [name for name in ("user_id", "position_number") if name in rows.columns]
-        place = F.struct("full_path", "row_no").alias(kind.name)
-        return rows.fillna("", keys).select("audit", place, *kind.columns.values())
-
-    with_users = fanout_join(lines_of(REPORT), lines_of(USERS), _USER).fillna("", ["position_number"])
-    merged = fanout_join(with_users, lines_of(ESTIMATED), _POSITION)
-    return numbered(merged, ["audit"], [REPORT.name, USERS.name, ESTIMATED.name], "place").select(
+    # No cell reads as '', so it can stand for null and make the keys match by plain equality.
+    rows = stage(sheet_rows(entries, *SHEETS).fillna("", ["user_id", "position_number"]))
+    report, users, estimated = (
+        rows.where(f"sheet = '{kind}'").selectExpr("audit", f"struct(full_path, row_no) as {kind}", *map(column_name, headings))
+        for kind, headings in SHEETS.items()
+    )
+    with_users = fanout_join(report, users, _USER).fillna("", ["position_number"])
+    merged = stage(fanout_join(with_users, estimated, _POSITION))
+    return numbered(merged, ["audit"], list(SHEETS), "place").selectExpr(
         "audit",
-        (F.col("place") - 1).alias("row_index"),
-        null_if_empty("user_id").alias("user_id"),
+        "place - 1 as row_index",
+        "nullif(user_id, '') as user_id",
         "user_name",
         "report_title",
         "title",
-        null_if_empty("position_number").alias("position_number"),
+        "nullif(position_number, '') as position_number",
         "permission_name",
     )
 
 
 def user_verdicts(entries: DataFrame) -> DataFrame:
     """Per audit and user with access, whether one of their positions is expected to have any."""
-    expected = (
-        sheet_rows(entries, ESTIMATED)
-        .dropna(subset=["position_number", "permission_name"])
-        .selectExpr(*_POSITION, "true as expected")
-        .distinct()
-    )
-    records = lookup_join(sheet_rows(entries, USERS), expected, _POSITION).selectExpr(
-        *_USER, "position_number is not null as placed", "expected"
-    )
-    report_lines = sheet_rows(entries, REPORT).selectExpr(*_USER, "true as reported")
-    verdict = (
-        F.when(F.count("placed") == 0, "unknown_user")
-        .when(~F.bool_or("placed"), "no_position")
-        .when(F.bool_or("expected"), "authorized")
-        .otherwise("not_expected")
-    )
+    rows = stage(sheet_rows(entries, *SHEETS).select("sheet", *_USER, "position_number", "permission_name"))
+    expected = rows.where("sheet = 'estimated' and permission_name is not null").selectExpr(*_POSITION, "true as expected")
+    records = lookup_join(rows.where("sheet = 'users'"), expected.distinct(), _POSITION)
+    verdict = """case
+        when count(placed) = 0 then 'unknown_user'
+        when not bool_or(placed) then 'no_position'
+        when bool_or(expected) then 'authorized'
+        else 'not_expected'
+    end"""
     return (
-        report_lines.unionByName(records, allowMissingColumns=True)
+        records.selectExpr(*_USER, "position_number is not null as placed", "expected")
+        .unionByName(rows.where("sheet = 'report'").selectExpr(*_USER, "true as reported"), allowMissingColumns=True)
         .where("user_id is not null")
         .groupBy(*_USER)
-        .agg(F.count("reported").alias("report_lines"), verdict.alias("verdict"))
+        .agg(F.count("reported").alias("report_lines"), F.expr(verdict).alias("verdict"))
         .where("report_lines > 0")
     )
 
@@ -86,7 +77,7 @@ def remaining_access(gone: DataFrame, site_users: DataFrame, entries: DataFrame)
     """The leavers who are still a user of some team site or appear in some security report."""
     sites = site_users.groupBy(F.lower("login_name").alias("mail")).agg(F.count_distinct("site_id").alias("sites"))
     audits = (
-        sheet_rows(entries, REPORT).groupBy(F.lower("user_id").alias("login")).agg(F.count_distinct("audit").alias("audits"))
+        sheet_rows(entries, "report").groupBy(F.lower("user_id").alias("login")).agg(F.count_distinct("audit").alias("audits"))
     )
     with_login = gone.withColumn("login", F.substring_index("mail", "@", 1))
     return (

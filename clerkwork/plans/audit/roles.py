@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.operators.joins import fanout_join, lookup_join
-from clerkwork.plans.audit.sheets import REPORT, USERS, sheet_rows
+from clerkwork.plans.audit.sheets import sheet_rows
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.workspace import output_folder, stage
@@ -86,8 +86,8 @@ def access_role_mining(
     The proposals are returned; each user's role is saved as ``role_members``.
     """
     entries = read_share(spark, data_dir)
-    grants = stage(sheet_rows(entries, REPORT).selectExpr(*_USER, "report_title as permission").dropna().distinct())
-    positions = sheet_rows(entries, USERS).select(*_USER, "position_number").dropna().distinct()
+    grants = stage(sheet_rows(entries, "report").selectExpr(*_USER, "report_title as permission").dropna().distinct())
+    positions = sheet_rows(entries, "users").select(*_USER, "position_number").dropna().distinct()
     out = output_folder(spark, out_dir, "access_role_mining")
     members = save_table(assign_roles(grants, min_similarity), f"{out}/role_members")
     return propose_permissions(members, grants, positions)

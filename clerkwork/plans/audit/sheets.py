@@ -4,62 +4,59 @@ The first non-empty line is the header. Columns are found by their heading, in a
 ignored. A missing column and a missing or empty cell read as null.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.paths import folder_of
-from clerkwork.functions.text import LINE_END, let, null_if_empty, or_empty
+from clerkwork.functions.text import LINE_END, or_empty
 from clerkwork.sources.share import files_ending, read_share
 
+# The wanted headings of each kind of sheet, its key first.
+SHEETS = {
+    "report": ("User ID", "User Name", "Report Title"),
+    "users": ("User ID", "Title", "Position Number"),
+    "estimated": ("Position Number", "Permission Name"),
+}
 
-@dataclass(frozen=True)
-class SheetKind:
-    """A kind of sheet: its wanted headings, key first, each with the column name to give it."""
-
-    name: str
-    columns: dict[str, str]
 
+def column_name(heading: str) -> str:
+    return heading.lower().replace(" ", "_")
 
-REPORT = SheetKind("report", {"User ID": "user_id", "User Name": "user_name", "Report Title": "report_title"})
-USERS = SheetKind("users", {"User ID": "user_id", "Title": "title", "Position Number": "position_number"})
-ESTIMATED = SheetKind("estimated", {"Position Number": "position_number", "Permission Name": "permission_name"})
 
+def sheet_rows(entries: DataFrame, *kinds: str) -> DataFrame:
+    """The data lines of some kinds of sheet, from one scan.
 
-def sheet_rows(entries: DataFrame, kind: SheetKind) -> DataFrame:
-    """The data lines of all sheets of a kind: ``audit``, ``full_path``, ``row_no`` and the wanted columns."""
-    places = {name: _place_of(heading) for heading, name in kind.columns.items()}
+    The columns are ``audit``, ``sheet``, ``full_path``, ``row_no``, and one for each heading that
+    any of the kinds wants.
+    """
+    places = {column_name(heading): _place_of(F.lit(heading)) for kind in kinds for heading in SHEETS[kind]}
+    origin = ["audit", "sheet", "full_path"]
     return (
-        _sheets(entries, kind)
+        _sheets(entries, *kinds)
         .withColumns(places)
-        .select("audit", "full_path", *places, F.posexplode("data").alias("row_no", "line"))
+        .selectExpr(*origin, *places, "posexplode(data) as (row_no, line)")
         .withColumn("cells", F.split("line", "\t"))
-        .select("audit", "full_path", "row_no", *[null_if_empty(F.get("cells", name)).alias(name) for name in places])
+        .selectExpr(*origin, "row_no", *[f"nullif(get(cells, {name}), '') as {name}" for name in places])
     )
 
 
-def sheet_findings(entries: DataFrame, kind: SheetKind) -> DataFrame:
+def sheet_findings(entries: DataFrame) -> DataFrame:
     """Per sheet file, its missing columns and its empty and repeated keys. Needs no shuffle."""
-    key_heading = next(iter(kind.columns))
-    keys = F.transform("data", lambda line: null_if_empty(F.get(F.split(line, "\t"), "key_place")))
-    repeats = let(
-        F.sort_array("keys"), lambda ordered: F.filter(ordered, lambda key, place: key == F.get(ordered, place + 1))
-    )
+    wanted = F.coalesce(*[F.when(F.col("sheet") == kind, F.lit(list(headings))) for kind, headings in SHEETS.items()])
+    keys = F.transform("data", lambda line: F.get(F.split(line, "\t"), "key_place"))
     return (
-        _sheets(entries, kind)
-        .withColumn("key_place", _place_of(key_heading))
-        .withColumn("keys", F.array_compact(keys))
-        .select(
+        _sheets(entries, *SHEETS)
+        .withColumns({"wanted": wanted, "key_place": _place_of(F.get(wanted, 0))})
+        .withColumn("keys", F.sort_array(F.filter(keys, lambda key: key != "")))
+        .selectExpr(
             "full_path",
             "audit",
-            F.lit(kind.name).alias("sheet"),
-            F.array_join(F.array_except(F.lit(list(kind.columns)), "header"), ",").alias("missing_columns"),
-            F.size("data").cast("bigint").alias("data_rows"),
-            (F.size("data") - F.size("keys")).cast("bigint").alias("null_keys"),
-            F.size(F.array_distinct(repeats)).cast("bigint").alias("repeated_keys"),
+            "sheet",
+            "array_join(array_except(wanted, header), ',') as missing_columns",
+            "bigint(size(data)) as data_rows",
+            "bigint(size(data) - size(keys)) as null_keys",
+            "bigint(size(array_distinct(filter(keys, (key, place) -> key = get(keys, place + 1))))) as repeated_keys",
         )
     )
 
@@ -67,24 +64,24 @@ def sheet_findings(entries: DataFrame, kind: SheetKind) -> DataFrame:
 @job
 def audit_sheet_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check audit sheets for missing columns, and for the empty or repeated keys that multiply rows."""
-    entries = read_share(spark, data_dir, folder)
-    return reduce(DataFrame.unionByName, [sheet_findings(entries, kind) for kind in (REPORT, USERS, ESTIMATED)])
+    return sheet_findings(read_share(spark, data_dir, folder))
 
 
-def _sheets(entries: DataFrame, kind: SheetKind) -> DataFrame:
+def _sheets(entries: DataFrame, *kinds: str) -> DataFrame:
     """One row per sheet file, with the cells of its ``header`` and its ``data`` lines."""
     return (
-        files_ending(entries, f".{kind.name}.tsv")
-        .withColumn("lines", F.array_remove(F.split(or_empty("body"), LINE_END), ""))
-        .select(
-            folder_of("full_path").alias("audit"),
+        files_ending(entries, *[f".{kind}.tsv" for kind in kinds])
+        .withColumns({"audit": folder_of("full_path"), "lines": F.array_remove(F.split(or_empty("body"), LINE_END), "")})
+        .selectExpr(
+            "audit",
+            "split_part(full_path, '.', -2) as sheet",
             "full_path",
-            F.split(or_empty(F.get("lines", 0)), "\t").alias("header"),
-            F.slice("lines", 2, F.size("lines")).alias("data"),
+            "split(coalesce(get(lines, 0), ''), '\t') as header",
+            "slice(lines, 2, size(lines)) as data",
         )
     )
 
 
-def _place_of(heading: str) -> Column:
+def _place_of(heading: Column) -> Column:
     """The index of the first column with the heading; -1, which holds nothing, if there is none."""
     return (F.array_position("header", heading) - 1).cast("int")

@@ -14,7 +14,7 @@ from clerkwork.operators.item_steps import ItemStep, is_kept, reject, require_fi
 from clerkwork.plans.crawl.pages import latest_pages
 from clerkwork.sources.sinks import save_table, side_by_side, write_feed
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 PageExtractor = Callable[[str, str | None], Mapping | None]
 
@@ -66,7 +66,7 @@ def check_and_clean(items: DataFrame, extra_steps: Iterable[ItemStep] = ()) -> D
 
 def publish(items: DataFrame, out: str, feed_format: str) -> DataFrame:
     """Write kept items to ``feed`` and the others to ``quarantine``; return them all, computed once."""
-    items = stage(items)
+    items = computed_once(items)
     feed = items.where(is_kept()).selectExpr("title", "url", "last_updated as lastUpdated")
     side_by_side(
         items.sparkSession,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.graph import breadth_first, nearest_nodes, page_rank
+from clerkwork.operators.graph import nearest_nodes, page_rank, shortest_ways
 from clerkwork.operators.item_steps import is_kept
 from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.crawl.articles import check_and_clean, publish, raw_item
@@ -37,7 +37,8 @@ def crawl(fetches: DataFrame, start_urls: DataFrame | None = None, rule: LinkRul
     """
     pages = stage(linked_pages(fetches, rule, "is_start", raw_item()))
     starts = pages.where("is_start") if start_urls is None else pages.join(start_urls.toDF("url"), "url", "semi")
-    visits = breadth_first(starts.selectExpr("fetch_id as node"), stage(followed_links(pages, "fetch_id")))
+    links = stage(followed_links(pages, "fetch_id")).withColumn("length", F.lit(1))
+    visits = shortest_ways(starts.selectExpr("fetch_id as node"), links)
     visited = pages.join(visits.selectExpr("node as fetch_id", "depth"), "fetch_id")
     return check_and_clean(visited.select("url", "item.*", "depth"))
 
@@ -109,8 +110,9 @@ def article_link_rank(
     pages = stage(linked_pages(read_table(spark, data_dir, "crawl_pages"), rule))
     neighbours = _neighbours(pages, "fetch_id")
     in_links = neighbours.select(F.explode("targets").alias("node")).groupBy("node").count()
-    ranked = page_rank(pages.selectExpr("fetch_id as node", "url"), neighbours, iterations, damping)
-    return ranked.join(in_links, "node", "left").selectExpr("url", "score", "coalesce(count, 0) as in_links")
+    nodes = pages.selectExpr("fetch_id as node", "url")
+    ranked = nodes.join(page_rank(nodes, neighbours, iterations, damping), "node").join(in_links, "node", "left")
+    return ranked.selectExpr("url", "score", "coalesce(count, 0) as in_links")
 
 
 def _neighbours(pages: DataFrame, page_id: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """News items scraped from three outlets, each with its own page layout, in one schema."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,58 +9,37 @@ from pyspark.sql.types import StructType
 
 from clerkwork.catalog import job
 from clerkwork.functions.dates import iso_date
-from clerkwork.functions.html import Element, Selection, meta_content
+from clerkwork.functions.html import Element, Layout, meta_content, select_html_by
 from clerkwork.functions.json import json_object, string_value
 from clerkwork.functions.text import strip
 from clerkwork.operators.item_steps import KEPT, is_kept
-from clerkwork.plans.crawl.pages import LinkRule, absolute_links, scrape, successful
+from clerkwork.plans.crawl.pages import LinkRule, latest_fetches, links_within, successful
 from clerkwork.sources.sinks import read_feed, save_table, side_by_side, write_feed
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 NEWS_ITEM = """
     url string, source string, title string, description string, published string, author string,
     paragraphs array<string>"""
 # What the cable outlet appends to its authors' names.
 BYLINE_SUFFIX = ", Cable"
+# The members of linked data that give an item its fields.
+_JSON_MEMBERS = {"title": "headline", "description": "description", "published": "datePublished"}
 
 
 @dataclass(frozen=True)
 class Outlet:
-    """Where an outlet's articles are, what to take from them, and how that becomes an item with an ``outcome``."""
+    """Where an outlet's articles are, and what to take from them.
+
+    A layout either selects the item's fields itself or selects ``linked_data``, a JSON object that
+    holds them. ``author_path`` then leads from its member ``author`` to the name.
+    """
 
     spider: str
     source: str
     articles: LinkRule
-    selections: Mapping[str, Selection]
-    to_items: Callable[[DataFrame], DataFrame]
-
-
-def _from_linked_data(author_path: str) -> Callable[[DataFrame], DataFrame]:
-    """Items whose fields come from the JSON object in the page's ``linked_data``."""
-
-    def to_items(pages: DataFrame) -> DataFrame:
-        members = "headline: variant, description: variant, datePublished: variant, author: variant"
-        data = F.col("data")
-        return pages.withColumn("data", json_object("linked_data", members)).withColumns(
-            {
-                "title": string_value(data["headline"]),
-                "description": string_value(data["description"]),
-                "published": string_value(data["datePublished"]),
-                "author": string_value(F.try_variant_get(data["author"], author_path, "variant")),
-                "outcome": F.when(F.isnull("linked_data"), "missing_json").when(data.isNull(), "broken_json").otherwise(KEPT),
-            }
-        )
-
-    return to_items
-
-
-def _from_meta_tags(pages: DataFrame) -> DataFrame:
-    return pages.withColumns({"author": _without_byline_suffix(), "outcome": F.lit(KEPT)})
-
-
-def _without_byline_suffix() -> Column:
-    return F.replace("author", F.lit(BYLINE_SUFFIX))
+    layout: Layout
+    author_path: str | None = None
 
 
 # Each outlet's article addresses and page layout.
@@ -73,7 +51,7 @@ WIRE = Outlet(
         "linked_data": Element("script", {"data-rh": "true"}).whole_text(),
         "paragraphs": Element("div", {"class": "Article"}).child("p").texts(),
     },
-    _from_linked_data("$[0]"),
+    author_path="$[0]",
 )
 CABLE = Outlet(
     "cable",
@@ -86,7 +64,6 @@ CABLE = Outlet(
         "author": meta_content("itemprop", "author"),
         "paragraphs": Element("section", {"data-zone-label": "bodyText"}).child("div", {"class": "l-container"}).nested_texts(),
     },
-    _from_meta_tags,
 )
 PORTAL = Outlet(
     "portal",
@@ -96,19 +73,37 @@ PORTAL = Outlet(
         "linked_data": Element("article", {"role": "article"}).child("script", {"type": "application/ld+json"}).whole_text(),
         "paragraphs": Element("div", {"class": "caas-body"}).child("p").texts(),
     },
-    _from_linked_data("$.name"),
+    author_path="$.name",
 )
 OUTLETS = (WIRE, CABLE, PORTAL)
 
 
-def scraped_pages(fetches: DataFrame, outlet: Outlet) -> DataFrame:
-    """Every page of the outlet read as an item, usable or not, whatever its address."""
-    return outlet.to_items(scrape(fetches, outlet.spider, outlet.selections)).withColumn("source", F.lit(outlet.source))
+def scraped_pages(fetches: DataFrame, *outlets: Outlet) -> DataFrame:
+    """Every page of the outlets, whatever its address, read as an item with an ``outcome``. One scan serves all."""
+    item = select_html_by("spider", "body", {outlet.spider: outlet.layout for outlet in outlets}).alias("item")
+    pages = latest_fetches(successful(fetches, *[outlet.spider for outlet in outlets]), ["spider", "url"], item)
+    pages = pages.select("spider", "url", "item.*").to(StructType.fromDDL(f"spider string, linked_data string, {NEWS_ITEM}"))
+
+    def author(outlet: Outlet) -> Column:
+        if outlet.author_path is None:
+            return _without_byline_suffix()
+        return string_value(F.try_variant_get("data.author", outlet.author_path, "variant"))
 
+    def outcome(outlet: Outlet) -> Column | str:
+        fault = "case when linked_data is null then 'missing_json' when data is null then 'broken_json' end"
+        return F.coalesce(F.expr(fault), F.lit(KEPT)) if "linked_data" in outlet.layout else KEPT
 
-def scraped_articles(fetches: DataFrame, outlet: Outlet) -> DataFrame:
+    members = ", ".join(f"{member}: variant" for member in [*_JSON_MEMBERS.values(), "author"])
+    fields = {name: F.coalesce(name, string_value(F.col(f"data.{member}"))) for name, member in _JSON_MEMBERS.items()}
+    fields["source"] = _by_outlet(outlets, lambda outlet: outlet.source)
+    fields["author"] = _by_outlet(outlets, author)
+    fields["outcome"] = _by_outlet(outlets, outcome)
+    return pages.withColumn("data", json_object("linked_data", members)).withColumns(fields).drop("data")
+
+
+def scraped_articles(fetches: DataFrame, *outlets: Outlet) -> DataFrame:
     """As ``scraped_pages``, for the addresses that look like articles."""
-    return scraped_pages(fetches.where(F.col("url").rlike(outlet.articles.pattern)), outlet)
+    return scraped_pages(fetches.where(_is_article("url", outlets)), *outlets)
 
 
 def news_items(scraped: DataFrame) -> DataFrame:
@@ -132,11 +127,8 @@ def clean_news(items: DataFrame) -> DataFrame:
 def links_to_follow(fetches: DataFrame) -> DataFrame:
     """Per spider, the article addresses that its pages link to, and whether each has been fetched."""
     pages = successful(fetches, *[outlet.spider for outlet in OUTLETS])
-
-    def allowed(target: Column) -> Column:
-        return F.coalesce(*[F.when(F.col("spider") == each.spider, each.articles.allows(target)) for each in OUTLETS])
-
-    links = pages.select("spider", "url", F.explode(F.filter(absolute_links(), allowed)).alias("target"))
+    on_site = links_within(_by_outlet(OUTLETS, lambda outlet: outlet.articles.domain))
+    links = pages.select("spider", "url", F.explode(on_site).alias("target")).where(_is_article("target", OUTLETS))
     return (
         links.unionByName(pages.selectExpr("spider", "url as target"), allowMissingColumns=True)
         .groupBy("spider", "target")
@@ -175,8 +167,7 @@ def news_cable_articles(spark: SparkSession, data_dir: str, out_dir: str | None
 @job
 def news_combined_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned articles of all three outlets as one JSON feed."""
-    fetches = read_table(spark, data_dir, "crawl_pages")
-    items = reduce(DataFrame.unionByName, [news_items(scraped_articles(fetches, outlet)) for outlet in OUTLETS])
+    items = news_items(scraped_articles(read_table(spark, data_dir, "crawl_pages"), *OUTLETS))
     return write_json_feed(clean_news(items), output_folder(spark, out_dir, "news_combined_feed"))
 
 
@@ -186,8 +177,21 @@ def news_follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links_to_follow(read_table(spark, data_dir, "crawl_pages"))
 
 
+def _by_outlet(outlets: Sequence[Outlet], value: Callable[[Outlet], Column | str]) -> Column:
+    """The value for the outlet that a row's ``spider`` names."""
+    return F.coalesce(*[F.when(F.col("spider") == outlet.spider, value(outlet)) for outlet in outlets])
+
+
+def _is_article(address: str, outlets: Sequence[Outlet]) -> Column:
+    return _by_outlet(outlets, lambda outlet: outlet.articles.matches(address))
+
+
+def _without_byline_suffix() -> Column:
+    return F.replace("author", F.lit(BYLINE_SUFFIX))
+
+
 def _publish_usable(scraped: DataFrame, out: str) -> DataFrame:
-    scraped = stage(scraped.drop("data").withColumn("linked_data", F.when(~is_kept(), F.col("linked_data"))))
+    scraped = computed_once(scraped.withColumn("linked_data", F.when(~is_kept(), F.col("linked_data"))))
     items = news_items(scraped)
     side_by_side(
         scraped.sparkSession,

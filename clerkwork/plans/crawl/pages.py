@@ -5,14 +5,15 @@ each body to the few values they need first and choose the latest afterwards, so
 are nearly all of the data, never cross the network.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.html import Selection, link_targets, select_html
-from clerkwork.functions.urls import is_within, resolve, web_host
+from clerkwork.functions.html import Layout, link_targets, select_html
+from clerkwork.functions.text import let
+from clerkwork.functions.urls import is_within, resolve_all, web_host
 from clerkwork.operators.latest import latest_per_key
 
 _ARRIVAL = ["fetched_at", "fetch_id"]
@@ -28,31 +29,36 @@ class LinkRule:
     pattern: str
     domain: str | None = None
 
-    def allows(self, target: Column) -> Column:
-        domain = web_host("url") if self.domain is None else F.lit(self.domain.lower())
-        return target.rlike(self.pattern) & is_within(web_host(target), domain)
+    def matches(self, address: Column | str) -> Column:
+        return F.regexp_like(address, F.lit(self.pattern))
 
     def links(self) -> Column:
         """The array of the addresses to follow from a fetch, repeats kept."""
-        return F.filter(absolute_links(), lambda target: self.allows(target))
+        domain = web_host("url") if self.domain is None else F.lit(self.domain.lower())
+        return F.filter(links_within(domain), self.matches)
 
 
-def absolute_links() -> Column:
-    """The array of the addresses that a fetch links to."""
-    return F.transform(link_targets("body"), lambda link: resolve("url", link))
+def links_within(domain: Column) -> Column:
+    """The array of the web addresses within a domain that a fetch links to."""
+    links = resolve_all("url", link_targets("body"))
+    return let(domain, lambda home: F.filter(links, lambda link: is_within(web_host(link), home)))
 
 
 def successful(fetches: DataFrame, *spiders: str) -> DataFrame:
     return fetches.where(F.col("spider").isin(*spiders) & (F.col("http_status") == 200))
 
 
-def latest_pages(fetches: DataFrame, spider: str, *values: Column | str, key: Sequence[str] = ("url",)) -> DataFrame:
-    """One row per page of a spider: its ``key``, ``fetch_id`` and the given values of that fetch."""
-    reduced = successful(fetches, spider).select(*key, *_ARRIVAL, *values)
-    return latest_per_key(reduced, key, _ARRIVAL).drop("fetched_at")
+def latest_fetches(fetches: DataFrame, key: Sequence[str], *values: Column | str) -> DataFrame:
+    """Per ``key``, the ``fetch_id`` and the given values of the latest fetch."""
+    return latest_per_key(fetches.select(*key, *_ARRIVAL, *values), key, _ARRIVAL).drop("fetched_at")
+
+
+def latest_pages(fetches: DataFrame, spider: str, *values: Column | str) -> DataFrame:
+    """One row per page of a spider: its ``url``, ``fetch_id`` and the given values."""
+    return latest_fetches(successful(fetches, spider), ["url"], *values)
 
 
-def scrape(fetches: DataFrame, spider: str, selections: Mapping[str, Selection], key: Sequence[str] = ("url",)) -> DataFrame:
-    """One row per page of a spider: its ``key`` and a column for each selection."""
-    pages = latest_pages(fetches, spider, select_html("body", selections).alias("item"), key=key)
+def scrape(fetches: DataFrame, spider: str, layout: Layout, key: Sequence[str] = ("url",)) -> DataFrame:
+    """One row per page of a spider: its ``key`` and a column for each value of the layout."""
+    pages = latest_fetches(successful(fetches, spider), key, select_html("body", layout).alias("item"))
     return pages.select(*key, "item.*")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from clerkwork.catalog import job
 from clerkwork.functions.dates import iso_date
 from clerkwork.functions.text import or_empty, strip
-from clerkwork.functions.xml import child_text, complete_elements
+from clerkwork.functions.xml import child_texts, complete_elements
 from clerkwork.plans.crawl.news import CABLE, news_items, scraped_pages
 from clerkwork.plans.crawl.pages import latest_pages
 from clerkwork.sources.sinks import save_table, side_by_side, write_csv, write_feed
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 # The address of a host's sitemap for a year and month.
 MONTHLY_SITEMAP = "https://%s/sitemaps/article-%d-%02d.xml"
@@ -19,17 +19,16 @@ MONTHLY_SITEMAP = "https://%s/sitemaps/article-%d-%02d.xml"
 
 def announced_entries(fetches: DataFrame) -> DataFrame:
     """Each complete entry with an address, of each sitemap. Entries before a cut still count."""
-    entries = F.transform(
-        complete_elements("body", "url"),
-        lambda entry: F.struct(
-            strip(child_text(entry, "loc")).alias("loc"),
-            iso_date(F.substring(strip(child_text(entry, "lastmod")), 1, 10)).alias("lastmod"),
-        ),
-    )
+    entries = F.transform(complete_elements("body", "url"), lambda entry: child_texts(entry, "loc", "lastmod"))
     return (
         latest_pages(fetches, "sitemap", entries.alias("entries"))
-        .select("url", F.posexplode("entries"))
-        .selectExpr("url as sitemap_url", "pos + 1 as entry_no", "col.*")
+        .selectExpr("url as sitemap_url", "posexplode(entries) as (place, texts)")
+        .select(
+            "sitemap_url",
+            F.expr("place + 1 as entry_no"),
+            strip(F.get("texts", 0)).alias("loc"),
+            iso_date(F.substring(strip(F.get("texts", 1)), 1, 10)).alias("lastmod"),
+        )
         .where("loc != ''")
     )
 
@@ -64,7 +63,7 @@ def sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sitemap_news_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cable articles that sitemaps announce as a JSON feed, and list announced addresses without a page."""
-    announced = stage(announced_articles(read_table(spark, data_dir, "crawl_pages")))
+    announced = computed_once(announced_articles(read_table(spark, data_dir, "crawl_pages")))
     items = announced.where("source is not null")
     out = output_folder(spark, out_dir, "sitemap_news_crawl")
     side_by_side(
@@ -80,7 +79,7 @@ def sitemap_url_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_year: int = 2011, last_year: int = 2020
 ) -> DataFrame:
     """Count the articles in each host's monthly sitemaps, and write the counts of the fetched ones as CSV."""
-    counts = stage(monthly_counts(read_table(spark, data_dir, "crawl_pages"), first_year, last_year))
+    counts = computed_once(monthly_counts(read_table(spark, data_dir, "crawl_pages"), first_year, last_year))
     out = output_folder(spark, out_dir, "sitemap_url_counts")
     write_csv(counts.where("url_count is not null"), f"{out}/counts_csv", {"url": "url", "url_count": "count"})
     return counts

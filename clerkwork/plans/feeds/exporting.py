@@ -10,7 +10,7 @@ from clerkwork.catalog import job
 from clerkwork.plans.crawl.articles import raw_articles
 from clerkwork.sources.sinks import FEED_FORMATS, read_feed, side_by_side, write_feed
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 
 def export_feeds(items: DataFrame, out: str, mode: str) -> None:
@@ -30,7 +30,7 @@ def exported_items(spark: SparkSession, out: str, schema: StructType) -> DataFra
 @job
 def feed_export_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export article items as CSV, JSON and XML, once replacing and once appending, and read the feeds back."""
-    items = stage(raw_articles(read_table(spark, data_dir, "crawl_pages")))
+    items = computed_once(raw_articles(read_table(spark, data_dir, "crawl_pages")))
     out = output_folder(spark, out_dir, "feed_export_formats")
     export_feeds(items, out, "overwrite")
     export_feeds(items, out, "append")

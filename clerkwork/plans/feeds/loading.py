@@ -3,16 +3,15 @@
 Each file is taken apart within its own row, so loading and numbering need no shuffle.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.catalog import job
 from clerkwork.functions.json import json_objects, string_value
+from clerkwork.functions.paths import file_name
 from clerkwork.functions.text import lines, matches_whole, null_if_empty
-from clerkwork.functions.xml import child_text, complete_elements
+from clerkwork.functions.xml import child_texts, complete_elements
 from clerkwork.sources.share import file_lines, files_named, read_share
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.workspace import output_folder
@@ -26,62 +25,73 @@ COUNTS_HEADER = "url,count"
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_RECORD = ",".join([_CSV_FIELD] * 3)
 _XML_PROLOG = r"<\?xml\s"
+_XML_RUN_END = r"</items\s*>|<items\s*/>"
 _COUNT_RECORD = r"([^,]*article-([0-9]{4})-[0-9]{2}\.xml),([0-9]{1,9})"
 
 
-class Loaded(NamedTuple):
-    """What could be read from some files, and what could not."""
+def csv_records() -> Column:
+    """The lines of a file that have three well-formed fields and are no header."""
 
-    records: DataFrame
-    rejects: DataFrame
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
+    def record(line: Column) -> Column:
+        date, title, url = (F.regexp_extract(line, _CSV_RECORD, group) for group in (1, 2, 3))
+        return F.transform(F.array(title, url, date), unquoted)
 
-def load_csv_feeds(entries: DataFrame) -> Loaded:
-    """The lines of ``articles.csv`` files that have three well-formed fields. Rejects are the other lines."""
-    feeds = files_named(entries, "articles.csv")
+    well_formed = F.filter(lines("body"), lambda line: (line != ARTICLES_HEADER) & matches_whole(line, _CSV_RECORD))
+    return F.transform(well_formed, record)
 
-    def field(number: int) -> Column:
-        text = F.regexp_extract("record", rf"\A{_CSV_RECORD}", number)
-        return F.replace(F.regexp_replace(text, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
-    records = F.filter(lines("body"), lambda line: (line != ARTICLES_HEADER) & matches_whole(line, _CSV_RECORD))
-    malformed = file_lines(feeds).where((F.col("line") != "") & ~matches_whole("line", _CSV_RECORD))
-    return Loaded(_numbered(feeds, records, last_updated=field(1), title=field(2), url=field(3)), malformed)
+def json_records() -> Column:
+    """The elements of a file that is wholly one array of objects, else null. Older runs wrote last_edited."""
+    members = ("title", "url", "lastUpdated", "last_edited")
 
+    def record(item: Column) -> Column:
+        title, url, newer, older = (string_value(item[name]) for name in members)
+        return F.array(title, url, F.coalesce(null_if_empty(newer), older))
 
-def load_json_feeds(entries: DataFrame) -> Loaded:
-    """The elements of ``articles.json`` files. Rejects are the files that are not wholly one array of objects."""
-    feeds = files_named(entries, "articles.json")
-    records = json_objects("body", "title: variant, url: variant, lastUpdated: variant, last_edited: variant")
+    return F.transform(json_objects("body", ", ".join(f"{name}: variant" for name in members)), record)
 
-    def member(name: str) -> Column:
-        return string_value(F.col("record")[name])
 
-    # Older runs called the date last_edited.
-    last_updated = F.coalesce(null_if_empty(member("lastUpdated")), member("last_edited"))
-    broken = feeds.where(F.isnull(records)).select("full_path", "body")
-    return Loaded(_numbered(feeds, records, title=member("title"), url=member("url"), last_updated=last_updated), broken)
+def xml_records() -> Column:
+    """The items of a file that are opened and closed within one run."""
+    items = F.flatten(F.transform(F.split("body", _XML_PROLOG), lambda run: complete_elements(run, "item")))
+    return F.transform(items, lambda item: child_texts(item, "title", "url", "lastUpdated"))
 
 
-def load_xml_feeds(entries: DataFrame) -> Loaded:
-    """The complete items of each run in ``articles.xml`` files. Rejects are the files with cut-off runs."""
-    feeds = files_named(entries, "articles.xml")
-    runs = F.split("body", _XML_PROLOG)
-    records = F.flatten(F.transform(runs, lambda run: complete_elements(run, "item")))
-    fields = {"title": "title", "url": "url", "last_updated": "lastUpdated"}
+# Each reader turns a file's body into an array of records, each an array of title, url and date.
+FEED_READERS = {"articles.csv": csv_records, "articles.json": json_records, "articles.xml": xml_records}
+
+
+def feed_records(entries: DataFrame, *file_names: str) -> DataFrame:
+    """A ``FEED_RECORD`` for each record in the feeds with these names, from one scan. An empty field is null."""
+    records = F.coalesce(*[F.when(file_name("full_path") == name, FEED_READERS[name]()) for name in file_names])
+    fields = [f"nullif(col[{place}], '') as {name}" for place, name in enumerate(["title", "url", "last_updated"])]
+    exploded = files_named(entries, *file_names).select("full_path", F.posexplode(records))
+    return exploded.selectExpr("full_path", "pos + 1 as record_no", *fields).to(StructType.fromDDL(FEED_RECORD))
+
+
+def malformed_csv_lines(entries: DataFrame) -> DataFrame:
+    return file_lines(files_named(entries, "articles.csv")).where(~matches_whole("line", f"|{_CSV_RECORD}"))
+
 
-    unfinished = F.filter(runs, lambda run: run.rlike(r"\w") & ~run.rlike(r"</items\s*>|<items\s*/>"))
-    cut_off = feeds.select("full_path", F.size(unfinished).alias("cut_off_runs")).where("cut_off_runs > 0")
-    return Loaded(_numbered(feeds, records, **{name: child_text("record", tag) for name, tag in fields.items()}), cut_off)
+def broken_json_files(entries: DataFrame) -> DataFrame:
+    feeds = files_named(entries, "articles.json")
+    return feeds.where(F.isnull(json_objects("body", "url: variant"))).select("full_path", "body")
+
+
+def cut_off_xml_files(entries: DataFrame) -> DataFrame:
+    unfinished = F.filter(F.split("body", _XML_PROLOG), lambda run: run.rlike(r"\w") & ~run.rlike(_XML_RUN_END))
+    feeds = files_named(entries, "articles.xml")
+    return feeds.select("full_path", F.size(unfinished).alias("cut_off_runs")).where("cut_off_runs > 0")
 
 
-def load_sitemap_counts(entries: DataFrame) -> Loaded:
-    """The ``url``, ``year`` and ``articles`` in ``counts.csv`` files. Rejects are the other lines but headers."""
-    all_lines = file_lines(files_named(entries, "counts.csv"))
-    is_record = matches_whole("line", _COUNT_RECORD)
+def sitemap_counts(count_lines: DataFrame) -> DataFrame:
+    """The ``url``, ``year`` and ``articles`` of each line that is the count of a monthly sitemap."""
     url, year, articles = (F.regexp_extract("line", _COUNT_RECORD, group) for group in (1, 2, 3))
-    records = all_lines.where(is_record).select(url, year.cast("int"), articles.cast("bigint"))
-    return Loaded(records.toDF("url", "year", "articles"), all_lines.where(~is_record & (F.col("line") != COUNTS_HEADER)))
+    records = count_lines.where(matches_whole("line", _COUNT_RECORD))
+    return records.select(url, year.cast("int"), articles.cast("bigint")).toDF("url", "year", "articles")
 
 
 def yearly_totals(counts: DataFrame) -> DataFrame:
@@ -93,37 +103,41 @@ def yearly_totals(counts: DataFrame) -> DataFrame:
 
 
 @job
-def feed_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def feed_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load CSV article feeds past their repeated headers, and quarantine malformed lines."""
-    return _quarantined(load_csv_feeds(read_share(spark, data_dir, folder)), output_folder(spark, out_dir, "feed_csv_load"))
+    entries = read_share(spark, data_dir, folder)
+    save_table(malformed_csv_lines(entries), f"{output_folder(spark, out_dir, 'feed_csv_load')}/quarantine")
+    return feed_records(entries, "articles.csv")
 
 
 @job
-def feed_json_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def feed_json_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load JSON article feeds, under either name of the date field, and quarantine broken files."""
-    return _quarantined(load_json_feeds(read_share(spark, data_dir, folder)), output_folder(spark, out_dir, "feed_json_load"))
+    entries = read_share(spark, data_dir, folder)
+    save_table(broken_json_files(entries), f"{output_folder(spark, out_dir, 'feed_json_load')}/quarantine")
+    return feed_records(entries, "articles.json")
 
 
 @job
-def feed_xml_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def feed_xml_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Load XML article feeds that hold several documents, and report the files with cut-off runs."""
-    return _quarantined(load_xml_feeds(read_share(spark, data_dir, folder)), output_folder(spark, out_dir, "feed_xml_load"))
+    entries = read_share(spark, data_dir, folder)
+    save_table(cut_off_xml_files(entries), f"{output_folder(spark, out_dir, 'feed_xml_load')}/quarantine")
+    return feed_records(entries, "articles.xml")
 
 
 @job
-def counts_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def counts_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Total the stored sitemap counts by year, and quarantine the lines that are neither counts nor headers."""
-    loaded = load_sitemap_counts(read_share(spark, data_dir, folder))
-    return yearly_totals(_quarantined(loaded, output_folder(spark, out_dir, "counts_csv_load")))
-
-
-def _numbered(feeds: DataFrame, records: Column, **fields: Column) -> DataFrame:
-    """A ``FEED_RECORD`` for each ``record`` in a file's array. An empty field is null."""
-    exploded = feeds.select("full_path", F.posexplode(records).alias("place", "record"))
-    values = {name: null_if_empty(value) for name, value in fields.items()}
-    return exploded.withColumns({"record_no": F.col("place") + 1, **values}).to(StructType.fromDDL(FEED_RECORD))
-
-
-def _quarantined(loaded: Loaded, out: str) -> DataFrame:
-    save_table(loaded.rejects, f"{out}/quarantine")
-    return loaded.records
+    count_lines = file_lines(files_named(read_share(spark, data_dir, folder), "counts.csv"))
+    dropped = count_lines.where(~matches_whole("line", f"{COUNTS_HEADER}|{_COUNT_RECORD}"))
+    save_table(dropped, f"{output_folder(spark, out_dir, 'counts_csv_load')}/quarantine")
+    return yearly_totals(sitemap_counts(count_lines))

@@ -1,7 +1,5 @@
 """Merge article feeds of any format into one stored table with the latest version of each article."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,11 @@ from clerkwork.functions.text import let
 from clerkwork.operators.item_steps import ItemStep, is_kept, reject, require_fields, run_steps
 from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.crawl.articles import edit_date_text
-from clerkwork.plans.feeds.loading import load_csv_feeds, load_json_feeds, load_xml_feeds
+from clerkwork.plans.feeds.loading import FEED_READERS, feed_records
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table, side_by_side
 from clerkwork.sources.store import KeyedTable, VersionedTable
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 _SIGHTING = "url string, title string, last_updated timestamp_ntz"
 
@@ -45,8 +43,7 @@ class ArticleStore:
 
 def feed_items(entries: DataFrame) -> DataFrame:
     """The records of all feeds with their ``outcome``, the time ``last_updated`` and its ``date_text``."""
-    records = [load(entries).records for load in (load_csv_feeds, load_json_feeds, load_xml_feeds)]
-    items = reduce(DataFrame.unionByName, records).withColumnRenamed("last_updated", "date_text")
+    items = feed_records(entries, *FEED_READERS).withColumnRenamed("last_updated", "date_text")
     return run_steps(items, [ItemStep(100, require_fields("title", "url", "date_text")), ItemStep(200, _read_date)])
 
 
@@ -65,7 +62,7 @@ def feed_merge_latest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert all stored feeds into the article table in ``out_dir``; quarantine incomplete items and bad dates."""
     out = output_folder(spark, out_dir, "feed_merge_latest")
     store = ArticleStore(spark, out)
-    items = stage(feed_items(read_share(spark, data_dir, folder)))
+    items = computed_once(feed_items(read_share(spark, data_dir, folder)))
     side_by_side(
         spark,
         lambda: store.merge(items.where(is_kept())),

@@ -19,7 +19,7 @@ from clerkwork.sources.share import files
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.tables import read_table, read_tables
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 DECLINED = "declined"
 CONTENT_ROOT = "/content/"
@@ -115,7 +115,7 @@ def cleanup_update_actions(
 ) -> DataFrame:
     """Decline expired and superseded updates, store the catalogue without the obsolete, and show each action."""
     updates = read_table(spark, data_dir, "patch_updates")
-    actions = stage(update_actions(updates, policy))
+    actions = computed_once(update_actions(updates, policy))
     catalogue = VersionedTable(spark, f"{output_folder(spark, out_dir, 'cleanup_update_actions')}/catalogue", updates.schema)
     catalogue.write(catalogue.next_version(), actions.where("not deleted"))
     return actions.select("local_update_id", "approval", "declined_as", "deleted")

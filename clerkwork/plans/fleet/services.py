@@ -11,7 +11,7 @@ from clerkwork.operators.graph import reachable_pairs
 from clerkwork.operators.joins import lookup_join
 from clerkwork.sources.sinks import side_by_side, write_csv, write_lines
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder, stage
 
 
 def host() -> Column:
@@ -69,7 +69,7 @@ def service_inventory_export(
     delimiter: str = ",",
 ) -> DataFrame:
     """Export the current services as CSV sorted by host, and as a text listing sorted by status."""
-    services = stage(inventory(read_table(spark, data_dir, "host_services"), hosts))
+    services = computed_once(inventory(read_table(spark, data_dir, "host_services"), hosts))
     columns = list(columns or services.columns)
     cells = [F.col(name).cast("string") for name in columns]
     one_line = F.translate(joined_code("\t", *cells), "\r\n", "  ")

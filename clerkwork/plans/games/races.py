@@ -4,12 +4,14 @@ A game is a folder. Its race files and its score file hold lines of a colour and
 lines do not count.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.paths import folder_of
-from clerkwork.functions.text import lines
+from clerkwork.functions.text import let, lines
 from clerkwork.sources.share import files_ending, read_share
 
 # A colour has finished once its position is beyond this.
@@ -36,15 +38,20 @@ def race_results(entries: DataFrame, finish_line: int = FINISH_LINE) -> DataFram
 
     A race is one file, so it is decided within its row, alike in batch and in a stream.
     """
-    position = F.col("position")
-    leaders = F.filter("runners", lambda runner: (runner["number"] == position) & (position > finish_line))
-    return (
-        files_ending(entries, ".race")
-        .select("full_path", folder_of("full_path").alias("game"), counting_lines("body").alias("runners"))
-        .withColumn("position", F.array_max("runners.number"))
-        .withColumn("winning", F.array_distinct(leaders["colour"]))
-        .withColumn("colour", F.explode(F.array_distinct("runners.colour")))
-        .selectExpr("full_path", "game", "colour", "array_contains(winning, colour) as won", "position", "size(winning) as winners")
+
+    def results(runners: Column, best: Column) -> Column:
+        leaders = F.filter(runners, lambda runner: (runner["number"] == best) & (best > finish_line))
+        return let(
+            F.array_distinct(leaders["colour"]),
+            lambda winning: F.transform(
+                F.array_distinct(runners["colour"]),
+                lambda colour: F.struct(colour, F.array_contains(winning, colour), best, F.size(winning)),
+            ),
+        )
+
+    decided = let(counting_lines("body"), lambda runners: let(F.array_max(runners["number"]), partial(results, runners)))
+    return files_ending(entries, ".race").select(
+        "full_path", folder_of("full_path").alias("game"), F.inline(decided).alias("colour", "won", "position", "winners")
     )
 
 

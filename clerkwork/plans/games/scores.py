@@ -13,7 +13,7 @@ from clerkwork.plans.games.races import counting_lines, race_results
 from clerkwork.sources.share import files_named, read_share
 from clerkwork.sources.sinks import write_labelled_lines
 from clerkwork.sources.store import Versions
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 _PLAYER = ["game", "colour"]
 
@@ -53,7 +53,7 @@ def score_tally_update(
 
     Lines are labelled with their game and share large files, unless ``file_per_game`` is set.
     """
-    scores = stage(updated_scores(read_share(spark, data_dir, folder)))
+    scores = computed_once(updated_scores(read_share(spark, data_dir, folder)))
     out = output_folder(spark, out_dir, "score_tally_update")
     write_score_files(scores, "new_score", "line_no", f"{out}/scores", file_per_game)
     return scores
@@ -64,7 +64,7 @@ def score_tally_reset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, file_per_game: bool = False
 ) -> DataFrame:
     """Write fresh scores, in which every colour of a game is at zero, as the newest version of the scores."""
-    scores = stage(fresh_scores(read_share(spark, data_dir, folder)))
+    scores = computed_once(fresh_scores(read_share(spark, data_dir, folder)))
     out = output_folder(spark, out_dir, "score_tally_reset")
     write_score_files(scores, "score", "colour", f"{out}/scores", file_per_game)
     return scores

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.graph import breadth_first, reachable_pairs
+from clerkwork.operators.graph import chain_ends, reachable_pairs, shortest_ways
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.hr.warehouse import person_key
 from clerkwork.sources.tables import read_tables
@@ -12,8 +12,8 @@ from clerkwork.sources.workspace import stage
 
 
 def known_people(employees: DataFrame) -> DataFrame:
-    """Each person once, as ``node``: a struct of company and employee number."""
-    return employees.select(_person("prer", "pren").alias("node")).distinct()
+    """Each person once, as a struct of company and employee number."""
+    return employees.select(_person("prer", "pren").alias("person")).distinct()
 
 
 def reporting_lines(employees: DataFrame, links: DataFrame) -> DataFrame:
@@ -21,19 +21,24 @@ def reporting_lines(employees: DataFrame, links: DataFrame) -> DataFrame:
     people = known_people(employees)
     lines = links.select(_person("sper", "spen").alias("person"), _person("spsper", "spspen").alias("supervisor"))
     to_known = lookup_join(lines.where("person != supervisor"), people.toDF("supervisor"), ["supervisor"], "semi")
-    return lookup_join(to_known, people.toDF("person"), ["person"], "semi", like=lines).distinct()
+    return lookup_join(to_known, people, ["person"], "semi", like=lines).distinct()
 
 
 def chain_of_command(employees: DataFrame, links: DataFrame) -> DataFrame:
     """Each person's distance to the nearest head, someone without a supervisor, and who that is.
 
     Ties go to the smallest head. All is null for people whose lines only loop.
+
+    Lines are followed for supervisors only; everyone then takes the best of their supervisors' ways.
     """
-    downward = stage(reporting_lines(employees, links).selectExpr("supervisor as source", "person as target"))
-    people = known_people(employees)
-    heads = people.join(downward.selectExpr("target as node"), "node", "anti")
-    return people.join(breadth_first(heads, downward), "node", "left").selectExpr(
-        "node.*", "depth", "origin.company as head_company", "origin.employee_no as head_employee_no"
+    lines = stage(reporting_lines(employees, links))
+    offers = lookup_join(lines, _ways_of_supervisors(lines), ["supervisor"]).selectExpr("person", "way", "true as reports")
+    best = "if(count(reports) = 0, struct(0 as depth, person as head), min(way)) as way"
+    return (
+        offers.unionByName(known_people(employees), allowMissingColumns=True)
+        .groupBy("person")
+        .agg(F.expr(best))
+        .selectExpr("person.*", "way.depth", "way.head.company as head_company", "way.head.employee_no as head_employee_no")
     )
 
 
@@ -44,12 +49,7 @@ def span_of_control(employees: DataFrame, links: DataFrame) -> DataFrame:
     travel up as that number, so lines are followed only for the others.
     """
     lines = stage(reporting_lines(employees, links))
-    roles = lines.selectExpr("inline(array(struct(person, 1 as up), struct(supervisor as person, 0 as up)))")
-    counts = stage(
-        roles.groupBy("person")
-        .agg(F.sum("up").alias("supervisors"), F.count_if(F.col("up") == 0).alias("direct_reports"))
-        .where("direct_reports > 0 or supervisors > 1")
-    )
+    counts = stage(_line_counts(lines).where("direct_reports > 0 or supervisors > 1"))
     followed = counts.select("person")
     teams = lookup_join(lines, followed, ["person"], "anti").groupBy(F.col("supervisor").alias("source")).count()
     above = reachable_pairs(lookup_join(lines, followed, ["person"], "semi").toDF("source", "target"))
@@ -74,5 +74,34 @@ def org_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_of_control(*read_tables(spark, data_dir, "hr_employees", "hr_supervisors"))
 
 
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per person on any line: the number of ``supervisors`` and of ``direct_reports``, and the ``only_supervisor``."""
+    both_ends = lines.selectExpr("stack(2, person, supervisor, supervisor, null) as (person, supervisor)")
+    return both_ends.groupBy("person").agg(
+        F.expr("count(supervisor) as supervisors"),
+        F.expr("count_if(supervisor is null) as direct_reports"),
+        F.expr("if(count(supervisor) = 1, min(supervisor), null) as only_supervisor"),
+    )
+
+
+def _ways_of_supervisors(lines: DataFrame) -> DataFrame:
+    """The ``way`` (depth and head) that each ``supervisor`` who reaches a head offers to those below.
+
+    Someone with a single supervisor has no choice of way, so such stretches are jumped in a few
+    passes, up to a head or a *fork*: a person with several. Ways are compared only between those.
+    """
+    supervisors = _line_counts(lines).where("direct_reports > 0")
+    stretches = chain_ends(supervisors.selectExpr("person as node", "only_supervisor as next"))
+    heads_and_forks = stretches.where("hops = 0").selectExpr("node as person")
+    above_forks = lines.join(heads_and_forks, "person", "semi").selectExpr("supervisor as node", "person")
+    downward = lookup_join(above_forks, stretches, ["node"], "inner").selectExpr(
+        "end as source", "person as target", "hops + 1 as length"
+    )
+    ways = shortest_ways(heads_and_forks.join(lines, "person", "anti").toDF("node"), stage(downward))
+    return lookup_join(stretches, ways.withColumnRenamed("node", "end"), ["end"], "inner").selectExpr(
+        "node as supervisor", "struct(depth + hops + 1 as depth, origin as head) as way"
+    )
+
+
 def _person(company: str, number: str) -> Column:
     return F.struct(*person_key(company, number))

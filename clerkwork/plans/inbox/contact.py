@@ -8,7 +8,7 @@ from clerkwork.functions.json import json_object, string_value
 from clerkwork.functions.text import is_blank, or_empty
 from clerkwork.sources.share import file_lines, files_named, read_share
 from clerkwork.sources.sinks import side_by_side, write_feed
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 # The fields that a post may set, the notice shown for each outcome, and how a subject begins.
 PERMITTED_FIELDS = ("name", "email", "message")
@@ -42,7 +42,7 @@ def contact_form_routing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Validate contact-form posts; write good ones to an outbox and the others, as typed, to the rejects."""
-    posts = stage(routed_posts(file_lines(files_named(read_share(spark, data_dir, folder), "contact.jsonl"))))
+    posts = computed_once(routed_posts(file_lines(files_named(read_share(spark, data_dir, folder), "contact.jsonl"))))
     succeeded = F.col("outcome") == "success"
     outbox = posts.where(succeeded).select("full_path", "line_no", "subject", *PERMITTED_FIELDS)
     rejects = posts.where(~succeeded).select("full_path", "line_no", "outcome", "notice", "line")

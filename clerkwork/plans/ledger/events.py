@@ -8,15 +8,16 @@ adds with its ledger and transaction id. Amounts are exact decimals throughout.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import is_blank, matches_whole, strip
+from clerkwork.functions.text import is_blank
 from clerkwork.operators.joins import lookup_join
 
 AMOUNT_FORM = r"[+-]?[0-9]{1,12}(?:\.[0-9]{1,2})?"
+_PADDED_AMOUNT = rf"\A\p{{IsWhite_Space}}*+({AMOUNT_FORM})\p{{IsWhite_Space}}*+\z"
 AMOUNT = "decimal(18,2)"
 MONEY = "decimal(28,2)"
 
 EVENT_ORDER = ["event_time", "event_id"]
-TRANSACTION = ["ledger_id", "txn_id"]
+TRANSACTION = ["txn_id", "ledger_id"]
 
 
 def rejection() -> Column:
@@ -24,13 +25,13 @@ def rejection() -> Column:
     reason = (
         F.when(is_blank("txn_text"), "blank_text")
         .when(is_blank("amount_text"), "blank_amount")
-        .when(~matches_whole(strip("amount_text"), AMOUNT_FORM), "bad_amount")
+        .when(~_is_amount(), "bad_amount")
     )
     return F.when(F.col("event_kind") == "add", reason)
 
 
 def is_accepted() -> Column:
-    return (F.col("event_kind") == "add") & ~is_blank("txn_text") & matches_whole(strip("amount_text"), AMOUNT_FORM)
+    return (F.col("event_kind") == "add") & ~is_blank("txn_text") & _is_amount()
 
 
 def accepted_amount() -> Column:
@@ -52,18 +53,18 @@ def removes(events: DataFrame) -> DataFrame:
     return events.where("event_kind = 'remove'").select(*TRANSACTION, *EVENT_ORDER)
 
 
-def mark_deleted(entries: DataFrame, removals: DataFrame) -> DataFrame:
-    """Add ``deleted``: whether a remove follows the entry. Only a transaction's last remove can tell."""
-    last = removals.groupBy(*TRANSACTION).agg(F.max(F.struct(*EVENT_ORDER)).alias("last_remove"))
+def mark_deleted(entries: DataFrame, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``deleted``: whether a remove among ``events`` follows the entry. A transaction's last one tells."""
+    last = removes(events).groupBy(*TRANSACTION).agg(F.max(F.struct(*EVENT_ORDER)).alias("last_remove"))
     deleted = (F.struct(*EVENT_ORDER) < F.col("last_remove")).eqNullSafe(True)
-    return lookup_join(entries, last, TRANSACTION).withColumn("deleted", deleted).drop("last_remove")
+    return lookup_join(entries, last, TRANSACTION, like=like).withColumn("deleted", deleted).drop("last_remove")
 
 
 def remaining_entries(events: DataFrame, *columns: str) -> DataFrame:
     """``ledger_id``, ``event_id`` and the given columns of each accepted add that is never deleted, once."""
     adds = accepted_adds(events).select(*dict.fromkeys([*TRANSACTION, *EVENT_ORDER, *columns]))
     # Copies go after the join, where they already share a partition if it had to shuffle.
-    kept = mark_deleted(adds, removes(events)).where("not deleted").drop("deleted").distinct()
+    kept = mark_deleted(adds, events, like=events).where("not deleted").drop("deleted").distinct()
     return kept.select("ledger_id", "event_id", *columns)
 
 
@@ -79,5 +80,9 @@ def total_columns() -> list[Column]:
     return [F.count("amount").alias("entries"), *sums]
 
 
+def _is_amount() -> Column:
+    return F.regexp_like("amount_text", F.lit(_PADDED_AMOUNT))
+
+
 def _typed_amount() -> Column:
-    return strip("amount_text").try_cast(AMOUNT)
+    return F.regexp_extract("amount_text", _PADDED_AMOUNT, 1).try_cast(AMOUNT)

@@ -2,63 +2,64 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, MONEY, TRANSACTION, accepted_amount, mark_deleted, removes
+from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, MONEY, TRANSACTION, accepted_amount, mark_deleted
 from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import output_folder, stage_measured
 
-_BOOK_ROW = f"""
-    ledger_id bigint, txn_id bigint, event_time timestamp_ntz, event_id bigint, amount {AMOUNT},
-    is_new boolean, deleted boolean"""
-_HELD = "amount is not null and not deleted"
+_ENTRY = [*TRANSACTION, *EVENT_ORDER, "amount"]
+_CHANGE = f"txn_id bigint, ledger_id bigint, event_time timestamp_ntz, event_id bigint, amount {AMOUNT}, change int"
 
 
 class MonthlyBooks:
-    """The stored entries of all ledgers, with one version per closed month, numbered yyyymm.
+    """The stored entries of all ledgers, as the changes of each closed month, numbered yyyymm.
 
-    A month holds the entries carried into it and its own (``is_new``), marked ``deleted`` if it
-    removed them. A row without an amount only records that a ledger had some event. A month is a
-    single write, so it is either closed or not.
+    ``change`` is 1 for an entry that the month inserted, -1 for one that it deleted, and 0 on a row
+    that only records that a ledger had some other event. Entries that a month leaves alone are not
+    written again. A month is a single write, so it is either closed or not.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, _BOOK_ROW)
+        self.months = VersionedTable(spark, path, _CHANGE)
 
     def last_closed(self) -> int:
-        return max(self.table.versions(), default=0)
+        return max(self.months.versions(), default=0)
 
     def entries(self) -> DataFrame:
         """What the ledgers held at the end of the last closed month; empty if there is none."""
-        return self.table.latest().where(_HELD).drop("is_new", "deleted")
+        return _still_held(self.months.read_all())
 
     def close(self, month: int, events: DataFrame) -> None:
-        """Apply a month's events, which carry their accepted ``amount``, unless it is closed already."""
+        """Apply a month's distinct events, which carry their accepted ``amount``, unless it is closed already."""
         if month <= self.last_closed():
             return
-        entry = [F.when(F.isnotnull("amount"), F.col(name)).alias(name) for name in ("txn_id", *EVENT_ORDER)]
-        new = events.select("ledger_id", *entry, "amount", F.lit(True).alias("is_new")).distinct()
-        carried = self.entries().withColumn("is_new", F.lit(False))
-        self.table.write(month, mark_deleted(carried.unionByName(new), removes(events)))
+        inserts = events.where("amount is not null").selectExpr(*_ENTRY, "1 as change")
+        struck = mark_deleted(self.months.read_all().drop("version").unionByName(inserts), events).where("deleted")
+        deletes = _still_held(struck).selectExpr("*", "-1 as change")
+        others = events.where("amount is null").selectExpr("ledger_id", "0 as change")
+        self.months.write(month, inserts.union(deletes).unionByName(others, allowMissingColumns=True))
 
     def statement(self) -> DataFrame:
         """Per ledger and closed month in which it had an event: what changed, and what it then held."""
-        held = F.expr(_HELD)
-        return (
-            self.table.read(self.table.versions())
-            .groupBy("ledger_id", F.expr("make_date(version div 100, version % 100, 1) as month"))
-            .agg(
-                F.count_if(F.expr("is_new and amount is not null")).alias("inserted"),
-                F.count_if("deleted").alias("deleted"),
-                F.count_if(held).alias("entries"),
-                F.sum(F.when(held, F.col("amount")).otherwise(0)).cast(MONEY).alias("balance"),
-                F.bool_or("is_new").alias("had_events"),
-            )
-            .where("had_events")
-            .drop("had_events")
+        changes = self.months.read_all().groupBy("ledger_id", "version")
+        monthly = changes.agg(
+            F.expr("count_if(change = 1) as inserted"),
+            F.expr("count_if(change = -1) as deleted"),
+            F.expr("sum(case change when 1 then amount when -1 then -amount else 0 end) as net"),
+        )
+        # A ledger has one row per month here, however many events it has.
+        so_far = Window.partitionBy("ledger_id").orderBy("version")
+        return monthly.select(
+            "ledger_id",
+            F.expr("make_date(version div 100, version % 100, 1) as month"),
+            "inserted",
+            "deleted",
+            F.expr("sum(inserted - deleted)").over(so_far).alias("entries"),
+            F.sum("net").over(so_far).cast(MONEY).alias("balance"),
         )
 
 
@@ -71,7 +72,7 @@ def close_months(books: MonthlyBooks, events: DataFrame, through: date | str | N
         pending = pending.where(F.col("month") <= last.year * 100 + last.month)
     # One pass files the events by month, so that each month then reads only its own.
     by_month, found = stage_measured(
-        pending.select(*TRANSACTION, *EVENT_ORDER, "event_kind", accepted_amount().alias("amount"), "month"),
+        pending.select(*TRANSACTION, *EVENT_ORDER, "event_kind", accepted_amount().alias("amount"), "month").distinct(),
         "month",
         months=F.collect_set("month"),
     )
@@ -91,3 +92,7 @@ def ledger_monthly_merge(
     books = MonthlyBooks(spark, f"{output_folder(spark, out_dir, 'ledger_monthly_merge')}/books")
     close_months(books, read_table(spark, data_dir, "ledger_events"), through)
     return books.statement()
+
+
+def _still_held(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_ENTRY).agg(F.sum("change").alias("held")).where("held > 0").drop("held")

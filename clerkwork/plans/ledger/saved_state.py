@@ -10,7 +10,7 @@ from clerkwork.plans.ledger.events import AMOUNT, total_columns
 from clerkwork.sources.share import files_ending, read_share
 from clerkwork.sources.sinks import save_table, side_by_side
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import computed_once, output_folder
 
 PIECE_SIZE = 1000
 _AMOUNT_LIMIT = 10**12
@@ -62,7 +62,7 @@ def ledger_state_save(
 @job
 def ledger_state_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """Restore saved ledgers to a table of entries, quarantine broken files, and recompute the totals."""
-    ledgers = stage(saved_ledgers(read_share(spark, data_dir, folder)))
+    ledgers = computed_once(saved_ledgers(read_share(spark, data_dir, folder)))
     restored = ledgers.select("full_path", F.posexplode("items")).selectExpr("full_path", "pos + 1 as entry_no", "col.*")
     out = output_folder(spark, out_dir, "ledger_state_load")
     side_by_side(

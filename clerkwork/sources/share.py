@@ -1,6 +1,7 @@
 """A file share as a table of entries, from the ``share_entries`` table or from a real folder."""
 
 from functools import reduce
+from operator import or_
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,12 +29,13 @@ def files(entries: DataFrame) -> DataFrame:
     return entries.where("not is_folder")
 
 
-def files_named(entries: DataFrame, name: str) -> DataFrame:
-    return files(entries).where(file_name("full_path") == name)
+def files_named(entries: DataFrame, *names: str) -> DataFrame:
+    # The test of the ending is the part that Parquet can apply while it scans.
+    return files_ending(entries, *names).where(file_name("full_path").isin(*names))
 
 
-def files_ending(entries: DataFrame, suffix: str) -> DataFrame:
-    return files(entries).where(F.endswith("full_path", F.lit(suffix)))
+def files_ending(entries: DataFrame, *suffixes: str) -> DataFrame:
+    return files(entries).where(reduce(or_, [F.endswith("full_path", F.lit(suffix)) for suffix in suffixes]))
 
 
 def file_lines(text_files: DataFrame) -> DataFrame:

@@ -54,6 +54,9 @@ class VersionedTable(Versions):
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, versions))
 
+    def read_all(self) -> DataFrame:
+        return self.read(self.versions())
+
     def latest(self) -> DataFrame:
         """The rows of the newest version; empty if nothing is stored."""
         return self.read(self.versions()[-1:]).drop("version")

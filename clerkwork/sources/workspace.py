@@ -1,7 +1,8 @@
 """Folders on shared storage for intermediate tables and for outputs that were given no place.
 
-Intermediate results are written as Parquet under ``spark.checkpoint.dir``. Unlike cached blocks
-they outlive lost executors, and Spark knows their true size when it plans the next join.
+Intermediate results go under ``spark.checkpoint.dir``, where, unlike cached blocks, they outlive
+lost executors. ``computed_once`` is the cheaper way, for a result that is only written out and
+returned. ``stage`` writes Parquet, so that Spark can prune it and knows its true size in a join.
 """
 
 import logging
@@ -14,6 +15,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_QUICK_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parquet.enable.dictionary": False}
+
 _log = logging.getLogger(__name__)
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
@@ -38,12 +41,20 @@ def output_folder(spark: SparkSession, out_dir: str | None, job_name: str) -> st
     return folder
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, so that their several outputs do not each compute them again."""
+    context = rows.sparkSession.sparkContext
+    root = shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The copy lasts until the application ends."""
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**_QUICK_WRITE).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -58,4 +58,4 @@ def stream_request_dedupe(
     out = output_folder(spark, out_dir, "stream_request_dedupe")
     admitted = VersionedTable(spark, f"{out}/requests", requests.schema)
     catch_up_in_batches(requests, out, admitted.write)
-    return admitted.read(admitted.versions()).drop("version")
+    return admitted.read_all().drop("version")

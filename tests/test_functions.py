@@ -100,8 +100,8 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
         "http:g": "http:g",
         " \tHTTP://B/x//../y ": "HTTP://B/x/y",
     }
-    check(urls.resolve(F.lit("http://a/b/c/d;p?q"), "value"), cases)
-    check(urls.resolve(F.lit("http://a?q/r#f"), "value"), {"g": "http://a/g", "": "http://a?q/r"})
+    check(urls.resolve_all(F.lit("http://a/b/c/d;p?q"), F.array("value"))[0], cases)
+    check(urls.resolve_all(F.lit("http://a?q/r#f"), F.array("value"))[0], {"g": "http://a/g", "": "http://a?q/r"})
 
 
 def test_domains(check):
@@ -128,7 +128,7 @@ def test_json_strings_are_escaped_minimally(check):
 
 
 def test_complete_xml_elements(check):
-    locations = F.transform(xml.complete_elements("value", "url"), lambda entry: xml.child_text(entry, "loc"))
+    locations = F.transform(xml.complete_elements("value", "url"), lambda entry: xml.child_texts(entry, "loc")[0])
     cases = {
         "<urlset><url ><loc>a</loc></url><url><loc>b</loc></ur": ["a"],
         "<url/><url a='>/'><loc lang=\"x\"> a </loc></url >": ["", " a "],
@@ -141,7 +141,7 @@ def test_complete_xml_elements(check):
 
 def test_long_values_do_not_overflow_the_pattern_matcher(spark):
     document = "<url>" + "<x>y</x>" * 50_000 + "<loc>" + "a&amp;" * 50_000 + "</loc></url>"
-    location = xml.child_text(xml.complete_elements("value", "url")[0], "loc")
+    location = xml.child_texts(xml.complete_elements("value", "url")[0], "loc")[0]
     assert evaluate(spark, location, [document]) == ["a&" * 50_000]
 
 

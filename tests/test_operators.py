@@ -37,6 +37,12 @@ def neighbour_frame(spark, targets):
     return spark.createDataFrame([(a, list(found)) for a, found in targets.items()], "node int, targets array<int>")
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
     @pytest.fixture
@@ -91,7 +97,7 @@ class TestHotKeys:
         assert largest_share(ordering.numbered(rows, ["key"], ["id"], "place")) < 0.3
 
 
-def test_chain_ends_on_a_long_chain_a_ring_and_a_dead_end(spark):
+def test_chain_ends_on_a_long_chain_a_ring_and_a_dead_end(spark, either_size):
     chain = [(node, node - 1 if node else None, 2) for node in range(300)]
     lost = [(1000, 1001, 1), (1001, 1002, 1), (1002, 1000, 1), (1003, 1000, 1), (1004, 1004, 1), (2000, -5, 1), (2001, 2000, 1)]
     links = spark.createDataFrame(chain + lost, "node int, next int, toll int")
@@ -99,17 +105,24 @@ def test_chain_ends_on_a_long_chain_a_ring_and_a_dead_end(spark):
     assert_rows(found, [(node, 0, node, 2 * node) for node in range(300)])
 
 
-def test_breadth_first_finds_the_nearest_and_then_smallest_start(spark):
-    targets = random_graph(1, 60, 110) | {node: {node + 1} for node in range(100, 120)}
+def test_shortest_ways_find_the_nearest_and_then_smallest_start(spark, either_size):
+    targets = random_graph(1, 60, 110) | {node: {node + 1} for node in range(100, 110)} | {110: set(range(200, 300))}
     starts = [3, 9, 20, 100]
     reached = defaultdict(list)
     for start in starts:
         for node, depth in plain_crawl.depths(targets, [start]).items():
             reached[node].append((depth, start))
-    found = graph.breadth_first(spark.createDataFrame(zip(starts + starts), "node int"), edge_frame(spark, targets))
+    edges = edge_frame(spark, targets).withColumn("length", F.lit(1))
+    found = graph.shortest_ways(spark.createDataFrame(zip(starts + starts), "node int"), edges)
     assert_rows(found.select("node", "depth", "origin"), [(node, *min(ways)) for node, ways in reached.items()])
 
 
+def test_a_way_with_more_edges_may_be_the_shorter(spark):
+    edges = [(0, 9, 50), (9, 10, 1), *[(node, node + 1, 2) for node in range(9)]]
+    found = graph.shortest_ways(spark.sql("select 0 as node"), spark.createDataFrame(edges, "source int, target int, length int"))
+    assert_rows(found.where("node >= 9"), [(9, 18, 0), (10, 19, 0)])
+
+
 def test_reachable_pairs(spark):
     targets = random_graph(2, 40, 50) | {node: {node + 1} for node in range(100, 140)}
     expected = [(node, target) for node in targets for target in plain_crawl.depths(targets, targets[node])]
