@@ -126,7 +126,8 @@ def select_html(body: ColumnOrName, layout: Layout) -> Column:
 
 def select_html_by(kind: ColumnOrName, body: ColumnOrName, layouts: Mapping[str, Layout]) -> Column:
     """As ``select_html``, with the layout that each row's ``kind`` names. Fields of the others are null."""
-    return extract_with(lambda name, markup: _read_page(layouts[name], markup), _schema_of(layouts.values()), kind, body)
+    schema = _schema_of(layouts.values())
+    return extract_with(lambda name, markup: _read_page(layouts[name], markup), schema, kind, body)
 
 
 def extract_with(extractor: Callable[..., Mapping | None], schema: StructType, *inputs: ColumnOrName) -> Column:

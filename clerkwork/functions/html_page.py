@@ -6,7 +6,7 @@ content out of tables, and re-parenting blocks under formatting tags that overla
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -80,7 +80,7 @@ class Page:
         self.elements: defaultdict[str, list[Node]] = defaultdict(list)
         self.texts: list[tuple[str, Node]] = []
         self._current: Node | None = None
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._interrupted: dict[str, str] = {}
         self._text_continues = False
         self._open("html", "")
@@ -88,7 +88,7 @@ class Page:
         tokens = _TOKEN.findall(markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
         for text, raw_tag, raw_markup, raw_text, closing, tag, tag_markup in tokens:
             if text:
-                self._flow_text(unescape(text))
+                self._flow_text(unescape(text) if "&" in text else text)
             elif closing:
                 self._end_tag(tag.lower())
             elif tag:

@@ -54,6 +54,12 @@ def joined_code(separator: str, *parts: ColumnOrName) -> Column:
     return F.concat_ws(separator, *map(or_empty, parts))
 
 
+def lower_case_set(names: ColumnOrName) -> Column:
+    """The distinct non-null names of an array, lower-cased and sorted; empty for a null array."""
+    lowered = F.transform(F.coalesce(names, F.array()), lambda name: F.lower(name))
+    return F.sort_array(F.array_distinct(F.array_compact(lowered)))
+
+
 def lines(text: ColumnOrName) -> Column:
     """The lines of a text as an array. They end at LF or CRLF; null and '' have none."""
     return let(

@@ -28,7 +28,8 @@ def child_texts(content: ColumnOrName, *tags: str) -> Column:
         sibling = rf"<(?!{tag}[\s/>])([^\s/>]++){_ATTRIBUTES}(?:/>|>.*?</\1\s*>)|<\?.*?\?>"
         return F.regexp_extract(content, rf"(?s)\A(?:[^<]++|{sibling})*+<{tag}{_ATTRIBUTES}>(.*?)</{tag}\s*>", 2)
 
-    return F.transform(F.array(*map(child, tags)), lambda inner: decode_entities(F.regexp_replace(inner, "<[^>]*+>", "")))
+    children = F.array(*map(child, tags))
+    return F.transform(children, lambda inner: decode_entities(F.regexp_replace(inner, "<[^>]*+>", "")))
 
 
 def decode_entities(text: ColumnOrName) -> Column:
@@ -46,12 +47,11 @@ def numeric_reference(entity: Column) -> Column:
     digits = F.regexp_extract(entity, "[0-9a-fA-F]+", 0)
     hexadecimal = F.conv(F.regexp_extract(digits, r"\A0*([0-9a-fA-F]{1,6})\z", 1), 16, 10)
     number = F.when(F.regexp_like(entity, F.lit("[xX]")), hexadecimal).otherwise(digits).try_cast("int")
-    return let(
-        number,
-        lambda code: F.when(code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF), character(code)).otherwise(
-            "\ufffd"
-        ),
-    )
+
+    def if_real(code: Column) -> Column:
+        return F.when(code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF), character(code)).otherwise("\ufffd")
+
+    return let(number, if_real)
 
 
 def protect_illegal_characters(text: Column) -> Column:
@@ -63,7 +63,9 @@ def protect_illegal_characters(text: Column) -> Column:
 
 def restore_illegal_characters(text: Column) -> Column:
     """Undo ``protect_illegal_characters``."""
-    return replace_matches(text, _PROTECTED, lambda found: character(F.conv(F.substring(found, 3, 4), 16, 10).cast("int")))
+    return replace_matches(
+        text, _PROTECTED, lambda found: character(F.conv(F.substring(found, 3, 4), 16, 10).cast("int"))
+    )
 
 
 def _as_plain_text(section: Column) -> Column:

@@ -72,10 +72,11 @@ def shortest_ways(starts: DataFrame, edges: DataFrame) -> DataFrame:
     for step in count(1):
         here, edge, cell = salted(visited, onward, ["node"], hubs)
         leaves = " and ".join([f"here.{name} = edge.{name}" for name in cell] + [f"step = {step - 1}"])
+        stay_and_go = f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)"
         visited = (
             here.alias("here")
             .join(edge.alias("edge"), F.expr(leaves), "left")
-            .selectExpr("origin", f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)")
+            .selectExpr("origin", stay_and_go)
             .where("node is not null")
             .groupBy("node")
             .agg(best)

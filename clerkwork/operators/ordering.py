@@ -102,7 +102,8 @@ def _slice_hot_groups(
     most_slices = PARTS_PER_SHARE * task_count(rows.sparkSession)
     for bit in reversed(range(most_slices.bit_length())):
         further = f"_slice + {1 << bit}"
-        sliced = sliced.withColumn("_slice", F.expr(f"if(get(_boundaries, {further} - 1) <= {place}, {further}, _slice)"))
+        passed = f"get(_boundaries, {further} - 1) <= {place}"
+        sliced = sliced.withColumn("_slice", F.expr(f"if({passed}, {further}, _slice)"))
     return computed_once(sliced.drop("_boundaries"))
 
 

@@ -24,12 +24,13 @@ def merge_sheets(entries: DataFrame) -> DataFrame:
     """
     # No cell reads as '', so it can stand for null and make the keys match by plain equality.
     rows = stage(sheet_rows(entries, *SHEETS).fillna("", ["user_id", "position_number"]))
-    report, users, estimated = (
-        rows.where(f"sheet = '{kind}'").selectExpr("audit", f"struct(full_path, row_no) as {kind}", *map(column_name, headings))
-        for kind, headings in SHEETS.items()
-    )
-    with_users = fanout_join(report, users, _USER).fillna("", ["position_number"])
-    merged = stage(fanout_join(with_users, estimated, _POSITION))
+
+    def lines_of(kind: str) -> DataFrame:
+        place = f"struct(full_path, row_no) as {kind}"
+        return rows.where(f"sheet = '{kind}'").selectExpr("audit", place, *map(column_name, SHEETS[kind]))
+
+    with_users = fanout_join(lines_of("report"), lines_of("users"), _USER).fillna("", ["position_number"])
+    merged = stage(fanout_join(with_users, lines_of("estimated"), _POSITION))
     return numbered(merged, ["audit"], list(SHEETS), "place").selectExpr(
         "audit",
         "place - 1 as row_index",
@@ -45,8 +46,9 @@ def merge_sheets(entries: DataFrame) -> DataFrame:
 def user_verdicts(entries: DataFrame) -> DataFrame:
     """Per audit and user with access, whether one of their positions is expected to have any."""
     rows = stage(sheet_rows(entries, *SHEETS).select("sheet", *_USER, "position_number", "permission_name"))
-    expected = rows.where("sheet = 'estimated' and permission_name is not null").selectExpr(*_POSITION, "true as expected")
-    records = lookup_join(rows.where("sheet = 'users'"), expected.distinct(), _POSITION)
+    estimates = rows.where("sheet = 'estimated' and permission_name is not null")
+    expected = estimates.selectExpr(*_POSITION, "true as expected").distinct()
+    records = lookup_join(rows.where("sheet = 'users'"), expected, _POSITION)
     verdict = """case
         when count(placed) = 0 then 'unknown_user'
         when not bool_or(placed) then 'no_position'
@@ -76,9 +78,8 @@ def leavers(employees: DataFrame) -> DataFrame:
 def remaining_access(gone: DataFrame, site_users: DataFrame, entries: DataFrame) -> DataFrame:
     """The leavers who are still a user of some team site or appear in some security report."""
     sites = site_users.groupBy(F.lower("login_name").alias("mail")).agg(F.count_distinct("site_id").alias("sites"))
-    audits = (
-        sheet_rows(entries, "report").groupBy(F.lower("user_id").alias("login")).agg(F.count_distinct("audit").alias("audits"))
-    )
+    reported = sheet_rows(entries, "report")
+    audits = reported.groupBy(F.lower("user_id").alias("login")).agg(F.count_distinct("audit").alias("audits"))
     with_login = gone.withColumn("login", F.substring_index("mail", "@", 1))
     return (
         lookup_join(with_login.join(sites, "mail", "left"), audits, ["login"], like=with_login)

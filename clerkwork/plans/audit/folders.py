@@ -48,9 +48,8 @@ def inheritance_drift(entries: DataFrame) -> DataFrame:
         folder_of("full_path").alias("parent"),
         _entries_where(lambda entry: entry["is_inherited"]).alias("inherited"),
     )
-    differences = F.create_map(
-        F.lit("missing"), F.array_except("expected", "inherited"), F.lit("stale"), F.array_except("inherited", "expected")
-    )
+    missing, stale = F.array_except("expected", "inherited"), F.array_except("inherited", "expected")
+    differences = F.create_map(F.lit("missing"), missing, F.lit("stale"), stale)
     return (
         lookup_join(children, parents, ["parent"], "inner")
         .select("folder_path", F.explode(differences).alias("finding", "entries"))

@@ -69,9 +69,10 @@ def audit_sheet_check(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def _sheets(entries: DataFrame, *kinds: str) -> DataFrame:
     """One row per sheet file, with the cells of its ``header`` and its ``data`` lines."""
+    lines = F.array_remove(F.split(or_empty("body"), LINE_END), "")
     return (
         files_ending(entries, *[f".{kind}.tsv" for kind in kinds])
-        .withColumns({"audit": folder_of("full_path"), "lines": F.array_remove(F.split(or_empty("body"), LINE_END), "")})
+        .withColumns({"audit": folder_of("full_path"), "lines": lines})
         .selectExpr(
             "audit",
             "split_part(full_path, '.', -2) as sheet",

@@ -65,7 +65,8 @@ def frontier(fetches: DataFrame, rule: LinkRule = ARTICLE_LINKS) -> DataFrame:
 def article_links(spark: SparkSession, data_dir: str, rule: LinkRule = ARTICLE_LINKS) -> DataFrame:
     """Build the link graph: each page's on-site links to articles, and how often each appears."""
     pages = latest_pages(read_table(spark, data_dir, "crawl_pages"), "articles", rule.links().alias("targets"))
-    return pages.select("url", F.explode("targets").alias("target")).groupBy("url", "target").agg(F.count("*").alias("mentions"))
+    links = pages.select("url", F.explode("targets").alias("target"))
+    return links.groupBy("url", "target").agg(F.count("*").alias("mentions"))
 
 
 @job

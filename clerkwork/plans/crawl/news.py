@@ -14,7 +14,7 @@ from clerkwork.functions.json import json_object, string_value
 from clerkwork.functions.text import strip
 from clerkwork.operators.item_steps import KEPT, is_kept
 from clerkwork.plans.crawl.pages import LinkRule, latest_fetches, links_within, successful
-from clerkwork.sources.sinks import read_feed, save_table, side_by_side, write_feed
+from clerkwork.sources.sinks import save_feed, save_table, side_by_side, write_feed
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import computed_once, output_folder
 
@@ -43,6 +43,8 @@ class Outlet:
 
 
 # Each outlet's article addresses and page layout.
+_CABLE_STORY = Element("section", {"data-zone-label": "bodyText"}).child("div", {"class": "l-container"})
+_PORTAL_DATA = Element("article", {"role": "article"}).child("script", {"type": "application/ld+json"})
 WIRE = Outlet(
     "wire",
     "Wire",
@@ -62,7 +64,7 @@ CABLE = Outlet(
         "description": meta_content("name", "description"),
         "published": meta_content("itemprop", "datePublished"),
         "author": meta_content("itemprop", "author"),
-        "paragraphs": Element("section", {"data-zone-label": "bodyText"}).child("div", {"class": "l-container"}).nested_texts(),
+        "paragraphs": _CABLE_STORY.nested_texts(),
     },
 )
 PORTAL = Outlet(
@@ -70,7 +72,7 @@ PORTAL = Outlet(
     "Portal",
     LinkRule("/[a-zA-Z-]+-[0-9]+.html", "news.portal.example"),
     {
-        "linked_data": Element("article", {"role": "article"}).child("script", {"type": "application/ld+json"}).whole_text(),
+        "linked_data": _PORTAL_DATA.whole_text(),
         "paragraphs": Element("div", {"class": "caas-body"}).child("p").texts(),
     },
     author_path="$.name",
@@ -82,7 +84,8 @@ def scraped_pages(fetches: DataFrame, *outlets: Outlet) -> DataFrame:
     """Every page of the outlets, whatever its address, read as an item with an ``outcome``. One scan serves all."""
     item = select_html_by("spider", "body", {outlet.spider: outlet.layout for outlet in outlets}).alias("item")
     pages = latest_fetches(successful(fetches, *[outlet.spider for outlet in outlets]), ["spider", "url"], item)
-    pages = pages.select("spider", "url", "item.*").to(StructType.fromDDL(f"spider string, linked_data string, {NEWS_ITEM}"))
+    any_layout = StructType.fromDDL(f"spider string, linked_data string, {NEWS_ITEM}")
+    pages = pages.select("spider", "url", "item.*").to(any_layout)
 
     def author(outlet: Outlet) -> Column:
         if outlet.author_path is None:
@@ -137,12 +140,6 @@ def links_to_follow(fetches: DataFrame) -> DataFrame:
     )
 
 
-def write_json_feed(items: DataFrame, out: str) -> DataFrame:
-    """Write the items as the JSON feed of a job, and return them as the feed holds them."""
-    write_feed(items, f"{out}/feed", "json")
-    return read_feed(items.sparkSession, f"{out}/feed", "json", items.schema)
-
-
 @job
 def news_wire_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scrape the wire service's articles into a JSON feed; set pages without usable JSON aside."""
@@ -161,14 +158,14 @@ def news_portal_articles(spark: SparkSession, data_dir: str, out_dir: str | None
 def news_cable_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scrape the cable outlet's 2020 articles into a JSON feed."""
     items = news_items(scraped_articles(read_table(spark, data_dir, "crawl_pages"), CABLE))
-    return write_json_feed(items, output_folder(spark, out_dir, "news_cable_articles"))
+    return save_feed(items, f"{output_folder(spark, out_dir, 'news_cable_articles')}/feed", "json")
 
 
 @job
 def news_combined_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned articles of all three outlets as one JSON feed."""
     items = news_items(scraped_articles(read_table(spark, data_dir, "crawl_pages"), *OUTLETS))
-    return write_json_feed(clean_news(items), output_folder(spark, out_dir, "news_combined_feed"))
+    return save_feed(clean_news(items), f"{output_folder(spark, out_dir, 'news_combined_feed')}/feed", "json")
 
 
 @job

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.html import Element, meta_content
-from clerkwork.plans.crawl.news import write_json_feed
 from clerkwork.plans.crawl.pages import scrape
+from clerkwork.sources.sinks import save_feed
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import output_folder
 
@@ -52,17 +52,15 @@ def form_requests(hosts: DataFrame, names: Sequence[str], quests: Sequence[str])
 def form_answers(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     """The requests with whether each was ``answered``, and the ``answer`` of its latest response."""
     responses = scrape(fetches, "form", FORM_FIELDS, key=["url", "form_data"]).toDF("asked", "posted", "answer")
-    return (
-        requests.join(responses, F.expr("url = asked and form_data <=> posted"), "left")
-        .select(*requests.columns, F.isnotnull("asked").alias("answered"), "answer")
-    )
+    matched = requests.join(responses, F.expr("url = asked and form_data <=> posted"), "left")
+    return matched.select(*requests.columns, F.isnotnull("asked").alias("answered"), "answer")
 
 
 @job
 def standards_document_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scrape standards documents into a JSON feed with number, title, date, author, text and headings."""
     documents = scrape(read_table(spark, data_dir, "crawl_pages"), "standards", STANDARD_FIELDS)
-    return write_json_feed(documents, output_folder(spark, out_dir, "standards_document_extract"))
+    return save_feed(documents, f"{output_folder(spark, out_dir, 'standards_document_extract')}/feed", "json")
 
 
 @job

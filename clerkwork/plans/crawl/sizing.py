@@ -25,7 +25,8 @@ def screen_requests(requests: DataFrame, seen_summary: DataFrame) -> DataFrame:
 
 def link_estimates(fetches: DataFrame) -> DataFrame:
     """Per host, its successful fetches, their links, and an estimate of how many links differ."""
-    links = fetches.where("http_status = 200").select("host", F.posexplode_outer(link_targets("body")).alias("place", "link"))
+    each_link = F.posexplode_outer(link_targets("body")).alias("place", "link")
+    links = fetches.where("http_status = 200").select("host", each_link)
     # The sketch would skip an empty href, so it is given the hash of each.
     sketch = F.hll_sketch_agg(F.when(F.isnotnull("link"), F.xxhash64("link")), _SKETCH_BITS)
     return links.groupBy("host").agg(

@@ -58,7 +58,9 @@ def latest_versions(items: DataFrame) -> DataFrame:
 
 
 @job
-def feed_merge_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def feed_merge_latest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Upsert all stored feeds into the article table in ``out_dir``; quarantine incomplete items and bad dates."""
     out = output_folder(spark, out_dir, "feed_merge_latest")
     store = ArticleStore(spark, out)

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT url, title,
-        regexp_replace(replace(last_updated, 'This page was last edited on', ''), '^[\s\pZ]+|[\s\pZ]+\z', '', 'g') AS rest,
+        regexp_replace(
+            replace(last_updated, 'This page was last edited on', ''), '^[\s\pZ]+|[\s\pZ]+\z', '', 'g') AS rest,
         CASE
             WHEN regexp_full_match(rest, '\d{1,2} [A-Z][a-z]+ \d{4}, at \d\d:\d\d')
                 THEN try_strptime(rest, '%d %B %Y, at %H:%M')

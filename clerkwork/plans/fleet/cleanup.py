@@ -67,7 +67,8 @@ class CleanupRun:
         return counts
 
     def _decline_superseded(self) -> dict:
-        self._catalogue, counts = _examine(retention.decline_superseded(self._updates()), F.col("declined_as") == "superseded")
+        declined = retention.decline_superseded(self._updates())
+        self._catalogue, counts = _examine(declined, F.col("declined_as") == "superseded")
         return counts
 
     def _list_obsolete(self) -> dict:
@@ -86,7 +87,7 @@ class CleanupRun:
 
     def _remove_hosts(self) -> dict:
         services = read_table(self.spark, self.data_dir, "host_services")
-        hosts, counts = _examine(retention.host_activity(services, self.policy).select("host", "inactive"), F.col("inactive"))
+        hosts, counts = _examine(retention.host_activity(services, self.policy).drop("polls"), F.col("inactive"))
         save_table(retention.without_hosts(services, hosts.where("inactive")), f"{self.out}/services")
         return counts
 
@@ -107,7 +108,8 @@ class CleanupRun:
         return self._catalogue
 
     def _summary(self, step: str) -> Column:
-        counts = [F.lit(self._counts.get(step, {}).get(name)).cast("bigint").alias(name) for name in ("examined", "affected")]
+        measured = self._counts.get(step, {})
+        counts = [F.lit(measured.get(name)).cast("bigint").alias(name) for name in ("examined", "affected")]
         return F.struct(F.lit(STEPS.index(step) + 1).alias("step_no"), F.lit(step).alias("step"), *counts)
 
     def _one_row(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.dates import moment, seconds_between
+from clerkwork.functions.text import lower_case_set
 from clerkwork.operators.graph import chain_ends
 from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.fleet.services import host
@@ -21,7 +22,7 @@ from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.tables import read_table, read_tables
 from clerkwork.sources.workspace import computed_once, output_folder
 
-DECLINED = "declined"
+APPROVED, DECLINED = "approved", "declined"
 CONTENT_ROOT = "/content/"
 
 _log = logging.getLogger(__name__)
@@ -87,14 +88,14 @@ def without_hosts(services: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def content_files(entries: DataFrame) -> DataFrame:
-    return files(entries).where(F.col("full_path").startswith(CONTENT_ROOT)).select("full_path", "size_bytes", "modified_at")
+    content = files(entries).where(F.col("full_path").startswith(CONTENT_ROOT))
+    return content.select("full_path", "size_bytes", "modified_at")
 
 
 def with_references(content: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the numbers of ``live_updates`` and ``declined_updates`` that refer to each file, ignoring case."""
-    paths = F.array_distinct(F.transform("content_files", lambda path: F.lower(path)))
     references = (
-        updates.select(F.explode(paths).alias("path_key"), "approval")
+        updates.select(_each_content_path(), "approval")
         .groupBy("path_key")
         .agg(F.count_if(~is_declined()).alias("live_updates"), F.count_if(is_declined()).alias("declined_updates"))
     )
@@ -102,11 +103,24 @@ def with_references(content: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.fillna(0, ["live_updates", "declined_updates"]).drop("path_key")
 
 
+def missing_content(updates: DataFrame, content: DataFrame) -> DataFrame:
+    """The files that live updates need and the store lacks, with how many need each and how many are approved."""
+    needed = (
+        updates.where(~is_declined())
+        .select(_each_content_path(), "approval")
+        .groupBy("path_key")
+        .agg(F.count("*").alias("live_updates"), F.count_if(F.col("approval") == APPROVED).alias("approved_updates"))
+    )
+    stored = content.select(F.lower("full_path").alias("path_key"))
+    return needed.join(stored, "path_key", "anti").withColumnRenamed("path_key", "path")
+
+
 def final_replacements(updates: DataFrame) -> DataFrame:
     """Each update with the last of its successors and the ``hops`` there; null in or before a ring."""
     links = with_successor(updates.select("local_update_id", "superseded_by"))
     ends = chain_ends(links.selectExpr("local_update_id as node", "successor as next"))
-    return updates.select("local_update_id").join(ends.toDF("local_update_id", "final_update_id", "hops"), "local_update_id", "left")
+    finals = ends.toDF("local_update_id", "final_update_id", "hops")
+    return updates.select("local_update_id").join(finals, "local_update_id", "left")
 
 
 @job
@@ -116,7 +130,8 @@ def cleanup_update_actions(
     """Decline expired and superseded updates, store the catalogue without the obsolete, and show each action."""
     updates = read_table(spark, data_dir, "patch_updates")
     actions = computed_once(update_actions(updates, policy))
-    catalogue = VersionedTable(spark, f"{output_folder(spark, out_dir, 'cleanup_update_actions')}/catalogue", updates.schema)
+    out = output_folder(spark, out_dir, "cleanup_update_actions")
+    catalogue = VersionedTable(spark, f"{out}/catalogue", updates.schema)
     catalogue.write(catalogue.next_version(), actions.where("not deleted"))
     return actions.select("local_update_id", "approval", "declined_as", "deleted")
 
@@ -145,12 +160,24 @@ def cleanup_unneeded_files(spark: SparkSession, data_dir: str, out_dir: str | No
     return to_delete
 
 
+@job
+def update_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the content files that live updates need but the server lacks, and so must download again."""
+    updates, entries = read_tables(spark, data_dir, "patch_updates", "share_entries")
+    return missing_content(updates, content_files(entries))
+
+
 @job
 def update_replacement_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow supersedence to its end, to name the update that finally replaces each one."""
     return final_replacements(read_table(spark, data_dir, "patch_updates"))
 
 
+def _each_content_path() -> Column:
+    """One row for each different file of an update, as the lower-case ``path_key``."""
+    return F.explode(lower_case_set("content_files")).alias("path_key")
+
+
 def _decline(updates: DataFrame, condition: Column, reason: str) -> DataFrame:
     hit = ~is_declined() & condition
     return updates.withColumns(

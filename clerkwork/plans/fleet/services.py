@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.functions.text import joined_code, or_empty
+from clerkwork.functions.text import joined_code, lower_case_set, or_empty
 from clerkwork.operators.graph import reachable_pairs
 from clerkwork.operators.joins import lookup_join
 from clerkwork.sources.sinks import side_by_side, write_csv, write_lines
@@ -31,16 +31,17 @@ def inventory(services: DataFrame, hosts: Sequence[str] | None = None) -> DataFr
     if hosts is not None:
         services = services.where(host().isin([name.lower() for name in hosts]))
     required = or_empty(F.array_join("requiredservices", ",")).alias("required")
-    return latest_polls(services).select("host", "polled_at", "service_name", "displayname", "service_status", required).distinct()
+    shown = ["host", "polled_at", "service_name", "displayname", "service_status", required]
+    return latest_polls(services).select(*shown).distinct()
 
 
 def dependencies(services: DataFrame) -> DataFrame:
-    """Per current service, how many others it needs at any depth, how many of those are down, and if it needs itself."""
+    """Per current service: the others it needs at any depth, those of them that are down, and if it needs itself."""
     current = stage(
         latest_polls(services).select(
             "host",
             F.lower("service_name").alias("source"),
-            F.transform(F.array_compact("requiredservices"), lambda name: F.lower(name)).alias("required"),
+            lower_case_set("requiredservices").alias("required"),
             F.expr("service_status = 'Running' as running"),
         )
     )
@@ -75,10 +76,11 @@ def service_inventory_export(
     one_line = F.translate(joined_code("\t", *cells), "\r\n", "  ")
     out = output_folder(spark, out_dir, "service_inventory_export")
     by_host = services.orderBy("host", "service_name").select(*columns)
+    by_status = services.orderBy("service_status", "host", "service_name")
     side_by_side(
         spark,
         lambda: write_csv(by_host, f"{out}/services_csv", delimiter=delimiter),
-        lambda: write_lines(services.orderBy("service_status", "host", "service_name"), one_line, f"{out}/services_text"),
+        lambda: write_lines(by_status, one_line, f"{out}/services_text"),
     )
     return services.select(*columns)
 

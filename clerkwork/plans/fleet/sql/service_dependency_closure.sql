@@ -5,7 +5,8 @@ WITH RECURSIVE services AS (
 ), closure AS (
     FROM direct
     UNION
-    SELECT c.host, c.service_name, d.needed FROM closure c JOIN direct d ON d.host = c.host AND d.service_name = c.needed
+    SELECT c.host, c.service_name, d.needed
+    FROM closure c JOIN direct d ON d.host = c.host AND d.service_name = c.needed
 ), judged AS (
     SELECT *, NOT EXISTS (
         FROM services s WHERE s.host = c.host AND s.service_name = c.needed AND s.service_status = 'Running') AS down

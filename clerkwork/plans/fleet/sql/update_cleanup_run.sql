@@ -1,8 +1,10 @@
 WITH actions AS $cleanup_update_actions,
 needed AS (
-    SELECT lower(unnest(content_files)) AS path FROM patch_updates JOIN actions USING (local_update_id) WHERE NOT deleted
+    SELECT lower(unnest(content_files)) AS path
+    FROM patch_updates JOIN actions USING (local_update_id) WHERE NOT deleted
 )
-SELECT 1 AS step_no, 'decline_expired' AS step, count(*) AS examined, count(*) FILTER (declined_as = 'expired') AS affected
+SELECT 1 AS step_no, 'decline_expired' AS step, count(*) AS examined,
+    count(*) FILTER (declined_as = 'expired') AS affected
 FROM actions
 UNION ALL SELECT 2, 'decline_superseded', count(*), count(*) FILTER (declined_as = 'superseded') FROM actions
 UNION ALL SELECT 3, 'delete_obsolete', count(*), count(*) FILTER (deleted) FROM actions

@@ -5,6 +5,7 @@ WITH RECURSIVE links AS (
 ), chains AS (
     SELECT local_update_id, local_update_id AS final_update_id, 0 AS hops FROM links WHERE successor IS NULL
     UNION ALL
-    SELECT l.local_update_id, c.final_update_id, c.hops + 1 FROM chains c JOIN links l ON l.successor = c.local_update_id
+    SELECT l.local_update_id, c.final_update_id, c.hops + 1
+    FROM chains c JOIN links l ON l.successor = c.local_update_id
 )
 SELECT local_update_id, final_update_id, hops FROM links LEFT JOIN chains USING (local_update_id)

@@ -4,8 +4,6 @@ A game is a folder. Its race files and its score file hold lines of a colour and
 lines do not count.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,25 +36,29 @@ def race_results(entries: DataFrame, finish_line: int = FINISH_LINE) -> DataFram
 
     A race is one file, so it is decided within its row, alike in batch and in a stream.
     """
-
-    def results(runners: Column, best: Column) -> Column:
-        leaders = F.filter(runners, lambda runner: (runner["number"] == best) & (best > finish_line))
-        return let(
-            F.array_distinct(leaders["colour"]),
-            lambda winning: F.transform(
-                F.array_distinct(runners["colour"]),
-                lambda colour: F.struct(colour, F.array_contains(winning, colour), best, F.size(winning)),
-            ),
-        )
-
-    decided = let(counting_lines("body"), lambda runners: let(F.array_max(runners["number"]), partial(results, runners)))
-    return files_ending(entries, ".race").select(
-        "full_path", folder_of("full_path").alias("game"), F.inline(decided).alias("colour", "won", "position", "winners")
-    )
+    decided = let(counting_lines("body"), lambda runners: _decide(runners, finish_line))
+    each_colour = F.inline(decided).alias("colour", "won", "position", "winners")
+    return files_ending(entries, ".race").select("full_path", folder_of("full_path").alias("game"), each_colour)
 
 
 @job
-def race_winners(spark: SparkSession, data_dir: str, folder: str | None = None, finish_line: int = FINISH_LINE) -> DataFrame:
+def race_winners(
+    spark: SparkSession, data_dir: str, folder: str | None = None, finish_line: int = FINISH_LINE
+) -> DataFrame:
     """Find the winners of each race: every colour tied at the furthest position past the finish line."""
     results = race_results(read_share(spark, data_dir, folder), finish_line)
     return results.where("won").select("full_path", "colour", "position", "winners")
+
+
+def _decide(runners: Column, finish_line: int) -> Column:
+    """The array of each colour's result in one race."""
+
+    def results(best: Column, winning: Column) -> Column:
+        colours = F.array_distinct(runners["colour"])
+        return F.transform(colours, lambda own: F.struct(own, F.array_contains(winning, own), best, F.size(winning)))
+
+    def given_best(best: Column) -> Column:
+        leaders = F.filter(runners, lambda runner: (runner["number"] == best) & (best > finish_line))
+        return let(F.array_distinct(leaders["colour"]), lambda winning: results(best, winning))
+
+    return let(F.array_max(runners["number"]), given_best)

@@ -47,7 +47,11 @@ def write_score_files(scores: DataFrame, score: str, order: str, path: str, file
 
 @job
 def score_tally_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, file_per_game: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    file_per_game: bool = False,
 ) -> DataFrame:
     """Add the race wins to each game's saved scores, and write the new 'colour score' lines in the old order.
 
@@ -61,7 +65,11 @@ def score_tally_update(
 
 @job
 def score_tally_reset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, file_per_game: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    file_per_game: bool = False,
 ) -> DataFrame:
     """Write fresh scores, in which every colour of a game is at zero, as the newest version of the scores."""
     scores = computed_once(fresh_scores(read_share(spark, data_dir, folder)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clerkwork.catalog import job
 from clerkwork.operators.graph import chain_ends, reachable_pairs, shortest_ways
 from clerkwork.operators.joins import fanout_join, lookup_join
-from clerkwork.plans.hr.warehouse import person_key
+from clerkwork.plans.hr.warehouse import PERSON, person_key
 from clerkwork.sources.tables import read_tables
 from clerkwork.sources.workspace import stage
 
@@ -32,13 +32,14 @@ def chain_of_command(employees: DataFrame, links: DataFrame) -> DataFrame:
     Lines are followed for supervisors only; everyone then takes the best of their supervisors' ways.
     """
     lines = stage(reporting_lines(employees, links))
-    offers = lookup_join(lines, _ways_of_supervisors(lines), ["supervisor"]).selectExpr("person", "way", "true as reports")
-    best = "if(count(reports) = 0, struct(0 as depth, person as head), min(way)) as way"
+    offers = lookup_join(lines, _ways_of_supervisors(lines), ["supervisor"])
     return (
-        offers.unionByName(known_people(employees), allowMissingColumns=True)
+        offers.selectExpr("person", "way", "true as reports")
+        .unionByName(known_people(employees), allowMissingColumns=True)
         .groupBy("person")
-        .agg(F.expr(best))
-        .selectExpr("person.*", "way.depth", "way.head.company as head_company", "way.head.employee_no as head_employee_no")
+        .agg(F.expr("if(count(reports) = 0, struct(0 as depth, person as head), min(way)) as way"))
+        .select("person.*", "way.depth", "way.head.*")
+        .toDF(*PERSON, "depth", "head_company", "head_employee_no")
     )
 
 

@@ -60,7 +60,11 @@ def group_headcounts(payroll: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy(F.get("group", 0).alias("division"), F.get("group", 1).alias("payroll_group"))
         .agg(F.sum("people").alias("people"), F.sum("several").alias("people_in_several"))
     )
-    descriptions = payroll_group_descriptions(codes).groupBy(*_GROUP).agg(F.min(F.upper("description")).alias("description"))
+    descriptions = (
+        payroll_group_descriptions(codes)
+        .groupBy(*_GROUP)
+        .agg(F.min(F.upper("description")).alias("description"))
+    )
     return counts.join(descriptions, _GROUP, "left").select(*_GROUP, "description", "people", "people_in_several")
 
 

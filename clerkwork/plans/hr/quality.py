@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from clerkwork.catalog import job
 from clerkwork.functions.text import match_key, null_if_empty
 from clerkwork.operators import decision_list
-from clerkwork.plans.hr.warehouse import LEFT_STATUS, PERSON, is_active, is_code, payroll_person_key, person_key
+from clerkwork.operators.joins import lookup_join
+from clerkwork.plans.hr.warehouse import (
+    LEFT_STATUS,
+    PERSON,
+    SUPERVISOR,
+    is_active,
+    is_code,
+    payroll_person_key,
+    person_key,
+)
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.tables import read_table, read_tables
 from clerkwork.sources.workspace import output_folder
@@ -38,7 +47,9 @@ def reconcile(employees: DataFrame, payroll: DataFrame) -> DataFrame:
     paid = (~is_code("emests", LEFT_STATUS)).eqNullSafe(True)
     in_payroll = payroll.select(*payroll_person_key(), paid.alias("payroll_active"))
     finding = (
-        F.when(F.isnull("payroll_active"), "hr_only").when(F.isnull("hr_active"), "payroll_only").otherwise("status_differs")
+        F.when(F.isnull("payroll_active"), "hr_only")
+        .when(F.isnull("hr_active"), "payroll_only")
+        .otherwise("status_differs")
     )
     return (
         in_hr.unionByName(in_payroll, allowMissingColumns=True)
@@ -49,6 +60,30 @@ def reconcile(employees: DataFrame, payroll: DataFrame) -> DataFrame:
     )
 
 
+def faulty_links(employees: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct supervisor links that leave a report's supervisor blank or wrong, each with its first fault."""
+    names = (
+        employees.select(*person_key("prer", "pren", SUPERVISOR), match_key("prcknm").alias("typed_name"))
+        .distinct()
+    )
+    people = names.select(*SUPERVISOR).distinct()
+    typed = links.select(
+        *person_key("sper", "spen"), *person_key(
+            "spsper", "spspen", SUPERVISOR
+        ), match_key("spspnm").alias("typed_name")
+    )
+    checked = typed.distinct()
+    for flag, known in {"has_employee": people.toDF(*PERSON), "has_supervisor": people, "has_name": names}.items():
+        checked = lookup_join(checked, known.withColumn(flag, F.lit(True)), known.columns, like=typed)
+    finding = """case
+        when has_employee is null then 'unknown_employee'
+        when has_supervisor is null then 'unknown_supervisor'
+        when company = supervisor_company and employee_no = supervisor_no then 'self_link'
+        when has_name is null then 'stale_name'
+    end as finding"""
+    return checked.selectExpr(*typed.columns, finding).where("finding is not null")
+
+
 def class_records(employees: DataFrame) -> DataFrame:
     """Distinct people with ``title``, ``known_class`` and the date they were ``hired``."""
     texts = [null_if_empty(match_key(name)) for name in ("prer", "pren", "prtitl", "prsec")]
@@ -72,6 +107,12 @@ def hr_payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*read_tables(spark, data_dir, "hr_employees", "pay_employees"))
 
 
+@job
+def supervisor_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find supervisor links that name nobody, name the employee, or carry a name that the supervisor no longer has."""
+    return faulty_links(*read_tables(spark, data_dir, "hr_employees", "hr_supervisors"))
+
+
 @job
 def security_class_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date | str = "2018-01-01"

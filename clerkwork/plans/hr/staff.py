@@ -11,6 +11,7 @@ from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.hr.warehouse import (
     PERSON,
     REPORTING_COMPANIES,
+    SUPERVISOR,
     StaffFilter,
     listed_values,
     match_keys,
@@ -35,14 +36,13 @@ CHARTS = {
     "tech": StaffFilter({"prer": ["044"], "prl03": ["ADM"]}, without=_NO_DRIVERS),
 }
 
-_SUPERVISOR = ["supervisor_company", "supervisor_no"]
 _SUPERVISOR_DETAILS = ["supervisor", "supervisor_link_name", "supervisor_id", "supervisor_title", "supervisor_email"]
 
 
 def with_supervisors(people: DataFrame, links: DataFrame, supervisors: DataFrame) -> DataFrame:
     """Each person once per link and per record of the supervisor it names; nulls where there is none."""
     linked = fanout_join(people, links, PERSON)
-    return fanout_join(linked, supervisors, _SUPERVISOR, like=links)
+    return fanout_join(linked, supervisors, SUPERVISOR, like=links)
 
 
 def staff_details(chosen: DataFrame, employees: DataFrame, links: DataFrame, codes: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def staff_details(chosen: DataFrame, employees: DataFrame, links: DataFrame, cod
     people = unpadded(chosen).select("*", *person_key("prer", "pren"), match_key("prpos").alias("position"))
     people = fanout_join(people, position_levels(codes), ["company", "position"])
     supervisors = unpadded(employees).select(
-        *person_key("prer", "pren", _SUPERVISOR),
+        *person_key("prer", "pren", SUPERVISOR),
         F.col("prcknm").alias("supervisor"),
         _short_id().alias("supervisor_id"),
         F.col("prtitl").alias("supervisor_title"),
@@ -101,7 +101,7 @@ def staff_lists(
         _short_id().alias("employee_id"),
         *[F.col(column).alias(name) for name, column in shown.items()],
     )
-    supervisors = employees.select(*person_key("prer", "pren", _SUPERVISOR), F.rtrim("prcknm").alias("reports_to"))
+    supervisors = employees.select(*person_key("prer", "pren", SUPERVISOR), F.rtrim("prcknm").alias("reports_to"))
     # Copies are removed before the joins too, where they would multiply one another.
     listed = with_supervisors(people.distinct(), _links(links).distinct(), supervisors.distinct())
     return listed.select(label, "employee_id", *shown, "reports_to").distinct()
@@ -158,7 +158,7 @@ def _write_lists(lists: DataFrame, label: str, path: str) -> DataFrame:
 
 
 def _links(links: DataFrame, *details: Column) -> DataFrame:
-    return links.select(*person_key("sper", "spen"), *person_key("spsper", "spspen", _SUPERVISOR), *details)
+    return links.select(*person_key("sper", "spen"), *person_key("spsper", "spspen", SUPERVISOR), *details)
 
 
 def _short_id() -> Column:

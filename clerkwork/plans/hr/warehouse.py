@@ -19,6 +19,7 @@ LEFT_STATUS = "ZZ"
 REPORTING_COMPANIES = ("001", "044", "051", "065")
 
 PERSON = ["company", "employee_no"]
+SUPERVISOR = ["supervisor_company", "supervisor_no"]
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,8 @@ def contact_form_routing(
     rejects = posts.where(~succeeded).select("full_path", "line_no", "outcome", "notice", "line")
     out = output_folder(spark, out_dir, "contact_form_routing")
     side_by_side(
-        spark, lambda: write_feed(outbox, f"{out}/outbox", "json"), lambda: write_feed(rejects, f"{out}/rejects", "json")
+        spark, lambda: write_feed(outbox, f"{out}/outbox", "json"), lambda: write_feed(
+            rejects, f"{out}/rejects", "json"
+        )
     )
     return posts.drop("line")

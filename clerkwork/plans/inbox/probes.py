@@ -14,14 +14,13 @@ _QUESTION = rf"{_INTEGER}\t{_INTEGER}(?: {_INTEGER})*+"
 def answered_probes(lines: DataFrame) -> DataFrame:
     """Each non-empty ``line`` of a probe, a tab and a list, as found, not found or invalid."""
     question = F.when(matches_whole("line", _QUESTION), F.col("line"))
-    numbers = F.col("numbers")
-    result = F.when(numbers.isNull(), "invalid").when(F.array_contains(numbers, F.col("probe")), "found").otherwise("not found")
+    result = "case array_contains(numbers, probe) when true then 'found' when false then 'not found' else 'invalid' end"
     return (
         lines.where("line != ''")
         .withColumn("question", question)
         .withColumn("probe", F.substring_index("question", "\t", 1).cast("bigint"))
         .withColumn("numbers", F.split(F.substring_index("question", "\t", -1), " ").cast("array<bigint>"))
-        .select("full_path", "line_no", "probe", F.array_size(numbers).alias("list_size"), result.alias("result"))
+        .selectExpr("full_path", "line_no", "probe", "array_size(numbers) as list_size", f"{result} as result")
     )
 
 

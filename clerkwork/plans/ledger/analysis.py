@@ -26,9 +26,10 @@ def amount_quantiles(events: DataFrame) -> DataFrame:
     amounts = accepted_adds(events).select("event_id", month_of("event_time").alias("month"), "amount").distinct()
     side = F.when(F.col("amount") > 0, "income").when(F.col("amount") < 0, "expense")
     cents = (F.abs("amount") * 100).cast("bigint")
-    estimates = F.percentile_approx(cents, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = [(estimates[place].cast("decimal(18,0)") / 100).cast(MONEY).alias(name) for place, name in enumerate(QUANTILES)]
-    return amounts.where("amount != 0").groupBy("month", side.alias("side")).agg(F.count("*").alias("entries"), *quantiles)
+    estimates = F.percentile_approx(cents, list(QUANTILES.values()), _QUANTILE_ACCURACY).cast("array<decimal(18,0)>")
+    quantiles = [(estimates[place] / 100).cast(MONEY).alias(name) for place, name in enumerate(QUANTILES)]
+    signed = amounts.where("amount != 0")
+    return signed.groupBy("month", side.alias("side")).agg(F.count("*").alias("entries"), *quantiles)
 
 
 def signed_entries(events: DataFrame) -> DataFrame:

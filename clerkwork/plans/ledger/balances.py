@@ -8,6 +8,7 @@ from clerkwork.operators.ordering import numbered, running_sums
 from clerkwork.plans.ledger.events import (
     EVENT_ORDER,
     MONEY,
+    SIDES,
     TRANSACTION,
     accepted_adds,
     rejected_adds,
@@ -46,7 +47,7 @@ def displayed_entries(events: DataFrame) -> DataFrame:
 def totals(events: DataFrame) -> DataFrame:
     """The totals of every ledger that has any event, as numbers and as displayed."""
     entries = remaining_entries(events, "amount").unionByName(events.select("ledger_id"), allowMissingColumns=True)
-    shown = {f"{name}_text": F.concat(F.lit("$"), F.col(name).cast("string")) for name in ("balance", "income", "expense")}
+    shown = {f"{name}_text": F.concat(F.lit("$"), F.col(name).cast("string")) for name in SIDES}
     return entries.groupBy("ledger_id").agg(*total_columns()).withColumns(shown)
 
 

@@ -16,6 +16,7 @@ _PADDED_AMOUNT = rf"\A\p{{IsWhite_Space}}*+({AMOUNT_FORM})\p{{IsWhite_Space}}*+\
 AMOUNT = "decimal(18,2)"
 MONEY = "decimal(28,2)"
 
+SIDES = ("balance", "income", "expense")
 EVENT_ORDER = ["event_time", "event_id"]
 TRANSACTION = ["txn_id", "ledger_id"]
 
@@ -71,7 +72,7 @@ def remaining_entries(events: DataFrame, *columns: str) -> DataFrame:
 def sides(amount: Column) -> dict[str, Column]:
     """What an amount adds to ``balance``, ``income`` and ``expense``. A null amount adds 0."""
     zero = F.lit(0).cast(AMOUNT)
-    return {"balance": F.coalesce(amount, zero), "income": F.greatest(amount, zero), "expense": F.greatest(-amount, zero)}
+    return dict(zip(SIDES, [F.coalesce(amount, zero), F.greatest(amount, zero), F.greatest(-amount, zero)]))
 
 
 def total_columns() -> list[Column]:

@@ -46,7 +46,8 @@ def saved_ledgers(entries: DataFrame) -> DataFrame:
 
 def saved_totals(ledgers: DataFrame) -> DataFrame:
     """The totals of each saved ledger: zero where nothing was saved, and null where it is broken."""
-    totals = ledgers.select("full_path", "status", F.inline_outer("items")).groupBy("full_path", "status").agg(*total_columns())
+    entries = ledgers.select("full_path", "status", F.inline_outer("items"))
+    totals = entries.groupBy("full_path", "status").agg(*total_columns())
     return totals.withColumns({name: F.when(F.col("status") != "broken", F.col(name)) for name in totals.columns[2:]})
 
 
@@ -60,10 +61,13 @@ def ledger_state_save(
 
 
 @job
-def ledger_state_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def ledger_state_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Restore saved ledgers to a table of entries, quarantine broken files, and recompute the totals."""
     ledgers = computed_once(saved_ledgers(read_share(spark, data_dir, folder)))
-    restored = ledgers.select("full_path", F.posexplode("items")).selectExpr("full_path", "pos + 1 as entry_no", "col.*")
+    items = ledgers.select("full_path", F.posexplode("items"))
+    restored = items.selectExpr("full_path", "pos + 1 as entry_no", "col.*")
     out = output_folder(spark, out_dir, "ledger_state_load")
     side_by_side(
         spark,

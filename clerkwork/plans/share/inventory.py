@@ -42,7 +42,10 @@ def folder_totals(entries: DataFrame) -> DataFrame:
         direct.withColumn("folder_path", F.explode(self_and_ancestors("folder_path")))
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("folder_path")
-        .agg(*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in ("newest_file", "listed")])
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            *[F.max(name).alias(name) for name in ("newest_file", "listed")],
+        )
         .where("listed")
         .fillna(0, sums)
         .select("folder_path", depth("folder_path").alias("depth"), *sums, "newest_file")

@@ -30,7 +30,8 @@ def whole_texts(lines: DataFrame) -> DataFrame:
     lines themselves, which carry their file and place.
     """
     in_line_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    per_file = lines.groupBy("full_path").agg(F.array_join(in_line_order, "\n").alias("text"), F.count("*").alias("lines"))
+    text = F.array_join(in_line_order, "\n").alias("text")
+    per_file = lines.groupBy("full_path").agg(text, F.count("*").alias("lines"))
     in_file_order = F.sort_array(F.collect_list(F.struct("full_path", "text")))["text"]
     return per_file.groupBy(folder_of("full_path").alias("folder")).agg(
         F.concat(F.array_join(in_file_order, "\n"), F.lit("\n")).alias("content"), F.sum("lines").alias("line_count")
@@ -50,7 +51,9 @@ def text_file_lines(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 @job
-def text_write_append(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def text_write_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Write each folder's first text file, append the others, and read the result back as one text per folder."""
     path = f"{output_folder(spark, out_dir, 'text_write_append')}/combined_text"
     write_then_append(files_ending(read_share(spark, data_dir, folder), ".txt"), path)

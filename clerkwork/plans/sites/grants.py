@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.text import lower_case_set
 from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.sequences import subset_support
 from clerkwork.sources.tables import read_table, read_tables
@@ -23,10 +24,9 @@ def real_levels(levels: Column | str) -> Column:
     return F.filter(levels, lambda level: F.lower(level) != LIMITED_ACCESS.lower())
 
 
-def lower_case_set(names: Column | str) -> Column:
-    """The distinct non-null names of an array, lower-cased and sorted; empty for a null array."""
-    lowered = F.transform(F.coalesce(names, F.array()), lambda name: F.lower(name))
-    return F.sort_array(F.array_distinct(F.array_compact(lowered)))
+def memberships(users: DataFrame) -> DataFrame:
+    """Each user's ``title`` once for every lower-cased ``group`` of their site that they are in."""
+    return users.select("site_id", "title", F.explode(lower_case_set("group_names")).alias("group"))
 
 
 def joined_titles(users: DataFrame, key: list[str]) -> DataFrame:
@@ -47,31 +47,39 @@ def grant_rows(objects: DataFrame, users: DataFrame) -> DataFrame:
     Columns of ``objects`` other than ``site_id`` and ``assignments`` are carried along.
     """
     carried = objects.drop("site_id", "assignments").columns
-    to_group = F.col("principal_type").eqNullSafe(SITE_GROUP)
+    to_group = F.col("grant.principal_type").eqNullSafe(SITE_GROUP)
     grants = (
         objects.select(*carried, "site_id", F.posexplode("assignments").alias("place", "grant"))
-        .withColumns(
-            {"principal_type": F.col("grant.principal_type"), "permissions": F.array_join(real_levels("grant.levels"), ",")}
-        )
+        .withColumn("permissions", F.array_join(real_levels("grant.levels"), ","))
         .withColumn("group", F.when(to_group, F.lower("grant.login_name")))
         .where("permissions != ''")
     )
-    memberships = users.select("site_id", "title", F.explode(lower_case_set("group_names")).alias("group"))
     through = F.when(to_group, F.concat(F.lit(THROUGH_GROUP), "grant.login_name")).otherwise(DIRECTLY)
     return (
-        lookup_join(grants, joined_titles(memberships, GROUP), GROUP)
+        lookup_join(grants, joined_titles(memberships(users), GROUP), GROUP)
         .where(~to_group | F.isnotnull("users"))
         .select(
             *carried,
             (F.col("place") + 1).alias("entry_no"),
             F.coalesce("users", "grant.title").alias("users"),
-            "principal_type",
+            "grant.principal_type",
             "permissions",
             through.alias("granted_through"),
         )
     )
 
 
+def grants_to_empty_groups(objects: DataFrame, users: DataFrame) -> DataFrame:
+    """Per site group without members, the number of objects on which it holds a real level."""
+    real_grants = F.filter(
+        "assignments",
+        lambda grant: (grant["principal_type"] == SITE_GROUP) & (F.size(real_levels(grant["levels"])) > 0),
+    )
+    granted = objects.select("site_id", F.explode(lower_case_set(real_grants["login_name"])).alias("group"))
+    unused = granted.groupBy(*GROUP).count().join(memberships(users).select(*GROUP).distinct(), GROUP, "anti")
+    return unused.toDF("site_id", "group_name", "objects")
+
+
 def level_combinations(objects: DataFrame) -> DataFrame:
     """Every set of levels that some assignment grants together, with the number that do."""
     assignments = objects.select(F.explode("assignments").alias("grant")).where("grant is not null")
@@ -86,6 +94,12 @@ def site_grant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return grant_rows(objects.select("object_id", "site_id", "assignments"), users)
 
 
+@job
+def site_empty_group_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the grants that the permission report hides because their group is empty, until someone joins it."""
+    return grants_to_empty_groups(*read_tables(spark, data_dir, "site_objects", "site_users"))
+
+
 @job
 def permission_level_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every combination of permission levels that is granted together."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.ordering import numbered
 from clerkwork.operators.sequences import first_gap
 from clerkwork.sources.tables import read_table
@@ -30,7 +31,7 @@ def item_pages(objects: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             F.max("place").alias("items_so_far"),
         )
     )
-    sized = pages.join(items.groupBy("list_id").count(), "list_id")
+    sized = lookup_join(pages, items.groupBy("list_id").count(), ["list_id"], "inner", like=items)
     return sized.withColumn("has_more", F.expr("items_so_far < count")).drop("items_so_far", "count")
 
 

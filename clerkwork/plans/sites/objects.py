@@ -75,7 +75,8 @@ def scanned_objects(objects: DataFrame, system_lists: DataFrame, recursive: bool
     """
     webs = objects.where("kind = 'Web'")
     if recursive:
-        links = webs.select("object_id", "parent_id", (~has_own_grants()).cast("int")).toDF("node", "next", "inheriting")
+        inherits = (~has_own_grants()).cast("int")
+        links = webs.select("object_id", "parent_id", inherits).toDF("node", "next", "inheriting")
         ways = chain_ends(links, ["inheriting"])
     else:
         ways = webs.where(is_root()).selectExpr("object_id as node", "object_id as end", "0 as hops", "0 as inheriting")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.text import lower_case_set
 from clerkwork.operators.joins import fanout_join, lookup_join
-from clerkwork.plans.sites.grants import GROUP, SITE_GROUP, USER, lower_case_set, real_levels
+from clerkwork.plans.sites.grants import GROUP, SITE_GROUP, USER, real_levels
 from clerkwork.plans.sites.objects import has_own_grants, with_permission_source
 from clerkwork.sources.tables import read_tables
 from clerkwork.sources.workspace import stage
@@ -65,15 +66,14 @@ def _weighted_sources(objects: DataFrame) -> DataFrame:
         return lower_case_set(qualifying["login_name"])
 
     per_measure = [
-        F.struct(
-            principals(SITE_GROUP, measure).alias("groups"),
-            principals(USER, measure).alias("logins"),
-            *[(F.col("count") * int(name == measure)).alias(name) for name in _MEASURES],
-        )
-        for measure in _MEASURES
+        F.struct(F.lit(measure), principals(SITE_GROUP, measure), principals(USER, measure)) for measure in _MEASURES
     ]
-    weighted = objects.where(has_own_grants()).select("object_id", "site_id", "assignments").join(weights, "object_id")
-    return weighted.select("site_id", F.inline(F.array(*per_measure))).where("size(groups) + size(logins) > 0")
+    sources = objects.where(has_own_grants()).select(
+        "object_id", "site_id", F.inline(F.array(*per_measure)).alias("measure", "groups", "logins")
+    )
+    counted = [f"if(measure = '{name}', count, 0) as {name}" for name in _MEASURES]
+    granted = sources.where("size(groups) + size(logins) > 0")
+    return granted.join(weights, "object_id").selectExpr("site_id", "groups", "logins", *counted)
 
 
 def _reach_of_memberships(accounts: DataFrame, sources: DataFrame) -> DataFrame:

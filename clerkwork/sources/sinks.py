@@ -51,10 +51,6 @@ def write_csv(
     rows.write.options(**_CSV_WRITE, sep=delimiter).save(path, "csv", mode, partitionBy=folder_per)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, delimiter: str = ",") -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV_READ, sep=delimiter).csv(path)
-
-
 def write_feed(items: DataFrame, path: str, feed_format: str, mode: str = "overwrite") -> None:
     """Write items as CSV, JSON lines or XML ``items/item``. In CSV a list becomes JSON text."""
     options = feed_write_options(feed_format)
@@ -65,6 +61,12 @@ def write_feed(items: DataFrame, path: str, feed_format: str, mode: str = "overw
     items.write.options(**options).save(path, feed_format, mode)
 
 
+def save_feed(items: DataFrame, path: str, feed_format: str) -> DataFrame:
+    """Replace the feed at ``path`` and return the items as it holds them."""
+    write_feed(items, path, feed_format)
+    return read_feed(items.sparkSession, path, feed_format, items.schema)
+
+
 def feed_write_options(feed_format: str) -> dict:
     if feed_format not in FEED_FORMATS:
         raise ValueError(f"A feed is one of {', '.join(FEED_FORMATS)}, not {feed_format!r}.")

@@ -86,7 +86,8 @@ class KeyedTable:
             return
         if stored and version % self.compact_every == 0:
             earlier = self.history.read(self._in_force(stored))
-            rows = latest_per_key(earlier.unionByName(rows.withColumn("version", F.lit(version))), self.key, ["version"])
+            everything = earlier.unionByName(rows.withColumn("version", F.lit(version)))
+            rows = latest_per_key(everything, self.key, ["version"])
         self.history.write(version, rows)
 
     def current(self) -> DataFrame:

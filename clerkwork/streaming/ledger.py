@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.operators.joins import lookup_join
-from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, MONEY, TRANSACTION, accepted_amount, mark_deleted, total_columns
+from clerkwork.plans.ledger.events import (
+    AMOUNT,
+    EVENT_ORDER,
+    MONEY,
+    TRANSACTION,
+    accepted_amount,
+    mark_deleted,
+    total_columns,
+)
 from clerkwork.sources.store import KeyedTable, VersionedTable
 from clerkwork.sources.tables import stream_table
 from clerkwork.sources.workspace import output_folder, stage
 from clerkwork.streaming.runner import FILES_PER_BATCH, catch_up_in_batches
 
-_POSTING = f"ledger_id bigint, txn_id bigint, event_time timestamp_ntz, event_id bigint, event_kind string, amount {AMOUNT}"
+_POSTING = f"""
+    ledger_id bigint, txn_id bigint, event_time timestamp_ntz, event_id bigint, event_kind string, amount {AMOUNT}"""
 _TOTALS = {"entries": "bigint", "balance": MONEY, "income": MONEY, "expense": MONEY}
 
 
@@ -63,4 +72,5 @@ def _replay(postings: DataFrame) -> DataFrame:
     """The totals that these postings alone give to each of their ledgers."""
     adds = postings.where("amount is not null").select(*TRANSACTION, *EVENT_ORDER, "amount")
     standing = mark_deleted(adds, postings).where("not deleted").distinct()
-    return standing.unionByName(postings.select("ledger_id"), allowMissingColumns=True).groupBy("ledger_id").agg(*total_columns())
+    with_empty_ledgers = standing.unionByName(postings.select("ledger_id"), allowMissingColumns=True)
+    return with_empty_ledgers.groupBy("ledger_id").agg(*total_columns())

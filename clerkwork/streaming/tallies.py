@@ -25,7 +25,8 @@ def last_known_status(polls: DataFrame) -> DataFrame:
 
 def race_tally(entries: DataFrame) -> DataFrame:
     """Per game and colour, the races it ran and those it won."""
-    return race_results(entries).groupBy("game", "colour").agg(F.count("*").alias("races"), F.count_if("won").alias("wins"))
+    results = race_results(entries)
+    return results.groupBy("game", "colour").agg(F.count("*").alias("races"), F.count_if("won").alias("wins"))
 
 
 @job

@@ -16,7 +16,9 @@ def test_merge_equals_a_spreadsheet_merge_with_empty_and_repeated_keys(spark, ta
     chance = random.Random(5)
 
     def frame(size: int, **choices) -> pd.DataFrame:
-        return pd.DataFrame({name.replace("_", " "): chance.choices(values, k=size) for name, values in choices.items()})
+        return pd.DataFrame(
+            {name.replace("_", " "): chance.choices(values, k=size) for name, values in choices.items()}
+        )
 
     report = frame(60, Report_Title="rst", Note="n", User_ID=[None, None, "a", "A", "b", "stranger"], User_Name="uvw")
     users = frame(12, User_ID=[None, "a", "b"], Title="xyz", Position_Number=[None, "1", "2", "9"])
@@ -28,12 +30,24 @@ def test_merge_equals_a_spreadsheet_merge_with_empty_and_repeated_keys(spark, ta
     merged = merged[["User ID", "User Name", "Report Title", "Title", "Position Number", "Permission Name"]]
     expected = [("/audit", *row) for row in merged.astype(object).where(merged.notna(), None).itertuples()]
     assert_rows(access.access_audit_merge(spark, tables.path, out), expected)
-    assert [next(iter(row.items())) for row in written_csv(f"{out}/audit_csv")] == [("row_index", str(n)) for n in merged.index]
+    assert [
+        next(iter(row.items())) for row in written_csv(f"{out}/audit_csv")
+    ] == [("row_index", str(n)) for n in merged.index]
 
 
 def test_sheets_without_a_header_or_a_key(spark, tables):
-    tables.add_files({"/a/x.users.tsv": None, "/a/y.report.tsv": "User Name\nAnn\n\t", "/a/z.report.tsv": "User ID\tUser ID\na\tb\na\nA\n\tb"})
-    expected = [("User ID,Title,Position Number", 0, 0, 0), ("User ID,Report Title", 2, 2, 0), ("User Name,Report Title", 4, 1, 1)]
+    tables.add_files(
+        {
+            "/a/x.users.tsv": None,
+            "/a/y.report.tsv": "User Name\nAnn\n\t",
+            "/a/z.report.tsv": "User ID\tUser ID\na\tb\na\nA\n\tb",
+        }
+    )
+    expected = [
+        ("User ID,Title,Position Number", 0, 0, 0),
+        ("User ID,Report Title", 2, 2, 0),
+        ("User Name,Report Title", 4, 1, 1),
+    ]
     assert_rows(sheets.audit_sheet_check(spark, tables.path).drop("full_path", "audit", "sheet"), expected)
     assert_matches_sql(access.access_audit_merge(spark, tables.path), "access_audit_merge", tables.path)
 
@@ -51,7 +65,10 @@ def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out):
     tables.add_files({"/a/1.report.tsv": "\n".join([*report, "loner\tunique"]), "/a/1.users.tsv": "\n".join(users)})
 
     proposals = roles.access_role_mining(spark, tables.path, out).collect()
-    assert_rows([(row.position_number, row.permission) for row in proposals], [(p, name) for p in planted for name in planted[p]])
+    assert_rows(
+        [(row.position_number, row.permission) for row in proposals],
+        [(p, name) for p in planted for name in planted[p]],
+    )
     assert min(row.support for row in proposals) > 0.9
     members = {row.user_id: row for row in spark.read.parquet(f"{out}/role_members").collect()}
     assert members.pop("loner").role == "loner" and set(members) == set(positions)
@@ -60,11 +77,16 @@ def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out):
 
 def test_acl_report_keeps_to_its_root_and_quotes_its_cells(spark, tables, out):
     grant = {"identity_ref": 'CORP\\"é"', "access_type": "Deny", "is_inherited": True, "inheritance_flags": "A, B"}
-    tables.add("share_entries", *[entry(path, is_folder=True, acl=[None, grant]) for path in ("/r", "/r/a, b", "/rest")])
+    tables.add(
+        "share_entries", *[entry(path, is_folder=True, acl=[None, grant]) for path in ("/r", "/r/a, b", "/rest")]
+    )
     tables.add("share_entries", entry("/r/file", acl=[grant]))
     folders.folder_acl_report(spark, tables.path, out)
     report = folders.folder_acl_report(spark, tables.path, out, root="/r/")
     assert_rows(report.select("folder_path", "entry_no"), [("/r", 2), ("/r/a, b", 2)])
     written = written_csv(f"{out}/folder_acl_csv")
     assert list(written[0]) == list(folders.HEADINGS.values())
-    assert_rows([row.values() for row in written], [(path, 'CORP\\"é"', "Deny", "true", "A, B", "") for path in ("/r", "/r/a, b")])
+    assert_rows(
+        [row.values() for row in written],
+        [(path, 'CORP\\"é"', "Deny", "true", "A, B", "") for path in ("/r", "/r/a, b")],
+    )

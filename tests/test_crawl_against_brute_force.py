@@ -99,7 +99,15 @@ def test_news_articles(spark, data, plain, spider, job):
 
 def test_news_combined_feed(spark, data, plain):
     expected = [
-        (source, url, title, about, plain_crawl.real_date(day), by and by.replace(", Cable", ""), [p.strip() for p in text])
+        (
+            source,
+            url,
+            title,
+            about,
+            plain_crawl.real_date(day),
+            by and by.replace(", Cable", ""),
+            [p.strip() for p in text],
+        )
         for spider in plain_crawl.NEWS_RULES
         for url, source, title, about, day, by, text in plain.news(spider)
     ]
@@ -112,13 +120,21 @@ def test_news_follow_links(spark, data, plain):
         if row["spider"] in plain_crawl.NEWS_RULES:
             for target in plain_crawl.links(row, *plain_crawl.NEWS_RULES[row["spider"]]):
                 referrers[row["spider"], target].add(row["url"])
-    expected = [(spider, target, len(urls), target in plain.pages(spider)) for (spider, target), urls in referrers.items()]
+    expected = [
+        (spider, target, len(urls), target in plain.pages(spider)) for (spider, target), urls in referrers.items()
+    ]
     assert_rows(news.news_follow_links(spark, data), expected)
 
 
 def test_sitemap_news_crawl(spark, data, plain, out):
-    listed = Counter(loc for _, loc in {(row.sitemap_url, row.loc) for row in sitemaps.sitemap_entries(spark, data).collect()})
-    expected = [(url, "Cable", *plain_crawl.cable_item(tree), listed[url]) for url, tree in plain.trees("cable") if url in listed]
+    listed = Counter(
+        loc for _, loc in {(row.sitemap_url, row.loc) for row in sitemaps.sitemap_entries(spark, data).collect()}
+    )
+    expected = [
+        (url, "Cable", *plain_crawl.cable_item(tree), listed[url])
+        for url, tree in plain.trees("cable")
+        if url in listed
+    ]
     assert_rows(sitemaps.sitemap_news_crawl(spark, data, out), expected)
     missing = [entry for entry in listed.items() if entry[0] not in plain.pages("cable")]
     assert_rows(spark.read.parquet(f"{out}/missing_pages"), missing)
@@ -149,7 +165,9 @@ def test_store_addresses(spark, data, plain):
 
 
 def test_profile_page_text(spark, data, plain):
-    assert_rows(single_pages.profile_page_text(spark, data), [(url, tree.text("body")) for url, tree in plain.trees("profile")])
+    assert_rows(
+        single_pages.profile_page_text(spark, data), [(url, tree.text("body")) for url, tree in plain.trees("profile")]
+    )
 
 
 def test_form_grid_responses(spark, data, plain):
@@ -163,7 +181,9 @@ def test_form_grid_responses(spark, data, plain):
                 by_post = (f"https://{host}/form2", fields.replace(" ", "+"))
                 for method, request in (("GET", by_get), ("POST", by_post)):
                     tree = responses.get(request)
-                    expected.append((host, method, name, quest, *request, bool(tree), tree and tree.text("div[@class='wrapper']")))
+                    expected.append(
+                        (host, method, name, quest, *request, bool(tree), tree and tree.text("div[@class='wrapper']"))
+                    )
     assert_rows(single_pages.form_grid_responses(spark, data), expected)
 
 
@@ -172,7 +192,9 @@ def test_host_link_estimate_is_within_five_percent(spark, data, plain):
     for row in plain.successes:
         pages[row["host"]].append(row["tree"].hrefs())
     estimates = sizing.host_link_estimate(spark, data).collect()
-    assert_rows([row[:3] for row in estimates], [(host, len(each), sum(map(len, each))) for host, each in pages.items()])
+    assert_rows(
+        [row[:3] for row in estimates], [(host, len(each), sum(map(len, each))) for host, each in pages.items()]
+    )
     for row in estimates:
         assert row.distinct_links == pytest.approx(len(set().union(*pages[row.host])), rel=0.05)
 
@@ -190,7 +212,9 @@ def test_url_seen_filter_never_misses_and_rarely_errs(spark, data, plain):
 def test_every_feed_format_reads_back_unchanged(spark, data, plain, out):
     items = [(url, *plain_crawl.raw_article(tree)) for url, tree in plain.trees("articles")]
     feed_export_formats(spark, data, out)
-    assert_rows(feed_export_formats(spark, data, out), [(kind, *item, 2) for kind in ("csv", "json", "xml") for item in items])
+    assert_rows(
+        feed_export_formats(spark, data, out), [(kind, *item, 2) for kind in ("csv", "json", "xml") for item in items]
+    )
 
 
 def test_streamed_articles(spark, data, plain):

@@ -27,7 +27,11 @@ def test_crawl_from_given_starts_writes_feed_quarantine_and_frontier(spark, tabl
     starts, rule = spark.createDataFrame([("https://a.example/doc/1",)], "address string"), LinkRule("/doc/", "Example")
     crawled = link_graph.article_crawl(spark, tables.path, out, start_urls=starts, rule=rule)
     assert_rows(crawled.select("title", "depth"), [("Two & more", 1)])
-    items = [{child.tag: child.text for child in item} for part in part_files(f"{out}/feed") for item in ElementTree.parse(part).getroot()]
+    items = [
+        {child.tag: child.text for child in item}
+        for part in part_files(f"{out}/feed")
+        for item in ElementTree.parse(part).getroot()
+    ]
     assert items == [{"title": "Two & more", "url": "https://b.example/doc/2", "lastUpdated": "2020-03-07 09:05:00"}]
     assert_rows(spark.read.parquet(f"{out}/quarantine").select("title", "outcome"), [("One", "missing_field")])
     link_graph.crawl_frontier(spark, tables.path, out, rule)
@@ -35,19 +39,33 @@ def test_crawl_from_given_starts_writes_feed_quarantine_and_frontier(spark, tabl
 
 
 def test_own_extractor_and_own_steps(spark, tables):
-    tables.add("crawl_pages", fetch("u1", "<h1>old</h1>"), fetch("u1", None), fetch("u2", f"<h1>Stub</h1>{FOOTER}"), fetch("u3", FOOTER))
+    tables.add(
+        "crawl_pages",
+        fetch("u1", "<h1>old</h1>"),
+        fetch("u1", None),
+        fetch("u2", f"<h1>Stub</h1>{FOOTER}"),
+        fetch("u3", FOOTER),
+    )
     sizes = articles.article_extract(spark, tables.path, lambda url, body: body and {"size": len(body)}, "size int")
     assert_rows(sizes, [("u2", len(FOOTER) + 13), ("u3", len(FOOTER))])
     steps = [
         ItemStep(300, lambda items: reject(items, F.col("title") == "Stub", "stub")),
         ItemStep(50, lambda items: items.fillna("Untitled", ["title"])),
     ]
-    expected = [("u1", "Untitled", None, "missing_field"), ("u2", "Stub", None, "stub"), ("u3", "Untitled", datetime(2020, 3, 7, 9, 5), "kept")]
+    expected = [
+        ("u1", "Untitled", None, "missing_field"),
+        ("u2", "Stub", None, "stub"),
+        ("u3", "Untitled", datetime(2020, 3, 7, 9, 5), "kept"),
+    ]
     assert_rows(articles.article_check_clean(spark, tables.path, extra_steps=steps), expected)
 
 
 def test_news_pages_without_usable_json_are_set_aside(spark, tables, out):
-    bodies = {"good": '<script data-rh=true>{"author": ["A"]}</script><div class=Article><p>x<p>y', "cut": "<script data-rh=true>{", "bare": None}
+    bodies = {
+        "good": '<script data-rh=true>{"author": ["A"]}</script><div class=Article><p>x<p>y',
+        "cut": "<script data-rh=true>{",
+        "bare": None,
+    }
     tables.add("crawl_pages", *[fetch(f"/article/{name}-{'0' * 32}", body, "wire") for name, body in bodies.items()])
     news.news_wire_articles(spark, tables.path, out)
     item = json.loads(written_text(f"{out}/feed"))
@@ -60,8 +78,10 @@ def test_damaged_feeds_in_a_real_folder(spark, tmp_path, out):
         "articles.csv": 'lastUpdated,title,url\r\n,"a ""b"", \\",u\nx,y\n\nlastUpdated,title,url\n"cut,t,u\n"",t,""""',
         "articles.json": '[{"title": 1, "url": "", "lastUpdated": null, "last_edited": "then"}]',
         "cut/articles.json": '[{"title": "t"},',
-        "articles.xml": f"{PROLOG}<items><item><url> &#233; </url></item><item><title>lost{PROLOG}<items><item/></items>",
-        "counts.csv": "count\n5\nurl,count\na/article-2011-01.xml,7\na/article-2011-01.xml,009\nb/article-2011-02.xml,1\n",
+        "articles.xml": f"{PROLOG}<items><item><url> &#233; </url></item><item><title>lost"
+        f"{PROLOG}<items><item/></items>",
+        "counts.csv": "count\n5\nurl,count\na/article-2011-01.xml,7\n"
+        "a/article-2011-01.xml,009\nb/article-2011-02.xml,1\n",
     }
     folder = real_folder(tmp_path / "feeds", bodies)
     cases = [
@@ -76,11 +96,20 @@ def test_damaged_feeds_in_a_real_folder(spark, tmp_path, out):
 
 
 def test_merging_is_safe_against_old_feeds_repeats_and_stops(spark, tmp_path, out):
-    newer = Tables(tmp_path / "newer").add_files({"articles.csv": "2020-05-01 00:00:00,New,u\n2020-05-01 00:00:00,Other,v\nsoon,Bad,u\n,No date,u"})
-    older = Tables(tmp_path / "older").add_files({"articles.csv": '"1 April 2020, at 00:00",Old,u\n"1 May 2020, at 00:00",Another,v'})
+    newer = (
+        Tables(tmp_path / "newer")
+        .add_files({"articles.csv": "2020-05-01 00:00:00,New,u\n2020-05-01 00:00:00,Other,v\nsoon,Bad,u\n,No date,u"})
+    )
+    older = (
+        Tables(tmp_path / "older")
+        .add_files({"articles.csv": '"1 April 2020, at 00:00",Old,u\n"1 May 2020, at 00:00",Another,v'})
+    )
     may = datetime(2020, 5, 1)
     merging.feed_merge_latest(spark, newer, out)
-    assert_rows(spark.read.parquet(f"{out}/quarantine").select("title", "outcome"), [("Bad", "bad_date"), ("No date", "missing_field")])
+    assert_rows(
+        spark.read.parquet(f"{out}/quarantine").select("title", "outcome"),
+        [("Bad", "bad_date"), ("No date", "missing_field")],
+    )
     with failing_after(VersionedTable, "write"):
         merging.feed_merge_latest(spark, older, out)
     assert_rows(merging.ArticleStore(spark, out).articles.current(), [("u", "New", may, 1), ("v", "Other", may, 1)])

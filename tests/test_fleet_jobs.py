@@ -32,7 +32,9 @@ def test_a_run_writes_what_it_reports(spark, data_dir, out):
     assert len(deleted) == summary["delete_obsolete"].affected > 0
     assert sorted([*kept, *deleted]) == sorted(row["local_update_id"] for row in stored_rows(data_dir, "patch_updates"))
     hosts, content = summary["remove_hosts"], summary["delete_content"]
-    assert spark.read.parquet(f"{out}/services").select(services.host()).distinct().count() == hosts.examined - hosts.affected
+    assert spark.read.parquet(
+        f"{out}/services"
+    ).select(services.host()).distinct().count() == hosts.examined - hosts.affected
     assert spark.read.parquet(f"{out}/content_files").count() == content.examined - content.affected
     assert "0 error(s) after 0 hours" in written_text(f"{out}/log")
 
@@ -70,7 +72,9 @@ def test_a_second_clean_up_changes_nothing(spark, data_dir, out):
 
 def test_inactive_hosts_and_unneeded_files_are_written(spark, data_dir, out):
     inactive = {row.host for row in retention.cleanup_inactive_hosts(spark, data_dir, out).collect()}
-    active = [row.values() for row in stored_rows(data_dir, "host_services") if row["machinename"].lower() not in inactive]
+    active = [
+        row.values() for row in stored_rows(data_dir, "host_services") if row["machinename"].lower() not in inactive
+    ]
     assert_rows(spark.read.parquet(f"{out}/services"), active)
     sizes = [row.size_bytes or 0 for row in retention.cleanup_unneeded_files(spark, data_dir, out).collect()]
     assert inactive and sizes
@@ -78,7 +82,12 @@ def test_inactive_hosts_and_unneeded_files_are_written(spark, data_dir, out):
 
 
 def test_elapsed_halves_go_to_the_even_number(spark, tables):
-    log = "2020-01-01 02:30:00\t8\tWarning\t\n2020-01-01 00:00:00\t08\tx\ty\tz\r\n2020-02-30 00:00:00\t99\tx\ty\n2020-01-02 00:00:00\t99\tshort"
+    log = (
+        "2020-01-01 02:30:00\t8\tWarning\t\n"
+        "2020-01-01 00:00:00\t08\tx\ty\tz\r\n"
+        "2020-02-30 00:00:00\t99\tx\ty\n"
+        "2020-01-02 00:00:00\t99\tshort"
+    )
     tables.add_files({"/a/cleanup.log": log, "/b/cleanup.log": "no events"})
     assert_rows(run_log.cleanup_log_summary(spark, tables.path).drop("started_at"), [("/a/cleanup.log", 2, 1, 2, 150)])
 
@@ -88,4 +97,6 @@ def test_service_export_takes_hosts_columns_and_delimiter(spark, data_dir, out):
     exported = services.service_inventory_export(spark, data_dir, out, hosts, ["service_status", "host"], ";").collect()
     assert {row.host.upper() for row in exported} == set(hosts)
     assert [row["host"] for row in written_csv(f"{out}/services_csv", ";")] == sorted(row.host for row in exported)
-    assert written_text(f"{out}/services_text").splitlines() == sorted(f"{row.service_status or ''}\t{row.host}" for row in exported)
+    assert written_text(f"{out}/services_text").splitlines() == sorted(
+        f"{row.service_status or ''}\t{row.host}" for row in exported
+    )

@@ -24,7 +24,15 @@ def check(spark):
 
 
 def test_lines(check):
-    cases = {None: [], "": [], "\n": [""], "a": ["a"], "a\r\n\r\nb\n": ["a", "", "b"], "a\rb\r": ["a\rb\r"], "a\r\r\n": ["a\r"]}
+    cases = {
+        None: [],
+        "": [],
+        "\n": [""],
+        "a": ["a"],
+        "a\r\n\r\nb\n": ["a", "", "b"],
+        "a\rb\r": ["a\rb\r"],
+        "a\r\r\n": ["a\r"],
+    }
     check(text.lines("value"), cases)
 
 
@@ -37,18 +45,38 @@ def test_match_key_keeps_leading_blanks(check):
 
 
 def test_joined_code_keeps_the_place_of_a_null(check):
-    check(text.joined_code("-", "a", "b"), {("1", "X"): "1-X", (None, "X"): "-X", (None, None): "-"}, "a string, b string")
+    check(
+        text.joined_code("-", "a", "b"), {("1", "X"): "1-X", (None, "X"): "-X", (None, None): "-"}, "a string, b string"
+    )
 
 
 def test_alternation(check, spark):
-    cases = {"ateciyu": True, "": True, "a": True, "ba": True, "boo": False, "Ab": False, "a🙂a": True, "🙂": True, "bé": False}
+    cases = {
+        "ateciyu": True,
+        "": True,
+        "a": True,
+        "ba": True,
+        "boo": False,
+        "Ab": False,
+        "a🙂a": True,
+        "🙂": True,
+        "bé": False,
+    }
     check(text.alternates("value"), cases)
     text.register_sql_functions(spark)
     check(F.expr("alternates(value)"), cases)
 
 
 def test_integer_dates(check):
-    cases = {20200229: date(2020, 2, 29), 20190229: None, 20201301: None, 0: None, None: None, 2020101: None, -20200101: None}
+    cases = {
+        20200229: date(2020, 2, 29),
+        20190229: None,
+        20201301: None,
+        0: None,
+        None: None,
+        2020101: None,
+        -20200101: None,
+    }
     check(dates.integer_date("value"), cases | {15821010: date(1582, 10, 10), 120200101: None}, "value int")
 
 
@@ -61,15 +89,32 @@ def test_iso_forms_are_strict(check):
 
 def test_times_ignore_the_session_zone(check, spark):
     skipped_by_clock_change = {"8 March 2020, at 02:30": datetime(2020, 3, 8, 2, 30)}
-    wrong = ["31 February 2020, at 10:00", "7 Mar 2020, at 09:05", "7 March 2020", "7 March 2020, at 24:00", "yesterday", None]
+    wrong = [
+        "31 February 2020, at 10:00",
+        "7 Mar 2020, at 09:05",
+        "7 March 2020",
+        "7 March 2020, at 24:00",
+        "yesterday",
+        None,
+    ]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         check(dates.prose_time("value"), skipped_by_clock_change | dict.fromkeys(wrong))
-        check(dates.seconds_between(dates.moment("2020-03-08"), dates.iso_time("value")), {"2020-03-09 00:00:00": 86400})
+        check(
+            dates.seconds_between(dates.moment("2020-03-08"), dates.iso_time("value")), {"2020-03-09 00:00:00": 86400}
+        )
 
 
 def test_path_parts(check):
     parts = F.array(paths.folder_of("value"), paths.file_name("value"), paths.extension("value"))
-    check(parts, {"/a.b/é.TAR.GZ": ["/a.b", "é.TAR.GZ", "gz"], "bare": ["", "bare", ""], "/x.y/z": ["/x.y", "z", ""], "/.rc": ["", ".rc", "rc"]})
+    check(
+        parts,
+        {
+            "/a.b/é.TAR.GZ": ["/a.b", "é.TAR.GZ", "gz"],
+            "bare": ["", "bare", ""],
+            "/x.y/z": ["/x.y", "z", ""],
+            "/.rc": ["", ".rc", "rc"],
+        },
+    )
     check(paths.self_and_ancestors("value"), {"/a/b": ["", "/a", "/a/b"], "a": ["a"], "a//b": ["a", "a/", "a//b"]})
 
 
@@ -106,19 +151,55 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(check):
 
 def test_domains(check):
     inside = ["https://x.example", "HTTP://Sub.X.Example:80/a", "https://user@x.example?q"]
-    outside = ["https://notx.example/", "https://x.example@evil.example/", "ftp://x.example/", "https://e.example/x.example"]
-    check(urls.is_within(urls.web_host("value"), F.lit("x.example")), dict.fromkeys(inside, True) | dict.fromkeys(outside, False))
+    outside = [
+        "https://notx.example/",
+        "https://x.example@evil.example/",
+        "ftp://x.example/",
+        "https://e.example/x.example",
+    ]
+    check(
+        urls.is_within(urls.web_host("value"), F.lit("x.example")),
+        dict.fromkeys(inside, True) | dict.fromkeys(outside, False),
+    )
 
 
 def test_only_a_whole_array_of_objects_is_read(check):
-    broken = [None, "", "null", "{}", "[{}", "[{}][]", "[{}],[]", "[{}]]", "[{},]", "[{},1]", "[{},null]", "[[]]", "[{'a':1}]", '[{"a":NaN}]']
-    check(F.array_size(json_objects("value", "a: variant")), dict.fromkeys(broken) | {"[]": 0, ' [{"b":[1]},{"a":1,"a":2}]\n': 2})
+    broken = [
+        None,
+        "",
+        "null",
+        "{}",
+        "[{}",
+        "[{}][]",
+        "[{}],[]",
+        "[{}]]",
+        "[{},]",
+        "[{},1]",
+        "[{},null]",
+        "[[]]",
+        "[{'a':1}]",
+        '[{"a":NaN}]',
+    ]
+    check(
+        F.array_size(json_objects("value", "a: variant")),
+        dict.fromkeys(broken) | {"[]": 0, ' [{"b":[1]},{"a":1,"a":2}]\n': 2},
+    )
 
 
 def test_members_keep_their_json_type(check):
     member = json_object("value", "a: variant")["a"]
-    check(string_value(member), {'{"a":"\\u00e9"}': "é", '{"a":7}': None, '{"a":["x"]}': None, '{"A":"x"}': None, '{"a":"x"} y': None})
-    numbers = {'{"a":1.005}': Decimal("1.01"), '{"a":-1.005}': Decimal("-1.01"), '{"a":2e2}': 200, '{"a":"7"}': None, '{"a":true}': None, '{"a":1e300}': None}
+    check(
+        string_value(member),
+        {'{"a":"\\u00e9"}': "é", '{"a":7}': None, '{"a":["x"]}': None, '{"A":"x"}': None, '{"a":"x"} y': None},
+    )
+    numbers = {
+        '{"a":1.005}': Decimal("1.01"),
+        '{"a":-1.005}': Decimal("-1.01"),
+        '{"a":2e2}': 200,
+        '{"a":"7"}': None,
+        '{"a":true}': None,
+        '{"a":1e300}': None,
+    }
     check(number_value(member, "decimal(18,2)"), numbers)
 
 
@@ -156,4 +237,8 @@ def test_characters_that_xml_forbids_survive_protection(check):
 def test_base64_lines(check, spark, chunked):
     payloads = [random.Random(size).randbytes(size) for size in (0, 1, 56, 57, 58, 114, 1000)]
     with session_settings(spark, {"spark.sql.chunkBase64String.enabled": chunked}):
-        check(mime_base64("value"), {payload: base64.encodebytes(payload).decode() for payload in payloads}, "value binary")
+        check(
+            mime_base64("value"),
+            {payload: base64.encodebytes(payload).decode() for payload in payloads},
+            "value binary",
+        )

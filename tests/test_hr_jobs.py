@@ -34,15 +34,30 @@ def test_each_roster_rule_and_the_written_roster(spark, tables, out):
         paid(5, emjbcd="OFF"),
         paid(6, control_groups=[{"pccgp": "185", "pcexpd": "20181231"}, None]),
     )
-    tables.add("hr_employees", employee("  4", prl02="ded", prl04="WGV ", prpos="o1"), employee("  5", prl02="DED", prl04="WGV"))
-    tables.add("hr_codes", {"cdtype": "pos", "cder": "001", "cdfive": "O1", "cddesc": "35 "}, {"cdtype": "ALLOW", "cdfive": "3"})
-    assert_rows(roster.roster_eligibility(spark, tables.path), [("01", 1, "driver"), ("01", 3, "listed"), ("01", 4, "office")])
+    tables.add(
+        "hr_employees",
+        employee("  4", prl02="ded", prl04="WGV ", prpos="o1"),
+        employee("  5", prl02="DED", prl04="WGV"),
+    )
+    tables.add(
+        "hr_codes",
+        {"cdtype": "pos", "cder": "001", "cdfive": "O1", "cddesc": "35 "},
+        {"cdtype": "ALLOW", "cdfive": "3"},
+    )
+    assert_rows(
+        roster.roster_eligibility(spark, tables.path), [("01", 1, "driver"), ("01", 3, "listed"), ("01", 4, "office")]
+    )
     assert_matches_sql(roster.roster_export(spark, tables.path, out), "roster_export", tables.path)
 
     second = spark.createDataFrame([("2",)], "number string")
     roster.roster_export(spark, tables.path, out, allowed=second, admins=second)
-    written = [(row["Employee Id"], row["Role"], row["Hire Date"], row["Username"]) for row in written_csv(f"{out}/roster_csv")]
-    assert_rows(written, [("  1", "Employee", "02/29/2020", "a@x.example"), ("  2", "Admin", "", ""), ("  4", "Group Manager", "", "")])
+    written = [
+        (row["Employee Id"], row["Role"], row["Hire Date"], row["Username"]) for row in written_csv(f"{out}/roster_csv")
+    ]
+    assert_rows(
+        written,
+        [("  1", "Employee", "02/29/2020", "a@x.example"), ("  2", "Admin", "", ""), ("  4", "Group Manager", "", "")],
+    )
     assert_rows(spark.read.parquet(f"{out}/several_logins"), [("01", 1, ["a@x.example", "b@x.example"])])
 
 
@@ -65,7 +80,9 @@ def test_reports_are_written_in_order(spark, sample_data, out):
 
 
 def test_filters_and_name_lists_are_parameters(spark, tables):
-    tables.add("hr_employees", employee("1", prl03="fin ", prfnm="ann "), employee("2", prl03="FIN", prtedh=5), employee("3"))
+    tables.add(
+        "hr_employees", employee("1", prl03="fin ", prfnm="ann "), employee("2", prl03="FIN", prtedh=5), employee("3")
+    )
     tables.add("hr_supervisors", link("1", "2"), link("1", "2"), link("1", "nobody"))
     tables.add("hr_codes")
     directory = staff.department_directories(spark, tables.path, filters={"finance": StaffFilter({"prl03": ["Fin"]})})
@@ -75,23 +92,38 @@ def test_filters_and_name_lists_are_parameters(spark, tables):
 
 
 def test_staging_quarantines_raw_dates_and_a_rerun_replaces_them(spark, tables, out):
-    tables.add("pay_employees", paid(1, emdhir=0), paid(1), paid(2, embday=20201340), paid(2, embday=7), paid(3, emdhir=-1, embday=7))
+    tables.add(
+        "pay_employees",
+        paid(1, emdhir=0),
+        paid(1),
+        paid(2, embday=20201340),
+        paid(2, embday=7),
+        paid(3, emdhir=-1, embday=7),
+    )
     payroll.payroll_staging_load(spark, tables.path, out)
     result = payroll.payroll_staging_load(spark, tables.path, out)
     assert_rows(result.select("emes", "verdict"), [(1, "ok"), (2, "bad_birth_date"), (3, "bad_hire_date")])
     assert_rows(spark.read.parquet(f"{out}/staged").select("employee_id", "job_code"), [("1", "DRV")])
-    assert_rows(spark.read.parquet(f"{out}/quarantine").select("emdhir", "embday"), [(None, 20201340), (None, 7), (-1, 7)])
+    assert_rows(
+        spark.read.parquet(f"{out}/quarantine").select("emdhir", "embday"), [(None, 20201340), (None, 7), (-1, 7)]
+    )
 
 
 def test_reporting_lines_with_diamonds_rings_and_strangers(spark, tables):
     diamond = ["ba", "ca", "db", "dc", "ed", "fb", "fc", "bz"]
     closed_ring, open_ring, ignored = ["pq", "qr", "rp", "sp"], ["uv", "vu", "va", "wu"], ["aa", "a?", "?a"]
     tables.add("hr_employees", *map(employee, "abcdefpqrsuvwzz"))
-    tables.add("hr_supervisors", link("a", None), *[link(*pair) for pair in diamond * 2 + closed_ring + open_ring + ignored])
-    chains, spans = hierarchy.org_chain_of_command(spark, tables.path), hierarchy.org_span_of_control(spark, tables.path)
+    tables.add(
+        "hr_supervisors", link("a", None), *[link(*pair) for pair in diamond * 2 + closed_ring + open_ring + ignored]
+    )
+    chains, spans = hierarchy.org_chain_of_command(
+        spark, tables.path
+    ), hierarchy.org_span_of_control(spark, tables.path)
     assert_matches_sql(chains, "org_chain_of_command", tables.path)
     assert_matches_sql(spans, "org_span_of_control", tables.path)
-    assert_rows(chains.where("employee_no in ('E', 'S')"), [("001", "E", 3, "001", "A"), ("001", "S", None, None, None)])
+    assert_rows(
+        chains.where("employee_no in ('E', 'S')"), [("001", "E", 3, "001", "A"), ("001", "S", None, None, None)]
+    )
     assert_rows(spans.where("employee_no in ('A', 'P')"), [("001", "A", 3, 8), ("001", "P", 2, 3)])
 
 

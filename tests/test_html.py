@@ -12,7 +12,8 @@ from tests.support import evaluate
 
 PIECES = [
     *"<>/=\"' \t&#;ax",
-    *"<a <A href HREF data-href </a> <p> </p> <b> </b> <div> </div> <li> <td> </table> <table> <h1> </h2> <svg>".split(),
+    *"<a <A href HREF data-href </a> <p> </p> <b> </b> <div> </div>".split(),
+    *"<li> <td> </table> <table> <h1> </h2> <svg>".split(),
     *"<!-- --> <!--> <script> </script> <title> </title> <body> </body> <head> </html> <br> <?x <!x".split(),
     *"&amp; &amp &copy= &#65; &#x41 &#150; &#0; &sol; &nope;".split(),
     '<a href="x',
@@ -24,7 +25,11 @@ PIECES = [
     "markup, element, expected",
     [
         ("<h1><i>A</i> (b)</h1>", Element("h1"), [" (b)"]),
-        ("<DIV lang=en CLASS='x'><p>a<p>b<div><p>no</div></div>", Element("div", {"class": "x"}).child("p"), ["a", "b"]),
+        (
+            "<DIV lang=en CLASS='x'><p>a<p>b<div><p>no</div></div>",
+            Element("div", {"class": "x"}).child("p"),
+            ["a", "b"],
+        ),
         ("<p>a<br>b<!-- c -->d</span>e</p>", Element("p"), ["a", "b", "de"]),
         ("<p>a<div>b</div>c</p>", Element("p"), ["a"]),
         ("<p><b>a<p>still bold</b>plain", Element("p"), ["plain"]),
@@ -48,10 +53,19 @@ def test_own_texts(markup, element, expected):
 
 def test_every_kind_of_selection(spark):
     box = Element("div", {"id": "box"})
-    selections = {"nested": box.nested_texts(), "whole": box.whole_text(), "meta": meta_content("name", "n"), "own": box.text()}
+    selections = {
+        "nested": box.nested_texts(),
+        "whole": box.whole_text(),
+        "meta": meta_content("name", "n"),
+        "own": box.text(),
+    }
     page = "<meta content='a&amp;b&copy=1' name=n><div id=box>a<p>b<b>c</b></p><div id=box>d</div>e</div>"
     found = evaluate(spark, select_html("value", selections), [page, "<div id=box></div>", None])
-    assert list(map(tuple, found)) == [(["b", "c", "d"], "abcde", "a&b&copy=1", "a"), ([], "", None, None), ([], None, None, None)]
+    assert list(map(tuple, found)) == [
+        (["b", "c", "d"], "abcde", "a&b&copy=1", "a"),
+        ([], "", None, None),
+        ([], None, None, None),
+    ]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -71,7 +85,9 @@ def test_link_scan_agrees_with_the_page_reader(spark):
     pages = ["".join(chance.choices(PIECES, k=25)) for _ in range(4000)]
     expected = list(map(written_links, pages))
     assert sum(map(len, expected)) > 500
-    assert [case for case in zip(pages, evaluate(spark, link_targets("value"), pages), expected) if case[1] != case[2]] == []
+    assert [
+        case for case in zip(pages, evaluate(spark, link_targets("value"), pages), expected) if case[1] != case[2]
+    ] == []
 
 
 def test_very_long_and_deep_pages_are_read_whole(spark):

@@ -48,7 +48,9 @@ def replay(events: list[dict]):
         if event["event_kind"] == "remove":
             held[:] = [entry for entry in held if entry["id"] != event["txn_id"]]
         elif event["event_kind"] == "add" and event["txn_text"].strip() and event["amount_text"] in AMOUNTS:
-            held.append({"id": event["txn_id"], "text": event["txn_text"], "amount": json.loads(AMOUNTS[event["amount_text"]])})
+            held.append(
+                {"id": event["txn_id"], "text": event["txn_text"], "amount": json.loads(AMOUNTS[event["amount_text"]])}
+            )
         else:
             continue
         yield event, list(held)
@@ -65,12 +67,25 @@ def test_running_balance_equals_replaying_one_event_at_a_time(spark, tables, eve
 
 def test_saved_state_is_exact_json_and_loads_back(spark, tables, events):
     final = {4: []} | {event["ledger_id"]: held for event, held in replay(events)}
-    pieces = [(ledger, n // 5 + 1, held[n : n + 5]) for ledger, held in final.items() for n in range(0, len(held) or 1, 5)]
-    expected = [(ledger, n, len(piece), json.dumps(piece, separators=(",", ":"), ensure_ascii=False)) for ledger, n, piece in pieces]
+    pieces = [
+        (ledger, n // 5 + 1, held[n : n + 5]) for ledger, held in final.items() for n in range(0, len(held) or 1, 5)
+    ]
+    expected = [
+        (ledger, n, len(piece), json.dumps(piece, separators=(",", ":"), ensure_ascii=False))
+        for ledger, n, piece in pieces
+    ]
     assert_rows(saved_state.ledger_state_save(spark, tables.path, piece_size=5), expected)
 
-    tables.add_files({f"{row.ledger_id}.ledger.json": row.state for row in saved_state.ledger_state_save(spark, tables.path).collect()})
-    totals = [(f"{row.ledger_id}.ledger.json", "ok", *row[1:5]) for row in balances.ledger_totals(spark, tables.path).collect()]
+    tables.add_files(
+        {
+            f"{row.ledger_id}.ledger.json": row.state
+            for row in saved_state.ledger_state_save(spark, tables.path).collect()
+        }
+    )
+    totals = [
+        (f"{row.ledger_id}.ledger.json", "ok", *row[1:5])
+        for row in balances.ledger_totals(spark, tables.path).collect()
+    ]
     assert_rows(saved_state.ledger_state_load(spark, tables.path), totals)
 
 
@@ -81,7 +96,9 @@ def test_loading_sets_broken_state_aside(spark, tables, out):
     loaded = saved_state.ledger_state_load(spark, tables.path, out).select("status", "entries", "income", "expense")
     assert_rows(loaded, [("absent", 0, 0, 0), *[("broken", None, None, None)] * 2, ("ok", 5, 10**12, Decimal("1.01"))])
     assert_rows(spark.read.parquet(f"{out}/quarantine"), [("b.ledger.json", "null"), ("c.ledger.json", "[{}][]")])
-    assert_rows(spark.read.parquet(f"{out}/entries").where("entry_no = 1"), [("d.ledger.json", 1, 1, "a", Decimal("-1.01"))])
+    assert_rows(
+        spark.read.parquet(f"{out}/entries").where("entry_no = 1"), [("d.ledger.json", 1, 1, "a", Decimal("-1.01"))]
+    )
 
 
 def test_replay_writes_entries_and_quarantine(spark, tables, events, out):
@@ -127,5 +144,7 @@ def test_sign_model_is_as_good_as_a_first_word_lookup_on_later_entries(spark, sa
 
     judged = analysis.ledger_sign_model(spark, data_dir).collect()
     assert_rows([row[:2] for row in judged], [(row.event_id, row.is_expense) for row in later.values()])
-    assert len({(later[row.event_id].wording, row.predicted_expense) for row in judged}) == len({row.wording for row in later.values()})
+    assert len(
+        {(later[row.event_id].wording, row.predicted_expense) for row in judged}
+    ) == len({row.wording for row in later.values()})
     assert sum(row.is_expense == row.predicted_expense for row in judged) / len(judged) >= baseline - 0.01

@@ -47,7 +47,10 @@ def either_size(request):
 class TestHotKeys:
     @pytest.fixture
     def skewed(self, spark):
-        return spark.range(3000).selectExpr("case when id % 3 = 0 then 7 when id % 4 = 0 then null else id end as key", "id")
+        return (
+            spark.range(3000)
+            .selectExpr("case when id % 3 = 0 then 7 when id % 4 = 0 then null else id end as key", "id")
+        )
 
     def test_hot_keys_are_those_above_a_fair_share(self, spark, skewed):
         assert {row.key for row in find_hot_keys(skewed, ["key"]).table.collect()} == {7, None}
@@ -87,7 +90,9 @@ class TestHotKeys:
         for _, members in groupby(sorted(bag(rows), key=lambda row: (row[0] or -1, *row[1:])), key=lambda row: row[0]):
             members = list(members)
             ids = [row[2] for row in members]
-            expected_sums += [(*row, place, total) for place, (row, total) in enumerate(zip(members, accumulate(ids)), 1)]
+            expected_sums += [
+                (*row, place, total) for place, (row, total) in enumerate(zip(members, accumulate(ids)), 1)
+            ]
             expected_previous += [(*row, before) for row, before in zip(members, [None, *ids])]
         assert_rows(summed, expected_sums)
         assert_rows(ordering.with_previous(rows, ["key"], ["tied", "id"], "id", "before", like), expected_previous)
@@ -99,7 +104,15 @@ class TestHotKeys:
 
 def test_chain_ends_on_a_long_chain_a_ring_and_a_dead_end(spark, either_size):
     chain = [(node, node - 1 if node else None, 2) for node in range(300)]
-    lost = [(1000, 1001, 1), (1001, 1002, 1), (1002, 1000, 1), (1003, 1000, 1), (1004, 1004, 1), (2000, -5, 1), (2001, 2000, 1)]
+    lost = [
+        (1000, 1001, 1),
+        (1001, 1002, 1),
+        (1002, 1000, 1),
+        (1003, 1000, 1),
+        (1004, 1004, 1),
+        (2000, -5, 1),
+        (2001, 2000, 1),
+    ]
     links = spark.createDataFrame(chain + lost, "node int, next int, toll int")
     found = graph.chain_ends(links, ["toll"]).select("node", "end", "hops", "toll")
     assert_rows(found, [(node, 0, node, 2 * node) for node in range(300)])
@@ -119,7 +132,9 @@ def test_shortest_ways_find_the_nearest_and_then_smallest_start(spark, either_si
 
 def test_a_way_with_more_edges_may_be_the_shorter(spark):
     edges = [(0, 9, 50), (9, 10, 1), *[(node, node + 1, 2) for node in range(9)]]
-    found = graph.shortest_ways(spark.sql("select 0 as node"), spark.createDataFrame(edges, "source int, target int, length int"))
+    found = graph.shortest_ways(
+        spark.sql("select 0 as node"), spark.createDataFrame(edges, "source int, target int, length int")
+    )
     assert_rows(found.where("node >= 9"), [(9, 18, 0), (10, 19, 0)])
 
 
@@ -148,15 +163,27 @@ def test_page_rank_with_dead_ends(spark):
 
 
 def test_first_gap(spark):
-    lists = {"gap": [2, 4, 6, 10], "even": [1, 2, 3], "tie": [0, 5, 6], "repeats": [1, 1, 2], "one": [4], "wide": [-(2**31), 2**31 - 1]}
+    lists = {
+        "gap": [2, 4, 6, 10],
+        "even": [1, 2, 3],
+        "tie": [0, 5, 6],
+        "repeats": [1, 1, 2],
+        "one": [4],
+        "wide": [-(2**31), 2**31 - 1],
+    }
     rows = [(name, value, place) for name, values in lists.items() for place, value in enumerate(values)]
     found = sequences.first_gap(spark.createDataFrame(rows, "name string, value int, id int"), "name", "value", "id")
-    assert_rows(found, [("gap", 2, 8, 1), ("even", 1, None, 0), ("tie", 5, 10, 1), ("repeats", 0, 1, 1), ("wide", 2**32 - 1, None, 0)])
+    assert_rows(
+        found,
+        [("gap", 2, 8, 1), ("even", 1, None, 0), ("tie", 5, 10, 1), ("repeats", 0, 1, 1), ("wide", 2**32 - 1, None, 0)],
+    )
 
 
 def test_equal_values_never_pair(spark):
     groups = {"pair": [1, 3, 9], "twins": [2, 2, 0, 0], "empty": [None], "reversal": [5, -5, None]}
-    rows = spark.createDataFrame([(name, v) for name, values in groups.items() for v in values], "name string, value int")
+    rows = spark.createDataFrame(
+        [(name, v) for name, values in groups.items() for v in values], "name string, value int"
+    )
     found = sequences.has_pair_summing_to(rows, "name", "value", [0, 4])
     true = {("pair", 4), ("empty", 0), ("reversal", 0)}
     assert_rows(found, [(name, target, (name, target) in true) for name in groups for target in (0, 4)])
@@ -165,7 +192,9 @@ def test_equal_values_never_pair(spark):
 def test_subset_support_expands_large_baskets_whole(spark):
     baskets = [[], [1, 2, 3], [3, 2, 1, 1], list(range(13))]
     expected = Counter(s for basket in baskets for size in range(14) for s in combinations(sorted(set(basket)), size))
-    assert_rows(sequences.subset_support(spark.createDataFrame(zip(baskets), "items array<int>"), "items"), expected.items())
+    assert_rows(
+        sequences.subset_support(spark.createDataFrame(zip(baskets), "items array<int>"), "items"), expected.items()
+    )
 
 
 def test_bloom_filter_never_misses_and_rarely_errs(spark):
@@ -188,5 +217,10 @@ def test_decision_list_follows_the_most_reliable_cue(spark):
 
 def test_item_steps_run_by_priority_and_the_first_rejection_stands(spark):
     items = spark.createDataFrame([("a", "x"), ("", "spam"), (None, "x"), ("b", "spam")], "url string, text string")
-    steps = [ItemStep(200, lambda rows: reject(rows, F.col("text") == "spam", "spam")), ItemStep(100, require_fields("url"))]
-    assert [row.outcome for row in run_steps(items, steps).collect()] == ["kept", "missing_field", "missing_field", "spam"]
+    steps = [
+        ItemStep(200, lambda rows: reject(rows, F.col("text") == "spam", "spam")),
+        ItemStep(100, require_fields("url")),
+    ]
+    assert [
+        row.outcome for row in run_steps(items, steps).collect()
+    ] == ["kept", "missing_field", "missing_field", "spam"]

@@ -19,33 +19,75 @@ GAME = {
 
 
 def test_a_real_folder_shows_empty_and_hidden_entries_too(spark, tmp_path):
-    folder = real_folder(tmp_path / "share", {"a b/é,%20.txt": "x🙂\r\n\ny", "a b/deep/_empty.txt": "", ".hidden.gz": "hi"})
+    folder = real_folder(
+        tmp_path / "share", {"a b/é,%20.txt": "x🙂\r\n\ny", "a b/deep/_empty.txt": "", ".hidden.gz": "hi"}
+    )
     Path(folder, "void.d").mkdir()
     os.utime(Path(folder, ".hidden.gz"), (0, 86400))
 
     files = inventory.file_inventory(spark, "unused", folder)
     assert_rows(files.select("file_name", "size_bytes"), [("é,%20.txt", 9), ("_empty.txt", 0), (".hidden.gz", 2)])
     assert files.where("extension = 'gz'").first().modified_at == datetime(1970, 1, 2)
-    totals = inventory.folder_inventory(spark, "unused", folder).select("folder_path", "subfolders", "files", "total_bytes")
+    totals = (
+        inventory.folder_inventory(spark, "unused", folder)
+        .select("folder_path", "subfolders", "files", "total_bytes")
+    )
     assert_rows(totals, [(f"{folder}/a b", 1, 2, 9), (f"{folder}/a b/deep", 0, 1, 0), (f"{folder}/void.d", 0, 0, 0)])
-    assert_rows(texts.text_file_lines(spark, "unused", f"file://{folder}").drop("full_path"), [(1, "x🙂", 2), (2, "", 0), (3, "y", 1)])
-    encoded = attachments.attachment_encode(spark, "unused", folder).where("payload_bytes < 3").select("disposition", "encoded")
+    assert_rows(
+        texts.text_file_lines(spark, "unused", f"file://{folder}").drop("full_path"),
+        [(1, "x🙂", 2), (2, "", 0), (3, "y", 1)],
+    )
+    encoded = (
+        attachments.attachment_encode(spark, "unused", folder)
+        .where("payload_bytes < 3")
+        .select("disposition", "encoded")
+    )
     assert_rows(encoded, [("attachment; filename= _empty.txt", ""), ("attachment; filename= .hidden.gz", "aGk=\n")])
 
 
 def test_writing_and_appending_twice_gives_the_same_text(spark, tables, out):
-    tables.add_files({"/d/B.txt": None, "/d/a.txt": "1\r\n\n1", "/d/é.txt": "\tlone\rCR\r", "/e/x.txt": "", "top.txt": "t", "/d/n.TXT": "no"})
+    tables.add_files(
+        {
+            "/d/B.txt": None,
+            "/d/a.txt": "1\r\n\n1",
+            "/d/é.txt": "\tlone\rCR\r",
+            "/e/x.txt": "",
+            "top.txt": "t",
+            "/d/n.TXT": "no",
+        }
+    )
     for _ in range(2):
-        assert_rows(texts.text_write_append(spark, tables.path, out), [("/d", "1\n\n1\n\tlone\rCR\r\n", 4), ("", "t\n", 1)])
+        assert_rows(
+            texts.text_write_append(spark, tables.path, out), [("/d", "1\n\n1\n\tlone\rCR\r\n", 4), ("", "t\n", 1)]
+        )
 
 
 def test_only_permitted_fields_reach_the_outbox(spark, tables, out):
-    posts = ['{"contact": {"name": 5, "message": "hi", "admin": true}}', "", '{"contact": {"message": "\\u00a0"}}', '{"contact": {"x": 1}}']
-    bad = ['{"contact": {}}', '{"contact": "x"}', '{"contact": [{"message": "m"}]}', '[{"contact": {"message": "m"}}]', " ", posts[0] + "x"]
+    posts = [
+        '{"contact": {"name": 5, "message": "hi", "admin": true}}',
+        "",
+        '{"contact": {"message": "\\u00a0"}}',
+        '{"contact": {"x": 1}}',
+    ]
+    bad = [
+        '{"contact": {}}',
+        '{"contact": "x"}',
+        '{"contact": [{"message": "m"}]}',
+        '[{"contact": {"message": "m"}}]',
+        " ",
+        posts[0] + "x",
+    ]
     tables.add_files({"contact.jsonl": "\n".join(posts + bad)})
     routed = contact.contact_form_routing(spark, tables.path, out).select("line_no", "outcome")
     assert_rows(routed, [(1, "success"), (3, "error"), (4, "error"), *[(n, "bad_request") for n in range(5, 11)]])
-    message = {"full_path": "contact.jsonl", "line_no": 1, "subject": "New message from ", "name": None, "email": None, "message": "hi"}
+    message = {
+        "full_path": "contact.jsonl",
+        "line_no": 1,
+        "subject": "New message from ",
+        "name": None,
+        "email": None,
+        "message": "hi",
+    }
     assert json.loads(written_text(f"{out}/outbox")) == message
     assert len(written_text(f"{out}/rejects").splitlines()) == 8
 
@@ -53,7 +95,13 @@ def test_only_permitted_fields_reach_the_outbox(spark, tables, out):
 def test_probes(spark, tables):
     lines = ["007\t9 7 7", "-0\t0", "1\t2", "1\t2  1", "1\t1 ", "1\t" + "1" * 19, "5\t" + "4 " * 100_000 + "5"]
     tables.add_files({"a.nums": "\r\n".join(lines)})
-    expected = [(7, 3, "found"), (0, 1, "found"), (1, 1, "not found"), *[(None, None, "invalid")] * 3, (5, 100_001, "found")]
+    expected = [
+        (7, 3, "found"),
+        (0, 1, "found"),
+        (1, 1, "not found"),
+        *[(None, None, "invalid")] * 3,
+        (5, 100_001, "found"),
+    ]
     assert_rows(probes.membership_probe(spark, tables.path).drop("full_path", "line_no"), expected)
 
 

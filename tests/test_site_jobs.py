@@ -14,7 +14,14 @@ def site_object(object_id: int, kind: str, parent_id: int | None, has_unique: bo
     own = [{"principal_type": USER, "login_name": "u", "title": f"owner of {object_id}", "levels": ["Read"]}]
     place = {"site_id": 1, "web_url": "https://t.example/s", "web_path": "/s", "parent_id": parent_id}
     identity = {"object_id": object_id, "kind": kind, "title": str(object_id)}
-    return {**identity, **place, "has_unique": has_unique, "is_hidden": False, "assignments": own if has_unique else None, **columns}
+    return {
+        **identity,
+        **place,
+        "has_unique": has_unique,
+        "is_hidden": False,
+        "assignments": own if has_unique else None,
+        **columns,
+    }
 
 
 @pytest.mark.parametrize(
@@ -24,7 +31,10 @@ def site_object(object_id: int, kind: str, parent_id: int | None, has_unique: bo
         ({"item_level": True}, {1: 1, 2: 2, 4: 4}),
         ({"recursive": True}, {1: 1, 2: 2, 8: 8}),
         ({"include_inherited": True}, {1: 1, 2: 2, 3: 1}),
-        ({"recursive": True, "item_level": True, "include_inherited": True}, {1: 1, 2: 2, 3: 1, 4: 4, 5: 4, 6: 1, 7: 7, 8: 8}),
+        (
+            {"recursive": True, "item_level": True, "include_inherited": True},
+            {1: 1, 2: 2, 3: 1, 4: 4, 5: 4, 6: 1, 7: 7, 8: 8},
+        ),
     ],
 )
 def test_report_switches(spark, tables, out, switches, shown):
@@ -41,7 +51,10 @@ def test_report_switches(spark, tables, out, switches, shown):
         site_object(9, "List", 1, True, title="style library"),
         site_object(10, "List", 1, True, is_hidden=None),
     )
-    admins = [{"site_id": 1, "login_name": str(n), "title": title, "is_site_admin": True} for n, title in enumerate(["b", None, "A", "b"])]
+    admins = [
+        {"site_id": 1, "login_name": str(n), "title": title, "is_site_admin": True}
+        for n, title in enumerate(["b", None, "A", "b"])
+    ]
     tables.add("site_users", *admins)
     tables.add("hr_codes", {"cdtype": "xlist ", "cdfive": "Style Library  "})
 
@@ -49,7 +62,9 @@ def test_report_switches(spark, tables, out, switches, shown):
     first, *rest = written_csv(f"{out}/permissions_csv")
     assert list(first) == list(report.HEADINGS.values())
     assert (first["Object"], first["Users"]) == ("Site Collection", "A,b,b")
-    assert [(row["Title"], row["Users"]) for row in rest] == [(str(n), f"owner of {source}") for n, source in shown.items()]
+    assert [(row["Title"], row["Users"]) for row in rest] == [
+        (str(n), f"owner of {source}") for n, source in shown.items()
+    ]
 
 
 def test_reach_counts_an_object_once_however_the_groups_overlap(spark, tables):
@@ -58,17 +73,31 @@ def test_reach_counts_an_object_once_however_the_groups_overlap(spark, tables):
     def assignment() -> dict:
         kind = chance.choice([SITE_GROUP, SITE_GROUP, USER, "SecurityGroup"])
         name = f"U{chance.randrange(20)}" if kind == USER else chance.choice(groups)
-        return {"principal_type": kind, "login_name": name, "levels": chance.choices(["Read", "FULL control", "limited access", None], k=2)}
+        return {
+            "principal_type": kind,
+            "login_name": name,
+            "levels": chance.choices(["Read", "FULL control", "limited access", None], k=2),
+        }
 
     owners = [site_object(n, "List", None, True, assignments=[assignment() for _ in range(n % 5)]) for n in range(80)]
-    tables.add("site_objects", *owners, *[site_object(n, "ListItem", chance.randrange(n), False) for n in range(80, 300)])
+    tables.add(
+        "site_objects", *owners, *[site_object(n, "ListItem", chance.randrange(n), False) for n in range(80, 300)]
+    )
     logins = [f"{letter}{n}" for n in range(30) for letter in "uU"]
-    tables.add("site_users", *[{"site_id": 1, "login_name": name, "group_names": chance.choices(groups, k=n % 5)} for n, name in enumerate(logins)])
+    tables.add(
+        "site_users",
+        *[
+            {"site_id": 1, "login_name": name, "group_names": chance.choices(groups, k=n % 5)}
+            for n, name in enumerate(logins)
+        ],
+    )
     assert_matches_sql(reach.site_user_reach(spark, tables.path), "site_user_reach", tables.path)
 
 
 def test_resuming_page_by_page_gives_the_planned_pages(spark, tables):
-    tables.add("site_objects", *[site_object(100 - n, "ListItem", 1, n % 2 == 0, list_id=1, item_no=n // 3) for n in range(12)])
+    tables.add(
+        "site_objects", *[site_object(100 - n, "ListItem", 1, n % 2 == 0, list_id=1, item_no=n // 3) for n in range(12)]
+    )
     planned = lists.list_item_pages(spark, tables.path, page_size=4).orderBy("page_no").collect()
     assert [page.has_more for page in planned] == [True, True, False]
     objects, after = read_table(spark, tables.path, "site_objects"), None

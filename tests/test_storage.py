@@ -15,7 +15,22 @@ from clerkwork.sources.tables import SchemaMismatch, check_schema
 from tests.support import assert_rows, part_files, written_csv, written_text
 
 # Made-up values that tend to break one format or another.
-HOSTILE = [None, "", " ", " a ", 'q"\\,;', "a\r\nb\rc\n", "<&>]]>", "é🙂", "\ufeffx", "\0\x1f", "_x0001_", "null", "title", "#"]
+HOSTILE = [
+    None,
+    "",
+    " ",
+    " a ",
+    'q"\\,;',
+    "a\r\nb\rc\n",
+    "<&>]]>",
+    "é🙂",
+    "\ufeffx",
+    "\0\x1f",
+    "_x0001_",
+    "null",
+    "title",
+    "#",
+]
 
 
 @pytest.mark.parametrize("feed_format", sinks.FEED_FORMATS)

@@ -36,7 +36,9 @@ def test_shuffled_arrivals_and_two_crashes_change_nothing(spark, odd_data, table
 def test_requests_are_remembered_across_a_crash_and_restarts(spark, tables, out):
     tables.add("crawl_pages", fetch("u", None, fetch_id=5), fetch("u", None, fetch_id=6, form_data=""))
     stream_request_dedupe(spark, tables.path, out)
-    tables.add("crawl_pages", fetch("u", None, fetch_id=1), fetch("U", None, fetch_id=2), fetch("u", None, "form", fetch_id=3))
+    tables.add(
+        "crawl_pages", fetch("u", None, fetch_id=1), fetch("U", None, fetch_id=2), fetch("u", None, "form", fetch_id=3)
+    )
     with failing_after(VersionedTable, "write"):
         stream_request_dedupe(spark, tables.path, out)
     tables.add("crawl_pages", fetch("U", None, fetch_id=0))
