@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import ColumnOrName, let, matches_whole
+from clerkwork.functions.evaluation import let
+from clerkwork.functions.text import ColumnOrName, matches_whole
 
 MONTHS = (
     "January", "February", "March", "April", "May", "June",

@@ -10,7 +10,8 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import ColumnOrName, let, replace_matches
+from clerkwork.functions.evaluation import let
+from clerkwork.functions.text import ColumnOrName, replace_matches
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ESCAPES = {text: json.dumps(text)[1:-1] for text in ['"', "\\", *map(chr, range(0x20))]}

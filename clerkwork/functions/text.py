@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.evaluation import let
+
 ColumnOrName = Column | str
 
 # The characters with the Unicode White_Space property.
@@ -16,11 +18,6 @@ LINE_END = r"\r?\n"
 _TWO_OF_A_KIND = "[aeiou]{2}|[^aeiou]{2}"
 
 
-def let(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
 def match_key(text: ColumnOrName) -> Column:
     """Text as a fixed-width warehouse compares it: without trailing blanks and without case."""
     return F.upper(F.rtrim(text))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import ColumnOrName, let
+from clerkwork.functions.evaluation import let
+from clerkwork.functions.text import ColumnOrName
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
 _PARTS = rf"(?s)\A((?:{_SCHEME})?(?://[^/?#]*+)?)([^?#]*+)(.*)"

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import ColumnOrName, character, let, replace_matches
+from clerkwork.functions.evaluation import let
+from clerkwork.functions.text import ColumnOrName, character, replace_matches
 
 # The entities that XML predefines.
 _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from clerkwork.catalog import job
 from clerkwork.functions.dates import iso_date
+from clerkwork.functions.evaluation import before_filters
 from clerkwork.functions.html import Element, Layout, meta_content, select_html_by
 from clerkwork.functions.json import json_object, string_value
 from clerkwork.functions.text import strip
@@ -101,7 +102,8 @@ def scraped_pages(fetches: DataFrame, *outlets: Outlet) -> DataFrame:
     fields["source"] = _by_outlet(outlets, lambda outlet: outlet.source)
     fields["author"] = _by_outlet(outlets, author)
     fields["outcome"] = _by_outlet(outlets, outcome)
-    return pages.withColumn("data", json_object("linked_data", members)).withColumns(fields).drop("data")
+    parsed = pages.withColumn("data", before_filters(json_object("linked_data", members)))
+    return parsed.withColumns(fields).drop("data")
 
 
 def scraped_articles(fetches: DataFrame, *outlets: Outlet) -> DataFrame:

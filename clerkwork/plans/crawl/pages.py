@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clerkwork.functions.evaluation import let
 from clerkwork.functions.html import Layout, link_targets, select_html
-from clerkwork.functions.text import let
 from clerkwork.functions.urls import is_within, resolve_all, web_host
 from clerkwork.operators.latest import latest_per_key
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.evaluation import let
 from clerkwork.functions.paths import folder_of
-from clerkwork.functions.text import let, lines
+from clerkwork.functions.text import lines
 from clerkwork.sources.share import files_ending, read_share
 
 # A colour has finished once its position is beyond this.

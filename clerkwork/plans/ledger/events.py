@@ -8,7 +8,8 @@ adds with its ledger and transaction id. Amounts are exact decimals throughout.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.text import is_blank
+from clerkwork.functions.evaluation import before_filters
+from clerkwork.functions.text import is_blank, null_if_empty
 from clerkwork.operators.joins import lookup_join
 
 AMOUNT_FORM = r"[+-]?[0-9]{1,12}(?:\.[0-9]{1,2})?"
@@ -26,18 +27,15 @@ def rejection() -> Column:
     reason = (
         F.when(is_blank("txn_text"), "blank_text")
         .when(is_blank("amount_text"), "blank_amount")
-        .when(~_is_amount(), "bad_amount")
+        .when(~F.regexp_like("amount_text", F.lit(_PADDED_AMOUNT)), "bad_amount")
     )
     return F.when(F.col("event_kind") == "add", reason)
 
 
-def is_accepted() -> Column:
-    return (F.col("event_kind") == "add") & ~is_blank("txn_text") & _is_amount()
-
-
 def accepted_amount() -> Column:
     """The amount of an accepted add; null for any other event."""
-    return F.when(is_accepted(), _typed_amount())
+    typed = null_if_empty(F.regexp_extract("amount_text", _PADDED_AMOUNT, 1))
+    return F.when((F.col("event_kind") == "add") & ~is_blank("txn_text"), typed.cast(AMOUNT))
 
 
 def rejected_adds(events: DataFrame) -> DataFrame:
@@ -47,7 +45,8 @@ def rejected_adds(events: DataFrame) -> DataFrame:
 
 def accepted_adds(events: DataFrame) -> DataFrame:
     """Accepted adds with their ``amount``. Copies are still there."""
-    return events.where(is_accepted()).withColumn("amount", _typed_amount()).drop("event_kind", "amount_text")
+    adds = events.where("event_kind = 'add'").withColumn("amount", before_filters(accepted_amount()))
+    return adds.where("amount is not null").drop("event_kind", "amount_text")
 
 
 def removes(events: DataFrame) -> DataFrame:
@@ -79,11 +78,3 @@ def total_columns() -> list[Column]:
     """Aggregates of ``amount``: the number of ``entries``, and ``balance``, ``income`` and ``expense``."""
     sums = [F.sum(value).cast(MONEY).alias(name) for name, value in sides(F.col("amount")).items()]
     return [F.count("amount").alias("entries"), *sums]
-
-
-def _is_amount() -> Column:
-    return F.regexp_like("amount_text", F.lit(_PADDED_AMOUNT))
-
-
-def _typed_amount() -> Column:
-    return F.regexp_extract("amount_text", _PADDED_AMOUNT, 1).try_cast(AMOUNT)

@@ -18,9 +18,9 @@ _CHANGE = f"txn_id bigint, ledger_id bigint, event_time timestamp_ntz, event_id
 class MonthlyBooks:
     """The stored entries of all ledgers, as the changes of each closed month, numbered yyyymm.
 
-    ``change`` is 1 for an entry that the month inserted, -1 for one that it deleted, and 0 on a row
-    that only records that a ledger had some other event. Entries that a month leaves alone are not
-    written again. A month is a single write, so it is either closed or not.
+    ``change`` is 1 for an entry that the month inserted, -1 for one that it deleted, and 0 for
+    any other event. Entries that a month leaves alone are not written again. A month is a single
+    write, so it is either closed or not.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,11 +37,10 @@ class MonthlyBooks:
         """Apply a month's distinct events, which carry their accepted ``amount``, unless it is closed already."""
         if month <= self.last_closed():
             return
-        inserts = events.where("amount is not null").selectExpr(*_ENTRY, "1 as change")
-        struck = mark_deleted(self.months.read_all().drop("version").unionByName(inserts), events).where("deleted")
-        deletes = _still_held(struck).selectExpr("*", "-1 as change")
-        others = events.where("amount is null").selectExpr("ledger_id", "0 as change")
-        self.months.write(month, inserts.union(deletes).unionByName(others, allowMissingColumns=True))
+        new = events.selectExpr(*_ENTRY, "int(amount is not null) as change")
+        so_far = self.months.read_all().drop("version").unionByName(new).where("change != 0")
+        deletes = _still_held(mark_deleted(so_far, events).where("deleted")).selectExpr("*", "-1 as change")
+        self.months.write(month, new.unionByName(deletes))
 
     def statement(self) -> DataFrame:
         """Per ledger and closed month in which it had an event: what changed, and what it then held."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.evaluation import before_filters
 from clerkwork.functions.text import lower_case_set
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.sites.grants import GROUP, SITE_GROUP, USER, real_levels
@@ -35,7 +36,7 @@ _ACCOUNT = ["site_id", "login_name"]
 def user_reach(objects: DataFrame, users: DataFrame) -> DataFrame:
     """Per site user, the number of ``objects`` they can open and of ``full_control_objects``."""
     sources = stage(_weighted_sources(objects))
-    accounts = users.select(*_ACCOUNT, lower_case_set("group_names").alias("member_of"))
+    accounts = users.select(*_ACCOUNT, before_filters(lower_case_set("group_names")).alias("member_of"))
 
     through_groups = lookup_join(accounts, _reach_of_memberships(accounts, sources), _MEMBERSHIP)
     named = sources.select("site_id", F.explode("logins").alias("login"), "groups", *_MEASURES)
