@@ -46,11 +46,13 @@ def predict(rows: DataFrame, rules: DataFrame, cues: Mapping[str, Column], name:
     A row without a known cue gets the most frequent label, and null only if there are no rules.
     """
     verdicts = {cue: f"_verdict_{cue}" for cue in cues}
+    judged = rows
     for cue, value in cues.items():
         known = rules.where(F.col("cue") == cue).select(
             F.col("value").alias("_value"), F.struct("confidence", "label").alias(verdicts[cue])
         )
-        rows = lookup_join(rows.withColumn("_value", value), known, ["_value"])
+        values = rows.select(value.alias("_value"))
+        judged = lookup_join(judged.withColumn("_value", value), known, ["_value"], like=values)
     strongest = F.array_max(F.array(*verdicts.values()))["label"]
     most_frequent = rules.where(F.col("cue") == _ANY_ROW).select(F.min("label")).scalar()
-    return rows.withColumn(name, F.coalesce(strongest, most_frequent)).drop("_value", *verdicts.values())
+    return judged.withColumn(name, F.coalesce(strongest, most_frequent)).drop("_value", *verdicts.values())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import fanout_join, lookup_join, salted
 from clerkwork.operators.skew import MIN_JOIN_BYTES, find_hot_keys, fits_broadcast, reads_at_least
-from clerkwork.sources.workspace import stage, stage_counted, stage_measured
+from clerkwork.sources.workspace import stage, stage_measured
 
 _STEPS_PER_PASS = 5
 _BROADCAST_JUMPS_PER_PASS = 7
@@ -95,19 +95,16 @@ def reachable_pairs(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Each pass extends the longest known ways by every known way, which doubles the distance covered.
     """
     pair = [*within, "source", "target"]
-    known, longest = stage_counted(edges.select(*pair).distinct().withColumn("distance", F.lit(1)))
-    covered = 1
-    while longest:
-        first = known.where(F.col("distance") == covered).selectExpr(*within, "source", "target as via")
+    known, covered = edges.select(*pair).distinct().withColumn("distance", F.lit(1)), 1
+    while True:
+        known, found = stage_measured(known, longest=F.max("distance"))
+        if found["longest"] != covered:
+            return known.drop("distance")
+        first = known.where(f"distance = {covered}").selectExpr(*within, "source", "target as via")
         second = known.selectExpr(*within, "source as via", "target", f"distance + {covered} as distance")
         extended = fanout_join(first, second, [*within, "via"], "inner").drop("via")
+        known = known.unionByName(extended).groupBy(*pair).agg(F.min("distance").alias("distance"))
         covered *= 2
-        known, measured = stage_measured(
-            known.unionByName(extended).groupBy(*pair).agg(F.min("distance").alias("distance")),
-            longest=F.count_if(F.col("distance") == covered),
-        )
-        longest = measured["longest"]
-    return known.drop("distance")
 
 
 def nearest_nodes(starts: DataFrame, neighbours: DataFrame, budget: int) -> DataFrame:

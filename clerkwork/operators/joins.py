@@ -3,7 +3,8 @@
 They return exactly what ``left.join(right, on, how)`` returns, and are that plain join when the
 input is small, when Spark will broadcast the right side, or when no key is hot. Otherwise only the
 hot keys are salted. The salt is a hash of the row, so a retried task routes it the same way; exact
-copies of one row share a salt and are left to Spark's adaptive skew join.
+copies of one row share a salt, and Spark's adaptive skew join splits those. Since the hash reads
+every column, drop the unneeded ones first.
 
 ``like`` names a cheaper frame with about the same keys as ``left``, to be searched in its place
 when ``left`` is expensive to compute twice.

@@ -98,7 +98,8 @@ def _ways_of_supervisors(lines: DataFrame) -> DataFrame:
     downward = lookup_join(above_forks, stretches, ["node"], "inner").selectExpr(
         "end as source", "person as target", "hops + 1 as length"
     )
-    ways = shortest_ways(heads_and_forks.join(lines, "person", "anti").toDF("node"), stage(downward))
+    heads = heads_and_forks.join(lines.select("person").distinct(), "person", "anti")
+    ways = shortest_ways(heads.toDF("node"), stage(downward))
     return lookup_join(stretches, ways.withColumnRenamed("node", "end"), ["end"], "inner").selectExpr(
         "node as supervisor", "struct(depth + hops + 1 as depth, origin as head) as way"
     )

@@ -63,11 +63,12 @@ def ledger_sign_model(
 ) -> DataFrame:
     """Learn from earlier entries' text whether a later one is an expense, to catch wrongly signed amounts.
 
-    With nothing to learn from, every entry is taken for an expense.
+    Where the evidence is even, or there is none at all, an entry is taken for an expense.
     """
     entries = signed_entries(read_table(spark, data_dir, "ledger_events"))
     is_earlier = F.col("event_time") < moment(train_before)
-    rules = decision_list.fit(entries.where(is_earlier), wording_cues(), "is_expense")
+    examples = entries.where(is_earlier).selectExpr("wording", "not is_expense as is_income")
+    rules = decision_list.fit(examples, wording_cues(), "is_income")
     rules = save_table(rules, f"{output_folder(spark, out_dir, 'ledger_sign_model')}/rules")
-    judged = decision_list.predict(entries.where(~is_earlier), rules, wording_cues(), "predicted")
-    return judged.selectExpr("event_id", "is_expense", "coalesce(predicted, true) as predicted_expense")
+    judged = decision_list.predict(entries.where(~is_earlier), rules, wording_cues(), "is_income")
+    return judged.selectExpr("event_id", "is_expense", "is_income is not true as predicted_expense")

@@ -22,16 +22,11 @@ from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import output_folder
 
 
-def numbered_entries(events: DataFrame) -> DataFrame:
-    """The remaining entries, with ``entry_no`` counting each ledger's from 1 in event order."""
-    entries = remaining_entries(events, "event_time", "txn_id", "txn_text", "amount")
-    return numbered(entries, ["ledger_id"], EVENT_ORDER, "entry_no", like=events)
-
-
 def displayed_entries(events: DataFrame) -> DataFrame:
-    """The remaining entries with the sign and style they are shown in. Zero is shown as a plus."""
+    """The remaining entries, numbered per ledger in event order, with their sign and style. Zero shows as a plus."""
+    entries = remaining_entries(events, "event_time", "txn_id", "txn_text", "amount")
     amount = F.col("amount").cast(MONEY)
-    return numbered_entries(events).select(
+    return numbered(entries, ["ledger_id"], EVENT_ORDER, "entry_no", like=events).select(
         "event_id",
         "ledger_id",
         "entry_no",

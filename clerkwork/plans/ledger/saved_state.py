@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.json import json_objects, number_value, quoted, string_value
-from clerkwork.plans.ledger.balances import numbered_entries
-from clerkwork.plans.ledger.events import AMOUNT, total_columns
+from clerkwork.operators.ordering import running_sums
+from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, remaining_entries, total_columns
 from clerkwork.sources.share import files_ending, read_share
 from clerkwork.sources.sinks import save_table, side_by_side
 from clerkwork.sources.tables import read_table
@@ -22,17 +22,15 @@ def state_pieces(events: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     as_json = F.concat(
         F.lit('{"id":'), "txn_id", F.lit(',"text":'), quoted("txn_text"), F.lit(',"amount":'), plain_amount, F.lit("}")
     )
-    entries = numbered_entries(events).select(
-        "ledger_id",
-        F.ceil(F.col("entry_no") / piece_size).cast("int").alias("piece_no"),
-        F.struct("entry_no", as_json.alias("json")).alias("entry"),
-    )
-    first_pieces = events.selectExpr("ledger_id", "1 as piece_no").distinct()
-    joined = F.array_join(F.sort_array(F.collect_list("entry"))["json"], ",")
+    # Every ledger gets a row without an entry, which sorts first and opens its first piece.
+    entries = remaining_entries(events, "event_time", "txn_id", "txn_text", "amount")
+    rows = entries.select("ledger_id", *EVENT_ORDER, as_json.alias("json"))
+    rows = rows.unionByName(events.select("ledger_id").distinct(), allowMissingColumns=True)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("entry_no", "json")))["json"], ",")
     return (
-        entries.unionByName(first_pieces, allowMissingColumns=True)
-        .groupBy("ledger_id", "piece_no")
-        .agg(F.count("entry").alias("entries"), F.concat(F.lit("["), joined, F.lit("]")).alias("state"))
+        running_sums(rows, ["ledger_id"], EVENT_ORDER, {"entry_no": F.expr("int(json is not null)")}, like=events)
+        .groupBy("ledger_id", F.expr(f"int(greatest(ceil(entry_no / {piece_size}), 1)) as piece_no"))
+        .agg(F.count("json").alias("entries"), F.concat(F.lit("["), joined, F.lit("]")).alias("state"))
     )
 
 

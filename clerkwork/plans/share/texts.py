@@ -10,7 +10,7 @@ from clerkwork.operators.joins import flag_members
 from clerkwork.sources.share import file_lines, files_ending, read_share
 from clerkwork.sources.sinks import read_labelled_lines, write_labelled_lines
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder
+from clerkwork.sources.workspace import computed_once, output_folder
 
 _LINE_LABELS = "full_path string, line_no int"
 
@@ -18,7 +18,7 @@ _LINE_LABELS = "full_path string, line_no int"
 def write_then_append(text_files: DataFrame, path: str) -> None:
     """Write the lines of each folder's first file, replacing earlier output, and append all the others."""
     firsts = text_files.groupBy(folder_of("full_path")).agg(F.min("full_path").alias("first")).select("first")
-    marked = flag_members(text_files.select("full_path", "body"), F.col("full_path"), firsts, "is_first")
+    marked = computed_once(flag_members(text_files.select("full_path", "body"), F.col("full_path"), firsts, "is_first"))
     write_labelled_lines(file_lines(marked.where("is_first")), path, "overwrite")
     write_labelled_lines(file_lines(marked.where("not is_first")), path, "append")
 

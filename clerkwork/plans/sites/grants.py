@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.evaluation import before_filters
 from clerkwork.functions.text import lower_case_set
 from clerkwork.operators.joins import lookup_join
 from clerkwork.operators.sequences import subset_support
@@ -41,42 +42,44 @@ def joined_titles(users: DataFrame, key: list[str]) -> DataFrame:
     return counted.groupBy(*key).agg(F.array_join(repeated, ",").alias("users"))
 
 
-def grant_rows(objects: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per assignment that grants a real level to a person, or to a group that has members.
+def real_grants(objects: DataFrame, *carried: Column | str) -> DataFrame:
+    """One row per assignment that grants a real level, with the ``carried`` columns of its object.
 
-    Columns of ``objects`` other than ``site_id`` and ``assignments`` are carried along.
+    ``group`` is the lower-cased name of a site group, and ``users`` the title of any other principal.
     """
-    carried = objects.drop("site_id", "assignments").columns
-    to_group = F.col("grant.principal_type").eqNullSafe(SITE_GROUP)
-    grants = (
-        objects.select(*carried, "site_id", F.posexplode("assignments").alias("place", "grant"))
-        .withColumn("permissions", F.array_join(real_levels("grant.levels"), ","))
-        .withColumn("group", F.when(to_group, F.lower("grant.login_name")))
-        .where("permissions != ''")
-    )
-    through = F.when(to_group, F.concat(F.lit(THROUGH_GROUP), "grant.login_name")).otherwise(DIRECTLY)
+    to_group = f"grant.principal_type <=> '{SITE_GROUP}'"
+    assignments = objects.select(*carried, "site_id", F.posexplode("assignments").alias("place", "grant"))
     return (
-        lookup_join(grants, joined_titles(memberships(users), GROUP), GROUP)
-        .where(~to_group | F.isnotnull("users"))
-        .select(
-            *carried,
-            (F.col("place") + 1).alias("entry_no"),
-            F.coalesce("users", "grant.title").alias("users"),
+        assignments.withColumn("permissions", before_filters(F.array_join(real_levels("grant.levels"), ",")))
+        .where("permissions != ''")
+        .selectExpr(
+            "*",
+            "place + 1 as entry_no",
             "grant.principal_type",
-            "permissions",
-            through.alias("granted_through"),
+            f"if({to_group}, lower(grant.login_name), null) as group",
+            f"if({to_group}, null, grant.title) as users",
+            f"if({to_group}, '{THROUGH_GROUP}' || grant.login_name, '{DIRECTLY}') as granted_through",
         )
+        .drop("place", "grant")
+    )
+
+
+def with_members(grants: DataFrame, users: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The grants with each site group's members as its ``users``. A group without members is dropped."""
+    members = joined_titles(memberships(users), GROUP).withColumnRenamed("users", "members")
+    return (
+        lookup_join(grants, members, GROUP, like=like)
+        .where(f"members is not null or principal_type is distinct from '{SITE_GROUP}'")
+        .withColumn("users", F.coalesce("members", "users"))
+        .drop(*GROUP, "members")
     )
 
 
 def grants_to_empty_groups(objects: DataFrame, users: DataFrame) -> DataFrame:
     """Per site group without members, the number of objects on which it holds a real level."""
-    real_grants = F.filter(
-        "assignments",
-        lambda grant: (grant["principal_type"] == SITE_GROUP) & (F.size(real_levels(grant["levels"])) > 0),
-    )
-    granted = objects.select("site_id", F.explode(lower_case_set(real_grants["login_name"])).alias("group"))
-    unused = granted.groupBy(*GROUP).count().join(memberships(users).select(*GROUP).distinct(), GROUP, "anti")
+    granted = real_grants(objects, "object_id").where("group is not null")
+    counted = granted.groupBy(*GROUP).agg(F.count_distinct("object_id"))
+    unused = counted.join(memberships(users).select(*GROUP).distinct(), GROUP, "anti")
     return unused.toDF("site_id", "group_name", "objects")
 
 
@@ -91,7 +94,8 @@ def level_combinations(objects: DataFrame) -> DataFrame:
 def site_grant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each object's role assignments to rows, without Limited Access and with groups expanded."""
     objects, users = read_tables(spark, data_dir, "site_objects", "site_users")
-    return grant_rows(objects.select("object_id", "site_id", "assignments"), users)
+    rows = with_members(real_grants(objects, "object_id"), users)
+    return rows.select("object_id", "entry_no", "users", "principal_type", "permissions", "granted_through")
 
 
 @job

@@ -10,6 +10,8 @@ from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.hr.warehouse import listed_values, match_keys
 from clerkwork.sources.tables import read_table, read_tables
 
+_WAY = ["root_id", "web_depth", "inheriting_webs"]
+
 
 def has_own_grants() -> Column:
     """A null flag counts as inheriting."""
@@ -74,23 +76,12 @@ def scanned_objects(objects: DataFrame, system_lists: DataFrame, recursive: bool
     and ``inheriting_webs``, the number of webs on the way below the root without their own grants.
     """
     webs = objects.where("kind = 'Web'")
-    if recursive:
-        inherits = (~has_own_grants()).cast("int")
-        links = webs.select("object_id", "parent_id", inherits).toDF("node", "next", "inheriting")
-        ways = chain_ends(links, ["inheriting"])
-    else:
-        ways = webs.where(is_root()).selectExpr("object_id as node", "object_id as end", "0 as hops", "0 as inheriting")
-    way = ["root_id", "web_depth", "inheriting_webs"]
-    ways = ways.select("node", "end", "hops", "inheriting")
-
-    visible = objects.where("kind = 'List' and not is_hidden").withColumn("title_key", match_key("title"))
-    visible = lookup_join(visible, match_keys(system_lists).toDF("title_key").distinct(), ["title_key"], "anti")
-    lists = lookup_join(visible.drop("title_key"), ways.toDF("parent_id", *way), ["parent_id"], "inner")
-    scanned = webs.join(ways.toDF("object_id", *way), "object_id").unionByName(lists)
-    scanned = scanned.withColumn("list_form", F.lit(None).cast("string"))
+    ways = _ways_from_roots(webs, recursive)
+    lists = lookup_join(_visible_lists(objects, system_lists), ways.toDF("parent_id", *_WAY), ["parent_id"], "inner")
+    scanned = webs.join(ways, "object_id").unionByName(lists).withColumn("list_form", F.lit(None).cast("string"))
     if not item_level:
         return scanned
-    owners = lists.selectExpr("object_id as list_id", "form_path as list_form", *way)
+    owners = lists.selectExpr("object_id as list_id", "form_path as list_form", *_WAY)
     return scanned.unionByName(lookup_join(objects.where("kind = 'ListItem'"), owners, ["list_id"], "inner"))
 
 
@@ -105,7 +96,7 @@ def stands_out() -> Column:
 @job
 def site_object_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every object as site, list, folder, file or list item, with its title and address."""
-    return object_catalog(read_table(spark, data_dir, "site_objects"))
+    return object_catalog(read_table(spark, data_dir, "site_objects").drop("assignments"))
 
 
 @job
@@ -119,10 +110,25 @@ def site_permission_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_scan_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which objects the permission report covers by default, and which when run recursively to item level."""
     objects, codes = read_tables(spark, data_dir, "site_objects", "hr_codes")
-    return scanned_objects(objects, listed_values(codes, "XLIST"), recursive=True, item_level=True).select(
+    outline = objects.drop("file_name", "web_url", "web_path", "object_path", "assignments")
+    return scanned_objects(outline, listed_values(codes, "XLIST"), recursive=True, item_level=True).select(
         "object_id",
         "root_id",
         "web_depth",
         (stands_out() & F.expr("web_depth = 0 and kind != 'ListItem'")).alias("in_default"),
         stands_out().alias("in_recursive"),
     )
+
+
+def _ways_from_roots(webs: DataFrame, recursive: bool) -> DataFrame:
+    """The ``object_id`` of each web that a scan comes to, and its way there."""
+    if not recursive:
+        return webs.where(is_root()).selectExpr("object_id", "object_id", "0", "0").toDF("object_id", *_WAY)
+    links = webs.select("object_id", "parent_id", (~has_own_grants()).cast("int")).toDF("node", "next", "inherits")
+    return chain_ends(links, ["inherits"]).select("node", "end", "hops", "inherits").toDF("object_id", *_WAY)
+
+
+def _visible_lists(objects: DataFrame, system_lists: DataFrame) -> DataFrame:
+    shown = objects.where("kind = 'List' and not is_hidden").withColumn("title_key", match_key("title"))
+    left_out = match_keys(system_lists).toDF("title_key").distinct()
+    return lookup_join(shown, left_out, ["title_key"], "anti").drop("title_key")

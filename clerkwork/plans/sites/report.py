@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.text import or_empty
-from clerkwork.operators.joins import lookup_join
+from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.hr.warehouse import listed_values
-from clerkwork.plans.sites.grants import DIRECTLY, grant_rows, joined_titles
+from clerkwork.plans.sites.grants import DIRECTLY, joined_titles, real_grants, with_members
 from clerkwork.plans.sites.objects import (
     description,
     has_own_grants,
@@ -18,7 +18,7 @@ from clerkwork.plans.sites.objects import (
 )
 from clerkwork.sources.sinks import save_table, write_csv
 from clerkwork.sources.tables import read_tables
-from clerkwork.sources.workspace import output_folder
+from clerkwork.sources.workspace import computed_once, output_folder
 
 # The headings of the written report, and the fixed cells of a collection's administrators row.
 HEADINGS = {
@@ -63,15 +63,17 @@ def permission_report(
     ``system_lists`` is a one-column table of list titles to leave out. Groups are resolved last,
     because their member lists are by far the widest cells.
     """
-    scanned = scanned_objects(objects, system_lists, recursive, item_level)
     shown = ["root_id", "object_id", *description(), "has_unique"]
+    own_grants = real_grants(objects.where(has_own_grants()), F.col("object_id").alias("source_id"))
     if include_inherited:
-        sources = objects.where(has_own_grants()).selectExpr("object_id as source_id", "site_id", "assignments")
+        scanned = scanned_objects(objects.drop("assignments"), system_lists, recursive, item_level)
         heirs = with_permission_source(scanned.select(*shown, "parent_id"), objects).drop("parent_id", "distance")
-        granted = lookup_join(heirs, sources, ["source_id"], "inner").drop("source_id")
+        in_force = fanout_join(heirs, own_grants, ["source_id"], "inner").drop("source_id")
+        rows = with_members(computed_once(in_force), users)
     else:
-        granted = scanned.where(stands_out()).select(*shown, "site_id", "assignments")
-    return grant_rows(granted, users).unionByName(administrator_rows(objects, users), allowMissingColumns=True)
+        scanned = scanned_objects(objects, system_lists, recursive, item_level)
+        rows = with_members(real_grants(scanned.where(stands_out()), *shown), users, like=own_grants)
+    return rows.unionByName(administrator_rows(objects, users), allowMissingColumns=True)
 
 
 @job

@@ -2,6 +2,8 @@
 
 from functools import reduce
 from operator import or_
+from os.path import abspath
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -45,13 +47,14 @@ def file_lines(text_files: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything beneath a real folder (an absolute path or a URI), shaped like ``share_entries``.
+    """Everything beneath a real folder (a mounted path, or a URI that pyarrow knows), shaped like ``share_entries``.
 
     Spark's file sources pass over empty files, empty folders and names that begin with '.' or '_',
     which an inventory must show. So the executors list the tree, one level per pass. A file is
     opened only if a job uses its ``body`` (as UTF-8) or ``payload``. Times are in UTC, and ``acl``
     is null.
     """
+    folder = folder if urlsplit(folder).scheme else Path(abspath(folder)).as_uri()
 
     def list_children(batches):
         file_system, _ = FileSystem.from_uri(folder)
@@ -73,7 +76,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         with FileSystem.from_uri(folder)[0].open_input_stream(path, compression=None) as stream:
             return stream.read()
 
-    root = FileSystem.from_uri(folder)[1] if urlsplit(folder).scheme else folder
+    _, root = FileSystem.from_uri(folder)
     parents, levels = spark.range(1).select(F.lit(root).alias("full_path")), []
     while parents is not None:
         level, count = stage_measured(parents.mapInArrow(list_children, _LISTING), folders=F.count_if("is_folder"))

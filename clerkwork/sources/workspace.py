@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 _QUICK_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parquet.enable.dictionary": False}
 
@@ -65,11 +64,6 @@ def stage_measured(rows: DataFrame, /, *partition_by: str, **aggregates: Column)
     return stage(observed, *partition_by), observation.get
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    staged, measured = stage_measured(rows, rows=F.count("*"))
-    return staged, measured["rows"]
-
-
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block when it ends, for applications that run for long."""

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from clerkwork.operators.skew import MIN_HOT_ROWS, MIN_JOIN_BYTES, MIN_WINDOW_BYTES
 from clerkwork.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import Tables, session_settings
+from tests.support import AS_IF_LARGE, Tables, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +45,5 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths that large ones take: no broadcasts, and hot keys are split."""
-    thresholds = {MIN_WINDOW_BYTES: "0", MIN_JOIN_BYTES: "0", MIN_HOT_ROWS: "4"}
-    with session_settings(spark, {**thresholds, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

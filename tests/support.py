@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -16,8 +17,16 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clerkwork.catalog import sql_definition
+from clerkwork.operators.skew import MIN_HOT_ROWS, MIN_JOIN_BYTES, MIN_WINDOW_BYTES
 from clerkwork.sources.schemas import TABLES
 
+# Make small rows take the paths that large ones take: no broadcasts, and hot keys are split.
+AS_IF_LARGE = {
+    MIN_WINDOW_BYTES: "0",
+    MIN_JOIN_BYTES: "0",
+    MIN_HOT_ROWS: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 NOON = datetime(2020, 8, 1, 12)
 _ids = count(1)
 
@@ -135,3 +144,17 @@ def real_folder(root: Path, bodies: dict[str, str]) -> str:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(body.encode())
     return str(root)
+
+
+@contextmanager
+def started_together(request, check):
+    """Start ``check(name)`` for every selected test that uses the calling fixture, and give the futures by name.
+
+    One job on small tables leaves most cores idle, so checking several at once saves minutes.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -5,20 +5,21 @@ import pytest
 from clerkwork.__main__ import build_parser, main
 from clerkwork.catalog import all_jobs
 from clerkwork.sources.schemas import TABLES
-from tests.support import Tables, assert_matches_sql, written_csv
+from tests.support import Tables, assert_matches_sql, started_together, written_csv
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("empty"))
-    for name in TABLES:
-        tables.add(name)
-    return tables.path
+def empty_runs(request, spark, tmp_path_factory):
+    tables, jobs = Tables(tmp_path_factory.mktemp("empty")), all_jobs()
+    for table in TABLES:
+        tables.add(table)
+    with started_together(request, lambda name: jobs[name](spark, tables.path).collect()) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    rows = all_jobs()[name](spark, empty_data).collect()
+def test_empty_tables_give_an_empty_result(empty_runs, name):
+    rows = empty_runs[name].result()
     assert [row[2:] for row in rows] == ([(0, 0)] * 5 if name == "update_cleanup_run" else [])
 
 

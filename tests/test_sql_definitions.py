@@ -3,18 +3,35 @@
 import pytest
 
 from clerkwork.catalog import all_jobs, has_sql_definition
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, started_together
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(name)}
 
 
+def comparisons(request, spark, data_dir: str):
+    return started_together(request, lambda name: assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir))
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_data):
+    with comparisons(request, spark, str(sample_data / "sf0.01")) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_data):
+    session = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        session.conf.set(setting, value)
+    with comparisons(request, session, odd_data) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_data, name):
-    data_dir = sample_data / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
+def test_on_sample_tables(sample_runs, name):
+    sample_runs[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", JOBS)
-def test_on_odd_tables_with_hot_keys_split(spark, odd_data, name):
-    assert_matches_sql(JOBS[name](spark, odd_data), name, odd_data)
+def test_on_odd_tables_with_hot_keys_split(odd_runs, name):
+    odd_runs[name].result()
