@@ -85,6 +85,7 @@ def scraped_pages(fetches: DataFrame, *outlets: Outlet) -> DataFrame:
     """Every page of the outlets, whatever its address, read as an item with an ``outcome``. One scan serves all."""
     item = select_html_by("spider", "body", {outlet.spider: outlet.layout for outlet in outlets}).alias("item")
     pages = latest_fetches(successful(fetches, *[outlet.spider for outlet in outlets]), ["spider", "url"], item)
+    # Reconciling with one schema adds, as nulls, the columns that these outlets' layouts lack.
     any_layout = StructType.fromDDL(f"spider string, linked_data string, {NEWS_ITEM}")
     pages = pages.select("spider", "url", "item.*").to(any_layout)
 

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, MONEY, TRANSACTION, accepted_amount, mark_deleted
+from clerkwork.sources.sinks import save_table
 from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import output_folder, stage_measured
@@ -42,6 +43,11 @@ class MonthlyBooks:
         deletes = _still_held(mark_deleted(so_far, events).where("deleted")).selectExpr("*", "-1 as change")
         self.months.write(month, new.unionByName(deletes))
 
+    def missed(self, events: DataFrame) -> DataFrame:
+        """The events of closed months that the books do not hold, because they arrived after the closing."""
+        overdue = events.where(_month_number() <= self.last_closed()).distinct()
+        return overdue.join(self.months.read_all(), "event_id", "anti")
+
     def statement(self) -> DataFrame:
         """Per ledger and closed month in which it had an event: what changed, and what it then held."""
         changes = self.months.read_all().groupBy("ledger_id", "version")
@@ -64,8 +70,7 @@ class MonthlyBooks:
 
 def close_months(books: MonthlyBooks, events: DataFrame, through: date | str | None = None) -> None:
     """Close, in order, every month after the last closed one, up to the month of ``through`` if given."""
-    pending = events.withColumn("month", F.year("event_time") * 100 + F.month("event_time"))
-    pending = pending.where(F.col("month") > books.last_closed())
+    pending = events.withColumn("month", _month_number()).where(F.col("month") > books.last_closed())
     if through is not None:
         last = date.fromisoformat(str(through))
         pending = pending.where(F.col("month") <= last.year * 100 + last.month)
@@ -85,13 +90,22 @@ def ledger_monthly_merge(
 ) -> DataFrame:
     """Merge each month's adds and removes into the entries stored in ``out_dir``, and report what changed.
 
-    A rerun resumes after the last closed month. A closed month takes no more events, so name the
-    last complete one in ``through`` while events still arrive.
+    A rerun resumes after the last closed month. A closed month takes no more events; any that have
+    arrived since are listed in ``late_events``. So while events still arrive, name a day of the last
+    complete month in ``through``.
     """
-    books = MonthlyBooks(spark, f"{output_folder(spark, out_dir, 'ledger_monthly_merge')}/books")
-    close_months(books, read_table(spark, data_dir, "ledger_events"), through)
+    events = read_table(spark, data_dir, "ledger_events")
+    out = output_folder(spark, out_dir, "ledger_monthly_merge")
+    books = MonthlyBooks(spark, f"{out}/books")
+    if books.last_closed():
+        save_table(books.missed(events), f"{out}/late_events")
+    close_months(books, events, through)
     return books.statement()
 
 
+def _month_number() -> Column:
+    return F.year("event_time") * 100 + F.month("event_time")
+
+
 def _still_held(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_ENTRY).agg(F.sum("change").alias("held")).where("held > 0").drop("held")

@@ -1,5 +1,7 @@
 """Role assignments flattened to rows, with site groups resolved to their members."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ DIRECTLY = "Direct Permissions"
 
 GROUP = ["site_id", "group"]
 
+# Turns users into one row per key with the text ``users``.
+UsersCell = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def real_levels(levels: Column | str) -> Column:
     """The permission levels that let someone do something."""
@@ -26,8 +31,8 @@ def real_levels(levels: Column | str) -> Column:
 
 
 def memberships(users: DataFrame) -> DataFrame:
-    """Each user's ``title`` once for every lower-cased ``group`` of their site that they are in."""
-    return users.select("site_id", "title", F.explode(lower_case_set("group_names")).alias("group"))
+    """Each user once for every lower-cased ``group`` of their site that they are in."""
+    return users.select("site_id", F.explode(lower_case_set("group_names")).alias("group"), "login_name", "title")
 
 
 def joined_titles(users: DataFrame, key: list[str]) -> DataFrame:
@@ -42,6 +47,11 @@ def joined_titles(users: DataFrame, key: list[str]) -> DataFrame:
     return counted.groupBy(*key).agg(F.array_join(repeated, ",").alias("users"))
 
 
+def headcount(users: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, just the number of users as the text ``users``, for groups too large for one cell."""
+    return users.groupBy(*key).agg(F.format_string("%d user(s)", F.count("*")).alias("users"))
+
+
 def real_grants(objects: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per assignment that grants a real level, with the ``carried`` columns of its object.
 
@@ -64,9 +74,11 @@ def real_grants(objects: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def with_members(grants: DataFrame, users: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_members(
+    grants: DataFrame, users: DataFrame, cell: UsersCell = joined_titles, like: DataFrame | None = None
+) -> DataFrame:
     """The grants with each site group's members as its ``users``. A group without members is dropped."""
-    members = joined_titles(memberships(users), GROUP).withColumnRenamed("users", "members")
+    members = cell(memberships(users), GROUP).withColumnRenamed("users", "members")
     return (
         lookup_join(grants, members, GROUP, like=like)
         .where(f"members is not null or principal_type is distinct from '{SITE_GROUP}'")

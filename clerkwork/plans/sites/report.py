@@ -7,7 +7,15 @@ from clerkwork.catalog import job
 from clerkwork.functions.text import or_empty
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.hr.warehouse import listed_values
-from clerkwork.plans.sites.grants import DIRECTLY, joined_titles, real_grants, with_members
+from clerkwork.plans.sites.grants import (
+    DIRECTLY,
+    UsersCell,
+    headcount,
+    joined_titles,
+    memberships,
+    real_grants,
+    with_members,
+)
 from clerkwork.plans.sites.objects import (
     description,
     has_own_grants,
@@ -40,11 +48,11 @@ _ADMINISTRATORS = {
 }
 
 
-def administrator_rows(objects: DataFrame, users: DataFrame) -> DataFrame:
+def administrator_rows(objects: DataFrame, users: DataFrame, cell: UsersCell = joined_titles) -> DataFrame:
     """One row per root web, naming the administrators of its collection."""
     roots = objects.where(is_root()).selectExpr("site_id", "object_id as root_id", "title", "web_url as url")
     return (
-        lookup_join(roots, joined_titles(users.where("is_site_admin"), ["site_id"]), ["site_id"])
+        lookup_join(roots, cell(users.where("is_site_admin"), ["site_id"]), ["site_id"])
         .withColumns({"users": or_empty("users")} | {name: F.lit(value) for name, value in _ADMINISTRATORS.items()})
         .drop("site_id")
     )
@@ -57,6 +65,7 @@ def permission_report(
     recursive: bool = False,
     item_level: bool = False,
     include_inherited: bool = False,
+    cell: UsersCell = joined_titles,
 ) -> DataFrame:
     """The report's rows. ``object_id`` and ``entry_no`` give their order and are null for administrators.
 
@@ -69,11 +78,11 @@ def permission_report(
         scanned = scanned_objects(objects.drop("assignments"), system_lists, recursive, item_level)
         heirs = with_permission_source(scanned.select(*shown, "parent_id"), objects).drop("parent_id", "distance")
         in_force = fanout_join(heirs, own_grants, ["source_id"], "inner").drop("source_id")
-        rows = with_members(computed_once(in_force), users)
+        rows = with_members(computed_once(in_force), users, cell)
     else:
         scanned = scanned_objects(objects, system_lists, recursive, item_level)
-        rows = with_members(real_grants(scanned.where(stands_out()), *shown), users, like=own_grants)
-    return rows.unionByName(administrator_rows(objects, users), allowMissingColumns=True)
+        rows = with_members(real_grants(scanned.where(stands_out()), *shown), users, cell, like=own_grants)
+    return rows.unionByName(administrator_rows(objects, users, cell), allowMissingColumns=True)
 
 
 @job
@@ -84,16 +93,25 @@ def site_permission_report(
     recursive: bool = False,
     item_level: bool = False,
     include_inherited: bool = False,
+    members_apart: bool = False,
 ) -> DataFrame:
     """Write each site collection's permission report as CSV, its administrators first.
 
     By default it covers the root web and those of its lists that have their own grants.
     ``recursive`` adds sub-sites, ``item_level`` adds folders, files and items, and
     ``include_inherited`` shows every object with the grants in force on it.
+
+    Where a group is too large to be listed in one cell, set ``members_apart``. The report then shows
+    how many users each group has, and they are written one to a row in tables of their own.
     """
     objects, users, codes = read_tables(spark, data_dir, "site_objects", "site_users", "hr_codes")
     out = output_folder(spark, out_dir, "site_permission_report")
-    rows = permission_report(objects, users, listed_values(codes, "XLIST"), recursive, item_level, include_inherited)
+    if members_apart:
+        save_table(memberships(users), f"{out}/group_members")
+        save_table(users.where("is_site_admin").select("site_id", "login_name", "title"), f"{out}/administrators")
+    cell = headcount if members_apart else joined_titles
+    system_lists = listed_values(codes, "XLIST")
+    rows = permission_report(objects, users, system_lists, recursive, item_level, include_inherited, cell)
     report = save_table(rows, f"{out}/permissions")
     in_order = report.orderBy("root_id", F.asc_nulls_first("object_id"), "entry_no")
     write_csv(in_order, f"{out}/permissions_csv", HEADINGS)

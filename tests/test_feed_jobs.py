@@ -4,10 +4,11 @@ import json
 from datetime import datetime
 from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
 
 from clerkwork.operators.item_steps import ItemStep, reject
-from clerkwork.plans.crawl import articles, link_graph, news
+from clerkwork.plans.crawl import articles, link_graph, news, sizing
 from clerkwork.plans.crawl.pages import LinkRule
 from clerkwork.plans.feeds import loading, merging
 from clerkwork.sources.store import VersionedTable
@@ -60,6 +61,17 @@ def test_own_extractor_and_own_steps(spark, tables):
     assert_rows(articles.article_check_clean(spark, tables.path, extra_steps=steps), expected)
 
 
+def test_crawl_summaries_of_a_large_host_an_empty_one_and_a_first_crawl(spark, tables):
+    pages = ["".join(f"<a href={n}>" for n in range(start, start + 2000)) for start in range(0, 60_000, 1000)]
+    tables.add("crawl_pages", *[fetch("u", page, host="large") for page in pages])
+    tables.add(
+        "crawl_pages", fetch("v", None, host="empty"), fetch("v", "<a href><a href=''><a href=' '><a>", host="odd")
+    )
+    estimates = {row.host: row[1:] for row in sizing.host_link_estimate(spark, tables.path).collect()}
+    assert estimates == {"large": (60, 120_000, pytest.approx(61_000, rel=0.03)), "empty": (1, 0, 0), "odd": (1, 3, 2)}
+    assert_rows(sizing.url_seen_filter(spark, tables.path, since="2020-01-01"), [("u", 60, False), ("v", 2, False)])
+
+
 def test_news_pages_without_usable_json_are_set_aside(spark, tables, out):
     bodies = {
         "good": '<script data-rh=true>{"author": ["A"]}</script><div class=Article><p>x<p>y',

@@ -142,3 +142,19 @@ def test_security_classes_beat_a_title_lookup_on_recent_hires(spark, sample_data
     assert {row.suggested_class for row in suggested} <= set(votes[None])
     right = sum(row.known_class == row.suggested_class for row in suggested)
     assert right >= sum(row.known_class == usual.get(row.title, usual[None]) for row in suggested)
+
+
+def test_security_classes_for_odd_records(spark, tables):
+    early, late = date(2010, 1, 1), date(2018, 1, 1)
+    tables.add(
+        "hr_employees",
+        *[employee("1", prtitl="senior clerk ", prdohe=late)] * 2,
+        employee("2", prtitl="  ", prsec=" ", prdohe=early),
+        employee("3", prtitl="Pilot", prsec="exe"),
+    )
+    assert_rows(quality.security_class_model(spark, tables.path).select("suggested_class"), [(None,)] * 3)
+
+    known = [("Hauler", "DRV")] * 3 + [("Junior Clerk", "off ")] * 2
+    tables.add("hr_employees", *[employee(f"t{n}", prtitl=t, prsec=c, prdohe=early) for n, (t, c) in enumerate(known)])
+    suggested = quality.security_class_model(spark, tables.path).select("title", "known_class", "suggested_class")
+    assert_rows(suggested, [("SENIOR CLERK", None, "OFF"), (None, None, "DRV"), ("PILOT", "EXE", "DRV")])

@@ -118,6 +118,11 @@ def test_monthly_merge_resumes_and_closes_no_month_twice(spark, tables, events,
     for _ in range(2):
         assert_matches_sql(monthly.ledger_monthly_merge(spark, tables.path, out), "ledger_monthly_merge", tables.path)
     assert_rows(books.entries().select("event_id"), balances.ledger_replay(spark, tables.path).select("event_id"))
+    assert spark.read.parquet(f"{out}/late_events").isEmpty()
+
+    tables.add("ledger_events", *[{**events[0], "event_id": 999}] * 2)
+    monthly.ledger_monthly_merge(spark, tables.path, out)
+    assert_rows(spark.read.parquet(f"{out}/late_events").select("event_id"), [(999,)])
 
 
 def test_quantiles_hold_their_rank(spark, sample_data):
@@ -148,3 +153,30 @@ def test_sign_model_is_as_good_as_a_first_word_lookup_on_later_entries(spark, sa
         {(later[row.event_id].wording, row.predicted_expense) for row in judged}
     ) == len({row.wording for row in later.values()})
     assert sum(row.is_expense == row.predicted_expense for row in judged) / len(judged) >= baseline - 0.01
+
+
+def add(event_id: int, time: datetime, text: str, amount: str) -> dict:
+    typed = {"txn_id": event_id, "txn_text": text, "amount_text": amount}
+    return {"event_id": event_id, "ledger_id": 1, "event_time": time, "event_kind": "add", **typed}
+
+
+def test_quantiles_are_real_amounts_and_skip_copies_and_zeros(spark, tables):
+    amounts = ["0", "-0.01", "0.10", "0.20", "999999999999.99", "ten"]
+    tables.add("ledger_events", *[add(n, NOON, "x", amount) for n, amount in enumerate(amounts)] * 2)
+    cent, most = Decimal("0.01"), Decimal("999999999999.99")
+    expected = [("expense", 1, cent, cent, cent), ("income", 3, Decimal("0.20"), most, most)]
+    assert_rows(analysis.ledger_amount_quantiles(spark, tables.path).drop("month"), expected)
+
+
+def test_sign_model_catches_a_wrong_sign_once_it_has_examples(spark, tables):
+    later = datetime(2020, 11, 1)
+    tables.add(
+        "ledger_events",
+        *[add(1, later, "\tSALARY june", "-9")] * 2,
+        add(2, later, "rent", "0"),
+        add(3, later, "é", "4"),
+    )
+    assert_rows(analysis.ledger_sign_model(spark, tables.path), [(1, True, True), (3, False, True)])
+    earlier = [("salary may", "9")] * 3 + [("rent", "-5")] * 4
+    tables.add("ledger_events", *[add(n, NOON, *entry) for n, entry in enumerate(earlier, 10)])
+    assert_rows(analysis.ledger_sign_model(spark, tables.path), [(1, True, False), (3, False, True)])

@@ -7,7 +7,7 @@ import pytest
 from clerkwork.plans.sites import lists, reach, report
 from clerkwork.plans.sites.grants import SITE_GROUP, USER
 from clerkwork.sources.tables import read_table
-from tests.support import assert_matches_sql, written_csv
+from tests.support import assert_matches_sql, assert_rows, written_csv
 
 
 def site_object(object_id: int, kind: str, parent_id: int | None, has_unique: bool | None, **columns) -> dict:
@@ -67,6 +67,18 @@ def test_report_switches(spark, tables, out, switches, shown):
     ]
 
 
+def test_members_can_be_written_apart_from_the_report(spark, tables, out):
+    grants = [{"principal_type": SITE_GROUP, "login_name": name, "levels": ["Read"]} for name in ("All", "Nobody")]
+    tables.add("site_objects", site_object(1, "Web", None, True, assignments=grants))
+    tables.add("site_users", *[{"site_id": 1, "login_name": name, "group_names": ["all", "ALL"]} for name in "abc"])
+    tables.add("site_users", {"site_id": 1, "login_name": "d", "title": "Dee", "is_site_admin": True})
+    tables.add("hr_codes")
+    rows = report.site_permission_report(spark, tables.path, out, members_apart=True)
+    assert_rows(rows.select("object_type", "users"), [("Site Collection", "1 user(s)"), ("Site", "3 user(s)")])
+    assert_rows(spark.read.parquet(f"{out}/group_members"), [(1, "all", name, None) for name in "abc"])
+    assert_rows(spark.read.parquet(f"{out}/administrators"), [(1, "d", "Dee")])
+
+
 def test_reach_counts_an_object_once_however_the_groups_overlap(spark, tables):
     chance, groups = random.Random(4), ["Members", "members", "Owners", "A", "B", "C", None]
 
