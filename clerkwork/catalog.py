@@ -36,6 +36,7 @@ def _sql_files() -> dict[str, Path]:
 
 
 def has_sql_definition(name: str) -> bool:
+    """Whether SQL can state what the job returns."""
     return name in _sql_files()
 
 

@@ -34,10 +34,12 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def or_empty(text: ColumnOrName) -> Column:
+    """Text with null as ''."""
     return F.coalesce(text, F.lit(""))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
+    """Text with '' as null. Unlike ``nullif``, this evaluates the text only once."""
     return F.get(F.array_remove(F.array(text), ""), 0)
 
 

@@ -17,6 +17,7 @@ from clerkwork.operators.skew import MIN_JOIN_BYTES, find_hot_keys, fits_broadca
 from clerkwork.sources.workspace import stage, stage_measured
 
 _STEPS_PER_PASS = 5
+_SHALLOW_DEPTH = 3 * _STEPS_PER_PASS
 _BROADCAST_JUMPS_PER_PASS = 7
 
 
@@ -57,35 +58,31 @@ def chain_ends(links: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
 
 
 def shortest_ways(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Visit everything that ``edges`` (``source``, ``target``, ``length``) reach from ``starts`` (``node``).
+    """Visit everything that ``edges`` (``source``, ``target``, int ``length``) reach from ``starts`` (``node``).
 
     Returns each ``node`` once, with ``depth``, the length of the shortest way from any start, and
-    ``origin``, the smallest start at that distance. A step goes on only from the nodes that the
-    last one improved, so with equal lengths this is a breadth-first search. ``edges`` is read once
-    per pass and should be staged.
+    ``origin``, the smallest start at that distance. ``edges`` is read once per pass and should be staged.
+
+    Most graphs are shallow and are searched level by level. If that takes long, the graph likely
+    holds chains. A node with one incoming edge has no choice of way, so such stretches are jumped
+    with ``chain_ends``, and the search goes on only between starts and nodes where ways meet.
     """
-    onward = edges.withColumnRenamed("source", "node")
-    hubs = find_hot_keys(onward, ["node"]) if reads_at_least(MIN_JOIN_BYTES, onward) else None
-    hubs = hubs and hubs.as_partners()
-    best = F.expr("min(struct(depth, origin, step)) as best")
-    visited = starts.selectExpr("node", "0 as depth", "node as origin", "0 as step")
-    for step in count(1):
-        here, edge, cell = salted(visited, onward, ["node"], hubs)
-        leaves = " and ".join([f"here.{name} = edge.{name}" for name in cell] + [f"step = {step - 1}"])
-        stay_and_go = f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)"
-        visited = (
-            here.alias("here")
-            .join(edge.alias("edge"), F.expr(leaves), "left")
-            .selectExpr("origin", stay_and_go)
-            .where("node is not null")
-            .groupBy("node")
-            .agg(best)
-            .select("node", "best.*")
-        )
-        if step % _STEPS_PER_PASS == 0:
-            visited, found = stage_measured(visited, last_improved=F.max("step"))
-            if found["last_improved"] != step:
-                return visited.drop("step")
+    ways, final = _improve(starts.selectExpr("node", "0 as depth", "node as origin"), edges, _SHALLOW_DEPTH)
+    if final:
+        return ways
+
+    arrivals = edges.selectExpr("target as node", "source", "length")
+    links = (
+        arrivals.unionByName(starts.select("node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("if(count(*) = 1, min(source), null) as next"), F.expr("min(length) as stretch"))
+    )
+    stretches = chain_ends(links, ["stretch"])
+    meeting = lookup_join(arrivals, stretches.where("hops = 0").select("node"), ["node"], "semi")
+    jumps = lookup_join(meeting, stretches.withColumnRenamed("node", "source"), ["source"], "inner", like=edges)
+    ways, _ = _improve(ways, stage(jumps.selectExpr("end as source", "node as target", "stretch + length as length")))
+    placed = lookup_join(stretches, ways.withColumnRenamed("node", "end"), ["end"], "inner")
+    return placed.selectExpr("node", "depth + stretch as depth", "origin")
 
 
 def reachable_pairs(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -172,3 +169,30 @@ def page_rank(nodes: DataFrame, neighbours: DataFrame, iterations: int, damping:
         weights = [left_over / max(node_count, 1), *passed_on]
     score = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, names))
     return flows.selectExpr("node", f"{score} as score")
+
+
+def _improve(ways: DataFrame, edges: DataFrame, most_steps: int | None = None) -> tuple[DataFrame, bool]:
+    """Extend the ways step by step, from the nodes that the last step improved. Also tells if they are final."""
+    onward = edges.withColumnRenamed("source", "node")
+    hubs = find_hot_keys(onward, ["node"]) if reads_at_least(MIN_JOIN_BYTES, onward) else None
+    hubs = hubs and hubs.as_partners()
+    best = F.expr("min(struct(depth, origin, step)) as best")
+    visited = ways.withColumn("step", F.lit(0))
+    for step in count(1):
+        here, edge, cell = salted(visited, onward, ["node"], hubs)
+        leaves = " and ".join([f"here.{name} = edge.{name}" for name in cell] + [f"step = {step - 1}"])
+        stay_and_go = f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)"
+        visited = (
+            here.alias("here")
+            .join(edge.alias("edge"), F.expr(leaves), "left")
+            .selectExpr("origin", stay_and_go)
+            .where("node is not null")
+            .groupBy("node")
+            .agg(best)
+            .select("node", "best.*")
+        )
+        if step % _STEPS_PER_PASS == 0:
+            visited, found = stage_measured(visited, last_improved=F.max("step"))
+            final = found["last_improved"] != step
+            if final or step == most_steps:
+                return visited.drop("step"), final

@@ -24,6 +24,7 @@ class ItemStep:
 
 
 def run_steps(items: DataFrame, steps: Iterable[ItemStep]) -> DataFrame:
+    """The items after all steps, in order of priority, each with its ``outcome``."""
     items = items.withColumn("outcome", F.lit(KEPT))
     for step in sorted(steps, key=lambda step: step.priority):
         items = items.transform(step.apply)
@@ -31,6 +32,7 @@ def run_steps(items: DataFrame, steps: Iterable[ItemStep]) -> DataFrame:
 
 
 def is_kept() -> Column:
+    """Whether no step has rejected the item."""
     return F.col("outcome") == KEPT
 
 

@@ -21,6 +21,7 @@ SHEETS = {
 
 
 def column_name(heading: str) -> str:
+    """The column that holds the cells under a heading."""
     return heading.lower().replace(" ", "_")
 
 

@@ -45,6 +45,7 @@ def links_within(domain: Column) -> Column:
 
 
 def successful(fetches: DataFrame, *spiders: str) -> DataFrame:
+    """The fetches of these spiders that returned a page."""
     return fetches.where(F.col("spider").isin(*spiders) & (F.col("http_status") == 200))
 
 

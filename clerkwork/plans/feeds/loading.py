@@ -73,15 +73,18 @@ def feed_records(entries: DataFrame, *file_names: str) -> DataFrame:
 
 
 def malformed_csv_lines(entries: DataFrame) -> DataFrame:
+    """The non-empty lines that are neither a record nor a header, with file and line number."""
     return file_lines(files_named(entries, "articles.csv")).where(~matches_whole("line", f"|{_CSV_RECORD}"))
 
 
 def broken_json_files(entries: DataFrame) -> DataFrame:
+    """The feeds that are not wholly one array of objects, with their body."""
     feeds = files_named(entries, "articles.json")
     return feeds.where(F.isnull(json_objects("body", "url: variant"))).select("full_path", "body")
 
 
 def cut_off_xml_files(entries: DataFrame) -> DataFrame:
+    """The feeds in which some run never ends, with the number of such runs."""
     unfinished = F.filter(F.split("body", _XML_PROLOG), lambda run: run.rlike(r"\w") & ~run.rlike(_XML_RUN_END))
     feeds = files_named(entries, "articles.xml")
     return feeds.select("full_path", F.size(unfinished).alias("cut_off_runs")).where("cut_off_runs > 0")

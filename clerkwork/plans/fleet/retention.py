@@ -38,10 +38,12 @@ class RetentionPolicy:
 
 
 def is_declined() -> Column:
+    """A null approval counts as not declined."""
     return F.col("approval").eqNullSafe(DECLINED)
 
 
 def is_obsolete(policy: RetentionPolicy) -> Column:
+    """Whether an update is declined and old enough to be deleted. Never null."""
     return is_declined() & (F.col("released_at") < moment(policy.obsolete_before)).eqNullSafe(True)
 
 
@@ -59,10 +61,12 @@ def with_successor(updates: DataFrame) -> DataFrame:
 
 
 def decline_expired(updates: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """Decline the updates whose expiry has passed."""
     return _decline(updates, F.col("expires_at") < moment(policy.run_time), "expired")
 
 
 def decline_superseded(updates: DataFrame) -> DataFrame:
+    """Decline the updates that another one replaces, whatever that one's own state."""
     return _decline(with_successor(updates), F.isnotnull("successor"), "superseded").drop("successor")
 
 
@@ -84,10 +88,12 @@ def host_activity(services: DataFrame, policy: RetentionPolicy = RetentionPolicy
 
 
 def without_hosts(services: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The service table without the rows of each ``host`` in ``hosts``."""
     return lookup_join(services.select(host(), "*"), hosts.select("host"), ["host"], "anti").drop("host")
 
 
 def content_files(entries: DataFrame) -> DataFrame:
+    """The files in the update server's content store."""
     content = files(entries).where(F.col("full_path").startswith(CONTENT_ROOT))
     return content.select("full_path", "size_bytes", "modified_at")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.graph import chain_ends, reachable_pairs, shortest_ways
+from clerkwork.operators.graph import reachable_pairs, shortest_ways
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.plans.hr.warehouse import PERSON, person_key
 from clerkwork.sources.tables import read_tables
@@ -76,33 +76,20 @@ def org_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
-    """Per person on any line: the number of ``supervisors`` and of ``direct_reports``, and the ``only_supervisor``."""
-    both_ends = lines.selectExpr("stack(2, person, supervisor, supervisor, null) as (person, supervisor)")
+    """Per person on any line, the number of ``supervisors`` and of ``direct_reports``."""
+    both_ends = lines.selectExpr("stack(2, person, true, supervisor, false) as (person, upward)")
     return both_ends.groupBy("person").agg(
-        F.expr("count(supervisor) as supervisors"),
-        F.expr("count_if(supervisor is null) as direct_reports"),
-        F.expr("if(count(supervisor) = 1, min(supervisor), null) as only_supervisor"),
+        F.expr("count_if(upward) as supervisors"), F.expr("count_if(not upward) as direct_reports")
     )
 
 
 def _ways_of_supervisors(lines: DataFrame) -> DataFrame:
-    """The ``way`` (depth and head) that each ``supervisor`` who reaches a head offers to those below.
-
-    Someone with a single supervisor has no choice of way, so such stretches are jumped in a few
-    passes, up to a head or a *fork*: a person with several. Ways are compared only between those.
-    """
-    supervisors = _line_counts(lines).where("direct_reports > 0")
-    stretches = chain_ends(supervisors.selectExpr("person as node", "only_supervisor as next"))
-    heads_and_forks = stretches.where("hops = 0").selectExpr("node as person")
-    above_forks = lines.join(heads_and_forks, "person", "semi").selectExpr("supervisor as node", "person")
-    downward = lookup_join(above_forks, stretches, ["node"], "inner").selectExpr(
-        "end as source", "person as target", "hops + 1 as length"
-    )
-    heads = heads_and_forks.join(lines.select("person").distinct(), "person", "anti")
-    ways = shortest_ways(heads.toDF("node"), stage(downward))
-    return lookup_join(stretches, ways.withColumnRenamed("node", "end"), ["end"], "inner").selectExpr(
-        "node as supervisor", "struct(depth + hops + 1 as depth, origin as head) as way"
-    )
+    """The ``way`` (depth and head) that each ``supervisor`` who reaches a head offers to those below."""
+    heads = _line_counts(lines).where("supervisors = 0").selectExpr("person as node")
+    between_supervisors = lookup_join(lines, lines.selectExpr("supervisor as person").distinct(), ["person"], "semi")
+    downward = stage(between_supervisors.selectExpr("supervisor as source", "person as target", "1 as length"))
+    ways = shortest_ways(heads, downward)
+    return ways.selectExpr("node as supervisor", "struct(depth + 1 as depth, origin as head) as way")
 
 
 def _person(company: str, number: str) -> Column:

@@ -151,9 +151,14 @@ def roster(assignments: DataFrame, payroll: DataFrame, codes: DataFrame, admins:
 
 
 def people_with_several_logins(payroll: DataFrame) -> DataFrame:
-    """People with more than one login attribute on a payroll row; the roster takes the smallest."""
-    logins = payroll.select(F.rtrim("emcm").alias("emcm"), "emes", F.sort_array(_logins()).alias("logins"))
-    return logins.where(F.size("logins") > 1).distinct()
+    """People with more than one login attribute, on one payroll row or across several. Copied rows count once."""
+    logins = payroll.select(F.rtrim("emcm").alias("emcm"), "emes", F.posexplode(_logins()).alias("place", "login"))
+    return (
+        logins.distinct()
+        .groupBy("emcm", "emes")
+        .agg(F.count("*").alias("logins"), F.min("login").alias("smallest"), F.max("login").alias("largest"))
+        .where("logins > 1")
+    )
 
 
 @job

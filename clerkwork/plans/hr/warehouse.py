@@ -54,6 +54,7 @@ def is_active() -> Column:
 
 
 def person_key(company: Column | str, number: str, names: Sequence[str] = tuple(PERSON)) -> list[Column]:
+    """The two columns that identify a person, ready to be joined on."""
     return [match_key(company).alias(names[0]), match_key(number).alias(names[1])]
 
 

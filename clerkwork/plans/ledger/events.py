@@ -39,6 +39,7 @@ def accepted_amount() -> Column:
 
 
 def rejected_adds(events: DataFrame) -> DataFrame:
+    """Each refused add once, as it was typed, with its ``reason``."""
     rejected = events.select("event_id", "ledger_id", "txn_text", "amount_text", rejection().alias("reason"))
     return rejected.where("reason is not null").distinct()
 
@@ -50,6 +51,7 @@ def accepted_adds(events: DataFrame) -> DataFrame:
 
 
 def removes(events: DataFrame) -> DataFrame:
+    """The transaction and place in time of every remove."""
     return events.where("event_kind = 'remove'").select(*TRANSACTION, *EVENT_ORDER)
 
 

@@ -19,6 +19,7 @@ def mime_base64(payload: Column | str) -> Column:
 
 
 def attachments(entries: DataFrame) -> DataFrame:
+    """Each file that has a payload, with its headers and its encoded body."""
     return (
         files(entries)
         .where("payload is not null")

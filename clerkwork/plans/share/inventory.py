@@ -9,6 +9,7 @@ from clerkwork.sources.share import files, read_share
 
 
 def file_list(entries: DataFrame) -> DataFrame:
+    """Each file with the parts of its path, its size and its time."""
     return files(entries).select(
         "full_path",
         folder_of("full_path").alias("folder"),

@@ -14,6 +14,7 @@ _ITEM_ORDER = ["item_no", "object_id"]
 
 
 def list_items(objects: DataFrame) -> DataFrame:
+    """The items, folders included, that have a list and a number in it."""
     return objects.where("kind = 'ListItem' and list_id is not null and item_no is not null")
 
 

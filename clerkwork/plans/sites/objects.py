@@ -19,6 +19,7 @@ def has_own_grants() -> Column:
 
 
 def is_root() -> Column:
+    """Whether an object is the top web of a site collection."""
     return F.expr("kind = 'Web' and parent_id is null")
 
 

@@ -28,15 +28,18 @@ def read_share(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 def files(entries: DataFrame) -> DataFrame:
+    """The entries that are files."""
     return entries.where("not is_folder")
 
 
 def files_named(entries: DataFrame, *names: str) -> DataFrame:
+    """The files with exactly one of these names, in any folder."""
     # The test of the ending is the part that Parquet can apply while it scans.
     return files_ending(entries, *names).where(file_name("full_path").isin(*names))
 
 
 def files_ending(entries: DataFrame, *suffixes: str) -> DataFrame:
+    """The files whose path ends in one of the suffixes; case counts."""
     return files(entries).where(reduce(or_, [F.endswith("full_path", F.lit(suffix)) for suffix in suffixes]))
 
 

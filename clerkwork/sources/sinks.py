@@ -68,6 +68,7 @@ def save_feed(items: DataFrame, path: str, feed_format: str) -> DataFrame:
 
 
 def feed_write_options(feed_format: str) -> dict:
+    """The writer options of a feed format, for batch and streaming writers alike."""
     if feed_format not in FEED_FORMATS:
         raise ValueError(f"A feed is one of {', '.join(FEED_FORMATS)}, not {feed_format!r}.")
     return {**_FEED_WRITE[feed_format], **_FEED_TIME}

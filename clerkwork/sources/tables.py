@@ -11,10 +11,12 @@ class SchemaMismatch(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

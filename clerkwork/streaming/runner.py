@@ -16,6 +16,7 @@ FILES_PER_BATCH = 1000
 
 
 def catch_up(writer: DataStreamWriter, out: str) -> None:
+    """Run a stream until it has handled all that is there now."""
     writer.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 

@@ -31,7 +31,8 @@ def test_each_roster_rule_and_the_written_roster(spark, tables, out):
         paid(2, emests=None),
         paid(3, emests="zz", emjbcd="EXE"),
         paid(4, emjbcd="OFF", control_groups=None, emspes=1),
-        paid(5, emjbcd="OFF"),
+        *[paid(5, emjbcd="OFF", attrs=logins[:1])] * 2,
+        *[paid(7, emests="ZZ", attrs=[login]) for login in logins],
         paid(6, control_groups=[{"pccgp": "185", "pcexpd": "20181231"}, None]),
     )
     tables.add(
@@ -58,7 +59,9 @@ def test_each_roster_rule_and_the_written_roster(spark, tables, out):
         written,
         [("  1", "Employee", "02/29/2020", "a@x.example"), ("  2", "Admin", "", ""), ("  4", "Group Manager", "", "")],
     )
-    assert_rows(spark.read.parquet(f"{out}/several_logins"), [("01", 1, ["a@x.example", "b@x.example"])])
+    assert_rows(
+        spark.read.parquet(f"{out}/several_logins"), [("01", n, 2, "a@x.example", "b@x.example") for n in (1, 7)]
+    )
 
 
 def test_reports_are_written_in_order(spark, sample_data, out):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,8 +120,20 @@ def test_chain_ends_on_a_long_chain_a_ring_and_a_dead_end(spark, either_size):
 
 
 def test_shortest_ways_find_the_nearest_and_then_smallest_start(spark, either_size):
-    targets = random_graph(1, 60, 110) | {node: {node + 1} for node in range(100, 110)} | {110: set(range(200, 300))}
-    starts = [3, 9, 20, 100]
+    hub_behind_a_chain = {node: {node + 1} for node in range(100, 110)} | {110: set(range(200, 300))}
+    assert_shortest_ways(spark, random_graph(1, 60, 110) | hub_behind_a_chain, [3, 9, 20, 100])
+
+
+def test_shortest_ways_jump_long_chains(spark):
+    chain = {node: {node + 1} for node in range(100, 1100)}
+    detours = {150: {151, 400}, 500: {501, 120, 2000}, 2000: {2001}, 2001: {510}, 1100: {100, 7}}
+    out_of_reach = {3000: {3001}, 3001: {3000, 800}, 4000: {4001}}
+    with patch.object(graph, "stage_measured", wraps=graph.stage_measured) as passes:
+        assert_shortest_ways(spark, random_graph(1, 60, 110) | chain | detours | out_of_reach, [3, 100, 2001, 509])
+    assert passes.call_count < 15
+
+
+def assert_shortest_ways(spark, targets: dict, starts: list[int]) -> None:
     reached = defaultdict(list)
     for start in starts:
         for node, depth in plain_crawl.depths(targets, [start]).items():
