@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from clerkwork.llm.arrays import binary_array, bounded_batches, concat_lists, flat_bytes, positions_in
+from clerkwork.llm.corpus import whole_row
 from clerkwork.llm.piece_lattice import segment_words
 from clerkwork.llm.piece_model import SPACE_MARK, PieceModel
 from clerkwork.llm.staging import shuffles_released
@@ -51,13 +52,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, max_broadcast_bytes: int =
     common = docs.sparkSession.sparkContext.broadcast(common_words.cast(_LEXICON).combine_chunks())
     encoded = StructType(list(docs.schema)).add("ids", ArrayType(IntegerType()))
     if all_common:
-        return docs.mapInArrow(lambda batches: _with_ids(batches, split, common.value), encoded)
+        rows = docs.select(whole_row())
+        return rows.mapInArrow(lambda batches: _with_ids(map(_rows_of, batches), split, common.value), encoded)
 
     lanes = max(ceil(text_bytes / _LANE_BYTES), task_count(docs.sparkSession))
     lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int").alias("lane")
     requests = docs.select(lane, "text").mapInArrow(lambda batches: _rare_words(batches, split, common), "lane int, word binary")
     replies = requests.join(entries.where(F.col("frequency") < least_common).drop("frequency"), "word")
-    bundles = docs.select(lane, F.struct("*").alias("row")).mapInArrow(_bundle, "lane int, bundle binary")
+    bundles = docs.select(lane, whole_row()).mapInArrow(_bundle, "lane int, bundle binary")
     dealt = replies.unionByName(bundles, allowMissingColumns=True).repartitionById(lanes, "lane")
     words_first = dealt.sortWithinPartitions(F.isnotnull("bundle"))
     return words_first.mapInArrow(lambda batches: _encode_lane(batches, split, common), encoded)
@@ -151,7 +153,7 @@ def _rare_words(batches: Iterator[pa.RecordBatch], split: _WordSplitter, common:
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each lane's rows of a batch as one value, compressed more tightly than a shuffle does it."""
     for batch in batches:
-        lanes, rows = batch["lane"].to_numpy(), pa.RecordBatch.from_struct_array(batch["row"])
+        lanes, rows = batch["lane"].to_numpy(), _rows_of(batch)
         order = lanes.argsort(kind="stable")
         used, firsts = np.unique(lanes[order], return_index=True)
         bundles = []
@@ -182,3 +184,7 @@ def _with_ids(batches: Iterator[pa.RecordBatch], split: _WordSplitter, lexicon:
         words, places, firsts = split(batch["text"])
         ids = lexicon["ids"].take(positions_in(lexicon["word"], words)).combine_chunks()
         yield batch.append_column("ids", concat_lists(ids.take(places), firsts))
+
+
+def _rows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(batch["row"])
