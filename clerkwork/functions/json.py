@@ -14,6 +14,8 @@ from clerkwork.functions.evaluation import let
 from clerkwork.functions.text import ColumnOrName, replace_matches
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser calls valid JSON broken once a string, a number or the nesting is very long.
+_UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 _ESCAPES = {text: json.dumps(text)[1:-1] for text in ['"', "\\", *map(chr, range(0x20))]}
 
 
@@ -53,6 +55,6 @@ def _sealed(text: ColumnOrName, shape: str, seal_around: tuple[str, str], seal_o
     opening, closing = seal_around
     wrapped = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal.cast("string"), F.lit(f"{closing}]"))
     return let(
-        F.from_json(wrapped, f"array<{shape}>", _STRICT),
+        F.from_json(wrapped, f"array<{shape}>", _STRICT | _UNLIMITED),
         lambda values: F.when(seal_of(F.get(values, 1)) == seal, F.get(values, 0)),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
+from clerkwork.functions.evaluation import let
 from clerkwork.functions.json import json_object, string_value
 from clerkwork.functions.text import is_blank, or_empty
 from clerkwork.sources.share import file_lines, files_named, read_share
@@ -18,15 +19,19 @@ SUBJECT = "New message from "
 
 def routed_posts(lines: DataFrame) -> DataFrame:
     """Each non-empty ``line`` as a post with its permitted fields and its outcome: success, error or bad_request."""
-    contact = F.col("post.contact")
-    fields = {name: string_value(F.try_element_at(contact, F.lit(name))) for name in PERMITTED_FIELDS}
+    # Only permitted members are read as typed values, so nothing in the others can spoil a post.
+    permitted = f"contact: struct<{', '.join(f'{name}: variant' for name in PERMITTED_FIELDS)}>"
+    members = json_object("line", "contact: map<string, string>")["contact"]
+    # An empty object can always be read as a map, so one that cannot has members.
+    has_members = let(members, lambda read: F.nvl2(read, F.size(read) > 0, F.isnotnull("post.contact")))
+    fields = {name: string_value(F.col(f"post.contact.{name}")) for name in PERMITTED_FIELDS}
     by_message = F.when(is_blank("message"), "error").otherwise("success")
     outcome = F.col("outcome")
     return (
         lines.where("line != ''")
-        .withColumn("post", json_object("line", "contact: map<string, variant>"))
+        .withColumn("post", json_object("line", permitted))
         .withColumns(fields)
-        .withColumn("outcome", F.when(F.size(contact) > 0, by_message).otherwise("bad_request"))
+        .withColumn("outcome", F.when(has_members, by_message).otherwise("bad_request"))
         .select(
             *lines.columns,
             "outcome",
@@ -48,8 +53,8 @@ def contact_form_routing(
     rejects = posts.where(~succeeded).select("full_path", "line_no", "outcome", "notice", "line")
     out = output_folder(spark, out_dir, "contact_form_routing")
     side_by_side(
-        spark, lambda: write_feed(outbox, f"{out}/outbox", "json"), lambda: write_feed(
-            rejects, f"{out}/rejects", "json"
-        )
+        spark,
+        lambda: write_feed(outbox, f"{out}/outbox", "json"),
+        lambda: write_feed(rejects, f"{out}/rejects", "json"),
     )
     return posts.drop("line")
