@@ -23,7 +23,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from clerkwork.functions import html_page
-from clerkwork.functions.html_page import ATTRIBUTE, ATTRIBUTES, COMMENT, ENTITY_IN_ATTRIBUTE, RAW_TEXT, Node, Page
+from clerkwork.functions.evaluation import let
+from clerkwork.functions.html_page import (
+    ATTRIBUTE,
+    ATTRIBUTES,
+    COMMENT,
+    ENTITY_IN_ATTRIBUTE,
+    RAW_TEXT,
+    SCRIPT_TEXT,
+    Node,
+    Page,
+)
 from clerkwork.functions.text import ColumnOrName, replace_matches
 from clerkwork.functions.xml import numeric_reference
 
@@ -31,11 +41,13 @@ from clerkwork.functions.xml import numeric_reference
 cloudpickle.register_pickle_by_value(html_page)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Every kind of markup is matched, so that a false link inside it is passed over; group 2 is an href.
+# Every kind of markup is matched, so that a false link inside it is passed over. Group 2 is an href
+# attribute, or the name of a template's start or end tag.
 _LINK_SCAN = (
     rf"(?is){COMMENT}"
-    rf"|<(?:({'|'.join(RAW_TEXT)})(?=[\s/>]){ATTRIBUTES}(?:[^<]++|<(?!/\1[\s/>]))*+"
-    rf"|a(?=[\s/])(?:[\s/]++|(?!href[\s/=>]){ATTRIBUTE})*+({ATTRIBUTE}){ATTRIBUTES}>"
+    rf"|<(?:script(?=[\s/>]){ATTRIBUTES}{SCRIPT_TEXT}"
+    rf"|({'|'.join(RAW_TEXT)})(?=[\s/>]){ATTRIBUTES}(?:[^<]++|<(?!/\1[\s/>]))*+"
+    rf"|(?:a(?=[\s/])(?:[\s/]++|(?!href[\s/=>]){ATTRIBUTE})*+|(?=/?template[\s/>]))(/?{ATTRIBUTE}){ATTRIBUTES}>"
     rf"|/?[a-z][^\s/>]*+{ATTRIBUTES}|[!?/][^>]*+)"
 )
 # Browsers read the numeric references 128 to 159 as Windows-1252.
@@ -152,7 +164,26 @@ def link_targets(body: ColumnOrName) -> Column:
         unquoted = F.regexp_extract(attribute, r"""(?s)=\s*+(["']?+)(.*)\1\z""", 2)
         return replace_matches(unquoted, ENTITY_IN_ATTRIBUTE, _decode_entity)
 
-    return F.transform(F.array_remove(F.regexp_extract_all(body, F.lit(_LINK_SCAN), 2), ""), value)
+    found = F.array_remove(F.regexp_extract_all(body, F.lit(_LINK_SCAN), 2), "")
+    return F.transform(let(found, _outside_templates), value)
+
+
+def _outside_templates(found: Column) -> Column:
+    """Of the hrefs and template tags that the scan found, the hrefs at which no template is open."""
+
+    def is_tag(item: Column) -> Column:
+        return ~F.left(item, F.lit(1)).isin("h", "H")
+
+    def step(state: Column, item: Column) -> Column:
+        deeper = F.greatest(state["depth"] + F.when(item.startswith("/"), -1).otherwise(1), F.lit(0))
+        return (
+            F.when(is_tag(item), state.withField("depth", deeper))
+            .when(state["depth"] == 0, state.withField("hrefs", F.array_append(state["hrefs"], item)))
+            .otherwise(state)
+        )
+
+    start = F.expr("struct(0 as depth, cast(array() as array<string>) as hrefs)")
+    return F.when(F.exists(found, is_tag), F.aggregate(found, start, step)["hrefs"]).otherwise(found)
 
 
 def _read_page(layout: Layout, markup: str | None) -> dict:

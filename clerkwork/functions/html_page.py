@@ -1,8 +1,8 @@
 """Nest one page's tags as a browser does, which is the one thing Spark's expressions cannot do.
 
-Covered: void and raw-text elements, the implied head and body, end tags that are implied, stray or
-missing, and formatting that carries on into the next paragraph. Not covered: moving misplaced
-content out of tables, and re-parenting blocks under formatting tags that overlap them.
+Covered: void and raw-text elements, inert templates, the implied head and body, end tags that are
+implied, stray or missing, and formatting that carries on into the next paragraph. Not covered: moving
+misplaced content out of tables, and re-parenting blocks under formatting tags that overlap them.
 """
 
 import re
@@ -44,11 +44,17 @@ ATTRIBUTE_VALUE = r""""[^"]*+"?|'[^']*+'?|[^\s>]*+"""
 ATTRIBUTE = rf"{ATTRIBUTE_NAME}(?:\s*+=\s*+(?:{ATTRIBUTE_VALUE}))?+"
 ATTRIBUTES = rf"(?:[\s/]++|{ATTRIBUTE})*+"
 ENTITY_IN_ATTRIBUTE = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+# Inside a comment in a script, '<script>' hides the next '</script>', unless the comment ends first.
+_SCRIPT_END = r"</script[\s/>]"
+_INNER_SCRIPT = rf"<script[\s/>](?:[^<-]++|(?!-->|{_SCRIPT_END})[<-])*+(?:{_SCRIPT_END})?+"
+_SCRIPT_COMMENT = rf"<!(?=--)(?:[^<-]++|{_INNER_SCRIPT}|(?!-->|{_SCRIPT_END})[<-])*+"
+SCRIPT_TEXT = rf"(?:[^<]++|{_SCRIPT_COMMENT}|(?!{_SCRIPT_END})<)*+"
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _TOKEN = re.compile(
     rf"([^<]++|<(?![a-z/!?]))"
-    rf"|<({'|'.join(RAW_TEXT)})(?=[\s/>])({ATTRIBUTES})>((?:[^<]++|<(?!/\2[\s/>]))*+)"
+    rf"|<((script)|{'|'.join(RAW_TEXT)})(?=[\s/>])({ATTRIBUTES})>"
+    rf"((?(3){SCRIPT_TEXT}|(?:[^<]++|<(?!/\2[\s/>]))*+))"
     rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>"
     rf"|{COMMENT}|<[!?/][^>]*+>?|.+",
     _FLAGS,
@@ -86,8 +92,14 @@ class Page:
         self._open("html", "")
         self._open("head", "")
         tokens = _TOKEN.findall(markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
-        for text, raw_tag, raw_markup, raw_text, closing, tag, tag_markup in tokens:
-            if text:
+        open_templates = 0
+        for text, raw_tag, _, raw_markup, raw_text, closing, tag, tag_markup in tokens:
+            if tag.lower() == "template":
+                open_templates = max(open_templates + (-1 if closing else 1), 0)
+                self._text_continues = False
+            elif open_templates:
+                continue
+            elif text:
                 self._flow_text(unescape(text) if "&" in text else text)
             elif closing:
                 self._end_tag(tag.lower())

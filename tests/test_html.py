@@ -8,13 +8,16 @@ from hypothesis import strategies as st
 
 from clerkwork.functions.html import Element, link_targets, meta_content, select_html
 from clerkwork.functions.html_page import Page
-from tests.support import evaluate
+from clerkwork.plans.crawl.articles import article_extract
+from clerkwork.plans.crawl.link_graph import article_links
+from tests.support import assert_rows, evaluate, fetch
 
 PIECES = [
     *"<>/=\"' \t&#;ax",
     *"<a <A href HREF data-href </a> <p> </p> <b> </b> <div> </div>".split(),
     *"<li> <td> </table> <table> <h1> </h2> <svg>".split(),
     *"<!-- --> <!--> <script> </script> <title> </title> <body> </body> <head> </html> <br> <?x <!x".split(),
+    *"<template> </template> <template/>".split(),
     *"&amp; &amp &copy= &#65; &#x41 &#150; &#0; &sol; &nope;".split(),
     '<a href="x',
     "<a href=",
@@ -51,6 +54,23 @@ def test_own_texts(markup, element, expected):
     assert element.texts().read(Page(markup)) == expected
 
 
+def test_scripts_and_templates_hold_no_elements(spark, tables):
+    false = "<h1>no</h1><a href=/wiki/Fake>"
+    hiding_places = [
+        f'<script><!-- document.write("<script>x</script>{false}"); --></script>',
+        f"<script><!--<SCRIPT ></script>{false}</script>",
+        f"<script>{false}<!--<script>--></script>",
+        f"<script>{false}<!--><script></script>",
+        f"<script>{false}<!-- <scripts></script>",
+        f"</template><template>{false}<TEMPLATE id=x></template><script></template></script>{false}</template>",
+    ]
+    urls = [f"https://a.example/wiki/{n}" for n in range(len(hiding_places))]
+    pages = [fetch(url, f"{hidden}<h1>yes</h1><a href=/wiki/Real>") for url, hidden in zip(urls, hiding_places)]
+    tables.add("crawl_pages", *pages)
+    assert_rows(article_extract(spark, tables.path).select("url", "title"), [(url, "yes") for url in urls])
+    assert_rows(article_links(spark, tables.path), [(url, "https://a.example/wiki/Real", 1) for url in urls])
+
+
 def test_every_kind_of_selection(spark):
     box = Element("div", {"id": "box"})
     selections = {
@@ -82,7 +102,7 @@ def written_links(markup: str) -> list[str]:
 
 def test_link_scan_agrees_with_the_page_reader(spark):
     chance = random.Random(3)
-    pages = ["".join(chance.choices(PIECES, k=25)) for _ in range(4000)]
+    pages = ["".join(chance.choices(PIECES, k=25)) for _ in range(6000)]
     expected = list(map(written_links, pages))
     assert sum(map(len, expected)) > 500
     assert [
@@ -92,6 +112,7 @@ def test_link_scan_agrees_with_the_page_reader(spark):
 
 def test_very_long_and_deep_pages_are_read_whole(spark):
     filler = "<div>" * 30_000 + "<!--" + "x-" * 200_000 + "--><script>" + "a<b;" * 200_000 + "</script>"
+    filler += "<script><!--<script>" + "a<-b;" * 200_000 + "--></script>"
     page = filler + "<a " + "b=c " * 30_000 + "href=last>end</a>"
     assert evaluate(spark, link_targets("value"), [page]) == [["last"]]
     assert Element("a").text().read(Page(page)) == "end"
