@@ -6,8 +6,9 @@ hot keys are salted. The salt is a hash of the row, so a retried task routes it
 copies of one row share a salt, and Spark's adaptive skew join splits those. Since the hash reads
 every column, drop the unneeded ones first.
 
-``like`` names a cheaper frame with about the same keys as ``left``, to be searched in its place
-when ``left`` is expensive to compute twice.
+The search for hot keys never runs an earlier join again. ``like`` names a base table with about the
+same keys as ``left``, to be searched in its place. Without one, a side that comes from a join is
+staged, and both the search and this join read the staged rows.
 """
 
 from collections.abc import Sequence
@@ -19,29 +20,45 @@ from clerkwork.operators.skew import (
     MIN_JOIN_BYTES,
     HotKeys,
     attach_to_hot_rows,
+    comes_from_join,
     find_hot_keys,
     fits_broadcast,
     reads_at_least,
 )
+from clerkwork.sources.workspace import stage
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
-    """Join to a right side with few rows per key. ``how`` is inner, left, semi or anti."""
+    """Join to a right side with few rows per key, under a Spark ``hint``. ``how`` is inner, left, semi or anti."""
     _check_kind(how, ("inner", "left", "semi", "anti"))
-    worth_a_search = reads_at_least(MIN_JOIN_BYTES, left) and not fits_broadcast(right)
-    hot = find_hot_keys(left if like is None else like, on) if worth_a_search else None
-    return _join(left, right, on, how, hot)
+    hot = None
+    if reads_at_least(MIN_JOIN_BYTES, left) and not fits_broadcast(right):
+        left, searched = _searchable(left, like)
+        hot = find_hot_keys(searched, on)
+    return _join(left, right, on, how, hot, hint)
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join where a key may repeat on either side or on both. ``how`` is inner or left."""
     _check_kind(how, ("inner", "left"))
-    worth_a_search = any(reads_at_least(MIN_JOIN_BYTES, side) for side in (left, right)) and not fits_broadcast(right)
-    hot = find_hot_keys(left if like is None else like, on, partners=right) if worth_a_search else None
+    hot = None
+    if any(reads_at_least(MIN_JOIN_BYTES, side) for side in (left, right)) and not fits_broadcast(right):
+        (left, searched), (right, partners) = _searchable(left, like), _searchable(right, right_like)
+        hot = find_hot_keys(searched, on, partners)
     return _join(left, right, on, how, hot)
 
 
@@ -68,18 +85,32 @@ def salted(
     return left_cells, right_cells, [*on, "_band", "_lane"]
 
 
-def flag_members(rows: DataFrame, value: Column, members: DataFrame, name: str) -> DataFrame:
+def flag_members(
+    rows: DataFrame, value: Column, members: DataFrame, name: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add the flag ``name``: whether ``value`` is in the one column of ``members``. Never null."""
     listed = members.selectExpr(f"`{members.columns[0]}` as _member", f"true as {name}").distinct()
-    flagged = lookup_join(rows.withColumn("_member", value), listed, ["_member"])
+    searched = (rows if like is None else like).select(value.alias("_member"))
+    flagged = lookup_join(rows.withColumn("_member", value), listed, ["_member"], like=searched)
     return flagged.withColumn(name, F.isnotnull(name)).drop("_member")
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+def _searchable(rows: DataFrame, like: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows to join, and rows with their keys that can be read without running a join."""
+    if like is not None and not comes_from_join(like):
+        return rows, like
+    rows = stage(rows) if comes_from_join(rows) else rows
+    return rows, rows
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None, hint: str | None = None
+) -> DataFrame:
+    left, right, cell = salted(left, right, on, hot)
+    right = right.hint(hint) if hint else right
     if hot is None:
-        return left.join(right, list(on), how)
-    left_cells, right_cells, cell = salted(left, right, on, hot)
-    joined = left_cells.join(right_cells.withColumn("_matched", F.lit(True)), cell, how)
+        return left.join(right, cell, how)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), cell, how)
     if how == "left":
         # A non-null key with several lanes has partners, so a lane that happens to be empty is no miss.
         null_key = " or ".join(f"`{name}` is null" for name in on)

@@ -3,6 +3,7 @@
 A key is hot when its work exceeds a fair share: the total divided by the number of tasks. So there
 are never more hot keys than tasks, which is what makes their list safe to collect and broadcast.
 The list is estimated from a sample; it decides only how work is spread, never what a job returns.
+So the answer for a table and key can be remembered, and is searched anew only if the table changes size.
 
 Three session settings say when the search is worth its extra pass:
 
@@ -12,6 +13,7 @@ Three session settings say when the search is worth its extra pass:
     A key with no more rows than this is never hot. Default 50,000.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +28,7 @@ _DEFAULTS = {MIN_WINDOW_BYTES: 4 << 20, MIN_JOIN_BYTES: 64 << 20, MIN_HOT_ROWS:
 # Parts land on tasks by hash, so they are cut finer than a fair share to even out collisions.
 PARTS_PER_SHARE = 8
 _SAMPLES_PER_HOT_KEY = 500
+_SEARCHES_REMEMBERED = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,9 @@ class HotKeys:
         return HotKeys(swapped, self.part_size)
 
 
+_searches: dict[tuple, HotKeys | None] = {}
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share the work of a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -53,21 +59,50 @@ def reads_at_least(setting: str, rows: DataFrame) -> bool:
     return any(_size_in_bytes(tables.apply(index)) >= least for index in range(tables.size()))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects, which is close for stored rows. Runs no job."""
+    return _size_in_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast ``rows`` in a join. Runs no job."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _size_in_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def comes_from_join(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a join. Runs no job."""
+    return bool(re.search(r"(?m)^[ :+-]*Join ", rows._jdf.queryExecution().analyzed().toString()))
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], partners: DataFrame | None = None) -> HotKeys | None:
     """The hot keys of ``rows``, if any. With ``partners``, a key's work is the size of its join."""
     spark = rows.sparkSession
+    sides = [side.select(*key) for side in (rows, partners) if side is not None]
+    tables = [(side.semanticHash(), estimated_bytes(side)) for side in sides]
+    question = (spark, _setting(spark, MIN_HOT_ROWS), task_count(spark), *key, *tables)
+    try:
+        return _searches[question]
+    except KeyError:
+        if len(_searches) >= _SEARCHES_REMEMBERED:
+            _searches.clear()
+    return _searches.setdefault(question, _search(*sides))
+
+
+def attach_to_hot_rows(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` about hot keys or their parts, whose number the task count bounds. Null matches null."""
+    renamed = {name: f"_hot_{name}" for name in key}
+    same_key = F.expr(" and ".join(f"`{name}` <=> `{hot}`" for name, hot in renamed.items()))
+    return rows.join(F.broadcast(facts.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
+
+
+def _search(keys: DataFrame, partner_keys: DataFrame | None = None) -> HotKeys | None:
+    spark, key = keys.sparkSession, keys.columns
     least = _setting(spark, MIN_HOT_ROWS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least)
 
-    sample = rows.selectExpr(*key, "true as _own").sample(fraction, seed=1)
-    if partners is not None:
-        sample = sample.union(partners.selectExpr(*key, "false").sample(fraction, seed=2))
+    sample = keys.selectExpr("*", "true as _own").sample(fraction, seed=1)
+    if partner_keys is not None:
+        sample = sample.union(partner_keys.selectExpr("*", "false").sample(fraction, seed=2))
     # One sampled row says nothing about how often its key repeats, so the first stands only for itself.
     estimate = "greatest((count_if({side}) - 1) / {fraction}D + 1, 1) as {name}"
     loads = sample.groupBy(*key).agg(
@@ -85,13 +120,6 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], partners: DataFrame | Non
     return HotKeys(spark.createDataFrame(found, hot.schema).drop("_share"), part_size)
 
 
-def attach_to_hot_rows(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` about hot keys or their parts, whose number the task count bounds. Null matches null."""
-    renamed = {name: f"_hot_{name}" for name in key}
-    same_key = F.expr(" and ".join(f"`{name}` <=> `{hot}`" for name, hot in renamed.items()))
-    return rows.join(F.broadcast(facts.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
-
-
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 

@@ -87,7 +87,7 @@ def eligible_assignments(
         & ~is_code("empco", rules.excluded_paying_company)
     )
     candidates = (
-        _flag_listed(unpadded(payroll), allowed, "listed")
+        _flag_listed(unpadded(payroll), allowed, "listed", payroll)
         .select("*", *payroll_person_key(), match_key("emjbcd").alias("job_code"))
         .where(F.col("listed") | (in_scope & F.col("job_code").isin("DRV", "OFF")))
         .select("*", F.inline_outer(open_control_groups()))
@@ -99,8 +99,9 @@ def eligible_assignments(
         & is_code("pccgp", *rules.driver_payroll_groups)
     )
     in_office = (F.col("job_code") == "OFF") & F.col("office_post")
+    paid, employed = payroll.select(*payroll_person_key()), employees.select(*person_key("prer", "pren"))
     return (
-        fanout_join(candidates, _hr_records(employees, codes, rules), PERSON)
+        fanout_join(candidates, _hr_records(employees, codes, rules), PERSON, like=paid, right_like=employed)
         .withColumn("reason_no", F.when(F.col("listed"), 0).when(driving, 1).when(in_office, 2))
         .where("reason_no is not null")
     )
@@ -114,10 +115,10 @@ def eligibility(assignments: DataFrame) -> DataFrame:
 def roster(assignments: DataFrame, payroll: DataFrame, codes: DataFrame, admins: DataFrame) -> DataFrame:
     """The distinct roster rows of the eligible assignments."""
     supervisors = payroll.select(match_key("emcm"), "emes", F.rtrim("empid")).toDF("payer", "emspes", "supervisor_id")
-    people = _flag_listed(assignments, admins, "is_admin").withColumns(
-        {"division": match_key("pcdiv"), "payroll_group": match_key("pccgp"), "payer": match_key("emcm")}
-    )
-    people = lookup_join(people, payroll_group_descriptions(codes).distinct(), ["division", "payroll_group"])
+    group = {"division": match_key("pcdiv"), "payroll_group": match_key("pccgp")}
+    people = _flag_listed(assignments, admins, "is_admin", payroll).withColumns({**group, "payer": match_key("emcm")})
+    all_groups = payroll.select(F.inline_outer(open_control_groups())).withColumns(group)
+    people = lookup_join(people, payroll_group_descriptions(codes).distinct(), list(group), like=all_groups)
     all_reports = payroll.select(match_key("emcm").alias("payer"), "emspes")
     people = fanout_join(people, supervisors.distinct(), ["payer", "emspes"], like=all_reports)
 
@@ -220,8 +221,8 @@ def _hr_records(employees: DataFrame, codes: DataFrame, rules: RosterRules) -> D
     return records.selectExpr(*PERSON, "unit_initial", "title", "at_office and senior as office_post").distinct()
 
 
-def _flag_listed(people: DataFrame, numbers: DataFrame, flag: str) -> DataFrame:
-    return flag_members(people, F.upper(F.trim("empid")), match_keys(numbers), flag)
+def _flag_listed(people: DataFrame, numbers: DataFrame, flag: str, payroll: DataFrame) -> DataFrame:
+    return flag_members(people, F.upper(F.trim("empid")), match_keys(numbers), flag, like=payroll)
 
 
 def _logins() -> Column:

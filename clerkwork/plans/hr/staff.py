@@ -41,7 +41,8 @@ _SUPERVISOR_DETAILS = ["supervisor", "supervisor_link_name", "supervisor_id", "s
 
 def with_supervisors(people: DataFrame, links: DataFrame, supervisors: DataFrame) -> DataFrame:
     """Each person once per link and per record of the supervisor it names; nulls where there is none."""
-    linked = fanout_join(people, links, PERSON)
+    everyone = supervisors.select(*SUPERVISOR).toDF(*PERSON)
+    linked = fanout_join(people, links, PERSON, like=everyone)
     return fanout_join(linked, supervisors, SUPERVISOR, like=links)
 
 

@@ -78,7 +78,8 @@ def scanned_objects(objects: DataFrame, system_lists: DataFrame, recursive: bool
     """
     webs = objects.where("kind = 'Web'")
     ways = _ways_from_roots(webs, recursive)
-    lists = lookup_join(_visible_lists(objects, system_lists), ways.toDF("parent_id", *_WAY), ["parent_id"], "inner")
+    visible, all_lists = _visible_lists(objects, system_lists), objects.where("kind = 'List'")
+    lists = lookup_join(visible, ways.toDF("parent_id", *_WAY), ["parent_id"], "inner", like=all_lists)
     scanned = webs.join(ways, "object_id").unionByName(lists).withColumn("list_form", F.lit(None).cast("string"))
     if not item_level:
         return scanned
