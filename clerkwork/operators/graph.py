@@ -85,22 +85,21 @@ def shortest_ways(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return placed.selectExpr("node", "depth + stretch as depth", "origin")
 
 
-def reachable_pairs(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Every ``source`` with each ``target`` that one or more edges lead to, once.
+def reachable_pairs(edges: DataFrame) -> DataFrame:
+    """Every ``source`` with each ``target`` that one or more edges lead to, once. A node in a ring reaches itself.
 
-    A node in a ring reaches itself. Edges connect only if they agree in the ``within`` columns.
     Each pass extends the longest known ways by every known way, which doubles the distance covered.
+    The pairs of a long chain are quadratic in number; to count or sum over them, use ``reach_sums``.
     """
-    pair = [*within, "source", "target"]
-    known, covered = edges.select(*pair).distinct().withColumn("distance", F.lit(1)), 1
+    known, covered = edges.select("source", "target").distinct().withColumn("distance", F.lit(1)), 1
     while True:
         known, found = stage_measured(known, longest=F.max("distance"))
         if found["longest"] != covered:
             return known.drop("distance")
-        first = known.where(f"distance = {covered}").selectExpr(*within, "source", "target as via")
-        second = known.selectExpr(*within, "source as via", "target", f"distance + {covered} as distance")
-        extended = fanout_join(first, second, [*within, "via"], "inner").drop("via")
-        known = known.unionByName(extended).groupBy(*pair).agg(F.min("distance").alias("distance"))
+        first = known.where(f"distance = {covered}").selectExpr("source", "target as via")
+        second = known.selectExpr("source as via", "target", f"distance + {covered} as distance")
+        extended = fanout_join(first, second, ["via"], "inner").drop("via")
+        known = known.unionByName(extended).groupBy("source", "target").agg(F.min("distance").alias("distance"))
         covered *= 2
 
 
@@ -145,54 +144,54 @@ def page_rank(nodes: DataFrame, neighbours: DataFrame, iterations: int, damping:
     flows that one unit per node makes in 0, 1, 2 ... steps. The weights follow from the totals of
     those flows afterwards, so no iteration has to stop and wait for a global sum.
     """
-    flows, names = nodes.selectExpr("node", "1D as flow_0"), ["flow_0"]
+    flow = nodes.selectExpr("node", "1D as flow", "0 as step")
+    passes, unstaged = [], [flow]
     for step in range(1, iterations + 1):
-        own_then_targets = "posexplode(concat(array(node), coalesce(targets, array()))) as (place, receiver)"
-        kept = [F.expr(f"sum(if(place = 0, {name}, 0)) as {name}") for name in names]
-        flows = (
-            flows.join(neighbours, "node", "left")
-            .selectExpr(*names, f"try_divide({names[-1]}, size(targets)) as share", "node", "targets")
-            .selectExpr(*names, "share", own_then_targets)
-            .groupBy(F.expr("receiver as node"))
-            .agg(*kept, F.expr(f"sum(if(place = 0, 0, share)) as flow_{step}"))
-        )
-        names.append(f"flow_{step}")
-        if step % _STEPS_PER_PASS == 0 and step < iterations:
-            flows = stage(flows)
-
-    flows, measured = stage_measured(flows, **{name: F.sum(name) for name in names})
-    node_count, *totals = [measured[name] or 0 for name in names]
+        shares = flow.join(neighbours, "node").selectExpr("explode(targets) as node", "flow / size(targets) as share")
+        flow = shares.groupBy("node").agg(F.sum("share").alias("flow"), F.lit(step).alias("step"))
+        unstaged.append(flow)
+        if step % _STEPS_PER_PASS == 0 or step == iterations:
+            passes.append(stage(reduce(DataFrame.union, unstaged)))
+            flow, unstaged = passes[-1].where(F.col("step") == step), []
+
+    flows = reduce(DataFrame.union, passes + unstaged)
+    measured = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
+    node_count, *totals = [measured.get(step, 0) for step in range(iterations + 1)]
     weights: list[float] = []
-    for _ in names:
+    for _ in range(iterations + 1):
         passed_on = [damping * weight for weight in weights]
         left_over = 1 - sum(weight * total for weight, total in zip(passed_on, totals))
         weights = [left_over / max(node_count, 1), *passed_on]
-    score = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, names))
-    return flows.selectExpr("node", f"{score} as score")
+    return flows.groupBy("node").agg(F.sum(F.get(F.lit(weights), "step") * F.col("flow")).alias("score"))
 
 
 def _improve(ways: DataFrame, edges: DataFrame, most_steps: int | None = None) -> tuple[DataFrame, bool]:
-    """Extend the ways step by step, from the nodes that the last step improved. Also tells if they are final."""
+    """Extend the ways step by step, from the nodes that the last step improved. Also tells if they are final.
+
+    A pass starts from the frontier alone. Nodes of earlier passes are only looked up, to turn back
+    ways that are no better, and are merged with the new ones once, when the pass ends.
+    """
     onward = edges.withColumnRenamed("source", "node")
     hubs = find_hot_keys(onward, ["node"]) if reads_at_least(MIN_JOIN_BYTES, onward) else None
     hubs = hubs and hubs.as_partners()
-    best = F.expr("min(struct(depth, origin, step)) as best")
-    visited = ways.withColumn("step", F.lit(0))
+    recent, settled = ways.withColumn("step", F.lit(0)), None
     for step in count(1):
-        here, edge, cell = salted(visited, onward, ["node"], hubs)
+        here, edge, cell = salted(recent, onward, ["node"], hubs)
         leaves = " and ".join([f"here.{name} = edge.{name}" for name in cell] + [f"step = {step - 1}"])
         stay_and_go = f"stack(2, here.node, depth, step, target, depth + length, {step}) as (node, depth, step)"
-        visited = (
-            here.alias("here")
-            .join(edge.alias("edge"), F.expr(leaves), "left")
-            .selectExpr("origin", stay_and_go)
-            .where("node is not null")
-            .groupBy("node")
-            .agg(best)
-            .select("node", "best.*")
-        )
+        offers = here.alias("here").join(edge.alias("edge"), F.expr(leaves), "left").selectExpr("origin", stay_and_go)
+        recent = _best_ways(offers.where("node is not null"))
+        if settled is not None:
+            known = settled.selectExpr("node as known_node", "struct(depth, origin) as known_way")
+            recent = recent.join(known, F.expr("node = known_node and known_way <= struct(depth, origin)"), "anti")
         if step % _STEPS_PER_PASS == 0:
-            visited, found = stage_measured(visited, last_improved=F.max("step"))
+            merged = recent if settled is None else _best_ways(settled.unionByName(recent))
+            settled, found = stage_measured(merged, last_improved=F.max("step"))
             final = found["last_improved"] != step
             if final or step == most_steps:
-                return visited.drop("step"), final
+                return settled.drop("step"), final
+            recent = settled.where(F.col("step") == step)
+
+
+def _best_ways(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("node").agg(F.expr("min(struct(depth, origin, step)) as best")).select("node", "best.*")

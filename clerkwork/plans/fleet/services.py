@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.functions.text import joined_code, lower_case_set, or_empty
-from clerkwork.operators.graph import reachable_pairs
 from clerkwork.operators.joins import lookup_join
+from clerkwork.operators.reach import reach_sums
 from clerkwork.sources.sinks import side_by_side, write_csv, write_lines
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import computed_once, output_folder, stage
@@ -39,25 +39,21 @@ def dependencies(services: DataFrame) -> DataFrame:
     """Per current service: the others it needs at any depth, those of them that are down, and if it needs itself."""
     current = stage(
         latest_polls(services).select(
-            "host",
-            F.lower("service_name").alias("source"),
+            F.struct("host", F.lower("service_name").alias("service_name")).alias("node"),
             lower_case_set("requiredservices").alias("required"),
             F.expr("service_status = 'Running' as running"),
         )
     )
-    needed = reachable_pairs(current.select("host", "source", F.explode("required").alias("target")), within=["host"])
-    running = current.where("running").selectExpr("host", "source as target", "running").distinct()
-    is_other = F.col("target") != F.col("source")
-    return (
-        lookup_join(needed, running, ["host", "target"])
-        .unionByName(current.select("host", "source"), allowMissingColumns=True)
-        .groupBy("host", F.col("source").alias("service_name"))
-        .agg(
-            F.count_if(is_other).alias("needs"),
-            F.count_if(is_other & F.isnull("running")).alias("needs_down"),
-            (F.count_if(~is_other) > 0).alias("in_cycle"),
-        )
+    direct = current.selectExpr("node as source", "explode(required) as service_name")
+    needs = stage(direct.selectExpr("source", "struct(source.host, service_name) as target").distinct())
+    names = stage(
+        current.selectExpr("node", "running", "true as listed")
+        .unionByName(needs.selectExpr("target as node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("1L as needs"), F.expr("if(bool_or(running), 0L, 1L) as needs_down"), F.expr("max(listed) as listed"))
     )
+    reached = reach_sums(names.drop("listed"), needs).join(names.where("listed"), "node", "semi")
+    return reached.selectExpr("node.*", "needs", "needs_down", "in_ring as in_cycle")
 
 
 @job

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.graph import reachable_pairs, shortest_ways
-from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.operators.graph import shortest_ways
+from clerkwork.operators.joins import lookup_join
+from clerkwork.operators.reach import reach_sums
 from clerkwork.plans.hr.warehouse import PERSON, person_key
 from clerkwork.sources.tables import read_tables
 from clerkwork.sources.workspace import stage
@@ -52,15 +53,12 @@ def span_of_control(employees: DataFrame, links: DataFrame) -> DataFrame:
     lines = stage(reporting_lines(employees, links))
     counts = stage(_line_counts(lines).where("direct_reports > 0 or supervisors > 1"))
     followed = counts.select("person")
-    teams = lookup_join(lines, followed, ["person"], "anti").groupBy(F.col("supervisor").alias("source")).count()
-    above = reachable_pairs(lookup_join(lines, followed, ["person"], "semi").toDF("source", "target"))
-    contributions = (
-        fanout_join(above.where("source != target"), teams, ["source"])
-        .selectExpr("target as person", "1 + coalesce(count, 0) as below")
-        .unionByName(teams.toDF("person", "below"))
-    )
-    totals = contributions.groupBy("person").agg(F.sum("below").alias("total_reports"))
-    return counts.join(totals, "person").select("person.*", "direct_reports", "total_reports")
+    teams = lookup_join(lines, followed, ["person"], "anti").groupBy(F.col("supervisor").alias("person")).count()
+    people = stage(counts.join(teams, "person", "left").fillna(0, ["count"]))
+    downward = lookup_join(lines, followed, ["person"], "semi").selectExpr("supervisor as source", "person as target")
+    below = reach_sums(people.selectExpr("person as node", "1 + count as below"), stage(downward))
+    totals = people.where("direct_reports > 0").join(below.withColumnRenamed("node", "person"), "person")
+    return totals.selectExpr("person.*", "direct_reports", "count + below as total_reports")
 
 
 @job

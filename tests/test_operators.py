@@ -8,10 +8,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from clerkwork.operators import bloom, decision_list, graph, ordering, sequences
+from clerkwork.operators import bloom, decision_list, graph, ordering, reach, sequences, skew
 from clerkwork.operators.item_steps import ItemStep, reject, require_fields, run_steps
 from clerkwork.operators.joins import fanout_join, lookup_join
 from clerkwork.operators.skew import find_hot_keys
+from clerkwork.sources.workspace import stage_measured
 from tests import plain_crawl
 from tests.support import assert_rows, bag, session_settings
 
@@ -78,6 +79,14 @@ class TestHotKeys:
         left = spark.range(2000).selectExpr("if(id < 100, 0, id) as key", "id as l")
         assert largest_share(fanout_join(left, left.toDF("key", "r"), ["key"])) < 0.3
 
+    def test_a_table_is_searched_once_and_a_join_never_runs_for_a_search(self, spark):
+        left, right = spark.range(999).selectExpr("id % 2 as key", "id % 3 as other"), spark.range(2).toDF("key")
+        with patch.object(skew, "_search", wraps=skew._search) as searches:
+            lookup_join(left, right, ["key"], "anti")
+            chained = lookup_join(lookup_join(left, right, ["key"]), right.toDF("other"), ["other"], "inner")
+        assert [skew.comes_from_join(call.args[0]) for call in searches.call_args_list] == [False, False]
+        assert chained.count() == 666
+
     def test_other_join_kinds_are_refused(self, skewed):
         with pytest.raises(ValueError, match="full"):
             lookup_join(skewed, skewed, ["key"], "full")
@@ -157,6 +166,37 @@ def test_reachable_pairs(spark):
     assert_rows(graph.reachable_pairs(edge_frame(spark, targets)), expected)
 
 
+def test_reach_sums_count_each_node_once_through_diamonds_and_rings(spark, either_size):
+    targets = {}
+    for seed in range(12):
+        part = random_graph(seed, 25, 14 + 3 * seed)
+        targets |= {100 * seed + node: {100 * seed + target for target in found} for node, found in part.items()}
+    targets |= {5001: {5003}, 5003: {5002, 5000}, 5002: {5001}, 5000: {4999, 7}, 4999: set(), 6000: {6000}}
+    expected = []
+    for node in targets:
+        reached = set(plain_crawl.depths(targets, targets[node]))
+        expected.append((node, len(reached - {node}), sum(reached - {node}), node in reached))
+    nodes = spark.createDataFrame([(node, 1, node) for node in targets], "node int, one long, own_id long")
+    assert_rows(reach.reach_sums(nodes, edge_frame(spark, targets)), expected)
+
+
+def test_reach_sums_stage_few_rows_for_a_long_chain_and_a_long_ring(spark):
+    size, staged = 100_000, []
+
+    def counting(rows, **aggregates):
+        rows, found = stage_measured(rows, staged=F.count("*"), **aggregates)
+        staged.append(found["staged"])
+        return rows, found
+
+    nodes = spark.range(2 * size).selectExpr("id as node", "1 as others")
+    edges = nodes.where(f"node != {size - 1}").selectExpr("node as source", f"if(node < {2 * size - 1}, node + 1, {size}) as target")
+    with patch.object(reach, "stage_measured", counting), patch.object(graph, "stage_measured", counting):
+        found = reach.reach_sums(nodes, edges)
+    right = f"if(node < {size}, others = {size - 1} - node and not in_ring, others = {size - 1} and in_ring)"
+    assert found.where(right).count() == 2 * size
+    assert max(staged) == 2 * size and len(staged) < 45
+
+
 @pytest.mark.parametrize("budget", [1, 6])
 def test_nearest_nodes(spark, budget):
     targets = random_graph(3, 50, 90) | {100: set(range(50))} | {node: {node + 1} for node in range(200, 210)}
