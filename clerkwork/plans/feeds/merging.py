@@ -10,12 +10,14 @@ from clerkwork.operators.item_steps import ItemStep, is_kept, reject, require_fi
 from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.crawl.articles import edit_date_text
 from clerkwork.plans.feeds.loading import FEED_READERS, feed_records
+from clerkwork.sources.journal import Journal
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table, side_by_side
-from clerkwork.sources.store import KeyedTable, VersionedTable
+from clerkwork.sources.store import KeyedTable
 from clerkwork.sources.workspace import computed_once, output_folder
 
 _SIGHTING = "url string, title string, last_updated timestamp_ntz"
+_SIGHTING_COLUMNS = ["url", "title", "last_updated"]
 
 
 class ArticleStore:
@@ -27,18 +29,15 @@ class ArticleStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sightings = VersionedTable(spark, f"{path}/sightings", _SIGHTING)
+        self.sightings = Journal(spark, f"{path}/sightings", _SIGHTING, ["url"], identity=_SIGHTING_COLUMNS)
         self.articles = KeyedTable(spark, f"{path}/articles", f"{_SIGHTING}, versions bigint", ["url"])
 
     def merge(self, items: DataFrame) -> None:
-        """Upsert the articles that ``items`` mention."""
-        merged_before = self.articles.history.versions()
+        """Upsert the articles of which ``items`` hold a version that was not seen before."""
         version = self.articles.history.next_version()
-        seen = self.sightings.write(version, items)
-        if merged_before:
-            earlier = self.sightings.read(merged_before).drop("version")
-            seen = seen.unionByName(lookup_join(earlier, seen.select("url").distinct(), ["url"], "semi"))
-        self.articles.upsert(version, latest_versions(seen))
+        new, earlier = self.sightings.compare(version, items.select(*_SIGHTING_COLUMNS).distinct())
+        if not version or not new.isEmpty():
+            self.articles.upsert(version, latest_versions(self.sightings.append(version, new).unionByName(earlier)))
 
 
 def feed_items(entries: DataFrame) -> DataFrame:

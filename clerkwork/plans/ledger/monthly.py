@@ -1,4 +1,7 @@
-"""Close ledgers month by month, carrying the stored entries from each month into the next."""
+"""Carry ledgers from run to run, with a statement of what each month changed.
+
+A month is never closed for good: an event that arrives late corrects its own month and all later ones.
+"""
 
 from datetime import date
 
@@ -6,82 +9,52 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.plans.ledger.events import AMOUNT, EVENT_ORDER, MONEY, TRANSACTION, accepted_amount, mark_deleted
-from clerkwork.sources.sinks import save_table
-from clerkwork.sources.store import VersionedTable
+from clerkwork.operators.joins import lookup_join
+from clerkwork.plans.ledger.books import Books
+from clerkwork.plans.ledger.events import EVENT_ORDER, MONEY, TRANSACTION, removes
 from clerkwork.sources.tables import read_table
-from clerkwork.sources.workspace import output_folder, stage_measured
+from clerkwork.sources.workspace import output_folder
 
-_ENTRY = [*TRANSACTION, *EVENT_ORDER, "amount"]
-_CHANGE = f"txn_id bigint, ledger_id bigint, event_time timestamp_ntz, event_id bigint, amount {AMOUNT}, change int"
+_CHANGES = f"inserted bigint, deleted bigint, net {MONEY}"
 
 
-class MonthlyBooks:
-    """The stored entries of all ledgers, as the changes of each closed month, numbered yyyymm.
+def monthly_books(spark: SparkSession, path: str) -> Books:
+    """The stored entries of all ledgers, and what each month inserted and deleted."""
+    return Books(spark, path, "months", "ledger_id bigint, month date", _CHANGES, monthly_changes)
 
-    ``change`` is 1 for an entry that the month inserted, -1 for one that it deleted, and 0 for
-    any other event. Entries that a month leaves alone are not written again. A month is a single
-    write, so it is either closed or not.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.months = VersionedTable(spark, path, _CHANGE)
-
-    def last_closed(self) -> int:
-        return max(self.months.versions(), default=0)
-
-    def entries(self) -> DataFrame:
-        """What the ledgers held at the end of the last closed month; empty if there is none."""
-        return _still_held(self.months.read_all())
-
-    def close(self, month: int, events: DataFrame) -> None:
-        """Apply a month's distinct events, which carry their accepted ``amount``, unless it is closed already."""
-        if month <= self.last_closed():
-            return
-        new = events.selectExpr(*_ENTRY, "int(amount is not null) as change")
-        so_far = self.months.read_all().drop("version").unionByName(new).where("change != 0")
-        deletes = _still_held(mark_deleted(so_far, events).where("deleted")).selectExpr("*", "-1 as change")
-        self.months.write(month, new.unionByName(deletes))
-
-    def missed(self, events: DataFrame) -> DataFrame:
-        """The events of closed months that the books do not hold, because they arrived after the closing."""
-        overdue = events.where(_month_number() <= self.last_closed()).distinct()
-        return overdue.join(self.months.read_all(), "event_id", "anti")
-
-    def statement(self) -> DataFrame:
-        """Per ledger and closed month in which it had an event: what changed, and what it then held."""
-        changes = self.months.read_all().groupBy("ledger_id", "version")
-        monthly = changes.agg(
-            F.expr("count_if(change = 1) as inserted"),
-            F.expr("count_if(change = -1) as deleted"),
-            F.expr("sum(case change when 1 then amount when -1 then -amount else 0 end) as net"),
-        )
-        # A ledger has one row per month here, however many events it has.
-        so_far = Window.partitionBy("ledger_id").orderBy("version")
-        return monthly.select(
-            "ledger_id",
-            F.expr("make_date(version div 100, version % 100, 1) as month"),
-            "inserted",
-            "deleted",
-            F.expr("sum(inserted - deleted)").over(so_far).alias("entries"),
-            F.sum("net").over(so_far).cast(MONEY).alias("balance"),
-        )
-
-
-def close_months(books: MonthlyBooks, events: DataFrame, through: date | str | None = None) -> None:
-    """Close, in order, every month after the last closed one, up to the month of ``through`` if given."""
-    pending = events.withColumn("month", _month_number()).where(F.col("month") > books.last_closed())
-    if through is not None:
-        last = date.fromisoformat(str(through))
-        pending = pending.where(F.col("month") <= last.year * 100 + last.month)
-    # One pass files the events by month, so that each month then reads only its own.
-    by_month, found = stage_measured(
-        pending.select(*TRANSACTION, *EVENT_ORDER, "event_kind", accepted_amount().alias("amount"), "month").distinct(),
-        "month",
-        months=F.collect_set("month"),
+def monthly_changes(postings: DataFrame) -> DataFrame:
+    """Per ledger and month with a posting: the entries ``inserted`` and ``deleted``, and their ``net`` amount.
+
+    An entry goes in the first month whose last remove follows it. So all months are worked out in one
+    pass, from one remove per transaction and month.
+    """
+    place = F.struct(*EVENT_ORDER)
+    last_removes = removes(postings).groupBy(*TRANSACTION, _month(F.col("event_time"))).agg(F.max(place).alias("last"))
+    by_transaction = last_removes.groupBy(*TRANSACTION).agg(F.collect_list("last").alias("removes"))
+    adds = postings.where("amount is not null").select(*TRANSACTION, *EVENT_ORDER, "amount")
+    deleting = F.array_min(F.filter("removes", lambda remove: remove > place))
+    entries = lookup_join(adds, by_transaction, TRANSACTION).select(
+        *adds.columns, _month(F.col("event_time")).alias("added"), _month(deleting["event_time"]).alias("gone")
+    )
+    changes = entries.distinct().selectExpr(
+        "ledger_id", "stack(2, added, 1, 0, amount, gone, 0, 1, -amount) as (month, inserted, deleted, net)"
     )
-    for month in sorted(found["months"]):
-        books.close(month, by_month.where(F.col("month") == month))
+    active = postings.select("ledger_id", _month(F.col("event_time")).alias("month"))
+    return (
+        changes.where("month is not null")
+        .unionByName(active, allowMissingColumns=True)
+        .groupBy("ledger_id", "month")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("inserted", "deleted", "net")])
+    )
+
+
+def statement(changes: DataFrame) -> DataFrame:
+    """The monthly changes with the ``entries`` and ``balance`` that each ledger held at the month's end."""
+    # A ledger has one row per month here, however many events it has.
+    so_far = Window.partitionBy("ledger_id").orderBy("month")
+    held = {"entries": F.expr("sum(inserted - deleted)").over(so_far), "balance": F.sum("net").over(so_far).cast(MONEY)}
+    return changes.withColumns(held).drop("net")
 
 
 @job
@@ -90,22 +63,16 @@ def ledger_monthly_merge(
 ) -> DataFrame:
     """Merge each month's adds and removes into the entries stored in ``out_dir``, and report what changed.
 
-    A rerun resumes after the last closed month. A closed month takes no more events; any that have
-    arrived since are listed in ``late_events``. So while events still arrive, name a day of the last
-    complete month in ``through``.
+    A run applies the events that are not stored yet, up to the month of the day ``through`` if one is
+    given. The input may be the whole history or only what is new; the result is that of a fresh run.
     """
     events = read_table(spark, data_dir, "ledger_events")
-    out = output_folder(spark, out_dir, "ledger_monthly_merge")
-    books = MonthlyBooks(spark, f"{out}/books")
-    if books.last_closed():
-        save_table(books.missed(events), f"{out}/late_events")
-    close_months(books, events, through)
-    return books.statement()
-
-
-def _month_number() -> Column:
-    return F.year("event_time") * 100 + F.month("event_time")
+    if through is not None:
+        events = events.where(_month(F.col("event_time")) <= date.fromisoformat(str(through)))
+    books = monthly_books(spark, output_folder(spark, out_dir, "ledger_monthly_merge"))
+    books.post(events)
+    return statement(books.table.current())
 
 
-def _still_held(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_ENTRY).agg(F.sum("change").alias("held")).where("held > 0").drop("held")
+def _month(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")

@@ -10,26 +10,33 @@ from clerkwork.functions.text import or_empty
 from clerkwork.operators.item_steps import ItemStep, is_kept
 from clerkwork.plans.crawl.articles import check_and_clean, raw_item
 from clerkwork.plans.crawl.pages import successful
+from clerkwork.sources.journal import Journal
 from clerkwork.sources.sinks import feed_write_options, read_feed
 from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.tables import stream_table
 from clerkwork.sources.workspace import output_folder
 from clerkwork.streaming.runner import FILES_PER_BATCH, catch_up, catch_up_in_batches
 
+_REQUEST = ["spider", "url", "form_data"]
+_ADMITTED = "spider string, url string, form_data string, fetch_id bigint"
 
-def first_requests(fetches: DataFrame) -> DataFrame:
-    """In update mode, each request of a stream in the batch that first holds it, and never again.
 
-    ``dropDuplicates`` would send every copy of a much-repeated request to one task. An aggregation
-    combines copies before the shuffle; a request is new while all its copies are from one batch.
+class RequestFilter:
+    """The requests that were let through, batch by batch, and a journal in which to look them up.
+
+    What has been seen is on shared storage, not in the stream's state, so no executor has to hold it.
     """
-    return (
-        fetches.withColumn("batch_time", F.current_timestamp())
-        .groupBy("spider", "url", or_empty("form_data").alias("form_data"))
-        .agg(F.min("fetch_id").alias("fetch_id"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.seen = Journal(spark, f"{path}/seen", _ADMITTED, _REQUEST)
+        self.admitted = VersionedTable(spark, f"{path}/requests", _ADMITTED)
+
+    def admit(self, fetches: DataFrame) -> None:
+        """Append each request that was never seen. Copies within the batch are combined before the shuffle."""
+        requests = fetches.withColumn("form_data", or_empty("form_data")).groupBy(*_REQUEST)
+        batch_no = self.admitted.next_version()
+        new, _ = self.seen.compare(batch_no, requests.agg(F.min("fetch_id").alias("fetch_id")))
+        self.admitted.write(batch_no, self.seen.append(batch_no, new))
 
 
 @job
@@ -54,8 +61,8 @@ def stream_request_dedupe(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Let each request through once over the life of a crawl, across batches and restarts."""
-    requests = first_requests(stream_table(spark, data_dir, "crawl_pages", files_per_batch))
+    fetches = stream_table(spark, data_dir, "crawl_pages", files_per_batch)
     out = output_folder(spark, out_dir, "stream_request_dedupe")
-    admitted = VersionedTable(spark, f"{out}/requests", requests.schema)
-    catch_up_in_batches(requests, out, admitted.write)
-    return admitted.read_all().drop("version")
+    requests = RequestFilter(spark, out)
+    catch_up_in_batches(fetches, out, lambda _, batch: requests.admit(batch))
+    return requests.admitted.read_all().drop("version")

@@ -1,60 +1,15 @@
-"""Ledger totals kept current as adds and removes arrive, in any order and however late.
-
-Whether an add stands depends on all the events of its transaction, and one transaction id may have
-any number. So the events are kept in a stored journal rather than in per-key state. A batch replays
-only the transactions that it touches, and adds the difference to the stored totals.
-"""
+"""Ledger totals kept current as adds and removes arrive, in any order and however late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.joins import lookup_join
-from clerkwork.plans.ledger.events import (
-    AMOUNT,
-    EVENT_ORDER,
-    MONEY,
-    TRANSACTION,
-    accepted_amount,
-    mark_deleted,
-    total_columns,
-)
-from clerkwork.sources.store import KeyedTable, VersionedTable
+from clerkwork.plans.ledger.books import Books, standing_entries
+from clerkwork.plans.ledger.events import MONEY, total_columns
 from clerkwork.sources.tables import stream_table
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import output_folder
 from clerkwork.streaming.runner import FILES_PER_BATCH, catch_up_in_batches
 
-_POSTING = f"""
-    ledger_id bigint, txn_id bigint, event_time timestamp_ntz, event_id bigint, event_kind string, amount {AMOUNT}"""
-_TOTALS = {"entries": "bigint", "balance": MONEY, "income": MONEY, "expense": MONEY}
-
-
-class LiveTotals:
-    """The journal and the totals of all ledgers. A batch counts once the totals have its number."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        columns = ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
-        self.journal = VersionedTable(spark, f"{path}/journal", _POSTING)
-        self.totals = KeyedTable(spark, f"{path}/totals", f"ledger_id bigint, {columns}", ["ledger_id"])
-
-    def apply(self, batch_no: int, events: DataFrame) -> None:
-        applied = self.totals.history.versions()
-        if batch_no in applied:
-            return
-        new = self.journal.write(batch_no, events.withColumn("amount", accepted_amount()))
-        self.totals.upsert(batch_no, self._revised_totals(new, applied) if applied else _replay(new))
-
-    def _revised_totals(self, new: DataFrame, applied: list[int]) -> DataFrame:
-        journal = self.journal.read(applied).drop("version")
-        earlier = stage(lookup_join(journal, new.select(*TRANSACTION).distinct(), TRANSACTION, "semi"))
-        stored = self.totals.current().join(new.select("ledger_id").distinct(), "ledger_id", "semi")
-        taken_back = _replay(earlier).withColumns({name: -F.col(name) for name in _TOTALS})
-        return (
-            stored.unionByName(taken_back)
-            .unionByName(_replay(earlier.unionByName(new)))
-            .groupBy("ledger_id")
-            .agg(*[F.sum(name).cast(kind).alias(name) for name, kind in _TOTALS.items()])
-        )
+_TOTALS = f"entries bigint, balance {MONEY}, income {MONEY}, expense {MONEY}"
 
 
 @job
@@ -63,14 +18,13 @@ def stream_ledger_totals(
 ) -> DataFrame:
     """Keep every ledger's balance, income and expense current as adds and removes arrive."""
     out = output_folder(spark, out_dir, "stream_ledger_totals")
-    live = LiveTotals(spark, out)
-    catch_up_in_batches(stream_table(spark, data_dir, "ledger_events", files_per_batch), out, live.apply)
-    return live.totals.current()
+    books = Books(spark, out, "totals", "ledger_id bigint", _TOTALS, _totals)
+    events = stream_table(spark, data_dir, "ledger_events", files_per_batch)
+    catch_up_in_batches(events, out, lambda _, batch: books.post(batch))
+    return books.table.current()
 
 
-def _replay(postings: DataFrame) -> DataFrame:
+def _totals(postings: DataFrame) -> DataFrame:
     """The totals that these postings alone give to each of their ledgers."""
-    adds = postings.where("amount is not null").select(*TRANSACTION, *EVENT_ORDER, "amount")
-    standing = mark_deleted(adds, postings).where("not deleted").distinct()
-    with_empty_ledgers = standing.unionByName(postings.select("ledger_id"), allowMissingColumns=True)
+    with_empty_ledgers = standing_entries(postings).unionByName(postings.select("ledger_id"), allowMissingColumns=True)
     return with_empty_ledgers.groupBy("ledger_id").agg(*total_columns())

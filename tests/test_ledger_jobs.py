@@ -4,16 +4,16 @@ import json
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from clerkwork.plans.ledger import analysis, balances, monthly, saved_state
 from clerkwork.plans.ledger.events import accepted_adds
-from clerkwork.sources.store import VersionedTable
+from clerkwork.sources.journal import Journal
 from clerkwork.sources.tables import read_table
-from tests.support import NOON, assert_matches_sql, assert_rows, failing_after
+from tests.support import NOON, Tables, assert_matches_sql, assert_rows, failing_after
 
 AMOUNTS = {"+30.00": "30", "\xa0-12.5\t": "-12.5", "-0": "0", "0.50": "0.5", "999999999999.99": "999999999999.99"}
 REFUSED = [None, " ", "1e3", "1.005", ".5", "٣", "1234567890123"]
@@ -108,21 +108,33 @@ def test_replay_writes_entries_and_quarantine(spark, tables, events, out):
     assert_matches_sql(spark.read.parquet(f"{out}/quarantine"), "ledger_rejects", tables.path)
 
 
-def test_monthly_merge_resumes_and_closes_no_month_twice(spark, tables, events, out):
-    books = monthly.MonthlyBooks(spark, f"{out}/books")
-    monthly.ledger_monthly_merge(spark, tables.path, out, through="2020-08-31")
-    assert books.last_closed() == 202008
-    with failing_after(VersionedTable, "write"):
+def test_monthly_merge_resumes_and_applies_no_month_twice(spark, tables, events, out):
+    books = monthly.monthly_books(spark, out)
+    august = monthly.ledger_monthly_merge(spark, tables.path, out, through="2020-08-31").collect()
+    assert {row.month for row in august} == {date(2020, 8, 1)}
+    with failing_after(Journal, "append"):
         monthly.ledger_monthly_merge(spark, tables.path, out)
-    assert books.last_closed() == 202009
+    assert_rows(monthly.statement(books.table.current()), august)
     for _ in range(2):
         assert_matches_sql(monthly.ledger_monthly_merge(spark, tables.path, out), "ledger_monthly_merge", tables.path)
+    assert books.table.history.versions() == [0, 1]
     assert_rows(books.entries().select("event_id"), balances.ledger_replay(spark, tables.path).select("event_id"))
-    assert spark.read.parquet(f"{out}/late_events").isEmpty()
 
-    tables.add("ledger_events", *[{**events[0], "event_id": 999}] * 2)
-    monthly.ledger_monthly_merge(spark, tables.path, out)
-    assert_rows(spark.read.parquet(f"{out}/late_events").select("event_id"), [(999,)])
+
+def test_events_that_arrive_in_mid_month_or_late_correct_the_statement(spark, tmp_path, out):
+    def remove(event_id: int, time: datetime, txn_id: int) -> dict:
+        return {"event_id": event_id, "ledger_id": 1, "event_time": time, "event_kind": "remove", "txn_id": txn_id}
+
+    july, august, september = (datetime(2020, month, 1) for month in (7, 8, 9))
+    arrivals = [
+        [add(1, july, "a", "10"), add(2, august, "b", "15")],
+        [add(4, august.replace(day=20), "c", "500"), remove(5, august.replace(day=21), 1), add(6, september, "d", "5")],
+        [add(3, july.replace(day=9), "late", "7"), remove(7, september, 1), add(2, august, "b", "15")],
+    ]
+    for number, arrived in enumerate(arrivals):
+        merged = monthly.ledger_monthly_merge(spark, Tables(tmp_path / str(number)).add("ledger_events", *arrived), out)
+    expected = [(july.date(), 2, 0, 2, 17), (august.date(), 2, 1, 3, 522), (september.date(), 1, 0, 4, 527)]
+    assert_rows(merged.drop("ledger_id"), expected)
 
 
 def test_quantiles_hold_their_rank(spark, sample_data):

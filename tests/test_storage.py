@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlsplit
 from xml.etree import ElementTree
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clerkwork.sources import sinks, workspace
+from clerkwork.sources.journal import Journal
 from clerkwork.sources.store import KeyedTable, VersionedTable
 from clerkwork.sources.tables import SchemaMismatch, check_schema
 from tests.support import assert_rows, part_files, written_csv, written_text
@@ -97,6 +99,26 @@ def test_upserts_store_only_changes_and_are_compacted(spark, out):
     assert {Path(file).parent.name for file in table.current().inputFiles()} == {"version=3", "version=4"}
 
 
+def test_a_journal_merges_its_batches_and_reads_only_the_folders_it_needs(spark, out):
+    journal = Journal(spark, out, "key bigint, id bigint", ["key"], identity=["id"], folder_bytes=1_000)
+
+    def batch(first: int, end: int):
+        return spark.range(first, end, numPartitions=1).selectExpr("id div 2 as key", "id")
+
+    for number in range(8):
+        journal.append(number, batch(100 * number, 100 * number + 100))
+        runs = {file.partition("version=")[2].split("/")[0] for file in journal.rows(number + 1).inputFiles()}
+        assert len(runs) == (number + 1).bit_count()
+    assert_rows(journal.rows(8), batch(0, 800))
+
+    offered = spark.createDataFrame([(3, 6), (4, -1)], "key bigint, id bigint")
+    with patch.object(journal, "_with_keys_of", wraps=journal._with_keys_of) as lookups:
+        new, earlier = journal.compare(8, offered)
+    assert_rows(new.select("key", "id"), [(4, -1)])
+    assert_rows(earlier, [(4, 8), (4, 9)])
+    assert len(lookups.call_args_list[0].args[1].inputFiles()) <= 2 < 6 < len(journal.rows(8).inputFiles())
+
+
 def test_stages_go_to_the_shared_folder_and_short_lived_ones_are_freed(spark):
     lasting = Path(urlsplit(workspace.stage(spark.range(3)).inputFiles()[0]).path)
     with workspace.short_lived_stages(spark):

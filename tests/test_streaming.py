@@ -1,13 +1,18 @@
 """Streams give the batch result, whatever the arrival order, the batch boundaries and the stops."""
 
 import random
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from clerkwork.catalog import all_jobs
+from clerkwork.sources.journal import Journal
 from clerkwork.sources.store import KeyedTable, VersionedTable
 from clerkwork.streaming.crawl import stream_article_items, stream_request_dedupe
-from tests.support import assert_matches_sql, assert_rows, failing_after, fetch, stored_rows
+from clerkwork.streaming.ledger import stream_ledger_totals
+from clerkwork.streaming.tallies import stream_score_tally, stream_service_status
+from tests.support import NOON, assert_matches_sql, assert_rows, failing_after, fetch, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -28,7 +33,7 @@ def test_shuffled_arrivals_and_two_crashes_change_nothing(spark, odd_data, table
         tables.add(table, *rows[part::4])
     with failing_after(KeyedTable, "upsert"):
         job(spark, tables.path, out, files_per_batch=1)
-    with failing_after(VersionedTable, "write"):
+    with failing_after(*((Journal, "append") if table == "ledger_events" else (VersionedTable, "write"))):
         job(spark, tables.path, out, files_per_batch=1)
     assert_matches_sql(job(spark, tables.path, out, files_per_batch=1), name, tables.path)
 
@@ -39,12 +44,44 @@ def test_requests_are_remembered_across_a_crash_and_restarts(spark, tables, out)
     tables.add(
         "crawl_pages", fetch("u", None, fetch_id=1), fetch("U", None, fetch_id=2), fetch("u", None, "form", fetch_id=3)
     )
-    with failing_after(VersionedTable, "write"):
-        stream_request_dedupe(spark, tables.path, out)
+    for last_step in ((Journal, "append"), (VersionedTable, "write")):
+        with failing_after(*last_step):
+            stream_request_dedupe(spark, tables.path, out)
     tables.add("crawl_pages", fetch("U", None, fetch_id=0))
     expected = [("articles", "u", "", 5), ("articles", "U", "", 2), ("form", "u", "", 3)]
     for _ in range(2):
         assert_rows(stream_request_dedupe(spark, tables.path, out), expected)
+    assert not Path(out, "checkpoint/state").exists()
+
+
+def test_a_remove_that_arrives_first_deletes_only_earlier_adds(spark, tables):
+    def event(event_id: int, kind: str, txn_id: int, amount: str | None = None, ledger_id: int = 1) -> dict:
+        typed = {"txn_id": txn_id, "txn_text": "text", "amount_text": amount}
+        return {"event_id": event_id, "ledger_id": ledger_id, "event_time": NOON, "event_kind": kind, **typed}
+
+    tables.add("ledger_events", event(5, "remove", 1), event(1, "add", 2, " -2.5 "), event(9, "ADD", 1, "4", ledger_id=2))
+    tables.add("ledger_events", event(4, "add", 1, "100"), event(6, "add", 1, "+7"), event(1, "add", 2, " -2.5 "))
+    tables.add("ledger_events", event(7, "add", 3, "1e3"), event(8, "add", 3, "0"))
+    expected = [(1, 3, Decimal("4.5"), 7, Decimal("2.5")), (2, 0, 0, 0, 0)]
+    assert_rows(stream_ledger_totals(spark, tables.path, files_per_batch=1), expected)
+
+
+def test_a_late_poll_moves_only_the_first_sighting(spark, tables):
+    def poll(machine: str, name: str, day: int, status: str | None) -> dict:
+        return {"machinename": machine, "service_name": name, "polled_at": NOON.replace(day=day), "service_status": status}
+
+    tables.add("host_services", poll("PC", "Dns", 9, "Stopped"), poll("pc", "DNS", 9, None), poll("pc", "dns ", 9, None))
+    tables.add("host_services", poll("pc", "dns", 9, "Running"), poll("pc", "dns", 2, "Paused"), poll("pc", "gone", 2, "x"))
+    early, late = NOON.replace(day=2), NOON.replace(day=9)
+    expected = [("pc", "dns", "Running", early, late), ("pc", "dns ", None, late, late), ("pc", "gone", "x", early, early)]
+    assert_rows(stream_service_status(spark, tables.path, files_per_batch=1), expected)
+
+
+def test_tallies_count_a_colour_once_per_race(spark, tables):
+    tables.add_files({"g/1.race": "red 231\nred 231\nblue 231\nRed 5", "g/2.race": None, "g/3.RACE": "red 999"})
+    tables.add_files({"g/4.race": "red 230\nblue x", "h/1.race": "red\t300 more"})
+    expected = [("g", "red", 2, 1), ("g", "blue", 1, 1), ("g", "Red", 1, 0), ("h", "red", 1, 1)]
+    assert_rows(stream_score_tally(spark, tables.path, files_per_batch=1), expected)
 
 
 def test_article_feed_grows_by_the_new_items_only(spark, tables, out):
