@@ -1,7 +1,7 @@
 """The score files of games: adding wins to them, and starting them afresh.
 
-New scores are written as a new version beside the earlier ones, and always follow from the input
-alone. So the old scores stay readable while a run writes, and running it again adds no win twice.
+New scores always follow from a run's inputs alone, which it never changes. So the old scores stay
+readable while a run writes, and running it again adds no win twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +11,25 @@ from clerkwork.catalog import job
 from clerkwork.functions.paths import folder_of
 from clerkwork.plans.games.races import counting_lines, race_results
 from clerkwork.sources.share import files_named, read_share
-from clerkwork.sources.sinks import write_labelled_lines
-from clerkwork.sources.store import Versions
+from clerkwork.sources.sinks import read_texts, write_texts
 from clerkwork.sources.workspace import computed_once, output_folder
 
 _PLAYER = ["game", "colour"]
 
 
-def saved_scores(entries: DataFrame) -> DataFrame:
-    """The counting lines of each game's score file."""
-    score_files = files_named(entries, "scores.txt")
-    scores = score_files.select(folder_of("full_path").alias("game"), F.inline(counting_lines("body")))
+def saved_scores(entries: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The counting lines of each game's score file. ``carried`` files (``game``, ``body``) go before the share's."""
+    score_files = files_named(entries, "scores.txt").select(folder_of("full_path").alias("game"), "body")
+    if carried is not None:
+        score_files = score_files.join(carried, "game", "anti").unionByName(carried)
+    scores = score_files.select("game", F.inline(counting_lines("body")))
     return scores.selectExpr("game", "line_no", "colour", "bigint(number) as old_score")
 
 
-def updated_scores(entries: DataFrame) -> DataFrame:
+def updated_scores(entries: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Each saved score with its colour's wins added. Winners without a score line are ignored."""
     wins = race_results(entries).where("won").groupBy(*_PLAYER).agg(F.count("*").alias("wins"))
-    scores = saved_scores(entries).join(wins, _PLAYER, "left").fillna(0, ["wins"])
+    scores = saved_scores(entries, carried).join(wins, _PLAYER, "left").fillna(0, ["wins"])
     return scores.selectExpr("game", "line_no", "colour", "old_score", "wins", "old_score + wins as new_score")
 
 
@@ -38,41 +39,36 @@ def fresh_scores(entries: DataFrame) -> DataFrame:
     return colours.distinct().withColumn("score", F.lit(0).cast("bigint"))
 
 
-def write_score_files(scores: DataFrame, score: str, order: str, path: str, file_per_game: bool) -> None:
-    """Write 'colour score' lines as the next version under ``path``, each game's together and in order."""
-    versions = Versions(scores.sparkSession, path)
-    in_order = scores.orderBy("game", order).select("game", F.concat_ws(" ", "colour", score).alias("line"))
-    write_labelled_lines(in_order, versions.folder(versions.next_version()), labels_as_folders=file_per_game)
-
-
 @job
 def score_tally_update(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     folder: str | None = None,
-    file_per_game: bool = False,
+    last_run: str | None = None,
 ) -> DataFrame:
     """Add the race wins to each game's saved scores, and write the new 'colour score' lines in the old order.
 
-    Lines are labelled with their game and share large files, unless ``file_per_game`` is set.
+    Each game gets one file. To carry scores on, name an earlier run's ``out_dir`` as ``last_run``: its files
+    then take the place of ``scores.txt``, and the share should hold only the races run since.
     """
-    scores = computed_once(updated_scores(read_share(spark, data_dir, folder)))
-    out = output_folder(spark, out_dir, "score_tally_update")
-    write_score_files(scores, "new_score", "line_no", f"{out}/scores", file_per_game)
+    out = output_folder(spark, out_dir, "score_tally_update", last_run)
+    carried = read_texts(spark, "game", f"{last_run}/scores") if last_run else None
+    scores = computed_once(updated_scores(read_share(spark, data_dir, folder), carried))
+    write_texts(_with_line(scores, "new_score"), "game", ["line_no"], f"{out}/scores", keep_others=True)
     return scores
 
 
 @job
 def score_tally_reset(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    folder: str | None = None,
-    file_per_game: bool = False,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Write fresh scores, in which every colour of a game is at zero, as the newest version of the scores."""
+    """Replace all written scores by fresh ones, in which every colour of a game is at zero."""
     scores = computed_once(fresh_scores(read_share(spark, data_dir, folder)))
     out = output_folder(spark, out_dir, "score_tally_reset")
-    write_score_files(scores, "score", "colour", f"{out}/scores", file_per_game)
+    write_texts(_with_line(scores, "score"), "game", ["colour"], f"{out}/scores")
     return scores
+
+
+def _with_line(scores: DataFrame, score: str) -> DataFrame:
+    return scores.withColumn("line", F.concat_ws(" ", "colour", score))

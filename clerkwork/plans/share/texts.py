@@ -8,7 +8,7 @@ from clerkwork.functions.paths import folder_of
 from clerkwork.functions.text import alternates
 from clerkwork.operators.joins import flag_members
 from clerkwork.sources.share import file_lines, files_ending, read_share
-from clerkwork.sources.sinks import read_labelled_lines, write_labelled_lines
+from clerkwork.sources.sinks import read_labelled_lines, write_labelled_lines, write_texts
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import computed_once, output_folder
 
@@ -52,12 +52,19 @@ def text_file_lines(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 @job
 def text_write_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, plain: bool = False
 ) -> DataFrame:
-    """Write each folder's first text file, append the others, and read the result back as one text per folder."""
-    path = f"{output_folder(spark, out_dir, 'text_write_append')}/combined_text"
-    write_then_append(files_ending(read_share(spark, data_dir, folder), ".txt"), path)
-    return whole_texts(read_labelled_lines(spark, path, _LINE_LABELS))
+    """Write each folder's first text file, append the others, and read the result back as one text per folder.
+
+    The written lines carry their file and place. ``plain`` also writes each folder's text as a file of bare lines.
+    """
+    out = output_folder(spark, out_dir, "text_write_append")
+    write_then_append(files_ending(read_share(spark, data_dir, folder), ".txt"), f"{out}/combined_text")
+    lines = read_labelled_lines(spark, f"{out}/combined_text", _LINE_LABELS)
+    if plain:
+        by_folder = lines.withColumn("folder", folder_of("full_path"))
+        write_texts(by_folder, "folder", ["full_path", "line_no"], f"{out}/plain_text")
+    return whole_texts(lines)
 
 
 @job

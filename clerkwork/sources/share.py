@@ -1,6 +1,8 @@
 """A file share as a table of entries, from the ``share_entries`` table or from a real folder."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from operator import or_
 from os.path import abspath
 from pathlib import Path
@@ -20,6 +22,8 @@ from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import stage_measured
 
 _LISTING = "full_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRIES_PER_BATCH = 10_000
+_CONTENT_BYTES_PER_BATCH = 32 << 20
 
 
 def read_share(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -63,21 +67,31 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         file_system, _ = FileSystem.from_uri(folder)
         for batch in batches:
             for parent in batch.column("full_path").to_pylist():
-                found = file_system.get_file_info(FileSelector(parent))
-                found = [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]
-                yield pa.record_batch(
-                    {
-                        "full_path": pa.array([entry.path for entry in found], pa.string()),
-                        "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
-                        "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                        "modified_at": pa.array([(entry.mtime_ns or 0) // 1000 for entry in found], pa.timestamp("us")),
-                    }
-                )
-
-    @F.udf("binary", useArrow=True)
-    def content(path):
-        with FileSystem.from_uri(folder)[0].open_input_stream(path, compression=None) as stream:
-            return stream.read()
+                listed = file_system.get_file_info(FileSelector(parent))
+                children = (entry for entry in listed if entry.type in (FileType.File, FileType.Directory))
+                while found := list(islice(children, _ENTRIES_PER_BATCH)):
+                    times = [(entry.mtime_ns or 0) // 1000 for entry in found]
+                    yield pa.record_batch(
+                        {
+                            "full_path": pa.array([entry.path for entry in found], pa.string()),
+                            "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
+                            "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                            "modified_at": pa.array(times, pa.timestamp("us")),
+                        }
+                    )
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, _ = FileSystem.from_uri(folder)
+        for paths in batches:
+            contents, size = [], 0
+            for number, path in enumerate(paths.to_pylist(), 1):
+                with file_system.open_input_stream(path, compression=None) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= _CONTENT_BYTES_PER_BATCH or number == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
 
     _, root = FileSystem.from_uri(folder)
     parents, levels = spark.range(1).select(F.lit(root).alias("full_path")), []

@@ -4,7 +4,7 @@ Every writer takes the folder of one output. Mode ``overwrite`` has Spark replac
 ``append`` adds files to it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 
 from clerkwork.functions.text import replace_matches
 from clerkwork.functions.xml import protect_illegal_characters, restore_illegal_characters
+from clerkwork.operators.skew import task_count
 
 FEED_FORMATS = ("csv", "json", "xml")
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+# Spark may write a character of a folder name as three, and most file systems allow 255.
+_FOLDER_NAME_CHARS = 80
 _FEED_TIME = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -90,19 +93,14 @@ def write_lines(rows: DataFrame, line: Column, path: str, mode: str = "overwrite
     rows.select(line).write.mode(mode).text(path, lineSep="\n")
 
 
-def write_labelled_lines(rows: DataFrame, path: str, mode: str = "overwrite", labels_as_folders: bool = False) -> None:
+def write_labelled_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the column ``line`` as UTF-8 text. The other columns are labels that say where it belongs.
 
-    Labels precede the line, each followed by a tab, so that any number of small texts share a few
-    large files. With ``labels_as_folders`` they name folders instead, and the files hold bare lines.
+    Labels precede the line, each followed by a tab, so that any number of small texts share a few large files.
     """
     labels = rows.drop("line").columns
-    if labels_as_folders:
-        writer = rows.write.partitionBy(*labels)
-    else:
-        escaped = [replace_matches(F.col(name).cast("string"), r"[%+\t\n\ufeff]", F.url_encode) for name in labels]
-        writer = rows.select(F.concat_ws("\t", *escaped, "line")).write
-    writer.options(**MARK_COMPLETE).mode(mode).text(path, lineSep="\n")
+    escaped = [replace_matches(F.col(name).cast("string"), r"[%+\t\n\ufeff]", F.url_encode) for name in labels]
+    write_lines(rows, F.concat_ws("\t", *escaped, "line"), path, mode)
 
 
 def read_labelled_lines(spark: SparkSession, path: str, labels: str) -> DataFrame:
@@ -113,6 +111,29 @@ def read_labelled_lines(spark: SparkSession, path: str, labels: str) -> DataFram
     return cells.select(*restored, F.get("cells", len(fields)).alias("line"))
 
 
+def write_texts(rows: DataFrame, label: str, order: Sequence[str], path: str, keep_others: bool = False) -> None:
+    """Write one file of bare lines for each value of ``label``: its rows' ``line``, in ``order``.
+
+    The value names the file's folder, or several nested ones if it is too long for one name. With
+    ``keep_others`` only those folders are replaced, and only once all the new files are complete.
+    """
+    name = replace_matches(label, r"[%+]|[^ -~]", F.url_encode)
+    longest = rows.select(F.max(F.length(name))).first()[0] or 1
+    starts = enumerate(range(1, longest + 1, _FOLDER_NAME_CHARS))
+    folders = {f"{label}_{n}" if n else label: F.substring(name, start, _FOLDER_NAME_CHARS) for n, start in starts}
+    in_order = rows.withColumns(folders).repartition(task_count(rows.sparkSession), *folders)
+    writer = in_order.sortWithinPartitions(*folders, *order).select(*folders, "line").write.partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").mode("overwrite").text(path, lineSep="\n")
+
+
+def read_texts(spark: SparkSession, label: str, path: str) -> DataFrame:
+    """What ``write_texts`` wrote: each ``label`` with the whole ``body`` of its file."""
+    folders = spark.read.text(path).drop("value").columns
+    schema = ", ".join(f"{name} string" for name in ["value", *folders])
+    texts = spark.read.schema(schema).text(path, wholetext=True)
+    return texts.select(F.url_decode(F.concat_ws("", *folders)).alias(label), F.col("value").alias("body"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -33,9 +33,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job_name: str) -> str:
-    """``out_dir``, or else a new folder for this run on shared storage."""
+def output_folder(spark: SparkSession, out_dir: str | None, job_name: str, last_run: str | None = None) -> str:
+    """``out_dir``, or else a new folder for this run on shared storage. It is never that of the ``last_run``."""
     folder = out_dir.rstrip("/") if out_dir else _new_folder(spark, job_name)
+    if last_run and last_run.rstrip("/") == folder:
+        raise ValueError("A run must not replace the output that it starts from; give it an out_dir of its own.")
     _log.info("%s writes to %s", job_name, folder)
     return folder
 

@@ -5,10 +5,12 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from clerkwork.plans.games import races, scores
 from clerkwork.plans.inbox import contact, probes
 from clerkwork.plans.share import attachments, inventory, texts
-from tests.support import assert_rows, real_folder, written_text
+from tests.support import Tables, assert_rows, real_folder, written_text
 
 GAME = {
     "g/scores.txt": "teal 4\nnot a score\n\t amber\t-1 extra\r\nteal 0\nTeal 9",
@@ -60,6 +62,15 @@ def test_writing_and_appending_twice_gives_the_same_text(spark, tables, out):
         assert_rows(
             texts.text_write_append(spark, tables.path, out), [("/d", "1\n\n1\n\tlone\rCR\r\n", 4), ("", "t\n", 1)]
         )
+    texts.text_write_append(spark, tables.path, out, plain=True)
+    assert written_text(f"{out}/plain_text/folder=%2Fd") == "1\n\n1\n\tlone\rCR\r\n"
+
+
+def test_a_member_that_is_dropped_or_no_string_cannot_spoil_a_post(spark, tables):
+    odd = '{"a": 1, "a": 2}'
+    posts = [f'{{"contact": {{"{name}": {odd}, "message": "hi"}}, "more": {odd}}}' for name in ("x", "name")]
+    routed = contact.contact_form_routing(spark, tables.add_files({"contact.jsonl": "\n".join(posts)}))
+    assert_rows(routed.select("outcome", "name", "message"), [("success", None, "hi")] * 2)
 
 
 def test_only_permitted_fields_reach_the_outbox(spark, tables, out):
@@ -110,11 +121,33 @@ def test_tied_colours_each_win_once(spark, tables):
     assert_rows(races.race_winners(spark, tables.add_files(GAME)), expected)
 
 
-def test_score_files_keep_their_order_and_their_earlier_versions(spark, tables, out):
+def test_score_files_are_bare_lines_in_the_old_order_and_a_reset_replaces_them(spark, tables, tmp_path, out):
     tables.add_files(GAME)
-    scores.score_tally_update(spark, tables.path, out)
-    scores.score_tally_update(spark, tables.path, out, file_per_game=True)
-    scores.score_tally_reset(spark, tables.path, out, file_per_game=True)
-    assert written_text(f"{out}/scores/version=0") == "g\tteal 5\ng\tamber 0\ng\tteal 1\ng\tTeal 9\n"
-    assert written_text(f"{out}/scores/version=1/game=g") == "teal 5\namber 0\nteal 1\nTeal 9\n"
-    assert written_text(f"{out}/scores/version=2/game=g") == "Teal 0\namber 0\nmint 0\nplum 0\nteal 0\n"
+    scores.score_tally_update(spark, Tables(tmp_path / "other").add_files({"old/scores.txt": "red 1"}), out)
+    for _ in range(2):
+        scores.score_tally_update(spark, tables.path, out)
+        assert written_text(f"{out}/scores/game=g") == "teal 5\namber 0\nteal 1\nTeal 9\n"
+    assert written_text(f"{out}/scores/game=old") == "red 1\n"
+    scores.score_tally_reset(spark, tables.path, out)
+    assert written_text(f"{out}/scores/game=g") == "Teal 0\namber 0\nmint 0\nplum 0\nteal 0\n"
+    assert not Path(out, "scores/game=old").exists()
+
+
+def test_old_score_files_outlive_a_failed_update(spark, tables, out, monkeypatch):
+    scores.score_tally_update(spark, tables.add_files(GAME), out)
+    monkeypatch.setattr(scores, "_with_line", lambda rows, _: rows.selectExpr("*", "string(raise_error(colour)) as line"))
+    with pytest.raises(Exception, match="teal|Teal|amber"):
+        scores.score_tally_update(spark, tables.path, out)
+    assert written_text(f"{out}/scores/game=g") == "teal 5\namber 0\nteal 1\nTeal 9\n"
+
+
+def test_scores_carry_from_run_to_run_under_any_game_name(spark, tmp_path):
+    games = ["", "007", "/a b/é+%41=" + "x/" * 200]
+    first = {f"{game}/{name}": body for game in games for name, body in (("scores.txt", "b 1\na 2"), ("1.race", "a 240"))}
+    monday, tuesday = str(tmp_path / "monday"), str(tmp_path / "tuesday")
+    scores.score_tally_update(spark, Tables(tmp_path / "first").add_files(first), monday)
+    second = Tables(tmp_path / "second").add_files({f"{game}/2.race": "b 240" for game in games})
+    expected = [(game, *row) for game in games for row in [(1, "b", 1, 1, 2), (2, "a", 3, 0, 3)]]
+    assert_rows(scores.score_tally_update(spark, second, tuesday, last_run=monday), expected)
+    with pytest.raises(ValueError, match="out_dir"):
+        scores.score_tally_update(spark, second, monday, last_run=monday)
