@@ -1,7 +1,5 @@
 """Role assignments flattened to rows, with site groups resolved to their members."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ DIRECTLY = "Direct Permissions"
 
 GROUP = ["site_id", "group"]
 
-# Turns users into one row per key with the text ``users``.
-UsersCell = Callable[[DataFrame, list[str]], DataFrame]
-
 
 def real_levels(levels: Column | str) -> Column:
     """The permission levels that let someone do something."""
@@ -74,13 +69,10 @@ def real_grants(objects: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def with_members(
-    grants: DataFrame, users: DataFrame, cell: UsersCell = joined_titles, like: DataFrame | None = None
-) -> DataFrame:
-    """The grants with each site group's members as its ``users``. A group without members is dropped."""
-    members = cell(memberships(users), GROUP).withColumnRenamed("users", "members")
+def with_members(grants: DataFrame, members: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The grants with each group's text from ``members`` as their ``users``. A site group without one is dropped."""
     return (
-        lookup_join(grants, members, GROUP, like=like)
+        lookup_join(grants, members.withColumnRenamed("users", "members"), GROUP, like=like)
         .where(f"members is not null or principal_type is distinct from '{SITE_GROUP}'")
         .withColumn("users", F.coalesce("members", "users"))
         .drop(*GROUP, "members")
@@ -106,7 +98,7 @@ def level_combinations(objects: DataFrame) -> DataFrame:
 def site_grant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each object's role assignments to rows, without Limited Access and with groups expanded."""
     objects, users = read_tables(spark, data_dir, "site_objects", "site_users")
-    rows = with_members(real_grants(objects, "object_id"), users)
+    rows = with_members(real_grants(objects, "object_id"), joined_titles(memberships(users), GROUP))
     return rows.select("object_id", "entry_no", "users", "principal_type", "permissions", "granted_through")
 
 

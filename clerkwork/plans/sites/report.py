@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.functions.text import or_empty
-from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.functions.evaluation import before_filters
+from clerkwork.operators.joins import fanout_join
+from clerkwork.operators.skew import fits_broadcast
 from clerkwork.plans.hr.warehouse import listed_values
 from clerkwork.plans.sites.grants import (
     DIRECTLY,
-    UsersCell,
+    GROUP,
     headcount,
     joined_titles,
     memberships,
@@ -24,9 +25,9 @@ from clerkwork.plans.sites.objects import (
     stands_out,
     with_permission_source,
 )
-from clerkwork.sources.sinks import save_table, write_csv
+from clerkwork.sources.sinks import save_table, side_by_side, write_csv
 from clerkwork.sources.tables import read_tables
-from clerkwork.sources.workspace import computed_once, output_folder
+from clerkwork.sources.workspace import output_folder, stage
 
 # The headings of the written report, and the fixed cells of a collection's administrators row.
 HEADINGS = {
@@ -45,44 +46,49 @@ _ADMINISTRATORS = {
     "principal_type": "Site Collection Administrators",
     "permissions": "Site Owner",
     "granted_through": DIRECTLY,
+    "users": "",
+    # Real group names are lower-cased, so this one is free.
+    "group": "ADMINISTRATORS",
 }
+_REPORT_ORDER = ["root_id", "object_id", "entry_no"]
 
 
-def administrator_rows(objects: DataFrame, users: DataFrame, cell: UsersCell = joined_titles) -> DataFrame:
-    """One row per root web, naming the administrators of its collection."""
-    roots = objects.where(is_root()).selectExpr("site_id", "object_id as root_id", "title", "web_url as url")
-    return (
-        lookup_join(roots, cell(users.where("is_site_admin"), ["site_id"]), ["site_id"])
-        .withColumns({"users": or_empty("users")} | {name: F.lit(value) for name, value in _ADMINISTRATORS.items()})
-        .drop("site_id")
-    )
+def listed_users(users: DataFrame) -> DataFrame:
+    """The members of every site group, and each collection's administrators as one more group."""
+    administrators = users.where("is_site_admin").withColumn("group", F.lit(_ADMINISTRATORS["group"]))
+    return memberships(users).select(*GROUP, "title").unionByName(administrators.select(*GROUP, "title"))
 
 
-def permission_report(
+def report_grants(
     objects: DataFrame,
-    users: DataFrame,
     system_lists: DataFrame,
     recursive: bool = False,
     item_level: bool = False,
     include_inherited: bool = False,
-    cell: UsersCell = joined_titles,
 ) -> DataFrame:
-    """The report's rows. ``object_id`` and ``entry_no`` give their order and are null for administrators.
+    """The report's rows before ``with_members`` fills in the member lists, by far its widest cells.
 
-    ``system_lists`` is a one-column table of list titles to leave out. Groups are resolved last,
-    because their member lists are by far the widest cells.
+    ``system_lists`` is a one-column table of list titles to leave out. ``object_id`` and ``entry_no``
+    give the rows' order, and are null in the row that names a collection's administrators.
     """
     shown = ["root_id", "object_id", *description(), "has_unique"]
-    own_grants = real_grants(objects.where(has_own_grants()), F.col("object_id").alias("source_id"))
     if include_inherited:
+        own_grants = real_grants(objects.where(has_own_grants()), F.col("object_id").alias("source_id"))
         scanned = scanned_objects(objects.drop("assignments"), system_lists, recursive, item_level)
         heirs = with_permission_source(scanned.select(*shown, "parent_id"), objects).drop("parent_id", "distance")
-        in_force = fanout_join(heirs, own_grants, ["source_id"], "inner").drop("source_id")
-        rows = with_members(computed_once(in_force), users, cell)
+        grants = fanout_join(heirs, own_grants, ["source_id"], "inner").drop("source_id")
     else:
-        scanned = scanned_objects(objects, system_lists, recursive, item_level)
-        rows = with_members(real_grants(scanned.where(stands_out()), *shown), users, cell, like=own_grants)
-    return rows.unionByName(administrator_rows(objects, users, cell), allowMissingColumns=True)
+        grants = real_grants(scanned_objects(objects, system_lists, recursive, item_level).where(stands_out()), *shown)
+    roots = objects.where(is_root()).selectExpr("site_id", "object_id as root_id", "title", "web_url as url")
+    administrators = roots.withColumns({name: F.lit(value) for name, value in _ADMINISTRATORS.items()})
+    return grants.unionByName(administrators, allowMissingColumns=True)
+
+
+def sorted_with_members(grants: DataFrame, members: DataFrame) -> DataFrame:
+    """The report in order, for ``members`` that fit a broadcast: their text joins the rows after the sort."""
+    # Spark would drop a sort directly beneath a join, but cannot see past a generated column.
+    in_order = grants.orderBy(*_REPORT_ORDER).withColumn("group", before_filters(F.col("group")))
+    return with_members(in_order, F.broadcast(members))
 
 
 @job
@@ -111,20 +117,36 @@ def site_permission_report(
         save_table(users.where("is_site_admin").select("site_id", "login_name", "title"), f"{out}/administrators")
     cell = headcount if members_apart else joined_titles
     system_lists = listed_values(codes, "XLIST")
-    rows = permission_report(objects, users, system_lists, recursive, item_level, include_inherited, cell)
-    report = save_table(rows, f"{out}/permissions")
-    in_order = report.orderBy("root_id", F.asc_nulls_first("object_id"), "entry_no")
-    write_csv(in_order, f"{out}/permissions_csv", HEADINGS)
+    grants, members = side_by_side(
+        spark,
+        lambda: stage(report_grants(objects, system_lists, recursive, item_level, include_inherited)),
+        lambda: stage(cell(listed_users(users), GROUP)),
+    )
+    if fits_broadcast(members):
+        report, _ = side_by_side(
+            spark,
+            lambda: save_table(with_members(grants, members), f"{out}/permissions"),
+            lambda: write_csv(sorted_with_members(grants, members), f"{out}/permissions_csv", HEADINGS),
+        )
+    else:
+        report = save_table(with_members(grants, members), f"{out}/permissions")
+        write_csv(report.orderBy(*_REPORT_ORDER), f"{out}/permissions_csv", HEADINGS)
     return report.select("root_id", *HEADINGS)
 
 
 @job
-def site_permission_report_recursive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def site_permission_report_recursive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_apart: bool = False
+) -> DataFrame:
     """Write the permission report down through sub-sites and items, for objects with their own grants."""
-    return site_permission_report(spark, data_dir, out_dir, recursive=True, item_level=True)
+    return site_permission_report(spark, data_dir, out_dir, recursive=True, item_level=True, members_apart=members_apart)
 
 
 @job
-def site_permission_report_inherited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def site_permission_report_inherited(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, members_apart: bool = False
+) -> DataFrame:
     """Write the full permission report: every site, visible list and item with the grants in force on it."""
-    return site_permission_report(spark, data_dir, out_dir, recursive=True, item_level=True, include_inherited=True)
+    return site_permission_report(
+        spark, data_dir, out_dir, recursive=True, item_level=True, include_inherited=True, members_apart=members_apart
+    )

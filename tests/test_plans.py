@@ -13,6 +13,7 @@ from clerkwork.plans.games.races import race_winners
 from clerkwork.plans.inbox.probes import membership_probe
 from clerkwork.plans.ledger.balances import totals
 from clerkwork.plans.share.inventory import file_inventory
+from clerkwork.plans.sites.report import sorted_with_members
 from clerkwork.sources.tables import read_table
 from tests.support import real_folder, session_settings
 
@@ -90,3 +91,12 @@ def test_copies_of_one_event_are_split_among_tasks(spark, plan_of, as_if_large):
         result = totals(events)
         assert {row.ledger_id: row.entries for row in result.collect()}[0] == 1
     assert "skew=true" in plan_of(result)
+
+
+def test_member_lists_stay_out_of_the_report_sort(spark, plan_of):
+    shared = ["id as site_id", "string(id) as group", "string(id) as users"]
+    order = ["-id as root_id", "id as object_id", "id as entry_no"]
+    grants = spark.range(9).selectExpr(*shared, *order, "string(id) as principal_type")
+    plan = plan_of(sorted_with_members(grants, spark.range(9).selectExpr(*shared)))
+    [sort], [shuffle] = steps(plan, "Sort"), steps(plan, "Exchange")
+    assert "members#" in plan and "members#" not in sort + shuffle

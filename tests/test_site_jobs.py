@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from clerkwork.plans.sites import lists, reach, report
+from clerkwork.plans.sites import grants, lists, objects, reach, report
 from clerkwork.plans.sites.grants import SITE_GROUP, USER
 from clerkwork.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, written_csv
@@ -67,13 +67,16 @@ def test_report_switches(spark, tables, out, switches, shown):
     ]
 
 
-def test_members_can_be_written_apart_from_the_report(spark, tables, out):
-    grants = [{"principal_type": SITE_GROUP, "login_name": name, "levels": ["Read"]} for name in ("All", "Nobody")]
-    tables.add("site_objects", site_object(1, "Web", None, True, assignments=grants))
+@pytest.mark.parametrize(
+    "job", [report.site_permission_report, report.site_permission_report_recursive, report.site_permission_report_inherited]
+)
+def test_members_can_be_written_apart_from_the_report(spark, tables, out, job):
+    granted = [{"principal_type": SITE_GROUP, "login_name": name, "levels": ["Read"]} for name in ("All", "Nobody")]
+    tables.add("site_objects", site_object(1, "Web", None, True, assignments=granted))
     tables.add("site_users", *[{"site_id": 1, "login_name": name, "group_names": ["all", "ALL"]} for name in "abc"])
     tables.add("site_users", {"site_id": 1, "login_name": "d", "title": "Dee", "is_site_admin": True})
     tables.add("hr_codes")
-    rows = report.site_permission_report(spark, tables.path, out, members_apart=True)
+    rows = job(spark, tables.path, out, members_apart=True)
     assert_rows(rows.select("object_type", "users"), [("Site Collection", "1 user(s)"), ("Site", "3 user(s)")])
     assert_rows(spark.read.parquet(f"{out}/group_members"), [(1, "all", name, None) for name in "abc"])
     assert_rows(spark.read.parquet(f"{out}/administrators"), [(1, "d", "Dee")])
@@ -118,3 +121,91 @@ def test_resuming_page_by_page_gives_the_planned_pages(spark, tables):
         assert page[2:6] == (items[0].item_no, items[-1].item_no, len(items), sum(item.has_unique for item in items))
         after = (items[-1].item_no, items[-1].object_id)
     assert lists.page_after(objects, 1, after).isEmpty()
+
+
+@pytest.fixture
+def granted(tables) -> str:
+    assignments = [
+        (SITE_GROUP, "OWNERS", "ignored", ["Edit", None, "limited ACCESS", "Edit"]),
+        (USER, "u", "Una", ["Limited Access"]),
+        (SITE_GROUP, "Empty", None, ["Read"]),
+        (None, "x", None, ["Read"]),
+        (SITE_GROUP, "Nameless", None, ["Read"]),
+        (SITE_GROUP, "empty", None, ["Edit"]),
+        (SITE_GROUP, "Idle", None, None),
+    ]
+    own = [dict(zip(["principal_type", "login_name", "title", "levels"], values)) for values in assignments]
+    tables.add("site_objects", site_object(1, "Web", None, True, assignments=[*own, None]), site_object(2, "List", 1, False))
+    users = [(1, "b", ["owners", "Owners"]), (1, "b", ["owners"]), (1, "Z", ["owners"]), (1, None, ["nameless"]), (2, "x", ["empty"])]
+    rows = [{"site_id": site, "login_name": str(n), "title": t, "group_names": g} for n, (site, t, g) in enumerate(users)]
+    return tables.add("site_users", *rows)
+
+
+def test_grant_rows_by_hand(spark, granted):
+    expected = [
+        (1, 1, "Z,b,b", SITE_GROUP, "Edit,Edit", "SharePoint Group: OWNERS"),
+        (1, 4, None, None, "Read", "Direct Permissions"),
+        (1, 5, "", SITE_GROUP, "Read", "SharePoint Group: Nameless"),
+    ]
+    assert_rows(grants.site_grant_rows(spark, granted), expected)
+
+
+def test_only_real_grants_to_groups_without_members_are_listed(spark, granted):
+    assert_rows(grants.site_empty_group_grants(spark, granted), [(1, "empty", 1)])
+
+
+def test_each_kind_of_object_and_its_address(spark, tables):
+    tables.add(
+        "site_objects",
+        site_object(1, "Web", None, True, title=None),
+        site_object(2, "List", 1, False, object_path="/s/docs", form_path="/s/form"),
+        site_object(3, "ListItem", 2, False, fs_type="Folder", object_path="/s/docs/f"),
+        site_object(4, "ListItem", 3, False, fs_type="folder", file_name="a.txt"),
+        site_object(5, "ListItem", 2, False, list_id=2, item_no=7),
+        site_object(6, "ListItem", 2, False, list_id=99),
+        site_object(7, "web", 1, False, web_url="https://s.example/s"),
+    )
+    expected = [
+        (1, "Site", None, "https://t.example/s"),
+        (2, "List or Library", "2", "https://t.example/s/docs"),
+        (3, "Folder", None, "https://t.example/s/docs/f"),
+        (4, "File", "a.txt", "https://t.example"),
+        (5, "List Item", "5", "https://t.example/s/form?ID=7"),
+        (6, "List Item", "6", "https://t.example?ID="),
+        (7, "List or Library", "7", "https:/.example"),
+    ]
+    assert_rows(objects.site_object_catalog(spark, tables.path), expected)
+
+
+@pytest.fixture
+def site_tree(tables) -> str:
+    tables.add("hr_codes", {"cdtype": "XLIST", "cdfive": "style library "})
+    return tables.add(
+        "site_objects",
+        site_object(1, "Web", None, False),
+        site_object(2, "List", 1, True, title=None, assignments=None),
+        site_object(3, "ListItem", 2, None, list_id=2),
+        site_object(4, "ListItem", 3, False, list_id=2),
+        site_object(5, "Web", 1, None),
+        site_object(6, "List", 5, True),
+        site_object(7, "Web", 1, True),
+        site_object(8, "List", 7, False),
+        site_object(9, "ListItem", 99, True, list_id=8),
+        site_object(10, "List", 1, True, title="Style Library"),
+        site_object(11, "List", 7, False, is_hidden=None),
+        site_object(12, "Web", 13, False),
+        site_object(13, "Web", 12, False),
+        site_object(14, "List", 99, False),
+    )
+
+
+def test_sources_end_at_own_grants_or_nowhere(spark, site_tree):
+    own = {n: (n, 0) for n in (2, 6, 7, 9, 10)}
+    sources = own | {3: (2, 1), 4: (2, 2), 8: (7, 1), 11: (7, 1)} | dict.fromkeys([1, 5, 12, 13, 14], (None, None))
+    assert_rows(objects.site_permission_source(spark, site_tree), [(n, *source) for n, source in sources.items()])
+
+
+def test_scope_by_hand(spark, site_tree):
+    depths = {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 6: 1, 7: 1, 8: 1, 9: 1}
+    expected = [(n, 1, depth, n in (1, 2), n in (1, 2, 7, 9)) for n, depth in depths.items()]
+    assert_rows(objects.site_scan_scope(spark, site_tree), expected)
