@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.operators.joins import fanout_join, lookup_join
-from clerkwork.operators.ordering import numbered
+from clerkwork.operators.ordering import running_sums
 from clerkwork.plans.audit.sheets import SHEETS, column_name, sheet_rows
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table, write_csv
@@ -14,26 +14,42 @@ from clerkwork.sources.workspace import output_folder, stage
 
 _USER = ["audit", "user_id"]
 _POSITION = ["audit", "position_number"]
+_LINE = ["full_path", "row_no"]
 
 
 def merge_sheets(entries: DataFrame) -> DataFrame:
     """Each report line with each matching users line, and each of those with each expected permission.
 
     As in a spreadsheet merge, an empty key matches an empty key. ``row_index`` counts an audit's
-    rows from 0 in the order of the lines that they come from.
+    rows from 0 in the order of the lines that they come from. It follows from how many rows each
+    earlier line gives, which is known before the lines multiply.
     """
     # No cell reads as '', so it can stand for null and make the keys match by plain equality.
     rows = stage(sheet_rows(entries, *SHEETS).fillna("", ["user_id", "position_number"]))
-
-    def lines_of(kind: str) -> DataFrame:
-        place = f"struct(full_path, row_no) as {kind}"
-        return rows.where(f"sheet = '{kind}'").selectExpr("audit", place, *map(column_name, SHEETS[kind]))
-
-    with_users = fanout_join(lines_of("report"), lines_of("users"), _USER).fillna("", ["position_number"])
-    merged = stage(fanout_join(with_users, lines_of("estimated"), _POSITION))
-    return numbered(merged, ["audit"], list(SHEETS), "place").selectExpr(
+    report, users, estimated = (
+        rows.where(f"sheet = '{kind}'").select("audit", *_LINE, *map(column_name, headings))
+        for kind, headings in SHEETS.items()
+    )
+    # A user without a line matches what a line of empty cells would.
+    strangers = report.select(*_USER).distinct().join(users.select(*_USER).distinct(), _USER, "anti")
+    everyone = users.unionByName(strangers, allowMissingColumns=True).fillna("", ["position_number"])
+    per_position = estimated.groupBy(*_POSITION).agg(F.count("*").alias("width"))
+    users = stage(lookup_join(everyone, per_position, _POSITION, like=users).fillna(1, ["width"]))
+    per_user = users.groupBy(*_USER).agg(F.sum("width").alias("width"))
+    widened = lookup_join(report, per_user, _USER, "inner")
+
+    with_users = fanout_join(
+        _with_rows_before(widened, ["audit"], "in_audit", report),
+        _with_rows_before(users, _USER, "in_user", users),
+        _USER,
+        "inner",
+        like=report,
+        right_like=users,
+    )
+    permissions = _with_rows_before(estimated.withColumn("width", F.lit(1)), _POSITION, "in_position", estimated)
+    return fanout_join(with_users, permissions, _POSITION, right_like=estimated).selectExpr(
         "audit",
-        "place - 1 as row_index",
+        "in_audit + in_user + coalesce(in_position, 0) as row_index",
         "nullif(user_id, '') as user_id",
         "user_name",
         "report_title",
@@ -112,3 +128,9 @@ def leavers_with_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people who have left but still hold access to team sites or audited systems."""
     employees, site_users, entries = read_tables(spark, data_dir, "hr_employees", "site_users", "share_entries")
     return remaining_access(leavers(employees), site_users, entries)
+
+
+def _with_rows_before(lines: DataFrame, group: list[str], name: str, like: DataFrame) -> DataFrame:
+    """Replace each line's place and ``width`` by ``name``, the summed width of its group's earlier lines."""
+    summed = running_sums(lines, group, _LINE, {name: F.col("width")}, like)
+    return summed.withColumn(name, F.col(name) - F.col("width")).drop(*_LINE, "width")

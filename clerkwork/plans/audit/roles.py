@@ -7,6 +7,7 @@ Comparing all users of an audit with one another would be quadratic. Instead:
 3. A profile is compared, exactly, with the most common profile of each of its buckets.
 4. A profile that resembles none of those founds a *role*. The others join the founder they
    resemble most, so that no member is further from its role's pattern than the threshold.
+5. A role's permissions are those that most of its members hold, so personal extras drop out.
 
 Permissions stay one to a row throughout, so neither a user nor a bucket has to fit in memory.
 """
@@ -16,12 +17,18 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.plans.audit.gaps import title_permissions
 from clerkwork.plans.audit.sheets import sheet_rows
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table
+from clerkwork.sources.tables import read_tables
 from clerkwork.sources.workspace import output_folder, stage
 
+# What only one user holds is no evidence of a role.
+MIN_HOLDERS = 2
+
 _BUCKETS = 6
+_ROLE = ["audit", "role"]
 _USER = ["audit", "user_id"]
 _POSITION = ["audit", "position_number"]
 
@@ -54,11 +61,22 @@ def assign_roles(grants: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     return lookup_join(users, roles, profile, "inner").select(*_USER, "role", "similarity")
 
 
-def propose_permissions(members: DataFrame, grants: DataFrame, positions: DataFrame) -> DataFrame:
-    """For each position, the permissions of the role that most of its holders have.
+def role_permissions(members: DataFrame, grants: DataFrame, min_holders: int = MIN_HOLDERS) -> DataFrame:
+    """The permissions that over half of a role's members hold, and at least ``min_holders``, with that ``support``."""
+    sizes = members.groupBy(*_ROLE).agg(F.count("*").alias("role_size"))
+    held = lookup_join(grants, members.select(*_USER, "role"), _USER, "inner")
+    holders = held.groupBy(*_ROLE, "permission").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
+    shared = lookup_join(holders, sizes, _ROLE, "inner").where("2 * holders > role_size")
+    return shared.selectExpr(*_ROLE, "permission", "role_size", "holders / role_size as support")
+
 
-    ``positions`` holds distinct rows of ``audit``, ``user_id`` and ``position_number``. ``support``
-    is the share of the position's audited users who are in that role.
+def propose_permissions(
+    members: DataFrame, grants: DataFrame, positions: DataFrame, min_holders: int = MIN_HOLDERS
+) -> DataFrame:
+    """For each position, the ``role_permissions`` of the role that most of its holders have.
+
+    ``positions`` holds distinct rows of ``audit``, ``user_id`` and ``position_number``. Of the position's
+    audited ``position_users``, ``users_in_role`` are in that role.
     """
     leading = (
         lookup_join(positions, members, _USER, "inner")
@@ -71,26 +89,50 @@ def propose_permissions(members: DataFrame, grants: DataFrame, positions: DataFr
             F.max("count").alias("users_in_role"),
         )
     )
-    patterns = grants.withColumnRenamed("user_id", "role")
-    return fanout_join(leading, patterns, ["audit", "role"], "inner").selectExpr(
-        *_POSITION, "permission", "role", "position_users", "users_in_role", "users_in_role / position_users as support"
+    return fanout_join(leading, role_permissions(members, grants, min_holders), _ROLE, "inner").select(
+        *_POSITION, "permission", "support", "role", "role_size", "position_users", "users_in_role"
     )
 
 
 @job
 def access_role_mining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_similarity: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_similarity: float = 0.5,
+    min_holders: int = MIN_HOLDERS,
 ) -> DataFrame:
-    """Group audited users into candidate roles, and propose the expected permissions of each position.
+    """Group audited users into candidate roles, and propose the permissions that each position's role shares.
 
     The proposals are returned; each user's role is saved as ``role_members``.
     """
     entries = read_share(spark, data_dir)
-    grants = stage(sheet_rows(entries, "report").selectExpr(*_USER, "report_title as permission").dropna().distinct())
-    positions = sheet_rows(entries, "users").select(*_USER, "position_number").dropna().distinct()
+    grants = sheet_rows(entries, "report").selectExpr(*_USER, "report_title as permission")
     out = output_folder(spark, out_dir, "access_role_mining")
+    return _mine(grants, sheet_rows(entries, "users"), out, min_similarity, min_holders)
+
+
+@job
+def position_permission_bundles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_similarity: float = 0.5,
+    min_holders: int = MIN_HOLDERS,
+) -> DataFrame:
+    """Mine roles from the access table, with titles mapped to permissions, and propose a bundle for each position."""
+    access, titles = read_tables(spark, data_dir, "audit_access", "audit_titles")
+    access = access.withColumnRenamed("audit_id", "audit")
+    mapped = lookup_join(access.drop("position_number"), title_permissions(titles), ["report_title"], "inner")
+    grants = mapped.selectExpr(*_USER, "permission_name as permission")
+    out = output_folder(spark, out_dir, "position_permission_bundles")
+    return _mine(grants, access, out, min_similarity, min_holders)
+
+
+def _mine(grants: DataFrame, positions: DataFrame, out: str, min_similarity: float, min_holders: int) -> DataFrame:
+    grants = stage(grants.dropna().distinct())
     members = save_table(assign_roles(grants, min_similarity), f"{out}/role_members")
-    return propose_permissions(members, grants, positions)
+    return propose_permissions(members, grants, positions.select(*_USER, "position_number").dropna().distinct(), min_holders)
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:

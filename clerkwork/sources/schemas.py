@@ -50,5 +50,8 @@ TABLES = {
     "host_services": """
         machinename string, polled_at timestamp_ntz, service_name string, displayname string,
         service_status string, requiredservices array<string>""",
+    # Security-report lines with the user's position, and the permissions that each report title gives.
+    "audit_access": "audit_id bigint, user_id bigint, position_number string, report_title string",
+    "audit_titles": "report_title string, permission_name string",
     "documents": "doc_id bigint, text string",
 }

@@ -22,11 +22,13 @@ NEVER_NULL = {
     "ledger_events": {"event_id", "event_kind", "event_time", "ledger_id", "txn_id"},
     "patch_updates": {"local_update_id"},
     "host_services": {"machinename", "polled_at", "service_name"},
+    "audit_access": {"audit_id"},
+    "audit_titles": {"report_title"},
     "documents": {"doc_id"},
 }
 # Rows that agree in these columns must be copies of one another.
 IDENTITY = {"ledger_events": ("event_id",), "host_services": ("machinename", "polled_at", "service_name")}
-MAY_REPEAT = {"hr_employees", "hr_supervisors", "pay_employees", "hr_locations", "hr_codes", *IDENTITY}
+MAY_REPEAT = {"hr_employees", "hr_supervisors", "pay_employees", "hr_locations", "hr_codes", "audit_titles", *IDENTITY}
 HOT_KEYS = {
     "hr_employees": [("prer", "prpos"), ("preml1",)],
     "hr_supervisors": [("spsper", "spspen")],

@@ -1,10 +1,12 @@
 """Access audits, role mining and folder reports, on made-up users."""
 
 import random
+from datetime import date
 
 import pandas as pd
+import pytest
 
-from clerkwork.plans.audit import access, folders, roles, sheets
+from clerkwork.plans.audit import access, folders, gaps, roles, sheets
 from tests.support import assert_matches_sql, assert_rows, entry, written_csv
 
 
@@ -52,14 +54,15 @@ def test_sheets_without_a_header_or_a_key(spark, tables):
     assert_matches_sql(access.access_audit_merge(spark, tables.path), "access_audit_merge", tables.path)
 
 
-def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out):
+@pytest.mark.parametrize("share_with_extras", [0.2, 1])
+def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out, share_with_extras):
     chance = random.Random(2)
     planted = {f"P{role}": {"login", *[f"perm {role}.{n}" for n in range(7)]} for role in range(4)}
     report, users, positions = ["User ID\tReport Title", "\torphan", "silent\t"], ["User ID\tPosition Number"], {}
     for number in range(240):
         position = positions[f"u{number}"] = chance.choice(list(planted))
         held = {name for name in sorted(planted[position]) if chance.random() > 0.04}
-        held |= {f"extra {number}"} if chance.random() < 0.2 else set()
+        held |= {f"extra {number}"} if chance.random() < share_with_extras else set()
         report += [f"u{number}\t{name}" for name in held] * 2
         users.append(f"u{number}\t{position}")
     tables.add_files({"/a/1.report.tsv": "\n".join([*report, "loner\tunique"]), "/a/1.users.tsv": "\n".join(users)})
@@ -69,7 +72,8 @@ def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out):
         [(row.position_number, row.permission) for row in proposals],
         [(p, name) for p in planted for name in planted[p]],
     )
-    assert min(row.support for row in proposals) > 0.9
+    assert min(row.users_in_role / row.position_users for row in proposals) > 0.9
+    assert 0.85 < min(row.support for row in proposals) < 1
     members = {row.user_id: row for row in spark.read.parquet(f"{out}/role_members").collect()}
     assert members.pop("loner").role == "loner" and set(members) == set(positions)
     assert all(positions[row.role] == positions[user] and row.similarity >= 0.5 for user, row in members.items())
@@ -90,3 +94,73 @@ def test_acl_report_keeps_to_its_root_and_quotes_its_cells(spark, tables, out):
         [row.values() for row in written],
         [(path, 'CORP\\"é"', "Deny", "true", "A, B", "") for path in ("/r", "/r/a, b")],
     )
+
+
+def sheet(*lines: str) -> str:
+    return "\n".join(lines).replace(",", "\t")
+
+
+AUDIT = {
+    "/a/1.report.tsv": sheet("User ID,Report Title", *["ann,Pay"] * 2, "ann,Hire", "Ann,pay", "bo,", "cy,Void", ",Pay"),
+    "/a/1.users.tsv": sheet("User ID,Position Number", "ann,", "ann,1", "ann,2", "bo,", "cy,3", "idle,1", ",1"),
+    "/a/1.estimated.tsv": sheet("Position Number,Permission Name", "1,pay", "2,pay", "2,sign", "3,", ",all"),
+    "/b/1.report.tsv": sheet("Report Title,User ID", "Pay,ann"),
+    "/b/1.users.tsv": None,
+}
+TITLES = [("Pay", "pay"), ("Pay", "pay"), ("Hire", "hire"), ("Hire", "view"), ("Void", None)]
+
+
+def test_each_verdict(spark, tables):
+    in_a = [("ann", 3, "authorized"), ("Ann", 1, "unknown_user"), ("bo", 1, "no_position"), ("cy", 1, "not_expected")]
+    expected = [*[("/a", *row) for row in in_a], ("/b", "ann", 1, "unknown_user")]
+    assert_rows(access.audit_user_verdicts(spark, tables.add_files(AUDIT)), expected)
+
+
+def test_permission_gaps_their_review_list_and_unmapped_lines(spark, tables, out):
+    titles = spark.createDataFrame(TITLES, "report_title string, permission_name string")
+    tables.add_files(AUDIT)
+    in_a = [("/a", "ann", name, finding) for name, finding in (("hire", "excess"), ("sign", "missing"), ("view", "excess"))]
+    to_review = [*in_a, ("/b", "ann", "pay", "excess")]
+    for _ in range(2):
+        found = gaps.audit_permission_gaps(spark, tables.path, out, titles=titles)
+    assert_rows(found, [*to_review, ("/a", "ann", "pay", "authorized")])
+    assert [tuple(row.values()) for row in written_csv(f"{out}/review_csv")] == to_review
+    unmapped = spark.read.parquet(f"{out}/quarantine").select("user_id", "report_title")
+    assert_rows(unmapped, [("Ann", "pay"), ("bo", None), ("cy", "Void")])
+
+
+def test_bundles_hold_what_most_of_a_role_shares(spark, tables):
+    tables.add("audit_titles", *[{"report_title": title, "permission_name": name} for title, name in [*TITLES, ("Own", "own")]])
+    held = {1: "Pay Hire Own", 2: "Pay Hire Hire", 3: "Hire Void unknown", None: "Own"}
+    lines = [(user, title) for user, titles in held.items() for title in titles.split()]
+    tables.add("audit_access", *[{"audit_id": 1, "user_id": u, "position_number": "P", "report_title": t} for u, t in lines])
+    bundles = roles.position_permission_bundles(spark, tables.path).select("permission", "support", "users_in_role")
+    assert_rows(bundles, [("hire", 1, 3), ("view", 1, 3), ("pay", 2 / 3, 3)])
+
+
+def test_leavers_are_those_gone_in_every_record(spark, tables):
+    early, late = date(2020, 1, 1), date(2020, 6, 1)
+    records = [(" Ann@x.example ", 5, early), ("ann@x.example", 6, late), ("bo@x.example", 5, None), ("ann", 5, late)]
+    records += [("cy@x.example", 5, late), ("cy@x.example", None, None), ("di@x.example", 0, late), ("ed@x.example", 5, late)]
+    tables.add("hr_employees", *[{"preml1": mail, "prtedh": day, "prtede": left} for mail, day, left in records])
+    logins = [(1, "ANN@x.example"), (1, "ann@x.example"), (2, "ann@x.example"), (1, "di@x.example"), (1, " bo@x.example")]
+    tables.add("site_users", *[{"site_id": site, "login_name": name} for site, name in logins])
+    expected = [("ann@x.example", late, 2, 2), ("bo@x.example", None, 0, 1)]
+    assert_rows(access.leavers_with_access(spark, tables.add_files(AUDIT)), expected)
+
+
+def test_drift_is_judged_only_between_folders_that_both_have_entries(spark, tables):
+    def grant(who: str | None, kind: str = "Allow", inherited: bool | None = True, flags: str | None = None) -> dict:
+        return {"identity_ref": who, "access_type": kind, "is_inherited": inherited, "inheritance_flags": flags}
+
+    passed_down = [grant(who, flags="ContainerInherit, ObjectInherit") for who in ("Same", "Cut", "cut", "Flip", None)]
+    acls = {
+        "/p": [*passed_down, grant("files", flags="ObjectInherit"), None],
+        "/p/child": [grant("SAME"), grant("cut", inherited=None), grant("flip", "Deny"), grant("files"), grant(None)],
+        "/p/unknown": None,
+        "/p/unknown/below": [grant("x")],
+        "/P/orphan": [grant("x")],
+    }
+    tables.add("share_entries", entry("/p/file", acl=[]), *[entry(p, is_folder=True, acl=acl) for p, acl in acls.items()])
+    findings = [("cut", "Allow", "missing"), ("flip", "Allow", "missing"), ("flip", "Deny", "stale"), ("files", "Allow", "stale")]
+    assert_rows(folders.folder_acl_drift(spark, tables.path), [("/p/child", *finding) for finding in findings])
