@@ -22,6 +22,8 @@ from clerkwork.sources.workspace import output_folder, stage_measured
 
 STEPS = ("decline_expired", "decline_superseded", "delete_obsolete", "remove_hosts", "delete_content")
 
+# All that the declining steps need of an update. Only these columns are staged between them.
+_DECIDING_COLUMNS = ("local_update_id", "approval", "released_at", "expires_at", "superseded_by")
 _SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
@@ -30,12 +32,14 @@ class CleanupStopped(RuntimeError):
 
 
 class CleanupRun:
-    """One run, with the catalogue as it stands between steps and the counts of those that finished."""
+    """One run, with its decisions about updates so far and the counts of the steps that finished."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str, policy: RetentionPolicy):
         self.spark, self.data_dir, self.out, self.policy = spark, data_dir, out, policy
         self.log = RunLog()
-        self._catalogue: DataFrame | None = None
+        self._decisions: DataFrame | None = None
+        self._obsolete_counts: dict | None = None
+        self._cleaned: DataFrame | None = None
         self._counts: dict[str, dict] = {}
 
     def run(self, skip_files: bool) -> DataFrame:
@@ -62,27 +66,33 @@ class CleanupRun:
             self.log.note(f"{step} affected {counts['affected']} of {counts['examined']}")
 
     def _decline_expired(self) -> dict:
-        declined = retention.decline_expired(self._updates(), self.policy)
-        self._catalogue, counts = _examine(declined, F.col("declined_as") == "expired")
-        return counts
+        return self._record(retention.decline_expired(self._decided(), self.policy), "expired")
 
     def _decline_superseded(self) -> dict:
-        declined = retention.decline_superseded(self._updates())
-        self._catalogue, counts = _examine(declined, F.col("declined_as") == "superseded")
+        return self._record(retention.decline_superseded(self._decided()), "superseded")
+
+    def _record(self, decisions: DataFrame, reason: str) -> dict:
+        obsolete = F.count_if(retention.is_obsolete(self.policy))
+        self._decisions, counts = stage_measured(decisions, obsolete=obsolete, **_tally(F.col("declined_as") == reason))
+        self._obsolete_counts = {"examined": counts["examined"], "affected": counts["obsolete"]}
         return counts
 
     def _list_obsolete(self) -> dict:
+        tally = _tally(retention.is_obsolete(self.policy))
         try:
-            return self._updates().agg(*_tally(retention.is_obsolete(self.policy)).values()).first().asDict()
+            return self._obsolete_counts or self._decided().agg(*tally.values()).first().asDict()
         except _SPARK_FAILURES as error:
             self.log.note(f"The list of obsolete updates cannot be read: {error}", RUN_STOPPED)
             raise CleanupStopped(f"See the log in {self.out}/log.") from error
 
     def _delete_obsolete(self, counts: dict) -> dict:
-        updates, obsolete = self._updates(), retention.is_obsolete(self.policy)
+        decided, obsolete = self._decided(), retention.is_obsolete(self.policy)
+        declined_now = decided.where("declined_as != 'earlier'").selectExpr("local_update_id", "approval as decision")
+        updates = self._catalogue().join(declined_now, "local_update_id", "left")
+        updates = updates.withColumn("approval", F.coalesce("decision", "approval")).drop("decision")
         line = self.log.line_about(F.format_string("Deleted update %d", "local_update_id"))
-        self._catalogue = save_table(updates.where(~obsolete).drop("declined_as"), f"{self.out}/updates")
-        write_lines(updates.where(obsolete), line, f"{self.out}/deleted_updates_log")
+        self._cleaned = save_table(updates.where(~obsolete), f"{self.out}/updates")
+        write_lines(decided.where(obsolete), line, f"{self.out}/deleted_updates_log")
         return counts
 
     def _remove_hosts(self) -> dict:
@@ -94,7 +104,7 @@ class CleanupRun:
     def _delete_content(self) -> dict:
         content = retention.content_files(read_table(self.spark, self.data_dir, "share_entries"))
         unused = F.expr("live_updates + declined_updates = 0")
-        referenced, counts = _examine(retention.with_references(content, self._updates()), unused)
+        referenced, counts = _examine(retention.with_references(content, self._catalogue()), unused)
         side_by_side(
             self.spark,
             lambda: save_table(referenced.where(~unused).select(*content.columns), f"{self.out}/content_files"),
@@ -102,10 +112,13 @@ class CleanupRun:
         )
         return counts
 
-    def _updates(self) -> DataFrame:
-        if self._catalogue is None:
-            self._catalogue = retention.with_decline_record(read_table(self.spark, self.data_dir, "patch_updates"))
-        return self._catalogue
+    def _catalogue(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "patch_updates") if self._cleaned is None else self._cleaned
+
+    def _decided(self) -> DataFrame:
+        if self._decisions is None:
+            return retention.with_decline_record(self._catalogue().select(*_DECIDING_COLUMNS))
+        return self._decisions
 
     def _summary(self, step: str) -> Column:
         measured = self._counts.get(step, {})

@@ -138,7 +138,9 @@ def cleanup_update_actions(
     actions = computed_once(update_actions(updates, policy))
     out = output_folder(spark, out_dir, "cleanup_update_actions")
     catalogue = VersionedTable(spark, f"{out}/catalogue", updates.schema)
-    catalogue.write(catalogue.next_version(), actions.where("not deleted"))
+    cleaned, stored = actions.where("not deleted").select(*updates.columns), catalogue.latest()
+    if not catalogue.versions() or not cleaned.exceptAll(stored).union(stored.exceptAll(cleaned)).isEmpty():
+        catalogue.write(catalogue.next_version(), cleaned)
     return actions.select("local_update_id", "approval", "declined_as", "deleted")
 
 

@@ -1,14 +1,15 @@
 """Clean-up of the update server, and service lists."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from clerkwork.plans.fleet import cleanup, retention, run_log, services
+from clerkwork.plans.fleet import cleanup, outages, retention, run_log, services
 from clerkwork.sources.schemas import TABLES
 from clerkwork.sources.store import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, stored_rows, written_csv, written_text
+from tests.support import NOON, assert_matches_sql, assert_rows, stored_rows, written_csv, written_text
 
 
 @pytest.fixture
@@ -64,8 +65,11 @@ def test_the_file_step_can_be_skipped(spark, data_dir, out):
 
 
 def test_a_second_clean_up_changes_nothing(spark, data_dir, out):
-    retention.cleanup_update_actions(spark, data_dir, out)
-    cleaned = VersionedTable(spark, f"{out}/catalogue", TABLES["patch_updates"]).latest()
+    for _ in range(2):
+        retention.cleanup_update_actions(spark, data_dir, out)
+    catalogue = VersionedTable(spark, f"{out}/catalogue", TABLES["patch_updates"])
+    cleaned = catalogue.latest()
+    assert catalogue.versions() == [0]
     assert 0 < cleaned.count() < len(stored_rows(data_dir, "patch_updates"))
     assert_rows(retention.update_actions(cleaned).where("not deleted").select(*cleaned.columns), cleaned)
 
@@ -100,3 +104,22 @@ def test_service_export_takes_hosts_columns_and_delimiter(spark, data_dir, out):
     assert written_text(f"{out}/services_text").splitlines() == sorted(
         f"{row.service_status or ''}\t{row.host}" for row in exported
     )
+
+
+def test_outages_cover_stopped_unknown_and_absent_services(spark, tables, as_if_large):
+    times = [NOON + timedelta(seconds=10.9 * n) for n in range(6)]
+    statuses = {"R": "Running", "r": "running", "S": "Stopped", "?": None}
+    polls = {("PC", "steady"): "RRRRRR", ("pc", "Flaky"): "SR?-Rr", ("PC", "flaky"): "-S----", ("pc", "new"): "---R--"}
+    rows = [
+        {"machinename": machine, "service_name": name, "polled_at": time, "service_status": statuses[mark]}
+        for (machine, name), marks in polls.items()
+        for time, mark in zip(times, marks)
+        if mark != "-"
+    ]
+    expected = [
+        ("pc", "flaky", times[0], times[1], 1, 10),
+        ("pc", "flaky", times[2], times[4], 2, 21),
+        ("pc", "flaky", times[5], None, 1, 0),
+        ("pc", "new", times[4], None, 2, 10),
+    ]
+    assert_rows(outages.service_outage_periods(spark, tables.add("host_services", *rows * 2)), expected)
