@@ -1,42 +1,80 @@
-"""Read the input tables, each stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
+"""Read the input tables.
+
+A job's ``data_dir`` says where they are, in one of three ways:
+
+- a folder, in which each is stored as ``<name>.parquet``, a file or a folder;
+- ``catalog:<namespace>``, for the tables or views of those names in the session's catalog;
+- a mapping from each name to that of a table or view, qualified or not.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clerkwork.sources.schemas import TABLES
 
+CATALOG = "catalog:"
+
+TableSource = str | Mapping[str, str]
+
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it in another type."""
+    """A table is missing, lacks a declared column or holds it in another type."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: TableSource, name: str) -> DataFrame:
     """The table with its declared schema."""
+    if listed_as := _catalog_name(data_dir, name):
+        return spark.table(listed_as).select(*StructType.fromDDL(TABLES[name]).names)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: TableSource, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def stored_table(spark: SparkSession, data_dir: TableSource, name: str) -> DataFrame:
+    """The table with whatever columns it really has."""
+    listed_as = _catalog_name(data_dir, name)
+    return spark.table(listed_as) if listed_as else spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: TableSource, name: str, files_per_batch: int) -> DataFrame:
     """The table as a stream of the files that land in it."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if listed_as := _catalog_name(data_dir, name):
+        return reader.table(listed_as).select(*StructType.fromDDL(TABLES[name]).names)
     # The braces make the path a glob, the only form in which a stream accepts a single file too.
-    path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail early if the stored table differs from its declaration; extra columns are fine.
+def check_schema(spark: SparkSession, data_dir: TableSource, *names: str) -> None:
+    """Fail early, naming every way in which the tables differ from their declarations; extra columns are fine.
 
     A declared read alone would show a dropped column as all nulls.
     """
-    stored = {column.lower(): kind for column, kind in spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes}
-    problems = [
+    problems = {name: _differences(spark, data_dir, name) for name in names}
+    if any(problems.values()):
+        raise SchemaMismatch("\n".join(f"{name}: {'; '.join(found)}" for name, found in problems.items() if found))
+
+
+def _differences(spark: SparkSession, data_dir: TableSource, name: str) -> list[str]:
+    listed_as = _catalog_name(data_dir, name)
+    if listed_as and not spark.catalog.tableExists(listed_as):
+        return [f"there is no table or view {listed_as}"]
+    stored = {column.lower(): kind.lower() for column, kind in stored_table(spark, data_dir, name).dtypes}
+    return [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
         for field in StructType.fromDDL(TABLES[name])
         if stored.get(field.name) != field.dataType.simpleString()
     ]
-    if problems:
-        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+
+
+def _catalog_name(data_dir: TableSource, name: str) -> str | None:
+    if isinstance(data_dir, Mapping):
+        return data_dir.get(name, name)
+    if str(data_dir).startswith(CATALOG):
+        return f"{data_dir.removeprefix(CATALOG)}.{name}".lstrip(".")
+    return None

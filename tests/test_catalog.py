@@ -20,7 +20,8 @@ def empty_runs(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", all_jobs())
 def test_empty_tables_give_an_empty_result(empty_runs, name):
     rows = empty_runs[name].result()
-    assert [row[2:] for row in rows] == ([(0, 0)] * 5 if name == "update_cleanup_run" else [])
+    summary_rows = {"update_cleanup_run": 5, "hr_report_run": 9}
+    assert [row[2:] for row in rows] == [(0, 0)] * summary_rows.get(name, 0)
 
 
 def test_parameters_become_options():

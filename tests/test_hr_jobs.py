@@ -2,10 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 
-from clerkwork.plans.hr import hierarchy, locations, payroll, quality, roster, staff
+import pytest
+
+from clerkwork.plans.hr import hierarchy, locations, payroll, quality, report_run, roster, staff
 from clerkwork.plans.hr.warehouse import StaffFilter
-from clerkwork.sources.tables import read_table
+from clerkwork.sources.tables import SchemaMismatch, read_table
 from tests.support import assert_matches_sql, assert_rows, written_csv
 
 
@@ -161,3 +164,89 @@ def test_security_classes_for_odd_records(spark, tables):
     tables.add("hr_employees", *[employee(f"t{n}", prtitl=t, prsec=c, prdohe=early) for n, (t, c) in enumerate(known)])
     suggested = quality.security_class_model(spark, tables.path).select("title", "known_class", "suggested_class")
     assert_rows(suggested, [("SENIOR CLERK", None, "OFF"), (None, None, "DRV"), ("PILOT", "EXE", "DRV")])
+
+
+def code(kind: str, company: str | None, key: str, value: str | None, expiry: str = "99999999") -> dict:
+    return {"cdtype": kind, "cder": company, "cdfive": key, "cddesc": value, "cdexpd": expiry}
+
+
+def test_headcount_by_current_payroll_group(spark, tables):
+    second = {"pccgp": "7", "pcdiv": "db", "pcexpd": "99999999"}
+    not_current = [{**second, "pcexpd": "20190101"}, {**second, "pcdiv": None}, None]
+    people = [paid(1), paid(1), paid(1, control_groups=[second]), paid(1, emcm="02"), paid(2, control_groups=not_current)]
+    tables.add("pay_employees", *people, paid(3, control_groups=None))
+    names = [code("pr ", "da", "185P", name) for name in ("west ", "east", None)]
+    tables.add("hr_codes", *names, code("PR", "DB", "7", "old", "20190101"), code("POS", "DB", "7", "other list"))
+    expected = [("DA", "185P", "EAST", 2, 1), ("DB", "7", None, 1, 1), ("", "", None, 2, 0)]
+    assert_rows(payroll.payroll_group_headcount(spark, tables.path), expected)
+
+
+def test_repeated_keys_and_conflicts(spark, tables):
+    tables.add("hr_employees", employee("a", prpos="p "), employee("A ", prpos="P"), employee("a"), employee(" a"))
+    tables.add("hr_supervisors", link("a", "x"), link("a", "y"), link("b", "x"))
+    skipped = [code("LOC", None, "n", "v"), code("PR", "1", "n", "v")]
+    tables.add("hr_codes", *[code("loc", "1", "n", None), *skipped] * 2, code("POS", "1", "n", "v"))
+    expected = [("employee", "001", "A", 3, 1), ("supervisor", "001", "A", 2, 2), ("location", "1", "N", 2, 0)]
+    assert_rows(quality.hr_key_check(spark, tables.path), expected)
+
+
+def test_people_on_one_side_or_active_on_one_side(spark, tables):
+    days_of_leaving = [("  1 ", 0), ("  1", 9), ("  2", None), ("  3", 0), ("4", 0), ("  5", 9)]
+    tables.add("hr_employees", *[employee(number, prtedh=day) for number, day in days_of_leaving])
+    statuses = [(1, "AC"), (1, "ZZ"), (2, "AC"), (3, None), (4, "zz "), (5, "zz ")]
+    tables.add("pay_employees", *[paid(number, emests=status) for number, status in statuses])
+    expected = [
+        ("  2", "status_differs", False, True),
+        ("  3", "status_differs", True, False),
+        ("4", "hr_only", True, None),
+        ("  4", "payroll_only", None, False),
+    ]
+    assert_rows(quality.hr_payroll_reconciliation(spark, tables.path), [("001", *row) for row in expected])
+
+
+def test_each_fault_of_a_supervisor_link(spark, tables):
+    tables.add("hr_employees", employee("a"), employee("b"), employee("b", prcknm="Renamed"))
+    typed = [("a", "B ", "person b "), ("a", "b", "renamed"), ("a", "b", "Old"), ("a", "b", "old "), ("b", "a", None)]
+    typed += [("a", "a", "Other"), ("a", None, None), ("z", "z", None)]
+    tables.add("hr_supervisors", *[{**link(number, supervisor), "spspnm": name} for number, supervisor, name in typed])
+    expected = [
+        ("A", "B", "OLD", "stale_name"),
+        ("B", "A", None, "stale_name"),
+        ("A", "A", "OTHER", "self_link"),
+        ("A", None, None, "unknown_supervisor"),
+        ("Z", "Z", None, "unknown_employee"),
+    ]
+    assert_rows(quality.supervisor_link_check(spark, tables.path).drop("company", "supervisor_company"), expected)
+
+
+@pytest.fixture
+def warehouse(spark, tables):
+    """A session in which the warehouse tables are views, under their own names and under qualified ones."""
+    in_legal = {"prl01": "001", "prl02": "ADM", "prl03": "LEG", "prsec": "OFF"}
+    tables.add("hr_employees", employee("1", **in_legal), employee("2", **in_legal), employee("3"))
+    tables.add("hr_supervisors", link("1", "2"), link("1", "3"))
+    tables.add("pay_employees", paid(1))
+    tables.add("hr_locations", *[{"eler": "001", "ellocation": "x", "elfut3": "", "elunt": unit} for unit in (None, None, "u")])
+    tables.add("hr_codes")
+    session = spark.newSession()
+    for name in report_run.WAREHOUSE_TABLES:
+        read_table(session, tables.path, name).createTempView(name)
+        session.table(name).createOrReplaceGlobalTempView(f"old_{name}")
+    return session
+
+
+def test_all_reports_are_published_from_tables_given_by_name(warehouse, out):
+    filled = {"roster": (1, 1, 0), "open_locations": (3, 1, 0), "staff": (3, 2, 1), "legal": (3, 2, 1)}
+    empty = dict.fromkeys(["access_lookup", "risk", "safety", "ops", "tech"], (0, 0, 0))
+    expected = [(report, *counts) for report, counts in (filled | empty).items()]
+    qualified = {name: f"global_temp.old_{name}" for name in report_run.WAREHOUSE_TABLES}
+    assert_rows(report_run.publish_reports(warehouse, qualified, out), expected)
+    assert_rows(report_run.hr_report_run(warehouse, "catalog:", out), expected)
+    assert len(written_csv(f"{out}/directories_csv/report=legal")) == 3
+
+
+def test_nothing_is_published_from_an_incomplete_warehouse(warehouse, out):
+    warehouse.table("hr_codes").drop("cddesc").createTempView("cut_codes")
+    with pytest.raises(SchemaMismatch, match="hr_locations: .* nowhere.places\nhr_codes: cddesc .* missing"):
+        report_run.publish_reports(warehouse, {"hr_locations": "nowhere.places", "hr_codes": "cut_codes"}, out)
+    assert not Path(out).exists()
