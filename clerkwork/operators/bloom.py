@@ -16,12 +16,19 @@ _VALUES_PER_WORD = 3
 _BITS_PER_VALUE = 6
 
 
-def build_filter(rows: DataFrame, value: str) -> DataFrame:
-    """The filter of a column's values: ``word_no``, its ``bits``, and the filter's size in ``words``."""
-    words = rows.select(F.approx_count_distinct(value)).first()[0] // _VALUES_PER_WORD + 1
-    size = F.lit(words).cast("bigint")
-    set_bits = rows.groupBy(_word_no(value, size).alias("word_no")).agg(F.bit_or(_bits(value)).alias("bits"))
-    return set_bits.withColumn("words", size)
+def build_filter(rows: DataFrame, value: str, room_for: int = 0) -> DataFrame:
+    """The filter of a column's values: ``word_no``, its ``bits``, and the filter's size in ``words``.
+
+    It is sized for these values, or for ``room_for`` values if that is more.
+    """
+    words = max(rows.select(F.approx_count_distinct(value)).first()[0], room_for) // _VALUES_PER_WORD + 1
+    return _merged(_entries(rows, value, words))
+
+
+def extend_filter(bloom_filter: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """The filter with a column's values added. It keeps its size, and so errs more once it holds more than planned."""
+    words = bloom_filter.select(F.max("words")).first()[0]
+    return _merged(bloom_filter.unionByName(_entries(rows, value, words))) if words else build_filter(rows, value)
 
 
 def might_contain(rows: DataFrame, value: str, bloom_filter: DataFrame, name: str) -> DataFrame:
@@ -33,6 +40,15 @@ def might_contain(rows: DataFrame, value: str, bloom_filter: DataFrame, name: st
     return probed.withColumn(name, found).drop("_word_no", "_bits")
 
 
+def _entries(rows: DataFrame, value: str, words: int) -> DataFrame:
+    size = F.lit(words).cast("bigint")
+    return rows.select(_word_no(value, size).alias("word_no"), _bits(value).alias("bits"), size.alias("words"))
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("word_no").agg(F.bit_or("bits").alias("bits"), F.max("words").alias("words"))
+
+
 def _word_no(value: str, words: Column) -> Column:
     return F.pmod(F.xxhash64(value), words)
 

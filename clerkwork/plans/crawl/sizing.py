@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clerkwork.catalog import job
 from clerkwork.functions.dates import moment
 from clerkwork.functions.html import link_targets
-from clerkwork.operators.bloom import build_filter, might_contain
+from clerkwork.operators.bloom import build_filter, extend_filter, might_contain
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.tables import read_table
 from clerkwork.sources.workspace import output_folder
@@ -38,14 +38,26 @@ def link_estimates(fetches: DataFrame) -> DataFrame:
 
 @job
 def url_seen_filter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime | str = "2020-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime | str = "2020-10-01",
+    last_run: str | None = None,
+    room_for: int = 0,
 ) -> DataFrame:
-    """Save a summary of the addresses fetched before ``since``, and screen the later requests against it."""
+    """Save a summary of the addresses fetched before ``since``, and screen the later requests against it.
+
+    ``last_run`` is the ``out_dir`` of an earlier run. Its summary is then carried on, and the fetches that
+    it covers need not be in the table. Give the first run ``room_for`` all the addresses to come.
+    """
     fetches = read_table(spark, data_dir, "crawl_pages")
     is_new = F.col("fetched_at") >= moment(since)
-    out = output_folder(spark, out_dir, "url_seen_filter")
-    summary = save_table(build_filter(fetches.where(~is_new), "url"), f"{out}/seen_summary")
-    return screen_requests(fetches.where(is_new), summary)
+    out = output_folder(spark, out_dir, "url_seen_filter", last_run)
+    if last_run:
+        summary = extend_filter(spark.read.parquet(f"{last_run}/seen_summary"), fetches.where(~is_new), "url")
+    else:
+        summary = build_filter(fetches.where(~is_new), "url", room_for)
+    return screen_requests(fetches.where(is_new), save_table(summary, f"{out}/seen_summary"))
 
 
 @job

@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from urllib.parse import urlsplit
 
 import pytest
 
-from clerkwork.plans.crawl import articles, link_graph, news, single_pages, sitemaps, sizing
+from clerkwork.plans.crawl import articles, link_graph, news, resume, single_pages, sitemaps, sizing
 from clerkwork.plans.feeds.exporting import feed_export_formats
 from clerkwork.streaming.crawl import stream_article_items, stream_request_dedupe
 from tests import plain_crawl
@@ -228,3 +229,22 @@ def test_streamed_requests(spark, data, plain):
     admitted = stream_request_dedupe(spark, data, files_per_batch=1).collect()
     assert_rows([row[:3] for row in admitted], set(requests.values()))
     assert all(requests[row.fetch_id] == row[:3] for row in admitted)
+
+
+def test_crawl_resume(spark, data, plain):
+    met, statuses = defaultdict(set), defaultdict(list)
+    for row in plain.fetches:
+        if row["spider"] == "articles":
+            month = row["fetched_at"].date().replace(day=1)
+            statuses[row["url"]].append((month, row["http_status"]))
+            page = {**row, "tree": plain_crawl.Tree(row["body"] if row["http_status"] == 200 else None)}
+            for url in [row["url"], *plain_crawl.links(page, urlsplit(row["url"]).hostname, "wiki/[^:]*$")]:
+                met[url].add(month)
+    expected = []
+    for url, months in met.items():
+        state = None
+        for month in sorted(months):
+            tried = [status for when, status in statuses[url] if when <= month]
+            previous, state = state, "fetched" if 200 in tried else "failed" if tried else "queued"
+            expected.append((month, url, min(months), len(tried), state, previous))
+    assert_rows(resume.crawl_resume(spark, data), expected)

@@ -1,18 +1,20 @@
 """Feeds that crawls write and load. Pages and files are made up, and some are damaged on purpose."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from clerkwork.operators.item_steps import ItemStep, reject
-from clerkwork.plans.crawl import articles, link_graph, news, sizing
+from clerkwork.plans.crawl import articles, link_graph, news, resume, sitemaps, sizing
 from clerkwork.plans.crawl.pages import LinkRule
 from clerkwork.plans.feeds import loading, merging
-from clerkwork.sources.store import VersionedTable
-from tests.support import Tables, assert_rows, failing_after, fetch, part_files, real_folder, written_text
+from clerkwork.plans.inbox.contact import contact_form_routing
+from clerkwork.plans.ledger.saved_state import ledger_state_load
+from clerkwork.sources.journal import Journal
+from tests.support import Tables, assert_rows, failing_after, fetch, part_files, real_folder, written_csv, written_text
 
 FOOTER = "<li id=footer-info-lastmod>This page was last edited on 7 March 2020, at 09:05"
 PROLOG = '<?xml version="1.0"?>'
@@ -122,8 +124,83 @@ def test_merging_is_safe_against_old_feeds_repeats_and_stops(spark, tmp_path, ou
         spark.read.parquet(f"{out}/quarantine").select("title", "outcome"),
         [("Bad", "bad_date"), ("No date", "missing_field")],
     )
-    with failing_after(VersionedTable, "write"):
+    with failing_after(Journal, "append"):
         merging.feed_merge_latest(spark, older, out)
     assert_rows(merging.ArticleStore(spark, out).articles.current(), [("u", "New", may, 1), ("v", "Other", may, 1)])
     for feeds in (older, newer):
         assert_rows(merging.feed_merge_latest(spark, feeds, out), [("u", "New", may, 2), ("v", "Another", may, 1)])
+    store = merging.ArticleStore(spark, out)
+    assert store.sightings.runs.versions() == [0, 1] and store.sightings.rows(2).count() == 4
+
+
+def test_valid_json_is_read_however_long_or_deep(spark, tables):
+    title, ignored = "t" * 21_000_000, f'"number": {"9" * 1200}, "nested": {"[" * 1100}{"]" * 1100}'
+    tables.add_files(
+        {
+            "articles.json": f'[{{"title": "{title}", {ignored}}}, {{"title": "next"}}]',
+            "a.ledger.json": f'[{{"amount": 2, {ignored}}}]',
+            "contact.jsonl": f'{{"contact": {{"message": "hi", {ignored}}}}}',
+        }
+    )
+    page = f'<script data-rh=true>{{"headline": "h", {ignored}}}</script>'
+    tables.add("crawl_pages", fetch(f"/article/a-{'0' * 32}", page, "wire"))
+    assert_rows(loading.feed_json_load(spark, tables.path).select(F.length("title")), [(len(title),), (4,)])
+    assert_rows(ledger_state_load(spark, tables.path).select("status", "balance"), [("ok", 2)])
+    assert_rows(contact_form_routing(spark, tables.path).select("outcome"), [("success",)])
+    assert_rows(news.news_wire_articles(spark, tables.path).select("title"), [("h",)])
+
+
+def test_the_seen_summary_is_carried_on_without_the_old_fetches(spark, tmp_path):
+    def screened(run: str, fetched: dict[str, int], **options):
+        rows = [fetch(url, None, fetched_at=datetime(2020, month, 1)) for url, month in fetched.items()]
+        data_dir = Tables(tmp_path / run).add("crawl_pages", *rows)
+        return sizing.url_seen_filter(spark, data_dir, f"{tmp_path}/{run}/out", **options)
+
+    screened("first", {"old": 7}, room_for=100)
+    screened("second", {"newer": 8}, last_run=f"{tmp_path}/first/out")
+    requests = screened("third", {"old": 11, "newer": 11, "fresh": 11}, last_run=f"{tmp_path}/second/out")
+    assert_rows(requests, [("old", 1, True), ("newer", 1, True), ("fresh", 1, False)])
+
+
+def test_sitemap_counts_fill_the_grid_and_the_fetched_ones_are_written(spark, tables, out):
+    url = "https://H.example/sitemaps/article-{}.xml".format
+    bodies = [("2011-01", "<url>" * 9), ("2011-01", "<url><url ><URL><url>"), ("2020-12", None), ("2021-01", "<url>")]
+    tables.add("crawl_pages", *[fetch(url(month), body, "sitemap", host="H.example") for month, body in bodies])
+    tables.add("crawl_pages", fetch(url("2015-05"), "<url>", "sitemap", host="down", http_status=500), fetch(url("2016-06"), "<url>"))
+    counts = sitemaps.sitemap_url_counts(spark, tables.path, out)
+    assert_rows(counts.groupBy("host").count(), [("H.example", 120), ("down", 120)])
+    fetched = [(url("2011-01"), "H.example", 2011, 1, 2), (url("2020-12"), "H.example", 2020, 12, 0)]
+    assert_rows(counts.where("url_count is not null"), fetched)
+    written = sorted(written_csv(f"{out}/counts_csv"), key=lambda row: row["url"])
+    assert written == [{"url": url("2011-01"), "count": "2"}, {"url": url("2020-12"), "count": "0"}]
+
+
+def test_a_crawl_resumed_in_mid_month_and_after_a_crash_ends_as_a_fresh_one(spark, tmp_path, out):
+    a, b, c = (f"https://a.example/wiki/{name}" for name in "abc")
+    july, august, october = (date(2020, month, 1) for month in (7, 8, 10))
+
+    def fetched(url: str, month: date, status: int | None, body: str | None = None) -> dict:
+        return fetch(url, body, http_status=status, fetched_at=datetime(2020, month.month, 15))
+
+    first = [fetched(a, july, 200, "<a href=b><a href=b><a href=Talk:b>"), fetched(b, august, 503, "<a href=lost>")]
+    second = [fetched(b, august, None), fetched(a, october, 404), fetched(b, october, 200), fetch(c, None, "wire")]
+    late = [fetched(a, july, 200, "<a href=c>"), *second]
+    runs = [Tables(tmp_path / str(n)).add("crawl_pages", *rows) for n, rows in enumerate([first, second, late, first + late])]
+    expected = [
+        (july, a, july, 2, "fetched", None),
+        (july, b, july, 0, "queued", None),
+        (july, c, july, 0, "queued", None),
+        (august, b, july, 2, "failed", "queued"),
+        (october, a, july, 3, "fetched", "fetched"),
+        (october, b, july, 3, "fetched", "failed"),
+    ]
+    assert_rows(resume.crawl_resume(spark, runs[3]), expected)
+
+    resume.crawl_resume(spark, runs[0], out)
+    assert_rows(spark.read.parquet(f"{out}/start_list"), [(b, july, 1, "failed")])
+    with failing_after(Journal, "append"):
+        resume.crawl_resume(spark, runs[1], out)
+    resume.crawl_resume(spark, runs[1], out)
+    for data_dir in runs[2:]:
+        assert_rows(resume.crawl_resume(spark, data_dir, out), expected)
+    assert_rows(spark.read.parquet(f"{out}/start_list"), [(c, july, 0, "queued")])
