@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -11,11 +11,11 @@ from clerkwork.catalog import all_jobs
 from clerkwork.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A sub-command for each job, with an option for each parameter that can be typed as text."""
     parser = argparse.ArgumentParser(prog="clerkwork", description="Back-office data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -24,12 +24,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("clerkwork").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(name), **options)
+    result = jobs[name](build_session(name), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
