@@ -53,8 +53,8 @@ def filter_urls(
 
     keyed = pages.select(whole_row(), before_filters(canonical_url(F.col("url"))).alias("canonical"))
     probed = probe_filter(keyed, bloom_filter(entries, blocks), blocks)
-    confirmed = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = lookup_join(probed.where("possible"), confirmed, ["canonical"])
+    confirmed = entries.withColumn("listed", F.lit(True))
+    checked = lookup_join(probed.where("possible"), confirmed, ["canonical"], hint="shuffle_hash")
     judged = checked.unionByName(probed.where("not possible"), allowMissingColumns=True)
 
     url = F.coalesce("row.url", F.lit(""))
