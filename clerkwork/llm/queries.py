@@ -90,3 +90,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     network = fit_quality_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+QUERIES = (
+    pii_surrogates,
+    sentence_piece_ids,
+    near_duplicates,
+    line_quality,
+    repeated_bytes,
+    packed_documents,
+    nearest_embeddings,
+    document_languages,
+    document_quality,
+)
