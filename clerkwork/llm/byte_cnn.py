@@ -139,9 +139,10 @@ def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _pool(network: Network, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each filter's strongest response in each chunk, and where it lies."""
-    embedded = network.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
-    filter_size = network.filters.shape[1]
-    windows = sliding_window_view(embedded, filter_size, axis=1)[:, ::_EMBEDDING_SIZE].reshape(-1, filter_size)
-    responses = (network.filters @ windows.T).reshape(_FILTERS, len(chunks), -1)
+    embedded = network.embedding.take(chunks, axis=0).transpose(0, 2, 1).copy()
+    places = CHUNK_BYTES - FILTER_BYTES + 1
+    windows = sliding_window_view(embedded, places, axis=2).transpose(0, 2, 1, 3).reshape(len(chunks), -1, places)
+    # One small product per chunk, because BLAS would start threads for a large one and fight Spark for the cores.
+    responses = network.filters @ windows
     strongest_at = responses.argmax(axis=2)
-    return np.take_along_axis(responses, strongest_at[:, :, None], axis=2)[:, :, 0].T, strongest_at.T
+    return np.take_along_axis(responses, strongest_at[:, :, None], axis=2)[:, :, 0], strongest_at
