@@ -21,15 +21,20 @@ GIVEN_NAMES = {
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
-_NUMBER_END = r"(?![\p{L}\p{N}]|\.\d)"
+_NUMBER_END = r"(?!\.?\d)"
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}){_WORD_END}"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.? "
 _SURNAME_STEM = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}-]{0,40}?"
 # These endings tell the bearer's gender, so they stay while the stem is replaced.
 _SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?)?(?![\p{L}\p{N}]|-\p{Lu})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_CARD = r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_SECRET_CUE = r"""(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? {0,3}[=:] {0,3}["']?|Bearer """
+_SECRET_NAME = r"\p{L}{0,64}?(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)"
+_SECRET_CUE = rf"""(?=[\p{{L}}_-]{{1,80}}+["' ]{{0,4}}+[=:]){_SECRET_NAME}["']? {{0,3}}[=:] {{0,3}}["']?|Bearer """
+# A number may follow a word without a gap, as in scripts without spaces or where text was cut out; 'v' marks a version.
+_LEADING_WORD = (None, r"(?![vV]\d)\p{L}*+")
 _SURNAME = [("surname", _SURNAME_STEM), (None, _SURNAME_ENDING)]
 
 # Each form of mention as a sequence of (kind of entity, pattern). Parts of no kind are kept as they are.
@@ -42,12 +47,12 @@ MENTION_FORMS = (
     ],
     [(None, _SECRET_CUE), ("secret", r"(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8,}+")],
     [(None, "AKIA|gh[pousr]_|sk-|xox[abp]-"), ("secret", r"(?=[A-Za-z_-]{0,64}+\d|[A-Z]{16})[\w-]{16,}+")],
-    [("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_NUMBER_END}")],
+    [_LEADING_WORD, ("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_NUMBER_END}")],
     [("ipv6", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}){_WORD_END}")],
-    [("card", rf"(?<!\d\.)(?:\d{{15,16}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}")],
-    [("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}")],
-    [(None, r"(?:\+1[ .-]?)?"), ("phone", rf"(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_WORD_END}")],
-    [(None, r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"), ("phone", rf"\d(?:[ .-]?\d){{6,11}}{_NUMBER_END}")],
+    [_LEADING_WORD, ("card", rf"(?<!\d\.)(?:{_CARD}){_NUMBER_END}")],
+    [_LEADING_WORD, ("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}")],
+    [_LEADING_WORD, (None, r"(?:\+1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)")],
+    [_LEADING_WORD, (None, _COUNTRY_CODE), ("phone", rf"\d(?:[ .-]?\d){{6,11}}{_NUMBER_END}")],
     [("given_name", _GIVEN), (None, " "), ("given_name", _GIVEN), (None, " "), *_SURNAME],
     [("given_name", _GIVEN), (None, rf" (?!{_GIVEN})"), *_SURNAME],
     [("given_name", _GIVEN)],
