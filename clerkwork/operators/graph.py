@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.joins import fanout_join, lookup_join, salted
 from clerkwork.operators.skew import MIN_JOIN_BYTES, find_hot_keys, fits_broadcast, reads_at_least
-from clerkwork.sources.workspace import stage, stage_measured
+from clerkwork.sources.workspace import discard, stage, stage_measured
 
 _STEPS_PER_PASS = 5
 _SHALLOW_DEPTH = 3 * _STEPS_PER_PASS
@@ -40,9 +40,11 @@ def chain_ends(links: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     )
     jumped = ["node", "ahead.end", "ahead.arrived", *[f"{name} + ahead.{name} as {name}" for name in totals]]
     progress = {"open": F.expr("count_if(not arrived)"), "longest": F.expr("max(if(arrived, hops, -1))")}
-    covered = 1
+    covered, last_pass = 1, None
     while True:
         ways, found = stage_measured(ways, **progress)
+        discard(last_pass)
+        last_pass = ways
         # Distances to an end have no gaps. If none is as long as it could be, the open ways are rings.
         if not found["open"] or found["longest"] < covered - 1:
             return ways.where("arrived").drop("arrived")
@@ -92,8 +94,11 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     The pairs of a long chain are quadratic in number; to count or sum over them, use ``reach_sums``.
     """
     known, covered = edges.select("source", "target").distinct().withColumn("distance", F.lit(1)), 1
+    last_pass = None
     while True:
         known, found = stage_measured(known, longest=F.max("distance"))
+        discard(last_pass)
+        last_pass = known
         if found["longest"] != covered:
             return known.drop("distance")
         first = known.where(f"distance = {covered}").selectExpr("source", "target as via")
@@ -186,7 +191,9 @@ def _improve(ways: DataFrame, edges: DataFrame, most_steps: int | None = None) -
             recent = recent.join(known, F.expr("node = known_node and known_way <= struct(depth, origin)"), "anti")
         if step % _STEPS_PER_PASS == 0:
             merged = recent if settled is None else _best_ways(settled.unionByName(recent))
-            settled, found = stage_measured(merged, last_improved=F.max("step"))
+            merged, found = stage_measured(merged, last_improved=F.max("step"))
+            discard(settled)
+            settled = merged
             final = found["last_improved"] != step
             if final or step == most_steps:
                 return settled.drop("step"), final

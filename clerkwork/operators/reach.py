@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.graph import reachable_pairs
 from clerkwork.operators.joins import lookup_join
-from clerkwork.sources.workspace import stage, stage_measured
+from clerkwork.sources.workspace import discard, stage, stage_measured
 
 
 def reach_sums(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def reach_sums(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     arrivals = stage(arrivals)
     opened = arrivals.join(_ring_heads(arrivals).withColumn("cut", F.lit(True)), "node", "left")
     parents = stage(opened.selectExpr("node", "if(cut, null, parent) as parent"))
-    to_heads = stage(lookup_join(edges, parents.where("parent is null").selectExpr("node as target"), ["target"], "semi"))
+    entered_heads = parents.where("parent is null").selectExpr("node as target")
+    to_heads = stage(lookup_join(edges, entered_heads, ["target"], "semi"))
 
     ends = to_heads.selectExpr("explode(array(source, target)) as node", "1L as ends").distinct()
     forest = nodes.join(parents, "node", "left").join(ends, "node", "left")
@@ -48,12 +49,12 @@ def _ring_heads(parents: DataFrame) -> DataFrame:
     ways = parents.where("parent is not null").selectExpr("node", "parent as above", "parent as smallest")
     while True:
         ahead = ways.selectExpr("node as above", "struct(above, smallest) as ahead")
-        ways, found = stage_measured(
-            lookup_join(ways, ahead, ["above"], "inner").selectExpr(
-                "node", "ahead.above", "ahead.smallest < smallest as fell", "least(smallest, ahead.smallest) as smallest"
-            ),
-            fell=F.count_if("fell"),
+        jumped = lookup_join(ways, ahead, ["above"], "inner").selectExpr(
+            "node", "ahead.above", "ahead.smallest < smallest as fell", "least(smallest, ahead.smallest) as smallest"
         )
+        jumped, found = stage_measured(jumped, fell=F.count_if("fell"))
+        discard(ways)
+        ways = jumped
         if not found["fell"]:
             return ways.where("smallest = node").select("node")
 
@@ -65,8 +66,11 @@ def _subtree_sums(forest: DataFrame, sums: Sequence[str]) -> DataFrame:
     """
     own = f"struct(parent, {', '.join(sums)}) as own"
     state = forest.selectExpr("node", own, "parent as above", "node as head", *sums, "first_end")
+    last_pass = None
     while True:
         state, found = stage_measured(state, climbing=F.count("above"))
+        discard(last_pass)
+        last_pass = state
         if not found["climbing"]:
             return state.drop("above")
         climbing = state.where("above is not null")

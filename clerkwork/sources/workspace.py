@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ _QUICK_WRITE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parq
 
 _log = logging.getLogger(__name__)
 _application_scratch: dict[str, str] = {}
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -56,7 +58,9 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.options(**_QUICK_WRITE).parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
 
 
 def stage_measured(rows: DataFrame, /, *partition_by: str, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -66,6 +70,13 @@ def stage_measured(rows: DataFrame, /, *partition_by: str, **aggregates: Column)
     return stage(observed, *partition_by), observation.get
 
 
+def discard(rows: DataFrame | None) -> None:
+    """Free the copy behind a frame that ``stage`` returned, once nothing will read it. Any other is left alone."""
+    if rows is not None and rows in _staged_folders:
+        file_system, path = _hadoop_path(rows.sparkSession, _staged_folders.pop(rows))
+        file_system.delete(path, True)
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block when it ends, for applications that run for long."""

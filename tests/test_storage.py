@@ -128,6 +128,14 @@ def test_stages_go_to_the_shared_folder_and_short_lived_ones_are_freed(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_staged_copies_can_be_discarded(spark, out):
+    staged, saved = workspace.stage(spark.range(3)), sinks.save_table(spark.range(3), out)
+    copy = Path(urlsplit(staged.inputFiles()[0]).path)
+    for rows in (staged, staged, saved, None):
+        workspace.discard(rows)
+    assert not copy.exists() and saved.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
