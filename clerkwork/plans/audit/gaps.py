@@ -33,7 +33,8 @@ def permission_findings(lines: DataFrame, titles: DataFrame) -> DataFrame:
     held = lookup_join(facts("report", *_USER, "report_title"), title_permissions(titles), ["report_title"], "inner")
     positions = facts("users", *_USER, "position_number")
     audited = lookup_join(positions, facts("report", *_USER), _USER, "semi")
-    expected = fanout_join(audited, facts("estimated", *_POSITION, "permission_name"), _POSITION, "inner", like=positions)
+    estimates = facts("estimated", *_POSITION, "permission_name")
+    expected = fanout_join(audited, estimates, _POSITION, "inner", like=positions)
     finding = "case when bool_and(held) then 'excess' when bool_or(held) then 'authorized' else 'missing' end"
     both = held.selectExpr(*_GRANT, "true as held").union(expected.selectExpr(*_GRANT, "false"))
     return both.groupBy(*_GRANT).agg(F.expr(finding).alias("finding"))
@@ -41,7 +42,7 @@ def permission_findings(lines: DataFrame, titles: DataFrame) -> DataFrame:
 
 def unmapped_lines(lines: DataFrame, titles: DataFrame) -> DataFrame:
     """The report lines whose title gives no permission."""
-    report = lines.where("sheet = 'report'").select("audit", "full_path", "row_no", "user_id", "user_name", "report_title")
+    report = lines.where("sheet = 'report'").select(*_USER, "user_name", "report_title", "full_path", "row_no")
     return lookup_join(report, title_permissions(titles), ["report_title"], "anti").select(*report.columns)
 
 

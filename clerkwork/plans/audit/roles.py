@@ -65,9 +65,10 @@ def role_permissions(members: DataFrame, grants: DataFrame, min_holders: int = M
     """The permissions that over half of a role's members hold, and at least ``min_holders``, with that ``support``."""
     sizes = members.groupBy(*_ROLE).agg(F.count("*").alias("role_size"))
     held = lookup_join(grants, members.select(*_USER, "role"), _USER, "inner")
-    holders = held.groupBy(*_ROLE, "permission").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
-    shared = lookup_join(holders, sizes, _ROLE, "inner").where("2 * holders > role_size")
-    return shared.selectExpr(*_ROLE, "permission", "role_size", "holders / role_size as support")
+    holders = held.groupBy(*_ROLE, "permission").agg(F.count("*").alias("holders"))
+    shared = lookup_join(holders.where(F.col("holders") >= min_holders), sizes, _ROLE, "inner")
+    by_most = shared.where("2 * holders > role_size")
+    return by_most.selectExpr(*_ROLE, "permission", "role_size", "holders / role_size as support")
 
 
 def propose_permissions(
@@ -132,7 +133,8 @@ def position_permission_bundles(
 def _mine(grants: DataFrame, positions: DataFrame, out: str, min_similarity: float, min_holders: int) -> DataFrame:
     grants = stage(grants.dropna().distinct())
     members = save_table(assign_roles(grants, min_similarity), f"{out}/role_members")
-    return propose_permissions(members, grants, positions.select(*_USER, "position_number").dropna().distinct(), min_holders)
+    positions = positions.select(*_USER, "position_number").dropna().distinct()
+    return propose_permissions(members, grants, positions, min_holders)
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:

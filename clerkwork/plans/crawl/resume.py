@@ -50,9 +50,11 @@ def with_fetches(saved: DataFrame, fetches: DataFrame, rule: LinkRule = ARTICLE_
         F.trunc(F.to_date("fetched_at"), "month").alias("month"),
         succeeded.alias("succeeded"),
         F.posexplode(F.array_prepend(F.array_distinct(rule.links()), F.col("url"))).alias("place", "url"),
-    ).selectExpr("url", "month", "bigint(place = 0) as tries", "bigint(place = 0 and succeeded) as successes", "true as new")
+    )
+    counts = ["bigint(place = 0) as tries", "bigint(place = 0 and succeeded) as successes"]
     return (
-        met.unionByName(saved.selectExpr("url", "inline(runs)"), allowMissingColumns=True)
+        met.selectExpr("url", "month", *counts, "true as new")
+        .unionByName(saved.selectExpr("url", "inline(runs)"), allowMissingColumns=True)
         .groupBy("url", "month")
         .agg(F.sum("tries").alias("tries"), F.sum("successes").alias("successes"), F.bool_or("new").alias("new"))
         .groupBy("url")

@@ -7,7 +7,6 @@ from clerkwork.catalog import job
 from clerkwork.functions.dates import iso_time, prose_time
 from clerkwork.functions.evaluation import let
 from clerkwork.operators.item_steps import ItemStep, is_kept, reject, require_fields, run_steps
-from clerkwork.operators.joins import lookup_join
 from clerkwork.plans.crawl.articles import edit_date_text
 from clerkwork.plans.feeds.loading import FEED_READERS, feed_records
 from clerkwork.sources.journal import Journal

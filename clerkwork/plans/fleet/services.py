@@ -50,7 +50,8 @@ def dependencies(services: DataFrame) -> DataFrame:
         current.selectExpr("node", "running", "true as listed")
         .unionByName(needs.selectExpr("target as node"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.expr("1L as needs"), F.expr("if(bool_or(running), 0L, 1L) as needs_down"), F.expr("max(listed) as listed"))
+        .agg(F.expr("if(bool_or(running), 0L, 1L) as needs_down"), F.expr("bool_or(listed) as listed"))
+        .withColumn("needs", F.lit(1))
     )
     reached = reach_sums(names.drop("listed"), needs).join(names.where("listed"), "node", "semi")
     return reached.selectExpr("node.*", "needs", "needs_down", "in_ring as in_cycle")

@@ -139,7 +139,9 @@ def site_permission_report_recursive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, members_apart: bool = False
 ) -> DataFrame:
     """Write the permission report down through sub-sites and items, for objects with their own grants."""
-    return site_permission_report(spark, data_dir, out_dir, recursive=True, item_level=True, members_apart=members_apart)
+    return site_permission_report(
+        spark, data_dir, out_dir, recursive=True, item_level=True, members_apart=members_apart
+    )
 
 
 @job

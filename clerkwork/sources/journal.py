@@ -75,7 +75,8 @@ class Journal:
         return self.spark.read.schema(self.runs.schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _folders(self, run: int, slots: Sequence[int] | None) -> set[str]:
-        by_slot = {int(path.rpartition("=")[2]): path for path in matching_paths(self.spark, f"{self.runs.folder(run)}/*=*")}
+        folders = matching_paths(self.spark, f"{self.runs.folder(run)}/first_slot=*")
+        by_slot = {int(folder.rpartition("=")[2]): folder for folder in folders}
         if slots is None or not by_slot:
             return {self.runs.folder(run)}
         firsts = sorted(by_slot)

@@ -123,7 +123,8 @@ def write_texts(rows: DataFrame, label: str, order: Sequence[str], path: str, ke
     folders = {f"{label}_{n}" if n else label: F.substring(name, start, _FOLDER_NAME_CHARS) for n, start in starts}
     in_order = rows.withColumns(folders).repartition(task_count(rows.sparkSession), *folders)
     writer = in_order.sortWithinPartitions(*folders, *order).select(*folders, "line").write.partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").mode("overwrite").text(path, lineSep="\n")
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.text(path, lineSep="\n")
 
 
 def read_texts(spark: SparkSession, label: str, path: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_each_verdict(spark, tables):
 def test_permission_gaps_their_review_list_and_unmapped_lines(spark, tables, out):
     titles = spark.createDataFrame(TITLES, "report_title string, permission_name string")
     tables.add_files(AUDIT)
-    in_a = [("/a", "ann", name, finding) for name, finding in (("hire", "excess"), ("sign", "missing"), ("view", "excess"))]
+    in_a = [("/a", "ann", *gap) for gap in (("hire", "excess"), ("sign", "missing"), ("view", "excess"))]
     to_review = [*in_a, ("/b", "ann", "pay", "excess")]
     for _ in range(2):
         found = gaps.audit_permission_gaps(spark, tables.path, out, titles=titles)
@@ -130,10 +130,11 @@ def test_permission_gaps_their_review_list_and_unmapped_lines(spark, tables, out
 
 
 def test_bundles_hold_what_most_of_a_role_shares(spark, tables):
-    tables.add("audit_titles", *[{"report_title": title, "permission_name": name} for title, name in [*TITLES, ("Own", "own")]])
+    tables.add("audit_titles", *[{"report_title": t, "permission_name": name} for t, name in [*TITLES, ("Own", "own")]])
     held = {1: "Pay Hire Own", 2: "Pay Hire Hire", 3: "Hire Void unknown", None: "Own"}
     lines = [(user, title) for user, titles in held.items() for title in titles.split()]
-    tables.add("audit_access", *[{"audit_id": 1, "user_id": u, "position_number": "P", "report_title": t} for u, t in lines])
+    position = {"audit_id": 1, "position_number": "P"}
+    tables.add("audit_access", *[{**position, "user_id": user, "report_title": title} for user, title in lines])
     bundles = roles.position_permission_bundles(spark, tables.path).select("permission", "support", "users_in_role")
     assert_rows(bundles, [("hire", 1, 3), ("view", 1, 3), ("pay", 2 / 3, 3)])
 
@@ -141,9 +142,11 @@ def test_bundles_hold_what_most_of_a_role_shares(spark, tables):
 def test_leavers_are_those_gone_in_every_record(spark, tables):
     early, late = date(2020, 1, 1), date(2020, 6, 1)
     records = [(" Ann@x.example ", 5, early), ("ann@x.example", 6, late), ("bo@x.example", 5, None), ("ann", 5, late)]
-    records += [("cy@x.example", 5, late), ("cy@x.example", None, None), ("di@x.example", 0, late), ("ed@x.example", 5, late)]
+    records += [("cy@x.example", 5, late), ("cy@x.example", None, None)]
+    records += [("di@x.example", 0, late), ("ed@x.example", 5, late)]
     tables.add("hr_employees", *[{"preml1": mail, "prtedh": day, "prtede": left} for mail, day, left in records])
-    logins = [(1, "ANN@x.example"), (1, "ann@x.example"), (2, "ann@x.example"), (1, "di@x.example"), (1, " bo@x.example")]
+    names = [(1, "ANN"), (1, "ann"), (2, "ann"), (1, "di"), (1, " bo")]
+    logins = [(site, f"{name}@x.example") for site, name in names]
     tables.add("site_users", *[{"site_id": site, "login_name": name} for site, name in logins])
     expected = [("ann@x.example", late, 2, 2), ("bo@x.example", None, 0, 1)]
     assert_rows(access.leavers_with_access(spark, tables.add_files(AUDIT)), expected)
@@ -161,6 +164,8 @@ def test_drift_is_judged_only_between_folders_that_both_have_entries(spark, tabl
         "/p/unknown/below": [grant("x")],
         "/P/orphan": [grant("x")],
     }
-    tables.add("share_entries", entry("/p/file", acl=[]), *[entry(p, is_folder=True, acl=acl) for p, acl in acls.items()])
-    findings = [("cut", "Allow", "missing"), ("flip", "Allow", "missing"), ("flip", "Deny", "stale"), ("files", "Allow", "stale")]
+    tables.add("share_entries", *[entry(path, is_folder=True, acl=acl) for path, acl in acls.items()])
+    tables.add("share_entries", entry("/p/file", acl=[]))
+    findings = [("cut", "Allow", "missing"), ("flip", "Allow", "missing")]
+    findings += [("flip", "Deny", "stale"), ("files", "Allow", "stale")]
     assert_rows(folders.folder_acl_drift(spark, tables.path), [("/p/child", *finding) for finding in findings])

@@ -166,7 +166,8 @@ def test_sitemap_counts_fill_the_grid_and_the_fetched_ones_are_written(spark, ta
     url = "https://H.example/sitemaps/article-{}.xml".format
     bodies = [("2011-01", "<url>" * 9), ("2011-01", "<url><url ><URL><url>"), ("2020-12", None), ("2021-01", "<url>")]
     tables.add("crawl_pages", *[fetch(url(month), body, "sitemap", host="H.example") for month, body in bodies])
-    tables.add("crawl_pages", fetch(url("2015-05"), "<url>", "sitemap", host="down", http_status=500), fetch(url("2016-06"), "<url>"))
+    failed = fetch(url("2015-05"), "<url>", "sitemap", host="down", http_status=500)
+    tables.add("crawl_pages", failed, fetch(url("2016-06"), "<url>", "articles"))
     counts = sitemaps.sitemap_url_counts(spark, tables.path, out)
     assert_rows(counts.groupBy("host").count(), [("H.example", 120), ("down", 120)])
     fetched = [(url("2011-01"), "H.example", 2011, 1, 2), (url("2020-12"), "H.example", 2020, 12, 0)]
@@ -185,7 +186,8 @@ def test_a_crawl_resumed_in_mid_month_and_after_a_crash_ends_as_a_fresh_one(spar
     first = [fetched(a, july, 200, "<a href=b><a href=b><a href=Talk:b>"), fetched(b, august, 503, "<a href=lost>")]
     second = [fetched(b, august, None), fetched(a, october, 404), fetched(b, october, 200), fetch(c, None, "wire")]
     late = [fetched(a, july, 200, "<a href=c>"), *second]
-    runs = [Tables(tmp_path / str(n)).add("crawl_pages", *rows) for n, rows in enumerate([first, second, late, first + late])]
+    arrivals = [first, second, late, first + late]
+    runs = [Tables(tmp_path / str(n)).add("crawl_pages", *rows) for n, rows in enumerate(arrivals)]
     expected = [
         (july, a, july, 2, "fetched", None),
         (july, b, july, 0, "queued", None),

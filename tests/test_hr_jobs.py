@@ -173,8 +173,8 @@ def code(kind: str, company: str | None, key: str, value: str | None, expiry: st
 def test_headcount_by_current_payroll_group(spark, tables):
     second = {"pccgp": "7", "pcdiv": "db", "pcexpd": "99999999"}
     not_current = [{**second, "pcexpd": "20190101"}, {**second, "pcdiv": None}, None]
-    people = [paid(1), paid(1), paid(1, control_groups=[second]), paid(1, emcm="02"), paid(2, control_groups=not_current)]
-    tables.add("pay_employees", *people, paid(3, control_groups=None))
+    people = [paid(1), paid(1), paid(1, control_groups=[second]), paid(1, emcm="02")]
+    tables.add("pay_employees", *people, paid(2, control_groups=not_current), paid(3, control_groups=None))
     names = [code("pr ", "da", "185P", name) for name in ("west ", "east", None)]
     tables.add("hr_codes", *names, code("PR", "DB", "7", "old", "20190101"), code("POS", "DB", "7", "other list"))
     expected = [("DA", "185P", "EAST", 2, 1), ("DB", "7", None, 1, 1), ("", "", None, 2, 0)]
@@ -226,7 +226,8 @@ def warehouse(spark, tables):
     tables.add("hr_employees", employee("1", **in_legal), employee("2", **in_legal), employee("3"))
     tables.add("hr_supervisors", link("1", "2"), link("1", "3"))
     tables.add("pay_employees", paid(1))
-    tables.add("hr_locations", *[{"eler": "001", "ellocation": "x", "elfut3": "", "elunt": unit} for unit in (None, None, "u")])
+    still_open = {"eler": "001", "ellocation": "x", "elfut3": ""}
+    tables.add("hr_locations", *[{**still_open, "elunt": unit} for unit in (None, None, "u")])
     tables.add("hr_codes")
     session = spark.newSession()
     for name in report_run.WAREHOUSE_TABLES:

@@ -189,7 +189,8 @@ def test_reach_sums_stage_few_rows_for_a_long_chain_and_a_long_ring(spark):
         return rows, found
 
     nodes = spark.range(2 * size).selectExpr("id as node", "1 as others")
-    edges = nodes.where(f"node != {size - 1}").selectExpr("node as source", f"if(node < {2 * size - 1}, node + 1, {size}) as target")
+    successor = f"if(node < {2 * size - 1}, node + 1, {size})"
+    edges = nodes.where(f"node != {size - 1}").selectExpr("node as source", f"{successor} as target")
     with patch.object(reach, "stage_measured", counting), patch.object(graph, "stage_measured", counting):
         found = reach.reach_sums(nodes, edges)
     right = f"if(node < {size}, others = {size - 1} - node and not in_ring, others = {size - 1} and in_ring)"

@@ -135,7 +135,8 @@ def test_score_files_are_bare_lines_in_the_old_order_and_a_reset_replaces_them(s
 
 def test_old_score_files_outlive_a_failed_update(spark, tables, out, monkeypatch):
     scores.score_tally_update(spark, tables.add_files(GAME), out)
-    monkeypatch.setattr(scores, "_with_line", lambda rows, _: rows.selectExpr("*", "string(raise_error(colour)) as line"))
+    failing_line = "string(raise_error(colour)) as line"
+    monkeypatch.setattr(scores, "_with_line", lambda rows, _: rows.selectExpr("*", failing_line))
     with pytest.raises(Exception, match="teal|Teal|amber"):
         scores.score_tally_update(spark, tables.path, out)
     assert written_text(f"{out}/scores/game=g") == "teal 5\namber 0\nteal 1\nTeal 9\n"
@@ -143,7 +144,8 @@ def test_old_score_files_outlive_a_failed_update(spark, tables, out, monkeypatch
 
 def test_scores_carry_from_run_to_run_under_any_game_name(spark, tmp_path):
     games = ["", "007", "/a b/é+%41=" + "x/" * 200]
-    first = {f"{game}/{name}": body for game in games for name, body in (("scores.txt", "b 1\na 2"), ("1.race", "a 240"))}
+    files = {"scores.txt": "b 1\na 2", "1.race": "a 240"}
+    first = {f"{game}/{name}": body for game in games for name, body in files.items()}
     monday, tuesday = str(tmp_path / "monday"), str(tmp_path / "tuesday")
     scores.score_tally_update(spark, Tables(tmp_path / "first").add_files(first), monday)
     second = Tables(tmp_path / "second").add_files({f"{game}/2.race": "b 240" for game in games})

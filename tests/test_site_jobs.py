@@ -68,7 +68,8 @@ def test_report_switches(spark, tables, out, switches, shown):
 
 
 @pytest.mark.parametrize(
-    "job", [report.site_permission_report, report.site_permission_report_recursive, report.site_permission_report_inherited]
+    "job",
+    [report.site_permission_report, report.site_permission_report_recursive, report.site_permission_report_inherited],
 )
 def test_members_can_be_written_apart_from_the_report(spark, tables, out, job):
     granted = [{"principal_type": SITE_GROUP, "login_name": name, "levels": ["Read"]} for name in ("All", "Nobody")]
@@ -135,9 +136,11 @@ def granted(tables) -> str:
         (SITE_GROUP, "Idle", None, None),
     ]
     own = [dict(zip(["principal_type", "login_name", "title", "levels"], values)) for values in assignments]
-    tables.add("site_objects", site_object(1, "Web", None, True, assignments=[*own, None]), site_object(2, "List", 1, False))
-    users = [(1, "b", ["owners", "Owners"]), (1, "b", ["owners"]), (1, "Z", ["owners"]), (1, None, ["nameless"]), (2, "x", ["empty"])]
-    rows = [{"site_id": site, "login_name": str(n), "title": t, "group_names": g} for n, (site, t, g) in enumerate(users)]
+    root = site_object(1, "Web", None, True, assignments=[*own, None])
+    tables.add("site_objects", root, site_object(2, "List", 1, False))
+    users = [(1, "b", ["owners", "Owners"]), (1, "b", ["owners"]), (1, "Z", ["owners"])]
+    users += [(1, None, ["nameless"]), (2, "x", ["empty"])]
+    rows = [{"site_id": s, "login_name": str(n), "title": t, "group_names": g} for n, (s, t, g) in enumerate(users)]
     return tables.add("site_users", *rows)
 
 

@@ -59,7 +59,7 @@ def test_a_remove_that_arrives_first_deletes_only_earlier_adds(spark, tables):
         typed = {"txn_id": txn_id, "txn_text": "text", "amount_text": amount}
         return {"event_id": event_id, "ledger_id": ledger_id, "event_time": NOON, "event_kind": kind, **typed}
 
-    tables.add("ledger_events", event(5, "remove", 1), event(1, "add", 2, " -2.5 "), event(9, "ADD", 1, "4", ledger_id=2))
+    tables.add("ledger_events", event(5, "remove", 1), event(1, "add", 2, " -2.5 "), event(9, "ADD", 1, "4", 2))
     tables.add("ledger_events", event(4, "add", 1, "100"), event(6, "add", 1, "+7"), event(1, "add", 2, " -2.5 "))
     tables.add("ledger_events", event(7, "add", 3, "1e3"), event(8, "add", 3, "0"))
     expected = [(1, 3, Decimal("4.5"), 7, Decimal("2.5")), (2, 0, 0, 0, 0)]
@@ -67,13 +67,19 @@ def test_a_remove_that_arrives_first_deletes_only_earlier_adds(spark, tables):
 
 
 def test_a_late_poll_moves_only_the_first_sighting(spark, tables):
-    def poll(machine: str, name: str, day: int, status: str | None) -> dict:
-        return {"machinename": machine, "service_name": name, "polled_at": NOON.replace(day=day), "service_status": status}
+    def polls(*rows: tuple) -> list[dict]:
+        return [dict(zip(["machinename", "service_name", "polled_at", "service_status"], row)) for row in rows]
 
-    tables.add("host_services", poll("PC", "Dns", 9, "Stopped"), poll("pc", "DNS", 9, None), poll("pc", "dns ", 9, None))
-    tables.add("host_services", poll("pc", "dns", 9, "Running"), poll("pc", "dns", 2, "Paused"), poll("pc", "gone", 2, "x"))
     early, late = NOON.replace(day=2), NOON.replace(day=9)
-    expected = [("pc", "dns", "Running", early, late), ("pc", "dns ", None, late, late), ("pc", "gone", "x", early, early)]
+    first = polls(("PC", "Dns", late, "Stopped"), ("pc", "DNS", late, None), ("pc", "dns ", late, None))
+    second = polls(("pc", "dns", late, "Running"), ("pc", "dns", early, "Paused"), ("pc", "gone", early, "Paused"))
+    for batch in (first, second):
+        tables.add("host_services", *batch)
+    expected = [
+        ("pc", "dns", "Running", early, late),
+        ("pc", "dns ", None, late, late),
+        ("pc", "gone", "Paused", early, early),
+    ]
     assert_rows(stream_service_status(spark, tables.path, files_per_batch=1), expected)
 
 
