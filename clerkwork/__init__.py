@@ -1,3 +1,3 @@
 """Back-office data jobs on Spark: staff reports, access audits, crawls, ledgers and clean-up."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
