@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. In each chunk, bytes are embedded, filters slide over them,
 and each filter keeps its strongest response. A dense layer reads these responses, its mean and its
 maximum over all chunks describe the text, and a logistic unit turns them into one probability.
+
+A filter is too narrow to notice a word that is said again. So beside its learned embedding each byte
+has one fixed input, its *echo*: whether the four bytes from there on also occurred shortly before.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,9 @@ CHUNK_BYTES = 192
 OVERLAP_BYTES = 16
 FILTER_BYTES = 4
 
-_EMBEDDING_SIZE = 8
+_EMBEDDING_SIZE = 7
+_INPUTS = _EMBEDDING_SIZE + 1
+_ECHO_BYTES = 24
 _FILTERS = 32
 _HIDDEN_UNITS = 16
 # No UTF-8 text holds this byte, so it can fill the chunk of a short text.
@@ -41,7 +46,7 @@ class Network(NamedTuple):
 class _Pass(NamedTuple):
     """What a forward pass works out, from the first layer to the last."""
 
-    chunks: np.ndarray
+    symbols: np.ndarray
     chunk_counts: np.ndarray
     strongest_at: np.ndarray
     responses: np.ndarray
@@ -52,7 +57,7 @@ class _Pass(NamedTuple):
 
 def new_network(seed: int = 0) -> Network:
     """Random weights, under which every text has the probability 0.5."""
-    random, filter_size = np.random.default_rng(seed), FILTER_BYTES * _EMBEDDING_SIZE
+    random, filter_size = np.random.default_rng(seed), FILTER_BYTES * _INPUTS
     layers = (
         random.normal(0, 0.5, (256, _EMBEDDING_SIZE)),
         random.normal(0, filter_size**-0.5, (_FILTERS, filter_size)),
@@ -99,13 +104,15 @@ def gradients(network: Network, texts: Sequence[bytes], labels: np.ndarray) -> N
     d_responses = d_units @ network.hidden.T * (seen.responses > 0)
 
     places = seen.strongest_at[:, :, None] + np.arange(FILTER_BYTES)
-    under_filters = np.take_along_axis(seen.chunks, places.reshape(len(places), -1), axis=1)
-    taps = _FILTERS * FILTER_BYTES
-    cells = (np.arange(taps) * 256 + under_filters).ravel()
-    by_tap_and_byte = np.bincount(cells, d_responses.repeat(FILTER_BYTES), taps * 256).reshape(taps, 256)
+    under_filters = np.take_along_axis(seen.symbols, places.reshape(len(places), -1), axis=1)
+    taps, inputs = _FILTERS * FILTER_BYTES, _inputs(network)
+    cells = (np.arange(taps) * len(inputs) + under_filters).ravel()
+    by_symbol = np.bincount(cells, d_responses.repeat(FILTER_BYTES), taps * len(inputs))
+    by_symbol = by_symbol.reshape(_FILTERS, FILTER_BYTES, len(inputs))
+    d_inputs = (by_symbol.transpose(0, 2, 1) @ network.filters.reshape(_FILTERS, -1, _INPUTS)).sum(axis=0)
     return Network(
-        embedding=by_tap_and_byte.T @ network.filters.reshape(taps, _EMBEDDING_SIZE),
-        filters=(by_tap_and_byte @ network.embedding).reshape(network.filters.shape),
+        embedding=d_inputs.reshape(2, 256, _INPUTS).sum(axis=0)[:, :_EMBEDDING_SIZE],
+        filters=(by_symbol @ inputs).reshape(network.filters.shape),
         filter_bias=d_responses.sum(axis=0),
         hidden=seen.responses.T @ d_units,
         hidden_bias=d_units.sum(axis=0),
@@ -116,14 +123,16 @@ def gradients(network: Network, texts: Sequence[bytes], labels: np.ndarray) -> N
 
 def _forward(network: Network, texts: Sequence[bytes]) -> _Pass:
     chunks, counts = _chunks(texts)
-    parts = [_pool(network, chunks[n : n + _CHUNKS_IN_CACHE]) for n in range(0, len(chunks), _CHUNKS_IN_CACHE)]
+    symbols, inputs = _symbols(chunks), _inputs(network)
+    few_at_a_time = np.split(symbols, range(_CHUNKS_IN_CACHE, len(symbols), _CHUNKS_IN_CACHE))
+    parts = [_pool(network.filters, inputs.take(some, axis=0)) for some in few_at_a_time]
     strongest, strongest_at = map(np.concatenate, zip(*parts))
     responses = np.maximum(strongest + network.filter_bias, 0)
     units = np.tanh(responses @ network.hidden + network.hidden_bias)
     firsts = np.cumsum(counts) - counts
     summary = np.hstack([np.add.reduceat(units, firsts) / counts[:, None], np.maximum.reduceat(units, firsts)])
     logits = summary @ network.output + network.output_bias
-    return _Pass(chunks, counts, strongest_at, responses, units, summary, 0.5 + 0.5 * np.tanh(logits / 2))
+    return _Pass(symbols, counts, strongest_at, responses, units, summary, 0.5 + 0.5 * np.tanh(logits / 2))
 
 
 def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,12 +146,27 @@ def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)[starts], counts
 
 
-def _pool(network: Network, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each filter's strongest response in each chunk, and where it lies."""
-    embedded = network.embedding.take(chunks, axis=0).transpose(0, 2, 1).copy()
+def _symbols(chunks: np.ndarray) -> np.ndarray:
+    """Each byte, plus 256 if it has an echo in its chunk."""
+    by_place = chunks.T.astype(np.uint32, order="C")
+    quads = by_place[:-3] << 24 | by_place[1:-2] << 16 | by_place[2:-1] << 8 | by_place[3:]
+    echoes = np.zeros(by_place.shape, bool)
+    for distance in range(1, _ECHO_BYTES + 1):
+        echoes[distance:-3] |= quads[distance:] == quads[:-distance]
+    return chunks + np.uint16(256) * (echoes.T & (chunks != _PADDING[0]))
+
+
+def _inputs(network: Network) -> np.ndarray:
+    """What the filters see of each of the 512 symbols."""
+    return np.column_stack([np.tile(network.embedding, (2, 1)), np.arange(512) >= 256])
+
+
+def _pool(filters: np.ndarray, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each embedded chunk, and where it lies."""
     places = CHUNK_BYTES - FILTER_BYTES + 1
-    windows = sliding_window_view(embedded, places, axis=2).transpose(0, 2, 1, 3).reshape(len(chunks), -1, places)
+    shifted = sliding_window_view(embedded.transpose(0, 2, 1).copy(), places, axis=2)
+    windows = shifted.transpose(0, 2, 1, 3).reshape(len(embedded), -1, places)
     # One small product per chunk, because BLAS would start threads for a large one and fight Spark for the cores.
-    responses = network.filters @ windows
+    responses = filters @ windows
     strongest_at = responses.argmax(axis=2)
     return np.take_along_axis(responses, strongest_at[:, :, None], axis=2)[:, :, 0], strongest_at
