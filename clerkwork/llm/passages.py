@@ -5,9 +5,10 @@ minimizer; Roberts et al., 2004). The choice depends only on the window's own by
 choose the same anchor at the same place. A *passage* is a run of windows with one anchor.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import zstandard
@@ -103,28 +104,39 @@ def cut_passages(
 
 
 def pack_heads(passages: np.ndarray) -> bytes:
-    """All but the text of some passages, compressed byte plane by byte plane."""
-    planes = passages.view(np.uint8).reshape(-1, passages.itemsize)[:, : HEAD.itemsize].T
-    return zstandard.compress(planes.tobytes(), 1)
+    """All but the text of some passages, compressed."""
+    return zstandard.compress(_byte_planes(passages).tobytes(), 1)
 
 
-def unpack_heads(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(HEAD.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), HEAD)
+def pack_blocks(passages: np.ndarray, firsts: Sequence[int], geometry: Geometry) -> Iterator[tuple[bytes, bytes]]:
+    """The compressed heads and texts of the passages from each of ``firsts`` to the next."""
+    compress, planes = zstandard.ZstdCompressor(1).compress, _byte_planes(passages).copy()
+    text = passages["text"][geometry.used(passages["windows"])]
+    text_starts = np.append(0, np.cumsum(passages["windows"].astype(np.int64) + geometry.min_bytes - 1))
+    for first, end in pairwise([*firsts, len(passages)]):
+        yield compress(planes[:, first:end].tobytes()), compress(text[text_starts[first] : text_starts[end]])
 
 
-def pack_texts(passages: np.ndarray, geometry: Geometry) -> bytes:
-    return zstandard.compress(passages["text"][geometry.used(passages["windows"])].tobytes(), 1)
+def unpack_heads(packed: Iterable[bytes]) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(data, np.uint8).reshape(HEAD.itemsize, -1) for data in [b"", *map(decompress, packed)]]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), HEAD)
 
 
-def unpack_passages(packed_heads: bytes, packed_texts: bytes, geometry: Geometry) -> np.ndarray:
-    heads = unpack_heads(packed_heads)
+def unpack_blocks(packed_heads: Iterable[bytes], packed_texts: Iterable[bytes], geometry: Geometry) -> np.ndarray:
+    """The passages of some blocks, one after the other."""
+    heads, text = unpack_heads(packed_heads), b"".join(map(zstandard.ZstdDecompressor().decompress, packed_texts))
     passages = np.zeros(len(heads), geometry.passage)
     passages[list(HEAD.names)] = heads
-    passages["text"][geometry.used(heads["windows"])] = np.frombuffer(zstandard.decompress(packed_texts), np.uint8)
+    passages["text"][geometry.used(heads["windows"])] = np.frombuffer(text, np.uint8)
     return passages
 
 
+def _byte_planes(passages: np.ndarray) -> np.ndarray:
+    """The first bytes of all heads, then the second ones, and so on, which compress better than whole heads."""
+    return passages.view(np.uint8).reshape(-1, passages.itemsize)[:, : HEAD.itemsize].T
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, geometry: Geometry, is_common: np.ndarray) -> Iterator[tuple]:
     """Span by span: the start, window count, anchor position and anchor hash of each run of windows."""
     text_edges = np.sort(np.concatenate([offsets, offsets - geometry.min_bytes + 1]))

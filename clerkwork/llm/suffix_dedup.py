@@ -5,8 +5,8 @@ same shard. In a shard, each batch of documents gets a suffix array, is merge-sc
 existing levels for long matches, and becomes a level; levels of equal size merge (``suffix_levels.py``).
 The matched passages are compared byte by byte, and the repeats go back to their documents.
 
-Copies of a passage are settled by the task that reads them, before the shuffle, so a text or line
-that fills a third of the corpus reaches its shard once per few megabytes read.
+Copies of a passage are settled by the task that reads them, before the shuffle, and again as they
+stream into their shard. So a shard's memory does not grow with a text that fills a third of the corpus.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -24,18 +24,17 @@ from clerkwork.llm.arrays import bounded_batches, flat_bytes
 from clerkwork.llm.corpus import unpack_row, whole_row
 from clerkwork.llm.passages import (
     ANCHOR_CLASS_BITS,
-    HEAD,
     Geometry,
     anchor_classes,
     anchor_hashes,
     cut_passages,
+    pack_blocks,
     pack_heads,
-    pack_texts,
+    unpack_blocks,
     unpack_heads,
-    unpack_passages,
 )
 from clerkwork.llm.staging import shuffles_released
-from clerkwork.llm.suffix_levels import LevelFamily, is_later_copy
+from clerkwork.llm.suffix_levels import LevelFamily, distinct_passages, is_later_copy
 from clerkwork.operators.skew import task_count
 from clerkwork.sources.store import VersionedTable
 from clerkwork.sources.workspace import stage
@@ -44,10 +43,13 @@ MIN_REPEAT_BYTES = 50
 SHARD_BYTES = 4 << 20
 
 _BATCH_BYTES = 4 << 20
+_PASSAGES_HELD = 400_000
 _SIGHTINGS_OF_COMMON_ANCHOR = 32
 _MAX_SAMPLE_FRACTION = 0.05
 _MAX_COMMON_ANCHORS = 1 << 18
 _BEFORE_ALL_DOCUMENTS = np.iinfo(np.int64).min
+_ORIGIN = ("doc_id", "variant", "start")
+_SHARDING = "min_bytes int, shards int, common_anchors array<int>"
 _BLOCKS = "shard int, heads binary, texts binary, positions binary"
 _BLOCK_TYPE = pa.struct([("shard", pa.int32()), *[(name, pa.binary()) for name in ("heads", "texts", "positions")]])
 
@@ -89,7 +91,7 @@ class SuffixIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, planned_bytes: int, min_bytes: int = MIN_REPEAT_BYTES):
-        self.sharding = VersionedTable(spark, f"{path}/sharding", "min_bytes int, shards int, common_anchors array<int>")
+        self.sharding = VersionedTable(spark, f"{path}/sharding", _SHARDING)
         self.levels = VersionedTable(spark, f"{path}/levels", _BLOCKS)
         self.planned_bytes = planned_bytes
         self.min_bytes = min_bytes
@@ -162,18 +164,17 @@ def _deal(docs: DataFrame, variant: Column, sharding: _Sharding) -> DataFrame:
         is_common = np.zeros(1 << ANCHOR_CLASS_BITS, bool)
         is_common[sharding.common_anchors] = True
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            passages, rows, hashes = cut_passages(*flat_bytes(batch["text"]), geometry, is_common)
-            for name in ("doc_id", "variant", "start"):
-                passages[name] += batch[name].to_numpy()[rows]
+            origins, once = np.unique([batch[name].to_numpy() for name in _ORIGIN], return_index=True, axis=1)
+            passages, rows, hashes = cut_passages(*flat_bytes(batch["text"].take(once)), geometry, is_common)
+            for name, origin in zip(_ORIGIN, origins):
+                passages[name] += origin[rows]
             shards = (hashes >> 8) % sharding.shards
             copies = is_later_copy(passages)
-            blocks = [(int(shards.sum() % sharding.shards), pack_heads(passages[copies]), None, None)]
+            yield _block_batch([(int(shards.sum() % sharding.shards), pack_heads(passages[copies]), None, None)])
             order = np.flatnonzero(~copies)[shards[~copies].argsort(kind="stable")]
             used, firsts = np.unique(shards[order], return_index=True)
-            for shard, members in zip(used.tolist(), np.split(order, firsts[1:])):
-                block = passages.take(members)
-                blocks.append((shard, pack_heads(block), pack_texts(block, geometry), None))
-            yield _block_batch(blocks)
+            packed = pack_blocks(passages.take(order), firsts.tolist(), geometry)
+            yield _block_batch((shard, *block, None) for shard, block in zip(used.tolist(), packed))
 
     # Long texts go in overlapping slices, each of which holds the windows that start in its first part.
     starts = F.explode(F.sequence(F.lit(0), F.octet_length("text") - geometry.min_bytes, F.lit(_BATCH_BYTES)))
@@ -185,45 +186,51 @@ def _deal(docs: DataFrame, variant: Column, sharding: _Sharding) -> DataFrame:
 
 def _scan(blocks: DataFrame, min_bytes: int, batches: int, stored_levels: Mapping[int, int] | None = None) -> DataFrame:
     """Each shard's repeats, as blocks without ``texts``. With ``stored_levels``, its newest level too."""
-
-    def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_index = []
-        for part in parts:
-            settled = part["texts"].is_null()
-            yield part.filter(settled).select(_BLOCK_TYPE.names)
-            to_index += part.filter(part["texts"].is_valid()).to_pylist()
-        if to_index:
-            yield _block_batch(_scan_shard(to_index, Geometry(min_bytes), batches, stored_levels))
+    geometry = Geometry(min_bytes)
+
+    def scan(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, stored, new, room = key[0].as_py(), {}, [], _PASSAGES_HELD
+        for part in bounded_batches(parts, "texts", _BATCH_BYTES):
+            yield part.filter(part["texts"].is_null()).select(_BLOCK_TYPE.names)
+            for level in part.filter(part["positions"].is_valid()).to_pylist():
+                passages = unpack_blocks([level["heads"]], [level["texts"]], geometry)
+                stored[level["version"]] = passages, np.frombuffer(level["positions"], "<i8")
+            dealt = part.filter(part["positions"].is_null()).select(["heads", "texts"]).drop_null().to_pydict()
+            new.append(unpack_blocks(dealt["heads"], dealt["texts"], geometry))
+            if sum(map(len, new)) > room:
+                held = distinct_passages(np.concatenate(new))
+                copies = is_later_copy(held)
+                yield _block_batch([(shard, pack_heads(held[copies]), None, None)])
+                new, room = [held[~copies]], max(room, 2 * (len(held) - copies.sum()))
+
+        family = LevelFamily(np.concatenate([*(stored[version][0] for version in sorted(stored)), *new]), geometry)
+        new.clear()
+        yield _block_batch((shard, *block) for block in _scan_shard(family, batches, stored_levels, stored))
 
     return blocks.groupBy("shard").applyInArrow(scan, _BLOCKS)
 
 
 def _scan_shard(
-    blocks: list[dict], geometry: Geometry, batches: int, stored_levels: Mapping[int, int] | None
+    family: LevelFamily, batches: int, stored_levels: Mapping[int, int] | None, stored: Mapping[int, tuple]
 ) -> Iterator[tuple]:
-    shard = blocks[0]["shard"]
-    stored = {block["version"]: block for block in blocks if block["positions"] is not None}
-    in_order = [*map(stored.get, sorted(stored)), *(block for block in blocks if block["positions"] is None)]
-    parts = [unpack_passages(block["heads"], block["texts"], geometry) for block in in_order]
-    sizes = dict(zip(sorted(stored), map(len, parts)))
-    family = LevelFamily(np.concatenate(parts), geometry)
-    del parts
-
+    """Index a family whose passages start with those of the ``stored`` levels, and give its blocks."""
+    geometry = family.geometry
     level_starts = [0]
     for version, level_batches in (stored_levels or {}).items():
-        positions = np.frombuffer(stored[version]["positions"] if version in stored else b"", "<i8")
+        passages, positions = stored.get(version, ((), np.empty(0, np.int64)))
         family.restore(level_batches, positions + level_starts[-1] * geometry.width)
-        level_starts.append(level_starts[-1] + sizes.get(version, 0))
+        level_starts.append(level_starts[-1] + len(passages))
     doc_ids, n_old = family.passages["doc_id"], level_starts[-1]
     doc_ids[:n_old] = _BEFORE_ALL_DOCUMENTS
     for batch in np.array_split(n_old + doc_ids[n_old:].argsort(), batches):
         family.add(batch)
 
-    yield shard, pack_heads(family.repeats()), None, None
+    yield pack_heads(family.repeats()), None, None
     if stored_levels is not None:
         first = level_starts[len(family.levels) - 1]
-        covered, positions = family.passages[first:], family.levels[-1].positions - first * geometry.width
-        yield shard, pack_heads(covered), pack_texts(covered, geometry), positions.astype("<i8").tobytes()
+        positions = family.levels[-1].positions - first * geometry.width
+        [(heads, texts)] = pack_blocks(family.passages[first:], [0], geometry)
+        yield heads, texts, positions.astype("<i8").tobytes()
 
 
 def _block_batch(blocks: Iterable[tuple]) -> pa.RecordBatch:
@@ -231,12 +238,13 @@ def _block_batch(blocks: Iterable[tuple]) -> pa.RecordBatch:
 
 
 def _cut_out(docs: DataFrame, variant: Column, repeats: DataFrame, min_bytes: int) -> DataFrame:
-    runs = repeats.select("heads").mapInArrow(partial(_runs, min_bytes=min_bytes), "doc_id long, variant long, run long")
+    runs = repeats.select("heads").mapInArrow(partial(_runs, min_bytes), "doc_id long, variant long, run long")
     # A struct, so that both sides are partitioned alike.
     key = F.struct(F.col("doc_id").cast("long"), "variant").alias("key")
     by_text = runs.select(key, "run").repartition("key").groupBy("key")
     spans = by_text.agg(let(F.sort_array(F.collect_list("run")), _maximal_spans).alias("spans"))
-    joined = docs.select(whole_row(), "doc_id", variant).select("row", key).join(spans.hint("shuffle_hash"), "key", "left")
+    keyed = docs.select(whole_row(), "doc_id", variant).select("row", key)
+    joined = keyed.join(spans.hint("shuffle_hash"), "key", "left")
 
     found = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -254,10 +262,10 @@ def _cut_out(docs: DataFrame, variant: Column, repeats: DataFrame, min_bytes: in
     return unpack_row(kept, added)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes that each run of windows covers, as its start and end in the halves of one long."""
     for batch in bounded_batches(batches, "heads", _BATCH_BYTES):
-        heads = np.concatenate([np.empty(0, HEAD), *map(unpack_heads, batch["heads"].to_pylist())])
+        heads = unpack_heads(batch["heads"].to_pylist())
         starts = heads["start"].astype(np.int64)
         run = starts << 32 | starts + heads["windows"] + min_bytes - 1
         yield pa.record_batch({"doc_id": heads["doc_id"].copy(), "variant": heads["variant"].copy(), "run": run})
@@ -277,7 +285,7 @@ def _maximal_spans(runs: Column) -> Column:
 
     opening = F.filter(runs, lambda run, place: apart(F.get(runs, place - 1), run))
     closing = F.filter(runs, lambda run, place: apart(run, F.get(runs, place + 1)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(start(first).alias("start"), end(last).alias("end")))
+    return F.arrays_zip(F.transform(opening, start).alias("start"), F.transform(closing, end).alias("end"))
 
 
 def _whole_characters(piece: Column) -> Column:

@@ -18,7 +18,7 @@ _PASSAGES_AT_ONCE = 20_000
 
 @dataclass(frozen=True)
 class Level:
-    """A suffix array over some ``batches``: the ``positions`` of suffixes in the shard's text, and their ``prefixes``."""
+    """A suffix array over some ``batches``: its suffixes' ``positions`` in the shard's text, and ``prefixes``."""
 
     batches: int
     positions: np.ndarray
@@ -86,6 +86,11 @@ def is_later_copy(passages: np.ndarray) -> np.ndarray:
     return _has_earlier_twin(contents, passages["doc_id"])
 
 
+def distinct_passages(passages: np.ndarray) -> np.ndarray:
+    """Each passage once, however many repeated rows it was cut from."""
+    return passages.take(np.unique(heads_of(passages).view(f"S{HEAD.itemsize}"), return_index=True)[1])
+
+
 def heads_of(passages: np.ndarray) -> np.ndarray:
     return passages[list(HEAD.names)].astype(HEAD)
 

@@ -54,13 +54,22 @@ def cut_texts(texts: list[bytes], common=()):
     return passages.cut_passages(data, offsets, GEOMETRY, is_common)
 
 
-@pytest.mark.parametrize("length, batches, shard_bytes", [(50, 4, 1 << 20), (50, 7, 2_000), (15, 1, 1 << 20), (301, 2, 9_000)])
+@pytest.mark.parametrize(
+    "length, batches, shard_bytes", [(50, 4, 1 << 20), (50, 7, 2_000), (15, 1, 1 << 20), (301, 2, 9_000)]
+)
 def test_equals_a_set_of_all_windows(spark, length, batches, shard_bytes):
     rows = patchwork(length + batches, 200)
     cut = remove_repeats(docs_of(spark, rows), length, batches, shard_bytes)
     assert_rows(outcome(cut), plain_removal(rows, length))
 
 
+def test_a_shard_that_settles_copies_as_they_arrive_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_PASSAGES_HELD", 5)
+    everywhere = prose(random.Random(7), 60)
+    rows = [*patchwork(7, 40), *[(doc_id % 70, everywhere) for doc_id in range(300)]]
+    assert_rows(outcome(remove_repeats(docs_of(spark, rows).repartition(12))), plain_removal(rows))
+
+
 def test_odd_rows_and_columns(spark):
     a, b = (prose(random.Random(seed), 30) for seed in (1, 2))
     rows = [(None, a), (2, a + a), (2, a + a), (2, b + a), (3, b), (3, "x" + a), (4, None), (5, ""), (6, a[:45])]
