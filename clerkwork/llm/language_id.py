@@ -60,7 +60,8 @@ def fit_language_model(
     """
     usable = docs.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(usable)
-    sample = labelled_sample(usable, text_stubs(usable, F.col("lang").alias("label")), max_rows, max_bytes, balanced=True)
+    stubs = text_stubs(usable, F.col("lang").alias("label"))
+    sample = labelled_sample(usable, stubs, max_rows, max_bytes, balanced=True)
     languages = sorted({language for _, language in sample})
 
     fitting, calibrating, seen = [], [], dict.fromkeys(languages, 0)
@@ -152,7 +153,7 @@ def _fit_weights(examples: Sequence[tuple[Features, int]], n_languages: int, ftr
 
 
 def _fit_temperature(examples: Sequence[tuple[Features, int]], weights: np.ndarray) -> float:
-    """The temperature with the least log loss. Targets are smoothed as by Platt, so few examples mean less certainty."""
+    """The temperature with the least log loss. Targets are smoothed as by Platt, so few examples mean more doubt."""
     if not examples:
         return 1.0
     logits = np.array([_logits(features, weights) for features, _ in examples], np.float64)

@@ -37,7 +37,8 @@ def badly_punctuated(line: Column) -> Column:
     """A short line that ends in no punctuation, a paragraph without any sentence, or a line littered with symbols."""
     unfinished = F.when(F.octet_length(line) < _PARAGRAPH_BYTES, ~line.rlike(_SENTENCE_END))
     litter = F.regexp_count(line, F.lit(f"[{_SYMBOLS}!?](?<=[#*$%&!?]{{2}})"))
-    return unfinished.otherwise(~line.rlike(_SENTENCE_MARK)) | (litter > F.greatest(F.octet_length(line) / 20, F.lit(1)))
+    littered = litter > F.greatest(F.octet_length(line) / 20, F.lit(1))
+    return unfinished.otherwise(~line.rlike(_SENTENCE_MARK)) | littered
 
 
 def navigation(line: Column) -> Column:
@@ -97,7 +98,8 @@ def clean_lines(
     )
 
     measures, length = F.col("measures"), F.coalesce(F.length("row.text"), F.lit(0)).cast("long")
-    base_failed = (measures.n_words < min_words) | (100 * measures.n_repeat_words > max_repeat_percent * measures.n_words)
+    repetitive = 100 * measures.n_repeat_words > max_repeat_percent * measures.n_words
+    base_failed = (measures.n_words < min_words) | repetitive
     added = {name: measures[name] for name in MEASURES} | {
         "base_failed": base_failed,
         "kept": ~base_failed & (100 * (length - F.length("clean_text")) <= max_lost_percent * length),

@@ -32,7 +32,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _by_end(edges: Column) -> Column:
-    """Sorted edges as one array for each character, of those that end with it. Each starts with its single character."""
+    """Sorted edges as one array per character, of those that end with it. Each starts with the character alone."""
     starts = F.filter(F.sequence(F.lit(1), F.size(edges)), lambda place: F.element_at(edges, place)["size"] == 1)
 
     def slices(starts: Column) -> Column:
@@ -55,7 +55,8 @@ def _viterbi(edges_by_end: Column, model: PieceModel) -> Column:
         cost = best[start]["cost"]
         if model.is_bpe:
             merges = F.transform(edge["cost"], lambda merge: merge + F.shiftleft(start.cast("long"), MERGE_PLACE_SHIFT))
-            return path(F.when(edge["size"] == 1, cost).otherwise(F.sort_array(F.concat(cost, merges))), start, edge["id"])
+            merged = F.when(edge["size"] == 1, cost).otherwise(F.sort_array(F.concat(cost, merges)))
+            return path(merged, start, edge["id"])
         return path(cost + F.coalesce(edge["cost"], F.lit(model.unknown_cost)), start, edge["id"])
 
     def advance(best: Column, edges: Column) -> Column:

@@ -59,12 +59,13 @@ def load_piece_model(path: str) -> PieceModel:
     normal = {text: score for text, score, kind in zip(texts, scores, kinds) if kind == _NORMAL}
     fixed = [text for text, kind in zip(texts, kinds) if kind == _USER_DEFINED]
     is_bpe = trainer.get(3) == _BPE
-    costs = _bpe_costs(normal, fixed) if is_bpe else dict.fromkeys(fixed, 0.0) | {text: -normal[text] for text in normal}
+    costs = _bpe_costs(normal, fixed) if is_bpe else {text: -normal.get(text, 0.0) for text in [*normal, *fixed]}
     ids = {text: n for n, (text, kind) in enumerate(zip(texts, kinds)) if kind in (_NORMAL, _USER_DEFINED)}
+    pieces = {"piece": list(costs), "id": pa.array(map(ids.get, costs), pa.int32()), "cost": list(costs.values())}
     rewrites_text = normalizer.get(2) or normalizer.get(4, True)
     return PieceModel(
         is_bpe=is_bpe,
-        pieces=pa.table({"piece": [*costs], "id": pa.array(map(ids.get, costs), pa.int32()), "cost": [*costs.values()]}),
+        pieces=pa.table(pieces),
         surfaces=pa.array(map(_surface, texts, kinds), pa.binary()),
         joinable=_joinable(list(costs)),
         unknown_id=kinds.index(_UNKNOWN),

@@ -31,7 +31,8 @@ def replace_pii(docs: DataFrame, key: str | None = None) -> DataFrame:
     It finds names, mail addresses, phone, card and social security numbers, IP addresses and secrets.
     The same ``key`` gives the same surrogates, except where a collision had to be resolved. The default is
     the session setting ``KEY_SETTING``, or else a digest of all entities, which only someone who already has
-    them all can work out. The key is part of the query plan, so event logs need the care that it does.
+    them all can work out. The key is part of the query plan, and the mentions lie in the shared scratch
+    folder until the application ends, so event logs and that folder need the same care as the corpus.
 
     A null or empty text, like any without a mention, comes out as it went in. Every row comes out once,
     whether it is repeated, shares its ``doc_id`` or has none.
@@ -46,7 +47,9 @@ def replace_pii(docs: DataFrame, key: str | None = None) -> DataFrame:
     # Sets, because repeated rows report the same parts again.
     in_order = F.sort_array(F.collect_set(F.struct("part_no", "text")))["text"]
     mentions = written.groupBy("row_key", "mention_no").agg(
-        F.array_join(in_order, "").alias("text"), F.collect_set("kind").alias("kinds"), F.max("surnames").alias("surnames")
+        F.array_join(in_order, "").alias("text"),
+        F.collect_set("kind").alias("kinds"),
+        F.max("surnames").alias("surnames"),
     )
     edits = mentions.groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.struct("mention_no", "text")))["text"].alias("replacements"),

@@ -12,7 +12,8 @@ _FREE_AFTER_QUERY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a shuffle as soon as its query ends, not at some later garbage collection.
 
-    This suits queries whose results are staged, since nothing will read their shuffles again.
+    This suits queries whose results are staged, since nothing will read their shuffles again. The setting
+    is the session's, so it also holds for what other threads run meanwhile.
     """
     before = spark.conf.get(_FREE_AFTER_QUERY)
     spark.conf.set(_FREE_AFTER_QUERY, "true")

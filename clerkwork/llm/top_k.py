@@ -30,6 +30,7 @@ _MIN_BLOCK_ROWS = 1_000
 _EXACT_IN_DOUBLES = 2.0**53
 _MAX_SQUARED_LENGTH = 2.0**62
 _NO_SCORE = np.iinfo(np.int64).min
+_CELL = ("query_block", "vector_block")
 _HITS = ("query_id", "query_hash", "vec_id", "score")
 
 
@@ -60,9 +61,9 @@ def top_k_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 10, blo
     vector_blocks = max(ceil(vector_size["values"] / block_values), busy_tasks)
 
     def search(asked: DataFrame, select: Callable) -> DataFrame:
-        left = asked.withColumns({"query_block": _one_block(query_blocks), "vector_block": _each_block(vector_blocks)})
-        right = vectors.withColumns({"query_block": _each_block(query_blocks), "vector_block": _one_block(vector_blocks)})
-        cells = left.groupBy("query_block", "vector_block").cogroup(right.groupBy("query_block", "vector_block"))
+        left = asked.withColumns(dict(zip(_CELL, [_one_block(query_blocks), _each_block(vector_blocks)])))
+        right = vectors.withColumns(dict(zip(_CELL, [_each_block(query_blocks), _one_block(vector_blocks)])))
+        cells = left.groupBy(*_CELL).cogroup(right.groupBy(*_CELL))
         hits = cells.applyInArrow(
             lambda some_queries, block: _search_block(some_queries, block, select, k),
             ", ".join(f"{name} long" for name in _HITS),

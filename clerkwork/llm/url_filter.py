@@ -108,12 +108,13 @@ def _bits() -> list[Column]:
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
+    by_priority = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path),
             F.struct(F.lit(host + path).alias("text"), F.lit(verdict).alias("verdict")),
         )
-        for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
+        for verdict, host, path in by_priority
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<text: string, verdict: string>"))
 

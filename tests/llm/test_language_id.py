@@ -29,7 +29,8 @@ def frame(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, "ghost"), ("123", "digits"), ("no language", None)]
-    return fit_language_model(frame(spark, labelled(1, {"north": 900, "south": 200, "east": 3}, 25) * 2 + unusable), 150)
+    rows = labelled(1, {"north": 900, "south": 200, "east": 3}, 25) * 2 + unusable
+    return fit_language_model(frame(spark, rows), max_rows=150)
 
 
 def test_held_out_texts_are_identified_even_in_a_rare_language(spark, model):

@@ -34,7 +34,8 @@ def test_each_rule(spark):
 
 def test_a_document_is_judged_by_what_it_loses(spark):
     menu = " | ".join(f"entry {n}" for n in range(200))
-    first, second = clean_lines(docs_of(spark, [(1, f"Log in\n{BODY}"), (2, f"{BODY}\n{menu}")])).sort("doc_id").collect()
+    docs = docs_of(spark, [(1, f"Log in\n{BODY}"), (2, f"{BODY}\n{menu}")])
+    first, second = clean_lines(docs).sort("doc_id").collect()
     assert (first.kept, first.clean_text, first.removed_lines) == (True, BODY, [(1, "navigation")])
     assert (second.kept, second.base_failed, second.clean_text) == (False, False, BODY)
 

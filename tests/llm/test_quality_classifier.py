@@ -86,6 +86,7 @@ def test_gradients_agree_with_finite_differences():
 
 def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     docs = spark.range(600).selectExpr("id % 2 as label", "lpad(id % 300, 10, '0') as text")
-    by_rows, reordered = (labelled_sample(rows, text_stubs(rows, "label"), 50, 10_000) for rows in (docs, docs.repartition(5)))
+    layouts = (docs, docs.repartition(5))
+    by_rows, reordered = (labelled_sample(rows, text_stubs(rows, "label"), 50, 10_000) for rows in layouts)
     assert by_rows == reordered and len(set(by_rows)) == 50
     assert labelled_sample(docs, text_stubs(docs, "label"), 50, 205) == by_rows[:20]

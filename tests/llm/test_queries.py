@@ -78,14 +78,16 @@ def test_languages_of_held_out_documents_are_not_learned_yet_predicted(spark, do
     held_out = [row for row in documents.collect() if zlib.crc32(str(row.doc_id).encode()) % 3 == 1]
     hidden = F.when(F.col("doc_id").isin([row.doc_id for row in held_out]), "hidden").otherwise(F.col("lang"))
     documents.withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
-    guesses = dict(queries.document_languages(spark, str(tmp_path)).where("held_out").select("doc_id", "lang_pred").collect())
+    predicted = queries.document_languages(spark, str(tmp_path))
+    guesses = dict(predicted.where("held_out").select("doc_id", "lang_pred").collect())
     assert len(guesses) == len(held_out) and "hidden" not in guesses.values()
     assert sum(guesses[row.doc_id] == row.lang for row in held_out) >= 0.95 * len(held_out)
 
 
 def test_quality_of_held_out_documents(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
-    judged = queries.document_quality(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id").collect()
+    labels = read_corpus_table(spark, data_dir, "labels")
+    judged = queries.document_quality(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in judged)
     hits = [row.predicted == row.quality for row in judged if row.held_out]
     assert sum(hits) >= 0.95 * len(hits)
@@ -94,31 +96,36 @@ def test_quality_of_held_out_documents(spark, sample_data):
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, documents, out):
     pieces = corpus_pipeline.run(spark, data_dir, out).collect()
     stages = [spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(stage.dtypes == documents.dtypes and stage.where("n_chars != length(text)").isEmpty() for stage in stages)
+    assert all(stage.dtypes == documents.dtypes for stage in stages)
+    assert all(stage.where("n_chars != length(text)").isEmpty() for stage in stages)
     good, distinct, cut, private = (dict(stage.select("doc_id", "text").collect()) for stage in stages)
 
     labels = dict(read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality").collect())
     assert sum((doc_id in good) == label for doc_id, label in labels.items()) >= 0.98 * len(labels)
     assert distinct.items() < good.items() and len(set(distinct.values())) == len(distinct)
-    assert cut == {n: kept.decode(errors="ignore") for n, _, kept in plain_removal(distinct.items()) if kept} != distinct
-    assert private.keys() == cut.keys() and "@mail" in "".join(cut.values()) and "@mail" not in "".join(private.values())
+    left = {n: kept.decode(errors="ignore") for n, _, kept in plain_removal(distinct.items()) if kept}
+    assert cut == left != distinct
+    assert private.keys() == cut.keys()
+    assert "@mail" in "".join(cut.values()) and "@mail" not in "".join(private.values())
     assert {piece.doc_id for piece in pieces} == private.keys()
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
 @pytest.mark.parametrize(
     "stage, surviving_ids",
-    list(
-        zip(
-            [stage for _, stage in corpus_pipeline.STAGES],
-            [[1, 1, 2, None, 3, 4, 5], [1, 3, 5], [1, 1, None, 3, 4, 5], *[[1, 1, 2, None, 3, 4, 5]] * 2],
-        )
-    ),
+    [
+        (corpus_pipeline.keep_good_documents, [1, 1, 2, None, 3, 4, 5]),
+        (corpus_pipeline.keep_one_of_each_copy, [1, 3, 5]),
+        (corpus_pipeline.cut_repeated_passages, [1, 1, None, 3, 4, 5]),
+        (corpus_pipeline.replace_personal_data, [1, 1, 2, None, 3, 4, 5]),
+        (corpus_pipeline.pack_sequences, [1, 1, 2, None, 3, 4, 5]),
+    ],
 )
 def test_stages_take_odd_rows_and_columns(spark, empty_dir, stage, surviving_ids):
     text, long = (prose(random.Random(words), words) for words in (40, 50_000))
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, long)]
-    docs = docs_of(spark, rows).selectExpr("*", "string(null) as lang", "string(null) as source", "bigint(null) as n_chars")
+    nulls = ["string(null) as lang", "string(null) as source", "bigint(null) as n_chars"]
+    docs = docs_of(spark, rows).selectExpr("*", *nulls)
     docs = with_clashing_columns(docs, "score", "kept_text", "n_mentions", "start")
     result = stage(spark, docs, empty_dir)
     if stage is corpus_pipeline.pack_sequences:

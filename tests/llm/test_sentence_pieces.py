@@ -34,7 +34,7 @@ def field(number: int, content: bytes) -> bytes:
 def write_unigram_model(path: Path, scores: dict[str, float]) -> str:
     """A hand-made model that collapses spaces and has no byte fallback."""
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    pieces = [field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()]
+    pieces = [field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", scores[text])) for text in scores]
     path.write_bytes(b"".join([unknown, *pieces, field(3, field(1, b"identity"))]))
     return str(path)
 
@@ -59,10 +59,12 @@ def test_bpe_ids_are_those_of_the_library(spark, model, library, capsys, max_bro
 def test_unigram_ids_are_those_of_the_library(spark, tmp_path):
     chance = random.Random(2)
     pieces = {*"▁abc", *["▁" * chance.randrange(2) + "".join(chance.choices("abc", k=2 + n % 3)) for n in range(60)]}
-    path = write_unigram_model(tmp_path / "made.model", {piece: -chance.randrange(512, 4096) / 512 for piece in sorted(pieces)})
+    scores = {piece: -chance.randrange(512, 4096) / 512 for piece in sorted(pieces)}
+    path = write_unigram_model(tmp_path / "made.model", scores)
     texts = ["  a   b ", "abéc", *["".join(chance.choices("abc ", k=30)) for _ in range(300)]]
     expected = SentencePieceProcessor(model_file=path).encode(texts)
-    assert_rows(encode_pieces(docs_of(spark, enumerate(texts)), load_piece_model(path)).drop("text"), enumerate(expected))
+    encoded = encode_pieces(docs_of(spark, enumerate(texts)), load_piece_model(path))
+    assert_rows(encoded.drop("text"), enumerate(expected))
 
 
 def test_very_long_texts_and_words_come_back_whole(spark, model):

@@ -74,7 +74,8 @@ def test_components_of_a_shuffled_path_a_hub_and_a_ring(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (prose(random.Random(seed), 40) for seed in range(3))
-    rows = [(5, a), (5, a), (None, a), (7, a.upper().replace("É", "é")), (5, b), (None, c), (None, c), (9, None), (8, "")]
+    shouted = a.encode().upper().decode()
+    rows = [(5, a), (5, a), (None, a), (7, shouted), (5, b), (None, c), (None, c), (9, None), (8, "")]
     docs = with_clashing_columns(docs_of(spark, rows), "fingerprint", "leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

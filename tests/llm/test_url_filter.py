@@ -43,7 +43,8 @@ def test_the_longest_rule_goes_before_the_list(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = addresses(spark, ["https://listed.org/a", "https://listed.net/a", "http://listed.net/a/", "no scheme", None])
+    entries = ["https://listed.org/a", "https://listed.net/a", "http://listed.net/a/", "no scheme", None]
+    listed = addresses(spark, entries)
     pages = with_clashing_columns(addresses(spark, [*expected] * 2), "host", "canonical", "block", "possible")
     judged = filter_urls(pages, listed, RULES).select("url", "host", "path", "rule", "verdict", "block")
     assert_rows(judged, [(url, *outcome, "mine") for url, outcome in expected.items()] * 2)
@@ -53,7 +54,8 @@ def test_the_longest_rule_goes_before_the_list(spark):
 def test_the_join_removes_false_positives_however_full_the_filter(spark, as_if_large, capsys, max_filter_bytes):
     pages = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) as n", "'http://a.example/' || n as url")
     judged = filter_urls(pages, pages.where("n % 5 = 0"), max_filter_bytes=max_filter_bytes)
-    assert_rows(judged.groupBy(F.expr("n % 5 = 0"), "verdict").count(), [(True, "block", 4_200), (False, "allow", 4_800)])
+    verdicts = judged.groupBy(F.expr("n % 5 = 0"), "verdict").count()
+    assert_rows(verdicts, [(True, "block", 4_200), (False, "allow", 4_800)])
     plan = plan_of(judged, capsys)
     assert "ShuffledHashJoin" in plan and "Python" not in plan
 
