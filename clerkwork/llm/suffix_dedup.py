@@ -133,7 +133,7 @@ def _survey(docs: DataFrame) -> tuple[int, Column]:
 
 
 def _plan_shards(docs: DataFrame, min_bytes: int, total_bytes: int, planned_bytes: int, shard_bytes: int) -> _Sharding:
-    """Size the shards, and find from a sample the anchors that could each fill half of one."""
+    """Size the shards, and find from a sample the anchors that could each fill an eighth of one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
@@ -143,7 +143,8 @@ def _plan_shards(docs: DataFrame, min_bytes: int, total_bytes: int, planned_byte
                 yield pa.record_batch(list(np.unique(classes, return_counts=True)), ["anchor", "sightings"])
 
     shards = max(ceil(planned_bytes / shard_bytes), task_count(docs.sparkSession))
-    common_from = max(total_bytes / shards / Geometry(min_bytes).max_windows / 2, 1)
+    share_at_hand = min(total_bytes / max(planned_bytes, 1), 1)
+    common_from = max(share_at_hand * shard_bytes / 8 / Geometry(min_bytes).max_windows, 1)
     sample = docs.select("text").sample(min(_SIGHTINGS_OF_COMMON_ANCHOR / common_from, _MAX_SAMPLE_FRACTION), seed=1)
     common = (
         sample.mapInArrow(count, "anchor long, sightings long")
