@@ -1,13 +1,22 @@
-"""Keep the peak use of executor disks low in jobs with several large shuffles."""
+"""Help for jobs that read their input several times and shuffle much of it."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from clerkwork.sources.workspace import stage
 
 _FREE_AFTER_QUERY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that a retried task reads in the same order: staged, if they come out of a shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return stage(rows) if re.search(r"\bExchange ", plan) else rows
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a shuffle as soon as its query ends, not at some later garbage collection.

@@ -33,7 +33,7 @@ from clerkwork.llm.passages import (
     unpack_blocks,
     unpack_heads,
 )
-from clerkwork.llm.staging import shuffles_released
+from clerkwork.llm.staging import repeatable, shuffles_released
 from clerkwork.llm.suffix_levels import LevelFamily, distinct_passages, is_later_copy
 from clerkwork.operators.skew import task_count
 from clerkwork.sources.store import VersionedTable
@@ -75,7 +75,8 @@ def remove_repeats(
     id, repeated or not, take nothing from each other and each get their own result. ``batches`` and
     ``shard_bytes`` shape the work, never the result.
     """
-    total_bytes, variant = _survey(docs)
+    docs = repeatable(docs)
+    total_bytes, variant = _size_and_variant(docs)
     sharding = _plan_shards(docs, min_bytes, total_bytes, total_bytes, shard_bytes)
     with shuffles_released(docs.sparkSession):
         repeats = stage(_scan(_deal(docs, variant, sharding), min_bytes, batches))
@@ -104,7 +105,8 @@ class SuffixIndex:
         stored = self.levels.versions()
         if not 1 <= batch_no <= len(stored) + 1:
             raise ValueError(f"The next batch is number {len(stored) + 1}, not {batch_no}.")
-        total_bytes, variant = _survey(docs)
+        docs = repeatable(docs)
+        total_bytes, variant = _size_and_variant(docs)
         if not self.sharding.versions():
             planned = _plan_shards(docs, self.min_bytes, total_bytes, self.planned_bytes, SHARD_BYTES)
             self.sharding.write(0, docs.sparkSession.createDataFrame([vars(planned)], self.sharding.schema))
@@ -123,7 +125,7 @@ class SuffixIndex:
         return {batches >> bit << bit: 1 << bit for bit in bits}
 
 
-def _survey(docs: DataFrame) -> tuple[int, Column]:
+def _size_and_variant(docs: DataFrame) -> tuple[int, Column]:
     """The size of all texts, and a number that tells apart the texts of one id; it is 0, and free, if none has two."""
     text_hash = F.xxhash64("text")
     by_id = docs.where(F.isnotnull("doc_id")).groupBy("doc_id")
@@ -158,7 +160,10 @@ def _plan_shards(docs: DataFrame, min_bytes: int, total_bytes: int, planned_byte
 
 
 def _deal(docs: DataFrame, variant: Column, sharding: _Sharding) -> DataFrame:
-    """Compressed blocks of passages for each shard. A block without ``texts`` lists passages known to be repeats."""
+    """Compressed blocks of passages for each shard. A block without ``texts`` lists passages known to be repeats.
+
+    Which those are depends on the order of the rows, so ``docs`` must be ``repeatable``.
+    """
     geometry = Geometry(sharding.min_bytes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
