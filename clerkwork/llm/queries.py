@@ -10,7 +10,7 @@ from clerkwork.llm.packing import pack_harmonic
 from clerkwork.llm.piece_model import load_piece_model
 from clerkwork.llm.pii import replace_pii
 from clerkwork.llm.quality_classifier import MIN_QUALITY, fit_quality_classifier, quality_score
-from clerkwork.llm.sentence_pieces import decode_pieces, encode_pieces
+from clerkwork.llm.sentence_pieces import encode_pieces
 from clerkwork.llm.simhash import near_duplicate_groups
 from clerkwork.llm.suffix_dedup import remove_repeats
 from clerkwork.llm.tokens import tokenize, tokenizer_file
@@ -29,9 +29,9 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document as SentencePiece ids, and tell whether decoding them gives the text back."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    round_trip = decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), round_trip.alias("round_trip"), "ids")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, model, verify=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "round_trip", "ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ corpus, so only its most frequent words, up to a fixed size, are broadcast. If t
 documents are dealt to *lanes*, and each lane is sent the rare words that it uses.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 from math import ceil, inf
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from clerkwork.llm.arrays import binary_array, bounded_batches, concat_lists, flat_bytes, positions_in
@@ -25,7 +26,7 @@ from clerkwork.llm.piece_lattice import segment_words
 from clerkwork.llm.piece_model import SPACE_MARK, PieceModel
 from clerkwork.llm.staging import shuffles_released
 from clerkwork.operators.skew import task_count
-from clerkwork.sources.workspace import stage, stage_measured
+from clerkwork.sources.workspace import discard, stage, stage_measured
 
 MAX_WORD_CHARS = 256
 MAX_BROADCAST_BYTES = 32 << 20
@@ -35,34 +36,44 @@ _LANE_BYTES = 16 << 20
 _WORD_BYTES_PER_TASK = 1 << 18
 _LEXICON = pa.schema([("word", pa.binary()), ("ids", pa.list_(pa.int32()))])
 
+Batches = Iterator[pa.RecordBatch]
 
-def encode_pieces(docs: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Add ``ids``, the pieces of each whole ``text``, replacing a column of that name.
+
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, verify: bool = False
+) -> DataFrame:
+    """Add ``ids``, the pieces of each whole ``text``; with ``verify`` also ``round_trip``, whether they decode to it.
 
     They are the ids that the SentencePiece library gives, with two exceptions. A run of more than
     ``MAX_WORD_CHARS`` that offers no place to split is split anyway, which may change the pieces at the
     split but not what they decode to. And without byte fallback each unknown character, not each run of
-    them, is one unknown piece. Null and empty texts have no ids. Every row comes out once, repeated or not.
+    them, is one unknown piece.
+
+    Null and empty texts have no ids. Every row comes out once, repeated or not, and with or without a
+    ``doc_id``. The added columns replace any of the same name.
     """
-    docs, split = docs.drop("ids"), _WordSplitter(model)
+    added = StructType.fromDDL("ids array<int>" + ", round_trip boolean" * verify)
+    docs, split = docs.drop(*added.names), _WordSplitter(model)
     lexicon, text_bytes = _lexicon(docs, model, split)
     least_common, all_common = _broadcast_limit(lexicon, max_broadcast_bytes)
-    entries = lexicon.selectExpr("binary(word) as word", "ids", "frequency")
-    common_words = entries.where(F.col("frequency") >= least_common).drop("frequency").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(common_words.cast(_LEXICON).combine_chunks())
-    encoded = StructType(list(docs.schema)).add("ids", ArrayType(IntegerType()))
+    entries, is_common = lexicon.withColumn("word", F.col("word").cast("binary")), F.col("frequency") >= least_common
+    common_words = entries.where(is_common).select(*_LEXICON.names).toArrow()
+    common = docs.sparkSession.sparkContext.broadcast(_compressed(common_words.cast(_LEXICON).combine_chunks()))
+    add_ids = partial(_with_ids, split=split, decode=_Decoder(model) if verify else None)
+    encoded = StructType([*docs.schema, *added])
     if all_common:
         rows = docs.select(whole_row())
-        return rows.mapInArrow(lambda batches: _with_ids(map(_rows_of, batches), split, common.value), encoded)
+        return rows.mapInArrow(lambda batches: add_ids(map(_rows_of, batches), _expanded(common.value)), encoded)
 
     lanes = max(ceil(text_bytes / _LANE_BYTES), task_count(docs.sparkSession))
     lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int").alias("lane")
-    requests = docs.select(lane, "text").mapInArrow(lambda batches: _rare_words(batches, split, common), "lane int, word binary")
-    replies = requests.join(entries.where(F.col("frequency") < least_common).drop("frequency"), "word")
-    bundles = docs.select(lane, whole_row()).mapInArrow(_bundle, "lane int, bundle binary")
-    dealt = replies.unionByName(bundles, allowMissingColumns=True).repartitionById(lanes, "lane")
-    words_first = dealt.sortWithinPartitions(F.isnotnull("bundle"))
-    return words_first.mapInArrow(lambda batches: _encode_lane(batches, split, common), encoded)
+    requests = docs.select(lane, "text").mapInArrow(partial(_rare_words, split, common), "lane int, word binary")
+    replies = requests.join(entries.where(~is_common), "word").drop("frequency").repartitionById(lanes, "lane")
+    with shuffles_released(docs.sparkSession):
+        bundles = stage(replies.mapInArrow(_bundle, "lane int, words binary"))
+    discard(lexicon)
+    dealt = bundles.unionByName(docs.select(lane, whole_row()), allowMissingColumns=True).repartitionById(lanes, "lane")
+    return dealt.sortWithinPartitions(F.isnull("words")).mapInArrow(partial(_encode_lane, add_ids, common), encoded)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -71,21 +82,30 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     Control pieces decode to nothing, null or foreign ids as the unknown piece, and stray bytes as U+FFFD.
     Decoding undoes encoding up to the model's normalisation, which always turns a literal '▁' into a space.
     """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-    added = " " if model.adds_space else ""
+    decoder = _Decoder(model)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        def text_of(row: pa.ListScalar) -> str:
-            numbers = row.values.fill_null(unknown_id).to_numpy()
-            data, _ = flat_bytes(surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id)))
-            return data.tobytes().decode(errors="replace").removeprefix(added)
-
-        return pa.array((text_of(row) if row.is_valid else None for row in lists), pa.string())
+        return decoder(lists)
 
     return decode(ids)
 
 
+class _Decoder:
+    """Turns a batch of id lists back into texts."""
+
+    def __init__(self, model: PieceModel):
+        self.surfaces, self.unknown_id = model.surfaces, model.unknown_id
+        self.added = " " if model.adds_space else ""
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.values.fill_null(self.unknown_id).to_numpy()
+        pieces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
+        texts = [data.decode(errors="replace").removeprefix(self.added) for data in joined.to_pylist()]
+        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
 class _WordSplitter:
     """Splits a batch of texts into their distinct words, the word at each place, and each text's first place."""
 
@@ -109,7 +129,8 @@ class _WordSplitter:
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer:
-            texts = pa.array(SentencePieceProcessor(model_proto=self.normalizer).normalize(texts.to_pylist()), pa.string())
+            processor = SentencePieceProcessor(model_proto=self.normalizer)
+            texts = pa.array(processor.normalize(texts.to_pylist()), pa.string())
         else:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", self.added), texts, "")
         return pc.replace_substring(texts, SPACE_MARK, " ")
@@ -118,72 +139,79 @@ class _WordSplitter:
 def _lexicon(docs: DataFrame, model: PieceModel, split: _WordSplitter) -> tuple[DataFrame, int]:
     """Every ``word`` of the corpus with its ``ids`` and a logarithmic ``frequency``, and the size of all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             words, places, _ = split(batch["text"])
             yield pa.record_batch({"word": words.view(pa.string()), "uses": np.bincount(places)})
 
-    counts = docs.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    by_batch = docs.select("text").mapInArrow(count, "word string, uses long")
+    counts = by_batch.groupBy("word").agg(F.sum("uses").alias("uses"))
     size = F.octet_length("word")
     with shuffles_released(docs.sparkSession):
         words, found = stage_measured(counts, word_bytes=F.sum(size), text_bytes=F.sum(size * F.col("uses")))
         # A word has dozens of edges, so tasks get far fewer bytes of words than Spark would give them.
         tasks = max(ceil((found["word_bytes"] or 0) / _WORD_BYTES_PER_TASK), task_count(docs.sparkSession))
         spread = words.selectExpr("word", "int(4 * log2(uses)) as frequency").repartition(tasks, "word")
-        return stage(segment_words(spread, model)), found["text_bytes"] or 0
+        lexicon = stage(segment_words(spread, model))
+    discard(words)
+    return lexicon, found["text_bytes"] or 0
 
 
 def _broadcast_limit(lexicon: DataFrame, max_bytes: int) -> tuple[float, bool]:
     """The lowest ``frequency`` whose words still fit in the broadcast, and whether all do. There are at most 256."""
     sizes = lexicon.groupBy("frequency").agg(F.expr("sum(octet_length(word) + 4 * size(ids) + 8)"))
     by_frequency = dict(sorted(sizes.collect(), reverse=True))
-    fitting = [frequency for frequency, size in zip(by_frequency, accumulate(by_frequency.values())) if size <= max_bytes]
+    totals = zip(by_frequency, accumulate(by_frequency.values()))
+    fitting = [frequency for frequency, size in totals if size <= max_bytes]
     return min(fitting, default=inf), len(fitting) == len(by_frequency)
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch], split: _WordSplitter, common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _rare_words(split: _WordSplitter, common: Broadcast, batches: Batches) -> Batches:
+    common_words = _expanded(common.value)["word"]
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         words, places, firsts = split(batch["text"])
-        rare = (positions_in(common.value["word"], words) < 0)[places]
-        lanes = np.repeat(batch["lane"].to_numpy().astype(np.int64), np.diff(firsts))
-        lanes, wanted = np.divmod(np.unique(lanes[rare] << 32 | places[rare]), 1 << 32)
+        rare = (positions_in(common_words, words) < 0)[places]
+        lanes = np.repeat(batch["lane"].to_numpy(), np.diff(firsts))[rare].astype(np.int64)
+        lanes, wanted = np.divmod(pc.unique(lanes << 32 | places[rare]).to_numpy(), 1 << 32)
         yield pa.record_batch({"lane": lanes.astype(np.int32), "word": words.take(wanted)})
 
 
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each lane's rows of a batch as one value, compressed more tightly than a shuffle does it."""
+def _bundle(batches: Batches) -> Batches:
+    """Each batch of one lane's words as a single compressed value."""
     for batch in batches:
-        lanes, rows = batch["lane"].to_numpy(), _rows_of(batch)
-        order = lanes.argsort(kind="stable")
-        used, firsts = np.unique(lanes[order], return_index=True)
-        bundles = []
-        for members in np.split(order, firsts)[1:]:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write(rows.take(members))
-            bundles.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch({"lane": used, "bundle": pa.array(bundles, pa.binary())})
-
-
-def _encode_lane(batches: Iterator[pa.RecordBatch], split: _WordSplitter, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Learn the rare words, which come first, and then encode the bundles as they stream by."""
-    known, first_bundles = [common.value], []
+        words = pa.table(batch.select(_LEXICON.names)).cast(_LEXICON)
+        yield pa.record_batch({"lane": batch["lane"][:1], "words": [_compressed(words)]})
+
+
+def _encode_lane(add_ids: Callable, common: Broadcast, batches: Batches) -> Batches:
+    """Learn the rare words, which come first, and then encode the texts as they stream by."""
+    lexicon = _expanded(common.value)
     for batch in batches:
-        known.append(pa.table(batch.filter(batch["word"].is_valid()).select(_LEXICON.names)).cast(_LEXICON))
-        if batch["word"].null_count:
-            first_bundles = [batch]
-            break
-    lexicon = pa.concat_tables(known)
-    for batch in bounded_batches(chain(first_bundles, batches), "bundle", _BATCH_BYTES // 2):
-        if rows := [pa.ipc.open_stream(bundle.as_buffer()).read_next_batch() for bundle in batch["bundle"].drop_null()]:
-            yield from _with_ids([pa.concat_batches(rows)], split, lexicon)
+        if bundles := [_expanded(words.as_buffer()) for words in batch["words"].drop_null()]:
+            lexicon = pa.concat_tables([lexicon, *bundles]).combine_chunks()
+        yield from add_ids([_rows_of(batch.slice(len(bundles)))], lexicon)
 
 
-def _with_ids(batches: Iterator[pa.RecordBatch], split: _WordSplitter, lexicon: pa.Table) -> Iterator[pa.RecordBatch]:
+def _with_ids(batches: Batches, lexicon: pa.Table, split: _WordSplitter, decode: _Decoder | None) -> Batches:
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         words, places, firsts = split(batch["text"])
-        ids = lexicon["ids"].take(positions_in(lexicon["word"], words)).combine_chunks()
-        yield batch.append_column("ids", concat_lists(ids.take(places), firsts))
+        word_ids = lexicon["ids"].take(positions_in(lexicon["word"], words)).combine_chunks()
+        batch = batch.append_column("ids", concat_lists(word_ids.take(places), firsts))
+        if decode:
+            batch = batch.append_column("round_trip", pc.equal(decode(batch["ids"]), batch["text"].fill_null("")))
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
+def _compressed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(compressed: bytes | pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(compressed).read_all()
 
 
 def _rows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
