@@ -13,8 +13,8 @@ from clerkwork.sources.workspace import stage_measured
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that ``links`` (``low`` < ``high``) mention, with ``root``, the smallest node that it reaches.
 
-    In a round every node hooks onto its smallest neighbour, and each resulting tree shrinks to its
-    root. The rounds are logarithmic in number, and a hub costs no more than a partial aggregate.
+    In a pass every node hooks onto its smallest neighbour, and each resulting tree shrinks to its
+    root. The passes are logarithmic in number, and a hub costs no more than a partial aggregate.
     """
     hooks = [links.selectExpr("low as node", "low as end").limit(0)]
     while True:

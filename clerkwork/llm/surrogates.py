@@ -21,8 +21,8 @@ _LETTERS = {
     "Han": ("王李张刘陈杨黄赵周吴徐孙马朱胡郭何林", "明华安文平春金海山云"),
 }
 _LATIN = ("bcdfghjklmnprstvwxyz", "aeiou")
-_PROPOSALS_PER_ROUND = 4
-_ROUNDS_IN_FORMAT = 4
+_PROPOSALS_PER_PASS = 4
+_PASSES_IN_FORMAT = 4
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -37,10 +37,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     given_names = entities.where("kind = 'given_name'").withColumn("surrogate", _name_exchange(key)[F.col("value")])
     settled, waiting = [given_names], entities.where("kind != 'given_name'")
     taken = waiting.selectExpr("kind", "value as surrogate")
-    for round_no in count():
-        attempts = range(round_no * _PROPOSALS_PER_ROUND, (round_no + 1) * _PROPOSALS_PER_ROUND)
+    for pass_no in count():
+        attempts = range(pass_no * _PROPOSALS_PER_PASS, (pass_no + 1) * _PROPOSALS_PER_PASS)
         proposals = waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
-        proposals = proposals.withColumn("surrogate", _candidate(key, max(round_no - _ROUNDS_IN_FORMAT + 1, 0)))
+        proposals = proposals.withColumn("surrogate", _candidate(key, max(pass_no - _PASSES_IN_FORMAT + 1, 0)))
         # A taken value claims itself with a null attempt, which sorts first.
         claims = proposals.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
         won = claims.agg(F.min(F.struct("attempt", "value")).alias("first")).select("kind", "surrogate", "first.*")
