@@ -10,22 +10,20 @@ slot badly gives up a piece that fills the next smaller slot exactly, and the re
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.tokens import ID_TYPE
+from clerkwork.llm.tokens import ID_TYPE, BatchTokenizer
 
 SEQUENCE_TOKENS = 2048
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PIECES = pa.struct([*[(name, pa.int64()) for name in _NUMBERS], ("ids", pa.binary())])
 _PIECES_PER_BATCH = 2_000
-_SEQUENCES_PER_TASK = 1 << 33
 
 
 class _Piece(NamedTuple):
@@ -40,9 +38,13 @@ class _Piece(NamedTuple):
         return _Piece(self.doc_id, self.start + skip, length, self.doc_tokens, ids)
 
 
-def pack_harmonic(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, max_slack: float = 0.04) -> DataFrame:
+def pack_harmonic(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, max_slack: float = 0.04, tokenizer: BatchTokenizer | None = None
+) -> DataFrame:
     """Cut documents (``doc_id``, ``ids`` as from ``tokenize``) into pieces and place each in a sequence.
 
+    With a ``tokenizer`` the documents have a ``text`` instead, which the packing worker encodes itself.
+
     Returns a row per piece: ``doc_id``, its ``start`` in the document, its ``length`` and ``ids``, the
     document's ``doc_tokens``, the ``sequence_id``, the ``offset`` there, and the sequence's ``size_class``.
     A piece leaves at most the share ``max_slack`` of its slot empty; at 1, only documents longer than a
@@ -55,13 +57,19 @@ def pack_harmonic(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, max_sla
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for document in _documents(batches) for piece in _cut(document, capacity, max_slack))
-        rows = _rows(_sequences(pieces, capacity), TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        if (first := next(batches, None)) is None:
+            return
+        batches = chain([first], batches)
+        documents = _documents(tokenizer(batches) if tokenizer else batches)
+        pieces = (piece for document in documents for piece in _cut(document, capacity, max_slack))
+        rows = _rows(_sequences(pieces, capacity), first["first_sequence"][0].as_py())
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECES))
 
     schema = ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary"
-    return tokenized.select("doc_id", "ids").mapInArrow(pack, schema)
+    # The partition's number, unlike the task's, stays unique if the result is coalesced.
+    first_sequence = F.shiftleft(F.spark_partition_id().cast("long"), 33).alias("first_sequence")
+    return docs.select("doc_id", "text" if tokenizer else "ids", first_sequence).mapInArrow(pack, schema)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from clerkwork.llm.quality_classifier import MIN_QUALITY, fit_quality_classifier
 from clerkwork.llm.sentence_pieces import encode_pieces
 from clerkwork.llm.simhash import near_duplicate_groups
 from clerkwork.llm.suffix_dedup import remove_repeats
-from clerkwork.llm.tokens import tokenize, tokenizer_file
+from clerkwork.llm.tokens import batch_tokenizer, tokenizer_file
 from clerkwork.llm.top_k import quantize, top_k_inner_product
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -64,10 +64,10 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2048 word tokens, with their ``ids`` and ``ids_crc32``."""
-    tokenized = tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, word_by_word=True)
-    return pack_harmonic(tokenized).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class", "ids"
-    )
+    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = pack_harmonic(docs, tokenizer=batch_tokenizer(docs.sparkSession, path, END_OF_DOCUMENT, word_by_word=True))
+    placed = ["doc_tokens", "sequence_id", "offset", "size_class"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placed, "ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:

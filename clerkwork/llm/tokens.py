@@ -1,17 +1,19 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from clerkwork.llm.arrays import binary_array, bounded_batches, concat_lists, positions_in
 
+BatchTokenizer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
@@ -31,22 +33,30 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, word_by_word: bo
     A null text is empty. ``word_by_word`` encodes each distinct word only once per worker, which is
     several times faster. It gives the same ids if the tokenizer splits at white space and drops it.
     """
+    encode = batch_tokenizer(docs.sparkSession, tokenizer_path, end_id, word_by_word)
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def batch_tokenizer(
+    spark: SparkSession, tokenizer_path: str, end_id: int, word_by_word: bool = False
+) -> BatchTokenizer:
+    """What ``tokenize`` does, as a function over a task's Arrow batches that another step can call itself."""
     # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            lists = (encoder.by_word if word_by_word else encoder.whole)(batch["text"])
+            lists = (encoder.by_word if word_by_word else encoder.whole)(batch["text"].fill_null(""))
             offsets = lists.offsets.to_numpy()
             ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id).astype(ID_TYPE, copy=False)
             packed = binary_array(ids, (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "ids": packed})
+            pa.default_memory_pool().release_unused()
 
-    texts = docs.selectExpr("bigint(doc_id) as doc_id", "coalesce(text, '') as text")
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
 class _Encoder:

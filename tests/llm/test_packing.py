@@ -28,7 +28,8 @@ def test_ids_are_those_of_the_library(spark, name, word_by_word):
     texts = [None, "", " ", prose(chance, 60_000), *["".join(chance.choices(marks, k=25)) for _ in range(300)]]
     rows, library = [*enumerate(texts), (None, "twice"), (None, "twice")], Tokenizer.from_file(path)
     found = tokenize(with_clashing_columns(docs_of(spark, rows), "ids"), path, 1, word_by_word)
-    assert_rows(found, [(n, packed([*library.encode(text or "", add_special_tokens=False).ids, 1])) for n, text in rows])
+    expected = [(n, packed([*library.encode(text or "", add_special_tokens=False).ids, 1])) for n, text in rows]
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("max_slack, least_fill", [(0.04, 0.98), (1, 0.75)])
@@ -36,7 +37,7 @@ def test_every_id_lies_in_one_piece_of_a_sequence_of_its_class(spark, capsys, ma
     chance = random.Random(2)
     lengths = [1, 2047, 2048, 2049, 1025, 300_000, *[int(chance.lognormvariate(6, 1.2)) + 1 for _ in range(2_000)]]
     documents = {n: np.arange(length) + n for n, length in enumerate(lengths)}
-    pieces = pack_harmonic(tokenized(spark, documents).coalesce(3), max_slack=max_slack)
+    pieces = pack_harmonic(tokenized(spark, documents).coalesce(3), max_slack=max_slack).coalesce(1)
     assert "Exchange" not in plan_of(pieces, capsys)
 
     rebuilt, sequences = defaultdict(bytes), defaultdict(list)
