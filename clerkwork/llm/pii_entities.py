@@ -60,7 +60,9 @@ MENTION_FORMS = (
 )
 
 _ANY_FORM = "|".join("".join(f"(?:{pattern})" for _, pattern in form) for form in MENTION_FORMS)
-ANY_MENTION = f"{_WORD_START}(?:{_ANY_FORM})"
+# No form starts with a lower-case word that another word follows, so most of a text is passed over at a glance.
+_NO_PLAIN_WORD = r"(?<![a-z])(?!\s|\p{Ll}++[.,]?\s\p{L})"
+ANY_MENTION = f"{_NO_PLAIN_WORD}{_WORD_START}(?:{_ANY_FORM})"
 
 
 def mention_pattern(surnames: Column) -> Column:
