@@ -1,89 +1,112 @@
-"""Cut words into pieces with a relational lattice and a Viterbi fold, in built-in functions only."""
+"""Cut words into pieces with a relational lattice and a Viterbi fold, in built-in functions only.
+
+Costs are relative to spelling a word character by character. So single characters are free edges that
+need no rows, and a path is described by the *marks* of its longer pieces.
+"""
+
+import json
+from collections.abc import Callable
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.evaluation import let
-from clerkwork.llm.piece_model import MERGE_PLACE_SHIFT, PieceModel
+from clerkwork.llm.piece_model import FIRST_MARK, MARK_SIZE_SHIFT, PLACE_SHIFT, PieceModel
 
-# Ends every list of merges, so that a path which could merge on loses to one that does.
-_NO_MORE_MERGES = 2**63 - 1
+# Ends every BPE path, so that one which could merge on loses to one that does.
+_PATH_END = 2**63 - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the cheapest path through each distinct, non-empty ``word`` of under 2048 characters.
 
     Every substring no longer than the longest piece is joined to the piece table, whose size the model
-    fixes. The matches, and all single characters, are the edges of the word's lattice. If ``words`` is
-    partitioned by ``word``, the edges are grouped where they arise and nothing is shuffled.
+    fixes. The matches are the edges of the word's lattice. If ``words`` is partitioned by ``word``, the
+    edges are grouped where they arise and nothing is shuffled.
     """
     pieces = words.sparkSession.createDataFrame(model.pieces)
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py() or 2
     edges = (
         words.selectExpr("*", "explode(sequence(1, length(word))) as end")
-        .selectExpr("*", f"explode(sequence(1, least(end, {longest}))) as size")
-        .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
+        .selectExpr("*", f"explode(sequence(2, least(greatest(end, 2), {longest}))) as size")
+        .withColumn("piece", F.expr("substring(word, end - size + 1, least(size, end))"))
         .join(F.broadcast(pieces), "piece", "left")
-        .where("id is not null or size = 1")
+        # The shortest substring stays even without a match: it moves the fold on to its position.
+        .where("cost is not null or size = 2")
     )
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "size", "id", "cost")).alias("edges"))
-    return lattices.select(*words.columns, _viterbi(let(F.sort_array("edges"), _by_end), model).alias("ids"))
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "size", "cost")).alias("edges"))
+    marks = (_merge_path if model.is_bpe else _unigram_path)(F.sort_array("edges"))
+    return lattices.select(*words.columns, let(marks, lambda found: _ids(found, model)).alias("ids"))
+
+
+def _viterbi(edges: Column, empty_path: Column, extended: Callable[[Column, Column, Column], Column]) -> Column:
+    """The least path to the end of a word. ``extended(path, cost, shift)`` adds an edge; null is no path."""
 
+    def state(best: Column, earlier: Column) -> Column:
+        return F.struct(best.alias("best"), earlier.alias("earlier"))
 
-def _by_end(edges: Column) -> Column:
-    """Sorted edges as one array per character, of those that end with it. Each starts with the character alone."""
-    starts = F.filter(F.sequence(F.lit(1), F.size(edges)), lambda place: F.element_at(edges, place)["size"] == 1)
+    def step(paths: Column, edge: Column) -> Column:
+        moves_on = edge["size"] == 2
+        before = F.get(paths["earlier"], F.when(moves_on, 0).otherwise(edge["size"] - 1))
+        shift = F.shiftleft((edge["end"] - edge["size"]).cast("long"), PLACE_SHIFT)
+        earlier = F.when(moves_on, F.array_prepend(paths["earlier"], paths["best"])).otherwise(paths["earlier"])
+        return state(F.least(paths["best"], extended(before, edge["cost"], shift)), earlier)
 
-    def slices(starts: Column) -> Column:
-        def up_to_next(start: Column, n: Column) -> Column:
-            return F.slice(edges, start, F.coalesce(F.get(starts, n + 1), F.size(edges) + 1) - start)
+    return F.aggregate(edges, state(empty_path, F.array(empty_path)), step)["best"]
 
-        return F.transform(starts, up_to_next)
 
-    return let(starts, slices)
+def _merge_path(edges: Column) -> Column:
+    """The marks of the BPE path. A path is one sorted array of merges and then marks, which outrank any merge."""
 
+    def extended(path: Column, cost: Column, shift: Column) -> Column:
+        return F.sort_array(_joined(path, F.transform(cost, lambda entry: entry + shift)))
 
-def _viterbi(edges_by_end: Column, model: PieceModel) -> Column:
-    """Fold from left to right into the best path to every position, then read the last one backwards."""
+    best = _viterbi(edges, F.array(F.lit(_PATH_END)).cast("array<long>"), extended)
+    return F.filter(best, lambda entry: entry.between(FIRST_MARK, _PATH_END - 1))
 
-    def path(cost: Column, start: Column, piece_id: Column) -> Column:
-        return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
 
-    def extended(best: Column, edge: Column) -> Column:
-        start = edge["end"] - edge["size"]
-        cost = best[start]["cost"]
-        if model.is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + F.shiftleft(start.cast("long"), MERGE_PLACE_SHIFT))
-            merged = F.when(edge["size"] == 1, cost).otherwise(F.sort_array(F.concat(cost, merges)))
-            return path(merged, start, edge["id"])
-        return path(cost + F.coalesce(edge["cost"], F.lit(model.unknown_cost)), start, edge["id"])
+def _unigram_path(edges: Column) -> Column:
+    """The marks of the likeliest path. They are kept negated and last first, so a tie goes to the longer last piece."""
 
-    def advance(best: Column, edges: Column) -> Column:
-        return F.array_append(best, F.array_min(F.transform(edges, lambda edge: extended(best, edge))))
+    def extended(path: Column, cost: Column, shift: Column) -> Column:
+        marks = F.array_prepend(path["marks"], -(cost["mark"] + shift))
+        return F.when(F.isnotnull(cost), F.struct((path["loss"] + cost["loss"]).alias("loss"), marks.alias("marks")))
 
-    nothing = F.expr(f"cast(array({_NO_MORE_MERGES}) as array<bigint>)" if model.is_bpe else "0D")
-    empty_path = path(nothing, F.lit(0), F.lit(None).cast("int"))
-    return F.aggregate(edges_by_end, F.array(empty_path), advance, lambda best: _trace_back(best, model))
+    best = _viterbi(edges, F.expr("struct(0D as loss, cast(array() as array<long>) as marks)"), extended)
+    return F.transform(F.reverse(best["marks"]), lambda mark: -mark)
 
 
-def _trace_back(best: Column, model: PieceModel) -> Column:
-    def state(position: Column, ids: Column) -> Column:
-        return F.struct(position.alias("position"), ids.alias("ids"))
+def _ids(marks: Column, model: PieceModel) -> Column:
+    """The ids of the marked pieces, and of the single characters before, between and after them."""
 
-    def step(trace: Column, end: Column) -> Column:
-        last = best[end]
-        unknown = _unknown_ids(F.substring("word", end, 1), model)
-        ids = F.when(F.isnull(last["id"]), unknown).otherwise(F.array(last["id"]))
-        return F.when(end == trace["position"], state(last["start"], F.concat(ids, trace["ids"]))).otherwise(trace)
+    def end_of(mark: Column) -> Column:
+        return F.coalesce(F.shiftright(mark - FIRST_MARK, PLACE_SHIFT).cast("int"), F.lit(0))
 
-    length = F.size(best) - 1
-    return F.aggregate(F.sequence(length, F.lit(1)), state(length, F.array().cast("array<int>")), step)["ids"]
+    def after_characters(done: Column, up_to: Column, ids: Column) -> Column:
+        characters = F.transform(F.sequence(done + 1, up_to), lambda place: F.substring("word", place, 1))
+        spelled = F.flatten(F.transform(characters, lambda character: _character_ids(character, model)))
+        return F.when(done < up_to, _joined(spelled, ids)).otherwise(ids)
 
+    def up_to_piece(mark: Column, number: Column) -> Column:
+        start = end_of(mark) - F.shiftright(mark, MARK_SIZE_SHIFT).bitwiseAND(0xFF).cast("int")
+        piece_id = (mark % (1 << MARK_SIZE_SHIFT)).cast("int")
+        return after_characters(end_of(F.get(marks, number - 1)), start, F.array(piece_id))
 
-def _unknown_ids(character: Column, model: PieceModel) -> Column:
-    """A character outside the vocabulary as its bytes, or else as the unknown piece."""
+    rest = after_characters(end_of(F.try_element_at(marks, F.lit(-1))), F.length("word"), F.array().cast("array<int>"))
+    return _joined(F.flatten(F.transform(marks, up_to_piece)), rest)
+
+
+def _character_ids(character: Column, model: PieceModel) -> Column:
+    """A character's own piece, or else its bytes, or else the unknown piece."""
+    own_ids = F.from_json(F.lit(json.dumps([None, *zip(model.characters.values())])), "array<array<int>>")
+    own = F.get(own_ids, F.position(character, F.lit("".join(model.characters))))
     if model.first_byte_id is None:
-        return F.array(F.lit(model.unknown_id))
+        return F.coalesce(own, F.array(F.lit(model.unknown_id)))
     hex_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(hex_bytes, lambda digits: F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
+    return F.coalesce(own, F.transform(hex_bytes, lambda pair: F.conv(pair, 16, 10).cast("int") + model.first_byte_id))
+
+
+def _joined(first: Column, second: Column) -> Column:
+    """Two arrays as one. Inside a lambda this is faster than ``concat``."""
+    return F.flatten(F.array(first, second))

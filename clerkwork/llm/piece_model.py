@@ -1,6 +1,6 @@
 """Read a SentencePiece model file into the table of pieces that a lattice is built from.
 
-Viterbi needs a cost for each piece. In a unigram model it is the negated score. A BPE model has no
+Viterbi needs a cost for each piece. In a unigram model it follows from the score. A BPE model has no
 additive scores, but the same search reproduces it exactly under another kind of cost: the merges that
 build the piece, each with its rank and place. Of all paths through a word, BPE takes the one whose
 merges, sorted, come first in dictionary order, since at every step it makes the best merge open to it.
@@ -17,7 +17,10 @@ import pyarrow as pa
 
 SPACE_MARK = "▁"
 # A merge is one long: 19 bits of rank, 11 of place, then 33 that order the merges which it sets off at once.
-MERGE_PLACE_SHIFT = 33
+PLACE_SHIFT = 33
+# The mark of a piece is laid out like a merge of the last rank, with its end, its size and its id.
+FIRST_MARK = (2**19 - 1) << 44
+MARK_SIZE_SHIFT = 24
 
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
@@ -28,17 +31,18 @@ _UNKNOWN_PENALTY = 10.0
 class PieceModel:
     """A vocabulary in which a space stands for the space mark.
 
-    ``pieces`` has ``piece``, ``id`` and ``cost``. ``surfaces`` holds the bytes that each id decodes to.
+    ``pieces`` has each ``piece`` of several characters with its ``cost``, which includes its mark.
+    ``characters`` has the ids of the others, and ``surfaces`` the bytes that each id decodes to.
     ``joinable[a, b]`` is false if no piece or character has byte ``b`` right after byte ``a``.
     ``normalizer`` is the model file, if the model rewrites text before cutting it.
     """
 
     is_bpe: bool
     pieces: pa.Table
+    characters: dict[str, int]
     surfaces: pa.Array
     joinable: np.ndarray
     unknown_id: int
-    unknown_cost: float
     first_byte_id: int | None
     adds_space: bool
     normalizer: bytes | None
@@ -59,30 +63,40 @@ def load_piece_model(path: str) -> PieceModel:
     normal = {text: score for text, score, kind in zip(texts, scores, kinds) if kind == _NORMAL}
     fixed = [text for text, kind in zip(texts, kinds) if kind == _USER_DEFINED]
     is_bpe = trainer.get(3) == _BPE
-    costs = _bpe_costs(normal, fixed) if is_bpe else {text: -normal.get(text, 0.0) for text in [*normal, *fixed]}
     ids = {text: n for n, (text, kind) in enumerate(zip(texts, kinds)) if kind in (_NORMAL, _USER_DEFINED)}
-    pieces = {"piece": list(costs), "id": pa.array(map(ids.get, costs), pa.int32()), "cost": list(costs.values())}
+    marks = {text: FIRST_MARK | len(text) << PLACE_SHIFT | len(text) << MARK_SIZE_SHIFT | ids[text] for text in ids}
+    if is_bpe:
+        costs = {text: [*merges, marks[text]] for text, merges in _bpe_costs(normal, fixed).items()}
+    else:
+        costs = {text: {"loss": loss, "mark": marks[text]} for text, loss in _unigram_costs(normal, fixed).items()}
+    pieces = pa.table({"piece": list(costs), "cost": list(costs.values())})
     rewrites_text = normalizer.get(2) or normalizer.get(4, True)
     return PieceModel(
         is_bpe=is_bpe,
-        pieces=pa.table(pieces),
+        pieces=pieces.filter([len(text) > 1 for text in costs]),
+        characters={text: n for text, n in ids.items() if len(text) == 1},
         surfaces=pa.array(map(_surface, texts, kinds), pa.binary()),
         joinable=_joinable(list(costs)),
         unknown_id=kinds.index(_UNKNOWN),
-        unknown_cost=_UNKNOWN_PENALTY - min(normal.values(), default=0),
         first_byte_id=kinds.index(_BYTE) if _BYTE in kinds else None,
         adds_space=bool(normalizer.get(3, True)),
         normalizer=content if rewrites_text else None,
     )
 
 
+def _unigram_costs(scores: dict[str, float], fixed: list[str]) -> dict[str, float]:
+    """How much less likely each piece is than its characters one by one."""
+    unknown, scores = min(scores.values(), default=0) - _UNKNOWN_PENALTY, scores | dict.fromkeys(fixed, 0.0)
+    return {piece: sum(scores.get(character, unknown) for character in piece) - scores[piece] for piece in scores}
+
+
 def _bpe_costs(scores: dict[str, float], fixed: list[str]) -> dict[str, list[int]]:
     """The merges of every piece that merging can produce. User-defined pieces go before all merges, longest first."""
     rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
     ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
     merged = {piece: list(_merges(piece, ranks)) for piece in ranks}
     reachable = {piece: merges for piece, merges in merged.items() if len(merges) == len(piece) - 1}
-    return reachable | {piece: [(1 << MERGE_PLACE_SHIFT) - len(piece)] for piece in fixed}
+    return reachable | {piece: [(1 << PLACE_SHIFT) - len(piece)] for piece in fixed}
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> Iterator[int]:
@@ -101,7 +115,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> Iterator[int]:
         rank, place, index = min(options)
         symbols[index : index + 2] = [symbols[index] + symbols[index + 1]]
         trigger, depth = ((rank, place), 0) if (rank, place) > trigger else (trigger, depth + 1)
-        yield (trigger[0] << 11 | trigger[1]) << MERGE_PLACE_SHIFT | depth << 26 | rank << 7 | 127 + place - trigger[1]
+        yield (trigger[0] << 11 | trigger[1]) << PLACE_SHIFT | depth << 26 | rank << 7 | 127 + place - trigger[1]
 
 
 def _surface(text: str, kind: int) -> bytes:

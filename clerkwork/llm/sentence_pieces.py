@@ -31,7 +31,7 @@ from clerkwork.sources.workspace import discard, stage, stage_measured
 MAX_WORD_CHARS = 256
 MAX_BROADCAST_BYTES = 32 << 20
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 10 << 20
 _LANE_BYTES = 16 << 20
 _WORD_BYTES_PER_TASK = 1 << 18
 _LEXICON = pa.schema([("word", pa.binary()), ("ids", pa.list_(pa.int32()))])
