@@ -17,9 +17,10 @@ BatchTokenizer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
-_BATCH_BYTES = 4 << 20
-_TEXTS_PER_CALL = 2_000
-_REMEMBERED_BYTES = 48 << 20
+_BATCH_BYTES = 8 << 20
+_TEXTS_PER_CALL = 256
+_REMEMBERED_BYTES = 64 << 20
+_SEPARATOR = "\x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,15 +69,11 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.separator_ids = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self.known = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+        return self._in_calls(texts, self._one_by_one)
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -86,7 +83,23 @@ class _Encoder:
         is_new = positions < 0
         new_words = words.dictionary.filter(is_new)
         positions[is_new] = len(known_words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([known_ids, self.whole(new_words)])
+        all_ids = pa.concat_arrays([known_ids, self._in_calls(new_words, self._as_one_text)])
         if known_words.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
             self.known = pa.concat_arrays([known_words, new_words]), all_ids
         return concat_lists(all_ids.take(positions).take(words.indices), split.offsets)
+
+    def _in_calls(self, texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+        calls = [texts.slice(first, _TEXTS_PER_CALL) for first in range(0, len(texts), _TEXTS_PER_CALL)]
+        return pa.concat_arrays([pa.array([], _ID_LISTS), *(encode(some.to_pylist()) for some in calls)])
+
+    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _as_one_text(self, words: list[str]) -> pa.ListArray:
+        """Spare the library's cost per text by putting a separator between words, unless a word has its token too."""
+        ids = self._one_by_one([f" {_SEPARATOR} ".join(["", *words, ""])]).values.to_numpy()
+        separators = np.flatnonzero(np.isin(ids, self.separator_ids))
+        if len(separators) != len(words) + 1:
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(separators - np.arange(len(separators)), np.delete(ids, separators))

@@ -25,7 +25,8 @@ def tokenized(spark, documents: dict):
 def test_ids_are_those_of_the_library(spark, name, word_by_word):
     chance, path = random.Random(1), tokenizer_file(name)
     marks = [*" \t\n\v\f\r\x1c\x85\xa0\u2003'sΣİé🙂.1", "e\u0301", " \u0301", "'ll", "<|endoftext|>"]
-    texts = [None, "", " ", prose(chance, 60_000), *["".join(chance.choices(marks, k=25)) for _ in range(300)]]
+    texts = [None, "", " ", "a \x01 b\x01", prose(chance, 60_000)]
+    texts += ["".join(chance.choices(marks, k=25)) for _ in range(300)]
     rows, library = [*enumerate(texts), (None, "twice"), (None, "twice")], Tokenizer.from_file(path)
     found = tokenize(with_clashing_columns(docs_of(spark, rows), "ids"), path, 1, word_by_word)
     expected = [(n, packed([*library.encode(text or "", add_special_tokens=False).ids, 1])) for n, text in rows]
