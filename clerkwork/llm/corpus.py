@@ -20,7 +20,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def row_key() -> Column:
     """A join key that finds a document again even if its ``doc_id`` is null or shared with another text."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # The type that it has once stored, so that a join needs no cast and its partitioning can be used again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def whole_row() -> Column:

@@ -9,8 +9,8 @@ import xxhash
 
 from clerkwork.llm.components import connected_components
 from clerkwork.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import docs_of, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.llm.support import docs_of, plan_of, prose, with_clashing_columns
+from tests.support import assert_rows, session_settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -72,12 +72,14 @@ def test_components_of_a_shuffled_path_a_hub_and_a_ring(spark):
     assert_rows(found, plain_components({node for link in links for node in link}, links).items())
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, capsys):
     a, b, c = (prose(random.Random(seed), 40) for seed in range(3))
     shouted = a.encode().upper().decode()
     rows = [(5, a), (5, a), (None, a), (7, shouted), (5, b), (None, c), (None, c), (9, None), (8, "")]
     docs = with_clashing_columns(docs_of(spark, rows), "fingerprint", "leader")
     kept = drop_near_duplicates(docs)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(kept, capsys).partition("Join")[0]
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(5, a), (5, b), (None, c), (8, "")])
     groups = near_duplicate_groups(docs).drop("fingerprint")
