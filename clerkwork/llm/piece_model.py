@@ -25,6 +25,8 @@ MARK_SIZE_SHIFT = 24
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
+# A normaliser section without character map, added space or collapsed spaces. Appended, it overrides a file's own.
+_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class PieceModel:
     ``pieces`` has each ``piece`` of several characters with its ``cost``, which includes its mark.
     ``characters`` has the ids of the others, and ``surfaces`` the bytes that each id decodes to.
     ``joinable[a, b]`` is false if no piece or character has byte ``b`` right after byte ``a``.
-    ``normalizer`` is the model file, if the model rewrites text before cutting it.
+    ``normalizer`` is the model file, if the model rewrites text before cutting it, and ``verbatim`` the
+    model file that cuts text as it stands.
     """
 
     is_bpe: bool
@@ -46,6 +49,7 @@ class PieceModel:
     first_byte_id: int | None
     adds_space: bool
     normalizer: bytes | None
+    verbatim: bytes
 
 
 def load_piece_model(path: str) -> PieceModel:
@@ -81,6 +85,7 @@ def load_piece_model(path: str) -> PieceModel:
         first_byte_id=kinds.index(_BYTE) if _BYTE in kinds else None,
         adds_space=bool(normalizer.get(3, True)),
         normalizer=content if rewrites_text else None,
+        verbatim=content + _NO_NORMALIZATION,
     )
 
 

@@ -4,6 +4,9 @@ Texts are split into *words* at every place that no piece can span, and each dis
 corpus goes through the lattice (``piece_lattice.py``) once. The resulting lexicon grows with the
 corpus, so only its most frequent words, up to a fixed size, are broadcast. If there are others,
 documents are dealt to *lanes*, and each lane is sent the rare words that it uses.
+
+A word's lattice is one row, and folding it takes quadratic time. So a word of more than ``MAX_WORD_CHARS``,
+such as a gene sequence, is never shuffled: the task that holds it has the SentencePiece library cut it whole.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,10 +47,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, the pieces of each whole ``text``; with ``verify`` also ``round_trip``, whether they decode to it.
 
-    They are the ids that the SentencePiece library gives, with two exceptions. A run of more than
-    ``MAX_WORD_CHARS`` that offers no place to split is split anyway, which may change the pieces at the
-    split but not what they decode to. And without byte fallback each unknown character, not each run of
-    them, is one unknown piece.
+    They are the ids that the SentencePiece library gives, for words of any length. Without byte fallback,
+    each run of unknown characters is one unknown piece.
 
     Null and empty texts have no ids. Every row comes out once, repeated or not, and with or without a
     ``doc_id``. The added columns replace any of the same name.
@@ -59,7 +60,7 @@ def encode_pieces(
     entries, is_common = lexicon.withColumn("word", F.col("word").cast("binary")), F.col("frequency") >= least_common
     common_words = entries.where(is_common).select(*_LEXICON.names).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(_compressed(common_words.cast(_LEXICON).combine_chunks()))
-    add_ids = partial(_with_ids, split=split, decode=_Decoder(model) if verify else None)
+    add_ids = partial(_with_ids, encode=_Encoder(model, split), decode=_Decoder(model) if verify else None)
     encoded = StructType([*docs.schema, *added])
     if all_common:
         rows = docs.select(whole_row())
@@ -120,10 +121,6 @@ class _WordSplitter:
         starts_word[1:-1] = self.apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
         starts_word[offsets] = True
         bounds = np.flatnonzero(starts_word)
-        for run in np.flatnonzero(np.diff(bounds) > MAX_WORD_CHARS):
-            characters = bounds[run] + np.flatnonzero(data[bounds[run] : bounds[run + 1]] & 0xC0 != 0x80)
-            starts_word[characters[::MAX_WORD_CHARS]] = True
-        bounds = np.flatnonzero(starts_word)
         words = binary_array(data, bounds).dictionary_encode()
         return words.dictionary, words.indices.to_numpy(), np.searchsorted(bounds, offsets)
 
@@ -136,13 +133,46 @@ class _WordSplitter:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
 
+class _Encoder:
+    """Puts together the ids of a batch of texts from those of their words."""
+
+    def __init__(self, model: PieceModel, split: _WordSplitter):
+        self.split, self.verbatim = split, model.verbatim
+        self.unknown_id = model.unknown_id if model.first_byte_id is None else None
+
+    def __call__(self, texts: pa.Array, lexicon: pa.Table) -> pa.ListArray:
+        words, places, firsts = self.split(texts)
+        positions, word_ids = positions_in(lexicon["word"], words), lexicon["ids"]
+        if (is_long := _is_long(words)).any():
+            processor = SentencePieceProcessor(model_proto=self.verbatim)
+            long_ids = processor.encode(words.filter(is_long).view(pa.string()).to_pylist(), num_threads=1)
+            positions[is_long] = len(word_ids) + np.arange(len(long_ids))
+            word_ids = pa.chunked_array([*word_ids.chunks, pa.array(long_ids, word_ids.type)])
+        lists = concat_lists(word_ids.take(positions).combine_chunks().take(places), firsts)
+        return lists if self.unknown_id is None else self._unknown_runs_joined(lists)
+
+    def _unknown_runs_joined(self, lists: pa.ListArray) -> pa.ListArray:
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        stays = np.ones(len(ids) + 1, bool)
+        stays[1:-1] = (ids[1:] != self.unknown_id) | (ids[:-1] != self.unknown_id)
+        stays[offsets] = True
+        return pa.ListArray.from_arrays(np.cumsum(stays)[offsets] - 1, ids[stays[:-1]])
+
+
+def _is_long(words: pa.Array) -> np.ndarray:
+    return pc.utf8_length(words.view(pa.string())).to_numpy() > MAX_WORD_CHARS
+
+
 def _lexicon(docs: DataFrame, model: PieceModel, split: _WordSplitter) -> tuple[DataFrame, int]:
-    """Every ``word`` of the corpus with its ``ids`` and a logarithmic ``frequency``, and the size of all texts."""
+    """Every ``word`` that fits a lattice, with its ``ids`` and a logarithmic ``frequency``, and the size of all texts."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             words, places, _ = split(batch["text"])
-            yield pa.record_batch({"word": words.view(pa.string()), "uses": np.bincount(places)})
+            uses, is_long = np.bincount(places), _is_long(words)
+            # A long word counts as that many spaces, which keeps the size of all texts right.
+            uses[is_long] *= pc.binary_length(words.filter(is_long)).to_numpy()
+            yield pa.record_batch({"word": pc.if_else(is_long, " ", words.view(pa.string())), "uses": uses})
 
     by_batch = docs.select("text").mapInArrow(count, "word string, uses long")
     counts = by_batch.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -170,7 +200,7 @@ def _rare_words(split: _WordSplitter, common: Broadcast, batches: Batches) -> Ba
     common_words = _expanded(common.value)["word"]
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         words, places, firsts = split(batch["text"])
-        rare = (positions_in(common_words, words) < 0)[places]
+        rare = ((positions_in(common_words, words) < 0) & ~_is_long(words))[places]
         lanes = np.repeat(batch["lane"].to_numpy(), np.diff(firsts))[rare].astype(np.int64)
         lanes, wanted = np.divmod(pc.unique(lanes << 32 | places[rare]).to_numpy(), 1 << 32)
         yield pa.record_batch({"lane": lanes.astype(np.int32), "word": words.take(wanted)})
@@ -192,11 +222,9 @@ def _encode_lane(add_ids: Callable, common: Broadcast, batches: Batches) -> Batc
         yield from add_ids([_rows_of(batch.slice(len(bundles)))], lexicon)
 
 
-def _with_ids(batches: Batches, lexicon: pa.Table, split: _WordSplitter, decode: _Decoder | None) -> Batches:
+def _with_ids(batches: Batches, lexicon: pa.Table, encode: _Encoder, decode: _Decoder | None) -> Batches:
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-        words, places, firsts = split(batch["text"])
-        word_ids = lexicon["ids"].take(positions_in(lexicon["word"], words)).combine_chunks()
-        batch = batch.append_column("ids", concat_lists(word_ids.take(places), firsts))
+        batch = batch.append_column("ids", encode(batch["text"], lexicon))
         if decode:
             batch = batch.append_column("round_trip", pc.equal(decode(batch["ids"]), batch["text"].fill_null("")))
         yield batch

@@ -48,6 +48,8 @@ def test_bpe_ids_are_those_of_the_library(spark, model, library, capsys, max_bro
         *[mark * length + "x" for mark in " a=.-" for length in range(1, 40)],
         *["".join(chance.choices(vocabulary, k=12)) for _ in range(400)],
         *["".join(chance.choices("aeinrst ", k=40)) for _ in range(200)],
+        *[f"x{mark * length} y" for mark in " a=é" for length in (255, 256, 257, 3_001)],
+        *["".join(chance.choices("acgt", k=length)) for length in (255, 256, 257, 50_000)],
     ]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice"), (3, "a shared id")]
     docs = with_clashing_columns(docs_of(spark, rows), "ids", "lane", "word")
@@ -62,6 +64,7 @@ def test_unigram_ids_are_those_of_the_library(spark, tmp_path):
     scores = {piece: -chance.randrange(512, 4096) / 512 for piece in sorted(pieces)}
     path = write_unigram_model(tmp_path / "made.model", scores)
     texts = ["  a   b ", "abéc", *["".join(chance.choices("abc ", k=30)) for _ in range(300)]]
+    texts += ["xyz", "éé", "éa xyé zz", "".join(chance.choices("abc", k=900)), "ab" * 400 + "xy  " + "ca" * 400]
     expected = SentencePieceProcessor(model_file=path).encode(texts)
     encoded = encode_pieces(docs_of(spark, enumerate(texts)), load_piece_model(path))
     assert_rows(encoded.drop("text"), enumerate(expected))
