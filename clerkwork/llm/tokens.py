@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from clerkwork.llm.arrays import binary_array, bounded_batches, concat_lists, positions_in
 
@@ -21,6 +21,11 @@ _BATCH_BYTES = 8 << 20
 _TEXTS_PER_CALL = 256
 _REMEMBERED_BYTES = 64 << 20
 _SEPARATOR = "\x01"
+# A plain word has only these letters, in either case, and at most one closing mark.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœабвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+_CLOSING_MARKS = ".,!?;:"
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}{_PLAIN_LETTERS.upper()}]+[{_CLOSING_MARKS}]?$"
+_STEM = f"^[{_PLAIN_LETTERS}]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,6 +65,37 @@ def batch_tokenizer(
     return encode
 
 
+class _StemEncoder:
+    """Sends lower-case plain words straight to a tokenizer's model, past its costly normaliser and split pattern."""
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str):
+        self.tokenizer = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+
+    @classmethod
+    def fitting(cls, tokenizer: Tokenizer) -> "_StemEncoder | None":
+        """None unless the tokenizer marks word ends, lower-cases every plain letter and splits off every mark."""
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        if not word_end or not all(token.strip(_PLAIN_LETTERS + _CLOSING_MARKS) for token in added):
+            return None
+        encoder = cls(tokenizer, word_end)
+        probes = [(stem, mark) for stem in (_PLAIN_LETTERS, _PLAIN_LETTERS.upper()) for mark in _CLOSING_MARKS]
+        whole = tokenizer.encode(" ".join(stem + mark for stem, mark in probes), add_special_tokens=False)
+        in_parts = encoder.tokenizer.encode(" ".join(f"{stem.lower()} {mark}" for stem, mark in probes))
+        return encoder if whole.ids == in_parts.ids else None
+
+    def __call__(self, stems: pa.Array) -> pa.ListArray:
+        bounds = [*range(0, len(stems), _TEXTS_PER_CALL), len(stems)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, stems), " ").to_pylist()
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+
+
 class _Encoder:
     """A tokenizer that remembers the ids of a bounded number of words; the frequent ones come early."""
 
@@ -71,6 +107,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.separator_ids = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self.known = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self.stems = _StemEncoder.fitting(self.tokenizer)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         return self._in_calls(texts, self._one_by_one)
@@ -78,15 +115,32 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
+        word_ids = (self._by_stem if self.stems else self._remembered)(words.dictionary)
+        return concat_lists(word_ids.take(words.indices), split.offsets)
+
+    def _by_stem(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words as stem and mark, so that 'Word', 'word' and 'word,' share the work."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), words)
+        marks = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1))
+        parts = pa.concat_arrays([pc.if_else(is_plain, pc.utf8_lower(stems), stems), marks]).dictionary_encode()
+        in_pairs = self._remembered(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return concat_lists(in_pairs, np.arange(0, len(in_pairs) + 1, 2))
+
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
         known_words, known_ids = self.known
-        positions = positions_in(known_words, words.dictionary)
-        is_new = positions < 0
-        new_words = words.dictionary.filter(is_new)
-        positions[is_new] = len(known_words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([known_ids, self._in_calls(new_words, self._as_one_text)])
+        positions = positions_in(known_words, words)
+        new = np.flatnonzero(positions < 0)
+        is_stem = np.asarray(pc.match_substring_regex(words.take(new), _STEM)) & bool(self.stems)
+        stems, others = new[is_stem], new[~is_stem]
+        new = np.concatenate([stems, others])
+        positions[new] = len(known_words) + np.arange(len(new))
+        stem_ids = self.stems(words.take(stems)) if len(stems) else pa.array([], _ID_LISTS)
+        all_ids = pa.concat_arrays([known_ids, stem_ids, self._in_calls(words.take(others), self._as_one_text)])
         if known_words.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
-            self.known = pa.concat_arrays([known_words, new_words]), all_ids
-        return concat_lists(all_ids.take(positions).take(words.indices), split.offsets)
+            self.known = pa.concat_arrays([known_words, words.take(new)]), all_ids
+        return all_ids.take(positions)
 
     def _in_calls(self, texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
         calls = [texts.slice(first, _TEXTS_PER_CALL) for first in range(0, len(texts), _TEXTS_PER_CALL)]
