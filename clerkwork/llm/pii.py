@@ -28,7 +28,7 @@ KEY_SETTING = "spark.clerkwork.pii.secret"
 def replace_pii(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_mentions`` and the sorted ``pii_kinds``, replacing such columns.
 
-    It finds names, mail addresses, phone, card and social security numbers, IP addresses and secrets.
+    It finds names, secrets, mail, IP and MAC addresses, and phone, card, bank and social security numbers.
     The same ``key`` gives the same surrogates, except where a collision had to be resolved. The default is
     the session setting ``KEY_SETTING``, or else a digest of all entities, which only someone who already has
     them all can work out. The key is part of the query plan, and the mentions lie in the shared scratch
@@ -94,7 +94,7 @@ def _in_format() -> Column:
         return F.when(F.substring(text, place + 1, 1).rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
 
     return (
-        F.when(is_number(kind), _interleave(F.split(text, r"\d"), F.split(surrogate, "")))
+        F.when(is_number(kind), _interleave(F.split(text, r"[A-Z\d]"), F.split(surrogate, "")))
         .when(kind == "secret", surrogate)
         .otherwise(F.array_join(F.transform(F.split(surrogate, ""), in_case), ""))
     )

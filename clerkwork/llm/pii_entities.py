@@ -18,18 +18,35 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
+# The countries whose international bank account numbers (IBAN) have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _NUMBER_END = r"(?!\.?\d)"
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}){_WORD_END}"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.? "
+_NAME_LINK = r"(?:\p{Lu}\. ){0,2}(?:(?:bin|da|de[lnr]?|di|dos|l[ae]|van|von) ){0,2}"
+_SURNAME_START = rf"{_NAME_LINK}(?!{_GIVEN}|{_TITLE})"
 _SURNAME_STEM = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}-]{0,40}?"
 # These endings tell the bearer's gender, so they stay while the stem is replaced.
 _SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?)?(?![\p{L}\p{N}]|-\p{Lu})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CARD = r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+_WEB_TOKEN = r"[\w-]{8,512}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_NAME = r"\p{L}{0,64}?(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)"
 _SECRET_CUE = rf"""(?=[\p{{L}}_-]{{1,80}}+["' ]{{0,4}}+[=:]){_SECRET_NAME}["']? {{0,3}}[=:] {{0,3}}["']?|Bearer """
@@ -45,18 +62,23 @@ MENTION_FORMS = (
         ("domain", r"[\p{L}\p{N}][\p{L}\p{N}.-]{0,250}"),
         (None, r"\.\p{L}{2,24}"),
     ],
-    [(None, _SECRET_CUE), ("secret", r"(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8,}+")],
+    [(None, "eyJ"), ("secret", _WEB_TOKEN)],
+    [(None, _SECRET_CUE), ("secret", rf"(?!eyJ{_WEB_TOKEN})(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{8,}}+")],
     [(None, "AKIA|gh[pousr]_|sk-|xox[abp]-"), ("secret", r"(?=[A-Za-z_-]{0,64}+\d|[A-Z]{16})[\w-]{16,}+")],
     [_LEADING_WORD, ("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_NUMBER_END}")],
     [("ipv6", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}){_WORD_END}")],
+    [("mac", rf"[0-9A-Fa-f]{{2}}(?::[0-9A-Fa-f]{{2}}){{5}}{_WORD_END}")],
+    [("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_WORD_END}")],
     [_LEADING_WORD, ("card", rf"(?<!\d\.)(?:{_CARD}){_NUMBER_END}")],
     [_LEADING_WORD, ("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}")],
     [_LEADING_WORD, (None, r"(?:\+1[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)")],
     [_LEADING_WORD, (None, _COUNTRY_CODE), ("phone", rf"\d(?:[ .-]?\d){{6,11}}{_NUMBER_END}")],
-    [("given_name", _GIVEN), (None, " "), ("given_name", _GIVEN), (None, " "), *_SURNAME],
-    [("given_name", _GIVEN), (None, rf" (?!{_GIVEN})"), *_SURNAME],
+    [("given_name", _GIVEN), (None, " "), ("given_name", _GIVEN), (None, f" {_NAME_LINK}"), *_SURNAME],
+    [("given_name", _GIVEN), (None, f" {_SURNAME_START}"), *_SURNAME],
     [("given_name", _GIVEN)],
-    [(None, rf"{_TITLE}(?!{_GIVEN}|{_TITLE})"), *_SURNAME],
+    # After a title, a given name that is on no list is replaced like a surname.
+    [(None, _TITLE + _SURNAME_START), *_SURNAME, (None, f" {_SURNAME_START}"), *_SURNAME],
+    [(None, _TITLE + _SURNAME_START), *_SURNAME],
 )
 
 _ANY_FORM = "|".join("".join(f"(?:{pattern})" for _, pattern in form) for form in MENTION_FORMS)
@@ -83,23 +105,26 @@ def mention_parts(mention: Column) -> Column:
 
 
 def surnames_in(mentions: Column) -> Column:
-    """The distinct surnames, with their endings, in an array of mentions. A surname always ends its mention."""
-    tails = F.transform(mentions, lambda mention: F.slice(mention_parts(mention), -2, 2))
-    surnames = F.filter(tails, lambda tail: F.get(tail, 0)["kind"] == "surname")
-    return F.array_distinct(F.transform(surnames, lambda tail: F.array_join(tail["text"], "")))
+    """The distinct surnames, with their endings, in an array of mentions. An ending is the part after its stem."""
+
+    def surnames(parts: Column) -> Column:
+        with_next = F.transform(parts, lambda part, place: F.concat(part["text"], F.get(parts, place + 1)["text"]))
+        return F.filter(with_next, lambda _, place: F.get(parts, place)["kind"] == "surname")
+
+    return F.array_distinct(F.flatten(F.transform(F.transform(mentions, mention_parts), surnames)))
 
 
 def entity_value(kind: Column, text: Column) -> Column:
     """What all spellings of an entity have in common: a number's digits, a secret as it is, or else the lower case."""
     return (
-        F.when(is_number(kind), F.regexp_replace(text, r"\D", ""))
+        F.when(is_number(kind), F.regexp_replace(text, r"[^A-Z\d]", ""))
         .when(kind == "secret", text)
         .when(F.isnotnull(kind), F.lower(text))
     )
 
 
 def is_number(kind: Column) -> Column:
-    return kind.isin("card", "phone", "ssn")
+    return kind.isin("card", "iban", "phone", "ssn")
 
 
 def _part(kind: str | None, text: Column) -> Column:

@@ -72,14 +72,16 @@ def _candidate(key: str, growth: int) -> Column:
         address = _ip_address(seed, F.lit(".".join(["100"] * (3 + growth))) if growth else value)
         scrambled = _scramble(seed, kind, F.concat(value, F.repeat(F.left(value, F.lit(1)), growth)))
         card = let(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3))), _with_check_digit)
-        return F.when(kind == "ipv4", address).when(kind == "card", card).otherwise(scrambled)
+        iban = let(F.substr(scrambled, F.lit(5)), lambda account: _iban(F.left(value, F.lit(2)), account))
+        checked = F.when(kind == "card", card).when(kind == "iban", iban)
+        return checked.when(kind == "ipv4", address).otherwise(scrambled)
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, "attempt", value, F.lit(key)), 256), from_seed)
 
 
 def _scramble(seed: Column, kind: Column, template: Column) -> Column:
     """Replace each digit by a digit and each letter by one of its script; keys keep their case, and hex stays hex."""
-    is_code = kind.isin("secret", "ipv6")
+    is_code = kind.isin("secret", "ipv6", "mac", "iban")
 
     def replace(is_hex: Column, character: Column, place: Column) -> Column:
         def by_turns(letters: tuple[str, str]) -> Column:
@@ -125,5 +127,15 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """The country's code and the account, with the two check digits that make them a valid IBAN."""
+
+    def remainder(sofar: Column, character: Column) -> Column:
+        return F.concat(sofar.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    check = 98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), remainder)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
