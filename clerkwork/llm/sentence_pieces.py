@@ -164,7 +164,7 @@ def _is_long(words: pa.Array) -> np.ndarray:
 
 
 def _lexicon(docs: DataFrame, model: PieceModel, split: _WordSplitter) -> tuple[DataFrame, int]:
-    """Every ``word`` that fits a lattice, with its ``ids`` and a logarithmic ``frequency``, and the size of all texts."""
+    """Every ``word`` that fits a lattice, with ``ids`` and logarithmic ``frequency``, and the size of all texts."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
