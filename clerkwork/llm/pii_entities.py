@@ -39,9 +39,9 @@ _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(name for names in GIVEN_NAMES.values() for
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.? "
 _NAME_LINK = r"(?:\p{Lu}\. ){0,2}(?:(?:bin|da|de[lnr]?|di|dos|l[ae]|van|von) ){0,2}"
 _SURNAME_START = rf"{_NAME_LINK}(?!{_GIVEN}|{_TITLE})"
-_SURNAME_STEM = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}-]{0,40}?"
+_SURNAME_STEM = r"\p{Lu}\p{M}?(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}-]{0,40}?"
 # These endings tell the bearer's gender, so they stay while the stem is replaced.
-_SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?)?(?![\p{L}\p{N}]|-\p{Lu})"
+_SURNAME_ENDING = r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?)?(?![\p{L}\p{N}\p{M}]|-\p{Lu})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CARD = r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?"
@@ -57,10 +57,10 @@ _SURNAME = [("surname", _SURNAME_STEM), (None, _SURNAME_ENDING)]
 # Each form of mention as a sequence of (kind of entity, pattern). Parts of no kind are kept as they are.
 MENTION_FORMS = (
     [
-        ("mailbox", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"),
+        ("mailbox", r"[\p{L}\p{N}][\p{L}\p{N}\p{M}._%+-]{0,63}+"),
         (None, "@"),
-        ("domain", r"[\p{L}\p{N}][\p{L}\p{N}.-]{0,250}"),
-        (None, r"\.\p{L}{2,24}"),
+        ("domain", r"[\p{L}\p{N}][\p{L}\p{N}\p{M}.-]{0,250}"),
+        (None, r"\.\p{L}[\p{L}\p{M}]{1,23}"),
     ],
     [(None, "eyJ"), ("secret", _WEB_TOKEN)],
     [(None, _SECRET_CUE), ("secret", rf"(?!eyJ{_WEB_TOKEN})(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{8,}}+")],

@@ -18,6 +18,13 @@ _LETTERS = {
     "Greek": ("βγδζθκλμνξπρτφχψ", "αεηιοω"),
     "Arabic": ("بتجحدرزسشعفقكلمنه", "اوي"),
     "Hebrew": ("בגדזחטכלמנספקרשת", "אהוי"),
+    "Armenian": ("բգդզլկհմնպջսվտր", "աեէիո"),
+    "Georgian": ("ბგდვზთკლმნპრსტ", "აეიოუ"),
+    "Devanagari": ("कगचजतदनपबमरलवसह", "नमयरलवस"),
+    "Thai": ("กขคจชดตทนบปพมรลวส", "งนมยราอ"),
+    "Hangul": ("김이박최정강조윤장임한오서신권황", "민서준지현우영수진호"),
+    "Hiragana": ("かきくさしすたちなにはひまみやゆ", "あいえおこのもりろ"),
+    "Katakana": ("カキクサシスタチナニハヒマミヤユ", "アイエオコノモリロ"),
     "Han": ("王李张刘陈杨黄赵周吴徐孙马朱胡郭何林", "明华安文平春金海山云"),
 }
 _LATIN = ("bcdfghjklmnprstvwxyz", "aeiou")
