@@ -7,6 +7,7 @@ need no rows, and a path is described by the *marks* of its longer pieces.
 import json
 from collections.abc import Callable
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,61 +17,84 @@ from clerkwork.llm.piece_model import FIRST_MARK, MARK_SIZE_SHIFT, PLACE_SHIFT,
 
 # Ends every BPE path, so that one which could merge on loses to one that does.
 _PATH_END = 2**63 - 1
+# So many last characters bound the length of the substrings that are tried.
+_ENDING = 4
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the cheapest path through each distinct, non-empty ``word`` of under 2048 characters.
 
-    Every substring no longer than the longest piece is joined to the piece table, whose size the model
-    fixes. The matches are the edges of the word's lattice. If ``words`` is partitioned by ``word``, the
-    edges are grouped where they arise and nothing is shuffled.
+    Every substring no longer than the longest piece with its ending is joined to the piece table, whose size
+    the model fixes. The matches are the edges of the word's lattice. If ``words`` is partitioned by ``word``,
+    the edges are grouped where they arise and nothing is shuffled.
     """
-    pieces = words.sparkSession.createDataFrame(model.pieces)
+    edges = _edges(words, model)
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
+    marks = (_merge_path if model.is_bpe else _unigram_path)(F.sort_array("edges"))
+    return lattices.select(*words.columns, let(marks, lambda found: _ids(found, model)).alias("ids"))
+
+
+def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Each word's ``edge`` rows: their ``order``, how far ``back`` the path that they extend lies, and the ``cost``.
+
+    The fold is interpreted, while this is compiled, so all that depends on one edge alone is worked out here.
+    """
+    spark = words.sparkSession
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py() or 2
-    edges = (
-        words.selectExpr("*", "explode(sequence(1, length(word))) as end")
-        .selectExpr("*", f"explode(sequence(2, least(greatest(end, 2), {longest}))) as size")
+    matches = (
+        words.selectExpr("*", "explode(sequence(least(2, length(word)), length(word))) as end")
+        .withColumn("ending", F.expr(f"if(end < {_ENDING}, null, substring(word, end - {_ENDING - 1}, {_ENDING}))"))
+        .join(F.broadcast(spark.createDataFrame(_longest_by_ending(model))), "ending", "left")
+        .selectExpr("*", f"explode(sequence(2, least(greatest(end, 2), nvl(longest, {_ENDING - 1})))) as size")
         .withColumn("piece", F.expr("substring(word, end - size + 1, least(size, end))"))
-        .join(F.broadcast(pieces), "piece", "left")
+        .join(F.broadcast(spark.createDataFrame(model.pieces)), "piece", "left")
         # The shortest substring stays even without a match: it moves the fold on to its position.
         .where("cost is not null or size = 2")
     )
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "size", "cost")).alias("edges"))
-    marks = (_merge_path if model.is_bpe else _unigram_path)(F.sort_array("edges"))
-    return lattices.select(*words.columns, let(marks, lambda found: _ids(found, model)).alias("ids"))
+    shift = F.expr(f"shiftleft(bigint(end - size), {PLACE_SHIFT})")
+    if model.is_bpe:
+        cost = F.slice(F.array(*[F.get("cost", n) + shift for n in range(longest)]), 1, F.array_size("cost"))
+    else:
+        cost = F.col("cost").withField("mark", F.col("cost.mark") + shift)
+    order, back = F.expr("shiftleft(end, 16) + size as order"), F.expr("if(size = 2, 0, size - 1) as back")
+    return matches.select(*words.columns, F.struct(order, back, cost.alias("cost")).alias("edge"))
+
 
+def _longest_by_ending(model: PieceModel) -> pa.Table:
+    """For the last characters of each long piece, the length of the ``longest`` piece with that ``ending``."""
+    pieces = model.pieces["piece"]
+    endings = pa.table({"ending": pc.utf8_slice_codeunits(pieces, -_ENDING), "size": pc.utf8_length(pieces)})
+    longest = endings.filter(pc.field("size") >= _ENDING).group_by("ending").aggregate([("size", "max")])
+    return longest.rename_columns({"size_max": "longest"})
 
-def _viterbi(edges: Column, empty_path: Column, extended: Callable[[Column, Column, Column], Column]) -> Column:
-    """The least path to the end of a word. ``extended(path, cost, shift)`` adds an edge; null is no path."""
+
+def _viterbi(edges: Column, empty_path: Column, extended: Callable[[Column, Column], Column]) -> Column:
+    """The least path to the end of a word. ``extended(path, cost)`` adds an edge; null is no path."""
 
     def state(best: Column, earlier: Column) -> Column:
         return F.struct(best.alias("best"), earlier.alias("earlier"))
 
     def step(paths: Column, edge: Column) -> Column:
-        moves_on = edge["size"] == 2
-        before = F.get(paths["earlier"], F.when(moves_on, 0).otherwise(edge["size"] - 1))
-        shift = F.shiftleft((edge["end"] - edge["size"]).cast("long"), PLACE_SHIFT)
-        earlier = F.when(moves_on, F.array_prepend(paths["earlier"], paths["best"])).otherwise(paths["earlier"])
-        return state(F.least(paths["best"], extended(before, edge["cost"], shift)), earlier)
+        best, earlier = paths["best"], paths["earlier"]
+        through_edge = extended(F.get(earlier, edge["back"]), edge["cost"])
+        moved_on = F.when(edge["back"] == 0, F.array_prepend(earlier, best)).otherwise(earlier)
+        return state(F.least(best, through_edge), moved_on)
 
     return F.aggregate(edges, state(empty_path, F.array(empty_path)), step)["best"]
 
 
 def _merge_path(edges: Column) -> Column:
     """The marks of the BPE path. A path is one sorted array of merges and then marks, which outrank any merge."""
-
-    def extended(path: Column, cost: Column, shift: Column) -> Column:
-        return F.sort_array(_joined(path, F.transform(cost, lambda entry: entry + shift)))
-
-    best = _viterbi(edges, F.array(F.lit(_PATH_END)).cast("array<long>"), extended)
+    empty_path = F.array(F.lit(_PATH_END)).cast("array<long>")
+    best = _viterbi(edges, empty_path, lambda path, cost: F.sort_array(_joined(path, cost)))
     return F.filter(best, lambda entry: entry.between(FIRST_MARK, _PATH_END - 1))
 
 
 def _unigram_path(edges: Column) -> Column:
     """The marks of the likeliest path. They are kept negated and last first, so a tie goes to the longer last piece."""
 
-    def extended(path: Column, cost: Column, shift: Column) -> Column:
-        marks = F.array_prepend(path["marks"], -(cost["mark"] + shift))
+    def extended(path: Column, cost: Column) -> Column:
+        marks = F.array_prepend(path["marks"], -cost["mark"])
         return F.when(F.isnotnull(cost), F.struct((path["loss"] + cost["loss"]).alias("loss"), marks.alias("marks")))
 
     best = _viterbi(edges, F.expr("struct(0D as loss, cast(array() as array<long>) as marks)"), extended)

@@ -36,6 +36,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _BATCH_BYTES = 10 << 20
 _LANE_BYTES = 16 << 20
+_PAIRS_IN_CACHE = 1 << 15
 _WORD_BYTES_PER_TASK = 1 << 18
 _LEXICON = pa.schema([("word", pa.binary()), ("ids", pa.list_(pa.int32()))])
 
@@ -111,14 +112,17 @@ class _WordSplitter:
     """Splits a batch of texts into their distinct words, the word at each place, and each text's first place."""
 
     def __init__(self, model: PieceModel):
-        self.apart = ~model.joinable.ravel()
+        self.apart = ~model.joinable.T.ravel()
         self.added = " " if model.adds_space else ""
         self.normalizer = model.normalizer
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(self._normalized(texts.cast(pa.string()).fill_null("")))
         starts_word = np.ones(len(data) + 1, bool)
-        starts_word[1:-1] = self.apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1)
+        for first in range(0, len(pairs), _PAIRS_IN_CACHE):
+            some = slice(first, first + _PAIRS_IN_CACHE)
+            starts_word[1:-1][some] = self.apart.take(pairs[some])
         starts_word[offsets] = True
         bounds = np.flatnonzero(starts_word)
         words = binary_array(data, bounds).dictionary_encode()

@@ -77,6 +77,10 @@ def test_very_long_texts_and_words_come_back_whole(spark, model):
     assert_rows(encoded.select(decode_pieces(F.col("ids"), model) == F.col("text")), [(True,)] * 4)
 
 
+def test_a_corpus_without_any_text_has_no_ids(spark, model):
+    assert_rows(encode_pieces(docs_of(spark, [(1, None), (2, "")]), model).drop("text"), [(1, []), (2, [])])
+
+
 def test_decoding_odd_ids(spark, model, library):
     hello, stray_byte = library.encode("Hello  world"), library.piece_to_id("<0xC3>")
     lists = [[1, *hello, 2], [], None, [*hello, None, -1, 10**6], [hello[0], stray_byte]]
