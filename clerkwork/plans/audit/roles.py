@@ -3,10 +3,13 @@
 Comparing all users of an audit with one another would be quadratic. Instead:
 
 1. Users with the same permissions share a *profile*, and only profiles are compared.
-2. MinHash (Broder, 1997) puts each profile in a few buckets, where similar profiles tend to meet.
-3. A profile is compared, exactly, with the most common profile of each of its buckets.
-4. A profile that resembles none of those founds a *role*. The others join the founder they
-   resemble most, so that no member is further from its role's pattern than the threshold.
+2. Profiles are ranked, the most common first, then the largest. A profile founds a *role* unless it
+   resembles a founder of higher rank, so that no two founders resemble each other.
+3. The others join the founder they resemble most, among all founders of their audit, so that no
+   member is further from its role's pattern than the threshold.
+4. Two shortcuts save comparisons and never change the result. MinHash (Broder, 1997) quickly shows
+   most profiles a similar one of higher rank. A prefix filter (Xiao et al., 2008) skips the pairs
+   that cannot reach the threshold.
 5. A role's permissions are those that most of its members hold, so personal extras drop out.
 
 Permissions stay one to a row throughout, so neither a user nor a bucket has to fit in memory.
@@ -17,12 +20,13 @@ from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
 from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.operators.ordering import numbered
 from clerkwork.plans.audit.gaps import title_permissions
 from clerkwork.plans.audit.sheets import sheet_rows
 from clerkwork.sources.share import read_share
 from clerkwork.sources.sinks import save_table
 from clerkwork.sources.tables import read_tables
-from clerkwork.sources.workspace import output_folder, stage
+from clerkwork.sources.workspace import discard, output_folder, stage, stage_measured
 
 # What only one user holds is no evidence of a role.
 MIN_HOLDERS = 2
@@ -30,6 +34,9 @@ MIN_HOLDERS = 2
 _BUCKETS = 6
 _ROLE = ["audit", "role"]
 _USER = ["audit", "user_id"]
+_MODEL = ["audit", "model"]
+_LEADER = ["audit", "leader"]
+_PERMISSION = ["audit", "permission"]
 _POSITION = ["audit", "position_number"]
 
 
@@ -37,8 +44,10 @@ def assign_roles(grants: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Each user's ``role`` and their Jaccard ``similarity`` to it.
 
     ``grants`` holds distinct rows of ``audit``, ``user_id`` and ``permission`` and should be
-    staged. A role is named after a model user, whose permissions are its pattern.
+    staged. A role is named after a model user, whose permissions are its pattern. Users who share no
+    permission never resemble each other, and users with the same permissions always do.
     """
+    min_similarity = min(1.0, min_similarity)
     min_hashes = [F.min(F.xxhash64("permission", F.lit(seed))) for seed in range(_BUCKETS)]
     users = grants.groupBy(*_USER).agg(
         F.bit_xor(F.xxhash64("permission")).alias("fingerprint"),
@@ -46,18 +55,16 @@ def assign_roles(grants: DataFrame, min_similarity: float = 0.5) -> DataFrame:
         F.array(*min_hashes).alias("signature"),
     )
     profile = ["audit", "fingerprint", "size", "signature"]
-    profiles = stage(users.groupBy(*profile).agg(F.min("user_id").alias("model"), F.count("*").alias("users")))
-
-    resemblances = stage(_similarities(_candidates(profiles), grants).where(F.col("similarity") >= min_similarity))
-    followers = resemblances.selectExpr("audit", "model as leader").distinct()
-    joined = (
-        lookup_join(resemblances, followers, ["audit", "leader"], "anti")
-        .groupBy("audit", "model")
-        .agg(F.max(F.struct("similarity", "leader")).alias("best"))
-    )
-    roles = profiles.join(joined, ["audit", "model"], "left").selectExpr(
-        *profile, "coalesce(best.leader, model) as role", "coalesce(best.similarity, 1d) as similarity"
-    )
+    # Ties go by a hash: in the order of their ids, a chain of similar profiles would take a pass per founder.
+    model = F.min("user_id")
+    rank = F.struct(F.count("*").alias("users"), "size", F.xxhash64(model).alias("lot"), model.alias("model"))
+    profiles = stage(users.groupBy(*profile).agg(model.alias("model"), rank.alias("rank")))
+
+    patterns = stage(_patterns(profiles, grants))
+    founders = _founders(profiles, patterns, min_similarity)
+    links = _all_links(profiles, founders, patterns, min_similarity)
+    nearest = links.groupBy(*_MODEL).agg(F.max(F.struct("similarity", "leader")).alias("best"))
+    roles = profiles.join(nearest, _MODEL).selectExpr(*profile, "best.leader as role", "best.similarity as similarity")
     return lookup_join(users, roles, profile, "inner").select(*_USER, "role", "similarity")
 
 
@@ -137,21 +144,76 @@ def _mine(grants: DataFrame, positions: DataFrame, out: str, min_similarity: flo
     return propose_permissions(members, grants, positions, min_holders)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Each profile (``model``) with the ``leader`` of each of its buckets, and their summed ``sizes``."""
+def _patterns(profiles: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each profile's permissions, ordered from the audit's rarest, with the number ``remaining`` from each one on."""
+    holders = grants.groupBy(*_PERMISSION).agg(F.count("*").alias("holders"))
+    held = lookup_join(grants.withColumnRenamed("user_id", "model"), profiles.select(*_MODEL, "rank"), _MODEL, "inner")
+    counted = stage(lookup_join(held, holders, _PERMISSION, "inner", like=grants))
+    placed = numbered(counted, _MODEL, ["holders", "permission"], "place")
+    return placed.selectExpr(*_MODEL, "rank", "permission", "rank.size - place + 1 as remaining")
+
+
+def _founders(profiles: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """The profiles that resemble no founder of higher rank.
+
+    In each pass, the undecided profiles that outrank all similar undecided ones become founders, and those
+    similar ones drop out. That decides at least the first of each audit, so the passes need no limit.
+    """
+    undecided, founders = profiles, None
+    while True:
+        contenders = stage(undecided.join(_bucket_links(undecided, patterns, min_similarity), _MODEL, "anti"))
+        links = stage(_all_links(undecided, contenders, patterns, min_similarity))
+        outranked = links.where("outranks").select(*_LEADER).distinct()
+        decided = (
+            lookup_join(links, outranked, _LEADER, "anti")
+            .groupBy(*_MODEL)
+            .agg(F.expr("bool_or(model = leader) as founds"))
+        )
+        kept, counts = stage_measured(
+            undecided.join(decided, _MODEL, "left").where("founds is not false"),
+            undecided=F.count_if(F.isnull("founds")),
+        )
+        discard(contenders)
+        discard(links)
+        found = kept.where("founds").select(*_MODEL)
+        founders = found if founders is None else founders.union(found)
+        if not counts["undecided"]:
+            return founders
+        undecided = kept.where("founds is null").drop("founds")
+
+
+def _bucket_links(profiles: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """Each profile (``model``) with the ``leader`` of each of its MinHash buckets, if it resembles that one."""
     bucket = ["audit", "seed", "min_hash"]
-    placed = profiles.select("audit", "model", "size", "users", F.posexplode("signature").alias("seed", "min_hash"))
-    leaders = placed.groupBy(*bucket).agg(F.max(F.struct("users", "size", "model")).alias("top"))
-    return (
-        lookup_join(placed, leaders, bucket, "inner")
-        .where("model != top.model")
-        .selectExpr("audit", "model", "top.model as leader", "size + top.size as sizes")
-        .distinct()
-    )
+    placed = profiles.select(*_MODEL, "rank", F.posexplode("signature").alias("seed", "min_hash"))
+    leaders = placed.groupBy(*bucket).agg(F.max("rank").alias("top"))
+    pairs = lookup_join(placed, leaders, bucket, "inner").where("model != top.model")
+    return _similar(pairs, patterns, min_similarity)
+
 
+def _all_links(profiles: DataFrame, leaders: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """Each of the ``profiles`` (``model``) with every ``leader`` of its audit that it resembles, itself included.
 
-def _similarities(candidates: DataFrame, grants: DataFrame) -> DataFrame:
-    held = lookup_join(grants.withColumnRenamed("user_id", "model"), candidates, ["audit", "model"], "inner")
-    shared = lookup_join(held, grants.withColumnRenamed("user_id", "leader"), ["audit", "leader", "permission"], "semi")
-    counted = shared.groupBy("audit", "model", "leader", "sizes").count()
-    return counted.selectExpr("audit", "model", "leader", "count / (sizes - count) as similarity")
+    Two profiles share at most what remains of either from their rarest common permission on. So they need
+    to meet only at permissions where enough remains, which leaves out most of those that everyone holds.
+    """
+    prefixes = patterns.where(F.expr("remaining / rank.size") >= min_similarity)
+    own = lookup_join(prefixes, profiles.select(*_MODEL), _MODEL, "semi")
+    theirs = lookup_join(prefixes, leaders.select(*_MODEL), _MODEL, "semi")
+    theirs = theirs.selectExpr(*_PERMISSION, "rank as top", "remaining as top_remaining")
+    most_shared = F.least("remaining", "top_remaining")
+    within_reach = most_shared / (F.expr("rank.size + top.size") - most_shared) >= min_similarity
+    return _similar(fanout_join(own, theirs, _PERMISSION, "inner").where(within_reach), patterns, min_similarity)
+
+
+def _similar(pairs: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct ``pairs`` of a ``rank`` and a leader's rank (``top``) whose exact ``similarity`` is enough."""
+    candidates = pairs.selectExpr(
+        *_MODEL, "top.model as leader", "rank > top as outranks", "rank.size + top.size as sizes"
+    ).distinct()
+    permissions = patterns.select(*_MODEL, "permission")
+    held = fanout_join(permissions, candidates, _MODEL, "inner")
+    shared = lookup_join(held, permissions.withColumnRenamed("model", "leader"), [*_LEADER, "permission"], "semi")
+    counted = shared.groupBy(*candidates.columns).count()
+    scored = counted.selectExpr(*_MODEL, "leader", "outranks", "count / (sizes - count) as similarity")
+    return scored.where(F.col("similarity") >= min_similarity)

@@ -5,9 +5,11 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clerkwork.plans.audit import access, folders, gaps, roles, sheets
-from tests.support import assert_matches_sql, assert_rows, entry, written_csv
+from clerkwork.sources.workspace import stage
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, entry, evaluate, session_settings, written_csv
 
 
 def as_sheet(frame: pd.DataFrame) -> str:
@@ -79,6 +81,55 @@ def test_role_mining_recovers_planted_roles_through_noise(spark, tables, out, sh
     assert all(positions[row.role] == positions[user] and row.similarity >= 0.5 for user, row in members.items())
 
 
+def staged_grants(spark, audits: dict[int, dict[int, set]]):
+    rows = [(audit, user, str(name)) for audit, held in audits.items() for user in held for name in held[user]]
+    return stage(spark.createDataFrame(rows, "audit long, user_id long, permission string"))
+
+
+def plain_roles(spark, held: dict[int, set], min_similarity: float) -> list[tuple]:
+    """Each user's role and similarity, found by comparing one profile at a time with every founder."""
+
+    def similarity(one: int, other: int) -> float:
+        return len(held[one] & held[other]) / len(held[one] | held[other])
+
+    alike = {user: [other for other in held if held[other] == held[user]] for user in held}
+    hashes = dict(zip(held, evaluate(spark, F.xxhash64("value"), list(held), "value long")))
+    models = {min(users) for users in alike.values()}
+    founders = []
+    for model in sorted(models, key=lambda user: (len(alike[user]), len(held[user]), hashes[user]), reverse=True):
+        if all(similarity(model, founder) < min_similarity for founder in founders):
+            founders.append(model)
+    nearest = {user: max((similarity(user, founder), founder) for founder in founders) for user in held}
+    return [(user, role, score) for user, (score, role) in nearest.items()]
+
+
+@pytest.mark.parametrize("min_similarity, settings", [(0.5, {}), (0.7, AS_IF_LARGE)])
+def test_roles_of_overlapping_bundles_equal_brute_force(spark, min_similarity, settings):
+    chance = random.Random(3)
+    bundles = [[0, 1, *chance.sample(range(2, 20), 6)] for _ in range(8)]
+
+    def permissions() -> set:
+        kept = {name for name in chance.choice(bundles) if chance.random() > 0.08}
+        return kept | set(chance.sample(range(30), chance.randrange(3)))
+
+    audits = {audit: {user: permissions() for user in range(users)} for audit, users in ((1, 120), (2, 30))}
+    expected = [(audit, *row) for audit, held in audits.items() for row in plain_roles(spark, held, min_similarity)]
+    with session_settings(spark, settings):
+        assert_rows(roles.assign_roles(staged_grants(spark, audits), min_similarity), expected)
+
+
+def test_users_who_resemble_a_follower_and_each_other_share_a_role(spark):
+    held = dict(enumerate(map(set, [*["abcdef"] * 3, *["cdefgh"] * 2, "defghij", "efghij"])))
+    members = roles.assign_roles(staged_grants(spark, {1: held})).drop("audit")
+    assert_rows(members, [(0, 0, 1), (1, 0, 1), (2, 0, 1), (3, 5, 5 / 8), (4, 5, 5 / 8), (5, 5, 1), (6, 5, 6 / 7)])
+
+
+@pytest.mark.parametrize("held", [{}, {1: {"a"}, 2: {"a", "b"}}])
+def test_role_mining_ends_when_nothing_can_match(spark, held):
+    members = roles.assign_roles(staged_grants(spark, {1: held}), min_similarity=1.5)
+    assert_rows(members, [(1, user, user, 1) for user in held])
+
+
 def test_acl_report_keeps_to_its_root_and_quotes_its_cells(spark, tables, out):
     grant = {"identity_ref": 'CORP\\"é"', "access_type": "Deny", "is_inherited": True, "inheritance_flags": "A, B"}
     tables.add(
