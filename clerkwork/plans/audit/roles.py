@@ -7,20 +7,22 @@ Comparing all users of an audit with one another would be quadratic. Instead:
    resembles a founder of higher rank, so that no two founders resemble each other.
 3. The others join the founder they resemble most, among all founders of their audit, so that no
    member is further from its role's pattern than the threshold.
-4. Two shortcuts save comparisons and never change the result. MinHash (Broder, 1997) quickly shows
-   most profiles a similar one of higher rank. A prefix filter (Xiao et al., 2008) skips the pairs
-   that cannot reach the threshold.
+4. Shortcuts save comparisons and never change the result. MinHash (Broder, 1997) quickly shows
+   most profiles a similar one of higher rank. A prefix filter (Xiao et al., 2008) and a bitmap of
+   the permissions skip the pairs that cannot reach the threshold.
 5. A role's permissions are those that most of its members hold, so personal extras drop out.
 
-Permissions stay one to a row throughout, so neither a user nor a bucket has to fit in memory.
+A profile carries its permissions as an array of numbers, so a pair is scored in the task that forms it.
+Only profiles are shuffled or stored, never pairs, whose number can grow with the square of an audit's size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.catalog import job
-from clerkwork.operators.joins import fanout_join, lookup_join
+from clerkwork.operators.joins import fanout_join, lookup_join, salted
 from clerkwork.operators.ordering import numbered
+from clerkwork.operators.skew import MIN_WINDOW_BYTES, find_hot_keys, reads_at_least
 from clerkwork.plans.audit.gaps import title_permissions
 from clerkwork.plans.audit.sheets import sheet_rows
 from clerkwork.sources.share import read_share
@@ -32,10 +34,13 @@ from clerkwork.sources.workspace import discard, output_folder, stage, stage_mea
 MIN_HOLDERS = 2
 
 _BUCKETS = 6
+# A profile with more permissions than this is too wide to be copied for each of them.
+_WIDE = 256
 _ROLE = ["audit", "role"]
 _USER = ["audit", "user_id"]
 _MODEL = ["audit", "model"]
-_LEADER = ["audit", "leader"]
+_PROFILE = ["audit", "pattern"]
+_MEETING = ["audit", "meeting"]
 _PERMISSION = ["audit", "permission"]
 _POSITION = ["audit", "position_number"]
 
@@ -48,24 +53,12 @@ def assign_roles(grants: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     permission never resemble each other, and users with the same permissions always do.
     """
     min_similarity = min(1.0, min_similarity)
-    min_hashes = [F.min(F.xxhash64("permission", F.lit(seed))) for seed in range(_BUCKETS)]
-    users = grants.groupBy(*_USER).agg(
-        F.bit_xor(F.xxhash64("permission")).alias("fingerprint"),
-        F.count("*").alias("size"),
-        F.array(*min_hashes).alias("signature"),
-    )
-    profile = ["audit", "fingerprint", "size", "signature"]
-    # Ties go by a hash: in the order of their ids, a chain of similar profiles would take a pass per founder.
-    model = F.min("user_id")
-    rank = F.struct(F.count("*").alias("users"), "size", F.xxhash64(model).alias("lot"), model.alias("model"))
-    profiles = stage(users.groupBy(*profile).agg(model.alias("model"), rank.alias("rank")))
-
-    patterns = stage(_patterns(profiles, grants))
-    founders = _founders(profiles, patterns, min_similarity)
-    links = _all_links(profiles, founders, patterns, min_similarity)
+    users = stage(_patterns(grants))
+    profiles = stage(_profiles(users))
+    links = _all_links(profiles, _founders(profiles, min_similarity), min_similarity)
     nearest = links.groupBy(*_MODEL).agg(F.max(F.struct("similarity", "leader")).alias("best"))
-    roles = profiles.join(nearest, _MODEL).selectExpr(*profile, "best.leader as role", "best.similarity as similarity")
-    return lookup_join(users, roles, profile, "inner").select(*_USER, "role", "similarity")
+    roles = profiles.join(nearest, _MODEL).selectExpr(*_PROFILE, "best.leader as role", "best.similarity as similarity")
+    return lookup_join(users, roles, _PROFILE, "inner").select(*_USER, "role", "similarity")
 
 
 def role_permissions(members: DataFrame, grants: DataFrame, min_holders: int = MIN_HOLDERS) -> DataFrame:
@@ -144,16 +137,25 @@ def _mine(grants: DataFrame, positions: DataFrame, out: str, min_similarity: flo
     return propose_permissions(members, grants, positions, min_holders)
 
 
-def _patterns(profiles: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each profile's permissions, ordered from the audit's rarest, with the number ``remaining`` from each one on."""
-    holders = grants.groupBy(*_PERMISSION).agg(F.count("*").alias("holders"))
-    held = lookup_join(grants.withColumnRenamed("user_id", "model"), profiles.select(*_MODEL, "rank"), _MODEL, "inner")
-    counted = stage(lookup_join(held, holders, _PERMISSION, "inner", like=grants))
-    placed = numbered(counted, _MODEL, ["holders", "permission"], "place")
-    return placed.selectExpr(*_MODEL, "rank", "permission", "rank.size - place + 1 as remaining")
+def _patterns(grants: DataFrame) -> DataFrame:
+    """Each user's ``pattern``: the sorted numbers of their permissions, counted from 1 for the audit's rarest."""
+    holders = stage(grants.groupBy(*_PERMISSION).agg(F.count("*").alias("holders")))
+    places = numbered(holders, ["audit"], ["holders", "permission"], "place")
+    codes = places.selectExpr(*_PERMISSION, "int(place) as code")
+    held = lookup_join(grants, codes, _PERMISSION, "inner").select(*_USER, "code")
+    return held.repartition(*_USER).groupBy(*_USER).agg(F.expr("sort_array(collect_list(code)) as pattern"))
 
 
-def _founders(profiles: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+def _profiles(users: DataFrame) -> DataFrame:
+    """The distinct patterns, each with its ``model`` user, its ``rank`` and a ``bitmap`` that folds it into 64 bits."""
+    # Ties go by a hash: in the order of their ids, a chain of similar profiles would take a pass per founder.
+    model, size = F.min("user_id"), F.size("pattern").alias("size")
+    rank = F.struct(F.count("*").alias("users"), size, F.xxhash64(model).alias("lot"), model.alias("model"))
+    bitmap = F.expr("aggregate(pattern, 0L, (bits, code) -> bits | shiftleft(1L, code % 64))")
+    return users.groupBy(*_PROFILE).agg(model.alias("model"), rank.alias("rank")).withColumn("bitmap", bitmap)
+
+
+def _founders(profiles: DataFrame, min_similarity: float) -> DataFrame:
     """The profiles that resemble no founder of higher rank.
 
     In each pass, the undecided profiles that outrank all similar undecided ones become founders, and those
@@ -161,59 +163,88 @@ def _founders(profiles: DataFrame, patterns: DataFrame, min_similarity: float) -
     """
     undecided, founders = profiles, None
     while True:
-        contenders = stage(undecided.join(_bucket_links(undecided, patterns, min_similarity), _MODEL, "anti"))
-        links = stage(_all_links(undecided, contenders, patterns, min_similarity))
-        outranked = links.where("outranks").select(*_LEADER).distinct()
-        decided = (
-            lookup_join(links, outranked, _LEADER, "anti")
-            .groupBy(*_MODEL)
-            .agg(F.expr("bool_or(model = leader) as founds"))
-        )
-        kept, counts = stage_measured(
-            undecided.join(decided, _MODEL, "left").where("founds is not false"),
-            undecided=F.count_if(F.isnull("founds")),
-        )
+        contenders = stage(undecided.join(_bucket_links(undecided, min_similarity), _MODEL, "anti"))
+        rivals = _all_links(undecided, contenders, min_similarity).where("outranks")
+        found = stage(contenders.join(rivals.selectExpr("audit", "leader as model").distinct(), _MODEL, "anti"))
+        decided = _all_links(undecided, found, min_similarity).select(*_MODEL).distinct()
+        undecided, counts = stage_measured(undecided.join(decided, _MODEL, "anti"), undecided=F.count("*"))
         discard(contenders)
-        discard(links)
-        found = kept.where("founds").select(*_MODEL)
         founders = found if founders is None else founders.union(found)
         if not counts["undecided"]:
             return founders
-        undecided = kept.where("founds is null").drop("founds")
 
 
-def _bucket_links(profiles: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+def _bucket_links(profiles: DataFrame, min_similarity: float) -> DataFrame:
     """Each profile (``model``) with the ``leader`` of each of its MinHash buckets, if it resembles that one."""
     bucket = ["audit", "seed", "min_hash"]
-    placed = profiles.select(*_MODEL, "rank", F.posexplode("signature").alias("seed", "min_hash"))
-    leaders = placed.groupBy(*bucket).agg(F.max("rank").alias("top"))
-    pairs = lookup_join(placed, leaders, bucket, "inner").where("model != top.model")
-    return _similar(pairs, patterns, min_similarity)
+    min_hashes = [F.expr(f"array_min(transform(pattern, code -> hash(code, {seed})))") for seed in range(_BUCKETS)]
+    placed = profiles.select("*", F.posexplode(F.array(*min_hashes)).alias("seed", "min_hash"))
+    tops = placed.groupBy(*bucket).agg(F.max(F.struct("rank", "pattern")).alias("best"))
+    leaders = tops.selectExpr(*bucket, "best.rank as top", "best.pattern as top_pattern")
+    pairs = _paired(placed.select(*bucket, "rank", "pattern"), leaders, bucket, fans_out=False)
+    return _similar(pairs.where("rank < top"), min_similarity)
 
 
-def _all_links(profiles: DataFrame, leaders: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
+def _all_links(profiles: DataFrame, leaders: DataFrame, min_similarity: float) -> DataFrame:
     """Each of the ``profiles`` (``model``) with every ``leader`` of its audit that it resembles, itself included.
 
-    Two profiles share at most what remains of either from their rarest common permission on. So they need
-    to meet only at permissions where enough remains, which leaves out most of those that everyone holds.
+    A link comes once for each meeting of the two, and should be aggregated before it is shuffled.
+    A bit that only one of two bitmaps has stands for at least one permission that they do not share.
     """
-    prefixes = patterns.where(F.expr("remaining / rank.size") >= min_similarity)
-    own = lookup_join(prefixes, profiles.select(*_MODEL), _MODEL, "semi")
-    theirs = lookup_join(prefixes, leaders.select(*_MODEL), _MODEL, "semi")
-    theirs = theirs.selectExpr(*_PERMISSION, "rank as top", "remaining as top_remaining")
-    most_shared = F.least("remaining", "top_remaining")
+    own = _meetings(profiles, min_similarity, side=-1, other_side=-2)
+    theirs = _meetings(leaders, min_similarity, side=-2, other_side=-1).selectExpr(
+        *_MEETING, "rank as top", "pattern as top_pattern", "bitmap as top_bitmap", "remaining as top_remaining"
+    )
+    most_shared = F.least(
+        "remaining",
+        "top_remaining",
+        F.expr("rank.size - bit_count(bitmap & ~top_bitmap)"),
+        F.expr("top.size - bit_count(top_bitmap & ~bitmap)"),
+    )
     within_reach = most_shared / (F.expr("rank.size + top.size") - most_shared) >= min_similarity
-    return _similar(fanout_join(own, theirs, _PERMISSION, "inner").where(within_reach), patterns, min_similarity)
-
-
-def _similar(pairs: DataFrame, patterns: DataFrame, min_similarity: float) -> DataFrame:
-    """The distinct ``pairs`` of a ``rank`` and a leader's rank (``top``) whose exact ``similarity`` is enough."""
-    candidates = pairs.selectExpr(
-        *_MODEL, "top.model as leader", "rank > top as outranks", "rank.size + top.size as sizes"
-    ).distinct()
-    permissions = patterns.select(*_MODEL, "permission")
-    held = fanout_join(permissions, candidates, _MODEL, "inner")
-    shared = lookup_join(held, permissions.withColumnRenamed("model", "leader"), [*_LEADER, "permission"], "semi")
-    counted = shared.groupBy(*candidates.columns).count()
-    scored = counted.selectExpr(*_MODEL, "leader", "outranks", "count / (sizes - count) as similarity")
+    pairs = _paired(own, theirs, _MEETING, fans_out=True)
+    return _similar(pairs.where(within_reach), min_similarity)
+
+
+def _meetings(profiles: DataFrame, min_similarity: float, side: int, other_side: int) -> DataFrame:
+    """Each profile under every key (``meeting``) at which it may find a similar one of the other side.
+
+    Two profiles share at most what is ``remaining`` of either from their rarest common permission on. So they
+    need to meet only at permissions where enough remains, which leaves out most of those that everyone holds.
+    Wide profiles instead meet one another at 0, and all others that are large enough at their negative ``side``.
+    """
+    size = F.col("rank.size")
+    prefix = F.filter("pattern", lambda _, place: (size - place) / size >= min_similarity)
+    with_wide = F.when(size / _WIDE >= min_similarity, other_side)
+    keys = F.when(size > _WIDE, F.lit([0, side])).otherwise(F.array_append(prefix, with_wide))
+    listed = profiles.select("*", F.posexplode(keys).alias("place", "meeting")).where("meeting is not null")
+    remaining = F.expr("rank.size - if(meeting > 0, place, 0)")
+    return listed.select(*_MEETING, "rank", "pattern", "bitmap", remaining.alias("remaining"))
+
+
+def _paired(own: DataFrame, theirs: DataFrame, on: list[str], fans_out: bool) -> DataFrame:
+    """Join copies of profiles, with hot keys salted. The join ``fans_out`` if ``theirs`` may repeat a key.
+
+    The copies are far larger than their files, which Spark goes by. So they are never broadcast, and are
+    searched for hot keys from the same small file size as windows are.
+    """
+    hot = None
+    if reads_at_least(MIN_WINDOW_BYTES, own):
+        hot = find_hot_keys(own, on, theirs if fans_out else None)
+    own, theirs, cell = salted(own, theirs, on, hot)
+    return own.join(theirs.hint("merge"), cell)
+
+
+def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` of a ``rank`` and a leader's rank (``top``) whose patterns' exact ``similarity`` is enough."""
+    counted = pairs.selectExpr(
+        "audit",
+        "rank.model as model",
+        "top.model as leader",
+        "rank > top as outranks",
+        "rank.size + top.size as sizes",
+        # Exploding one value has it computed once, and only for the pairs that the cheaper filters leave.
+        "explode(array(size(array_intersect(pattern, top_pattern)))) as shared",
+    ).where("shared > 0")
+    scored = counted.selectExpr(*_MODEL, "leader", "outranks", "shared / (sizes - shared) as similarity")
     return scored.where(F.col("similarity") >= min_similarity)

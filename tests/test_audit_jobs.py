@@ -2,11 +2,13 @@
 
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clerkwork.operators import joins
 from clerkwork.plans.audit import access, folders, gaps, roles, sheets
 from clerkwork.sources.workspace import stage
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, entry, evaluate, session_settings, written_csv
@@ -118,6 +120,35 @@ def test_roles_of_overlapping_bundles_equal_brute_force(spark, min_similarity, s
         assert_rows(roles.assign_roles(staged_grants(spark, audits), min_similarity), expected)
 
 
+def test_role_mining_stores_no_pairs_of_profiles(spark, as_if_large):
+    chance = random.Random(4)
+    held = {user: set(chance.sample(range(40), 8)) for user in range(150)}
+    stored = []
+
+    def counting_stage(rows):
+        staged = stage(rows)
+        stored.append(staged.count())
+        return staged
+
+    with patch.object(roles, "stage", counting_stage), patch.object(joins, "stage", counting_stage):
+        members = roles.assign_roles(staged_grants(spark, {1: held})).drop("audit")
+    assert max(stored) <= sum(map(len, held.values()))
+    assert_rows(members, plain_roles(spark, held, 0.5))
+
+
+def test_roles_of_users_with_hundreds_of_permissions_equal_brute_force(spark):
+    wide_leader = [*[(0, 300)] * 2, (0, 600), (100, 400), (0, 257), (0, 256), (150, 300), (151, 300)]
+    narrow_leader = [*[(1000, 1200)] * 2, (1000, 1400), (999, 1400), (1000, 1100)]
+    held = {user: set(range(*span)) for user, span in enumerate([*wide_leader, *narrow_leader, (0, 5000)])}
+    assert_rows(roles.assign_roles(staged_grants(spark, {1: held})).drop("audit"), plain_roles(spark, held, 0.5))
+
+
+def test_users_who_share_no_permission_share_no_role_at_any_threshold(spark):
+    held = {1: set(range(300)), 2: set(range(300, 600)), 3: {600}, 4: {0}}
+    members = roles.assign_roles(staged_grants(spark, {1: held}), min_similarity=0).drop("audit")
+    assert_rows(members, [(1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 1, 1 / 300)])
+
+
 def test_users_who_resemble_a_follower_and_each_other_share_a_role(spark):
     held = dict(enumerate(map(set, [*["abcdef"] * 3, *["cdefgh"] * 2, "defghij", "efghij"])))
     members = roles.assign_roles(staged_grants(spark, {1: held})).drop("audit")
