pii_surrogates: keep clean texts out of the shuffle

Symptom: Replacing personal data shuffled more than it read: 586 MB written and 586 MB read for 0.51 GB of documents.
Evidence: 569 MB of that was all 256,410 texts going into the join with their edits, although at most 17,875 had anything to replace.
Fix: A quick pattern that every mention satisfies picks the texts to search and join; the others go straight to the result, with no broadcast.
Effect: at 0.6 GB of input CPU 498 -> 315 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2664 -> 1723 s, shuffle 7.18 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 18.26 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 334 -> 332 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -14,6 +14,7 @@ from clerkwork.llm.pii_entities import (
     ANY_MENTION,
     entity_value,
     is_number,
+    may_hold_mention,
     mention_parts,
     mention_pattern,
     surnames_in,
@@ -36,8 +37,13 @@ def replace_pii(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     A null or empty text, like any without a mention, comes out as it went in. Every row comes out once,
     whether it is repeated, shares its ``doc_id`` or has none.
+
+    Only texts that may hold a mention are searched and shuffled; the others stay in the task that read them.
+    ``docs`` is read three times, so store it first if it is costly to compute.
     """
-    parts = stage(_mentioned_parts(docs))
+    suspect = may_hold_mention(F.col("text"))
+    suspects, clean = docs.where(suspect), docs.where(~suspect)
+    parts = stage(_mentioned_parts(suspects))
     digest = F.bit_xor(F.xxhash64("kind", "value"))
     entities, corpus = stage_measured(parts.select("kind", "value").dropna().distinct(), digest=digest)
     surrogates = surrogate_table(entities, key or docs.sparkSession.conf.get(KEY_SETTING, str(corpus["digest"])))
@@ -57,14 +63,14 @@ def replace_pii(docs: DataFrame, key: str | None = None) -> DataFrame:
         F.max("surnames").alias("surnames"),
     )
 
-    edited = docs.select(row_key(), whole_row()).join(edits.hint("shuffle_hash"), "row_key", "left")
+    edited = suspects.select(row_key(), whole_row()).join(edits.hint("shuffle_hash"), "row_key", "left")
     rewritten = _interleave(F.split("row.text", mention_pattern(F.col("surnames"))), F.col("replacements"))
     added = {
         "text": F.when(F.isnull("replacements"), F.col("row.text")).otherwise(rewritten),
         "n_mentions": F.coalesce(F.array_size("replacements"), F.lit(0)),
         "pii_kinds": F.coalesce("kinds", F.array().cast("array<string>")),
     }
-    return unpack_row(edited, added)
+    return unpack_row(edited.unionByName(clean.select(whole_row()), allowMissingColumns=True), added)
 
 
 def _mentioned_parts(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Find personal data in text with regular expressions, and take each mention apart into its entities."""
 
 from functools import reduce
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,12 @@ IBAN_COUNTRIES = {
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _NUMBER_END = r"(?!\.?\d)"
-_GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}){_WORD_END}"
+# Grouped by initial, so that a capital is compared only with the names that start with it.
+_LISTED_NAME = "|".join(
+    f"{initial}(?:{'|'.join(name[1:] for name in names)})"
+    for initial, names in groupby(sorted(chain(*GIVEN_NAMES.values())), key=lambda name: name[0])
+)
+_GIVEN = rf"(?=\p{{Lu}})(?:{_LISTED_NAME}){_WORD_END}"
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.? "
 _NAME_LINK = r"(?:\p{Lu}\. ){0,2}(?:(?:bin|da|de[lnr]?|di|dos|l[ae]|van|von) ){0,2}"
 _SURNAME_START = rf"{_NAME_LINK}(?!{_GIVEN}|{_TITLE})"
@@ -55,6 +61,7 @@ _LEADING_WORD = (None, r"(?![vV]\d)\p{L}*+")
 _SURNAME = [("surname", _SURNAME_STEM), (None, _SURNAME_ENDING)]
 
 # Each form of mention as a sequence of (kind of entity, pattern). Parts of no kind are kept as they are.
+# Whatever a form matches must contain one of the cues below, since a text without a cue is not searched.
 MENTION_FORMS = (
     [
         ("mailbox", r"[\p{L}\p{N}][\p{L}\p{N}\p{M}._%+-]{0,63}+"),
@@ -86,6 +93,29 @@ _ANY_FORM = "|".join("".join(f"(?:{pattern})" for _, pattern in form) for form i
 _NO_PLAIN_WORD = r"(?<![a-z])(?!\s|\p{Ll}++[.,]?\s\p{L})"
 ANY_MENTION = f"{_NO_PLAIN_WORD}{_WORD_START}(?:{_ANY_FORM})"
 
+# What the mentions of each sort cannot do without. Every cue begins with a character of _CUE_START.
+_CUE_START = r"[\p{Lu}0123456789@:=_+-]"
+_CUES = {
+    "mail address": r"@[\p{L}\p{N}][\p{L}\p{N}\p{M}.-]{0,250}\.\p{L}",
+    "secret with a prefix": r"[JA_-](?<=eyJ|AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{8}",
+    "secret with a label": r"""(?:[=:] {0,3}["']?|Bearer )(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8}""",
+    "ipv4": r"\d(?:\.\d{1,3}){3}",
+    "ipv6 or mac": rf":{_HEXTET}:(?:{_HEXTET})?:",
+    "iban": r"\d(?<=[A-Z]{2}\d)\d(?: ?[A-Z\d]){11}",
+    "card": r"\d(?:[ -]?\d){14}",
+    "ssn or phone": r"\d{3}(?:-\d\d)?[ .-]\d{4}",
+    "phone with a country code": r"\+\d(?:[ .-]?\d){7}",
+    "given name": _GIVEN,
+    "name after a title": _TITLE,
+}
+# Matching the first character and then stepping back skips plain text faster than a look-ahead for it does.
+_ANY_CUE = f"{_CUE_START}(?<=(?={'|'.join(_CUES.values())}).)"
+
+
+def may_hold_mention(text: Column) -> Column:
+    """A quick test that is true for every text with a mention, and for some lookalikes. False for a null text."""
+    return text.rlike(_ANY_CUE).eqNullSafe(True)
+
 
 def mention_pattern(surnames: Column) -> Column:
     """``ANY_MENTION``, or one of an array of surnames on its own."""
